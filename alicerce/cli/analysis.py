@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from alicerce.cli.options import DATA, PROPOSALS, WAREHOUSE, Option, command, table_reader
-from alicerce.models import DEFAULT_CUTOFF, default_risk
+from alicerce.models import default_risk
+from alicerce.models.holdout import DEFAULT_CUTOFF
 from alicerce.plans import build
 from alicerce.proposals.processing import process
 from alicerce.queries import all_queries
@@ -36,7 +37,7 @@ def build_warehouse(
     build.build_warehouse(warehouse, data, _STAGES[_STAGES.index(start_at) :], resume)
 
 
-@command(Option("name", "one of: %(choices)s", choices=all_queries(), metavar="QUERY"), DATA, OUTPUT)
+@command(Option("name", "one of: %(choices)s", choices=all_queries(), metavar="NAME"), DATA, OUTPUT)
 def query(spark: SparkSession, name: str, data: str, output: str | None) -> None:
     """Run one of the library's queries on a folder of input tables."""
     _deliver(all_queries()[name](spark, data), output)

@@ -1,4 +1,4 @@
-"""Commands and the options they share. An option's text becomes what the job needs, such as a frame."""
+"""How commands are declared, and the options that several of them share."""
 
 import argparse
 import inspect
@@ -77,9 +77,9 @@ def _read_catalog(spark: SparkSession, path: str | None) -> DataFrame:
 
 WAREHOUSE = Option("warehouse", "root folder of the warehouse", Warehouse)
 DATA = Option("data", "folder of input tables, each stored as <name>.parquet")
-CATALOG = Option("catalog", "series configuration; three series by default", _read_catalog, default=None)
+CATALOG = Option("catalog", "series to use, if not the built-in", _read_catalog, default=None)
 RESPONSES = Option("responses", "recorded responses", table_reader("series_payloads"))
 SNAPSHOTS = Option("snapshots", "snapshot files", read_snapshot_files)
 PROPOSALS = Option("proposals", "raw proposal files", read_proposal_files)
 CHANGES = Option("changes", "a load of changes to proposals", table_reader("proposal_updates"))
-CITIES = Option("cities", "city registry; 16 cities by default", table_reader("cities"), default=None)
+CITIES = Option("cities", "cities, if not the built-in", table_reader("cities"), default=None)

@@ -34,7 +34,9 @@ def stream_series(
 
 
 @command(WAREHOUSE, _source("series_snapshots"), EVERY)
-def stream_macro(_: SparkSession, warehouse: Warehouse, source: DataFrame, every: str | None) -> None:
+def stream_macro(
+    _: SparkSession, warehouse: Warehouse, source: DataFrame, every: str | None
+) -> None:
     """Keep the macro table current from arriving snapshots."""
     _run(rates.track_macro_indicators(warehouse, source), every)
 

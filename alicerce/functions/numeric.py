@@ -34,5 +34,5 @@ def varies(value: str) -> str:
 
 
 def exact(amount: str) -> str:
-    """``amount`` as a decimal, so that adding it to a total and taking it away leaves no residue."""
+    """``amount`` as a decimal, so that adding it and later taking it away leaves no residue."""
     return f"CAST({amount} AS DECIMAL(38, 12))"

@@ -1,13 +1 @@
-"""Models learnt from past proposals, and the statistics that keep a scorecard honest.
-
-Proposals made before a cutoff date are learnt from; later ones are held out to judge the result.
-"""
-
-from datetime import date
-
-DEFAULT_CUTOFF = date(2024, 1, 1)
-
-
-def proposed_before(cutoff: date) -> str:
-    """Formula: whether a proposal is dated before ``cutoff``; false if it has no date."""
-    return f"coalesce(data_proposta < DATE'{cutoff}', false)"
+"""Models learnt from past proposals, and the statistics that keep a scorecard honest."""

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alicerce.functions.credit import (
@@ -23,10 +23,10 @@ from alicerce.functions.credit import (
 )
 from alicerce.functions.expressions import named
 from alicerce.functions.numeric import clamped
-from alicerce.models import DEFAULT_CUTOFF, proposed_before
+from alicerce.models.holdout import DEFAULT_CUTOFF, proposed_before
 from alicerce.plans.publishing import log_summary
 from alicerce.sources.files import Location
-from alicerce.sources.scratch import materialize
+from alicerce.sources.scratch import materialize_measuring
 
 # KPIs are held to plausible ranges, so that a mistyped date or amount cannot steer the fit.
 _FEATURES = {
@@ -82,21 +82,20 @@ def train(loans: DataFrame) -> DefaultModel:
     Unless both outcomes occur there is nothing to tell apart, and every proposal gets the smoothed
     default rate.
     """
-    observation = Observation()
-    means = {name: f"coalesce(avg({name}), 0d)" for name in _FEATURES}
-    summary = named(bad="count_if(label = 1)", good="count_if(label = 0)", **means)
-    examples = materialize(
-        loans.select(*named(label="defaulted", **_FEATURES)).observe(observation, *summary)
+    examples, typical = materialize_measuring(
+        loans.select(*named(label="defaulted", **_FEATURES)),
+        bad="count_if(label = 1)",
+        good="count_if(label = 0)",
+        **{name: f"coalesce(avg({name}), 0d)" for name in _FEATURES},
     )
-    typical = observation.get
     bad, good = typical.pop("bad"), typical.pop("good")
     if not bad or not good:
         return DefaultModel(math.log((bad + 0.5) / (good + 0.5)), weights={}, typical={})
 
-    filled = ", ".join(f"coalesce({name}, {mean!r}d)" for name, mean in sorted(typical.items()))
-    vectors = examples.select("label", array_to_vector(F.expr(f"array({filled})")).alias("features"))
+    filled = ", ".join(f"coalesce({name}, {typical[name]!r}d)" for name in _FEATURES)
+    vectors = examples.withColumn("features", array_to_vector(F.expr(f"array({filled})")))
     fit = LogisticRegression(regParam=_PRIOR_WEIGHT / (bad + good), tol=1e-5).fit(vectors)
-    return DefaultModel(fit.intercept, dict(zip(sorted(typical), fit.coefficients.tolist())), typical)
+    return DefaultModel(fit.intercept, dict(zip(_FEATURES, fit.coefficients.tolist())), typical)
 
 
 def quality(scored: DataFrame) -> DataFrame:

@@ -1,35 +1,40 @@
 """A second opinion on the developer's sales value, from where and what is being built."""
 
+import logging
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from alicerce.errors import CheckFailed
 from alicerce.functions.credit import CITY, ID, REGION, STANDARD
 from alicerce.functions.dates import months_crossed
 from alicerce.functions.expressions import named
 from alicerce.functions.numeric import clamped
-from alicerce.models import DEFAULT_CUTOFF, proposed_before
-from alicerce.sources.scratch import materialize
+from alicerce.models.holdout import DEFAULT_CUTOFF, proposed_before
+from alicerce.sources.scratch import materialize_measuring
 
-_CATEGORIES = [STANDARD, REGION, CITY]
+log = logging.getLogger(__name__)
 
-# A label's effect is pulled towards zero as if by this many proposals of an average price.
-_PRIOR_WEIGHT = 3
+_CATEGORIES = (STANDARD, REGION, CITY)
+
+# The most frequent labels get an effect of their own; rare and unseen ones get none.
+_LABELS_WITH_AN_EFFECT = 1000
+# An effect is pulled towards zero as if by this many proposals of an average price.
+_PRIOR_WEIGHT = 1
 # The price trend is not followed further than this from the cutoff.
 _MAX_YEARS = 10
+# A mid-market price, used only when there is nothing to learn from.
+_FALLBACK_PRICE_M2 = 7000
 
 
 def estimate_sales_values(processed: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Estimate each proposal with an area, by ridge regression on its log price per square metre.
 
-    The price has an effect per standard, region and city, and a trend over time. Labels are
-    hashed, so no dictionary of them is gathered and an unseen one simply has no effect. Least
-    squares depends only on each combination's mean and count, so the fit iterates over those and
-    the proposals are scanned once.
+    The price has an effect per standard, region and city, and a trend over time. Least squares
+    depends only on the mean and count of each combination of those, so the fit reads such cells
+    and the proposals are scanned just once for it.
     """
     months_on = months_crossed(f"DATE'{cutoff}'", "data_proposta")
     years = f"coalesce({clamped(f'{months_on} / 12', -_MAX_YEARS, _MAX_YEARS)}, 0d)"
@@ -39,20 +44,30 @@ def estimate_sales_values(processed: DataFrame, cutoff: date = DEFAULT_CUTOFF) -
         *_CATEGORIES,
         *named(area="area_construida_m2", years=years, in_training=proposed_before(cutoff)),
     )
-    cells = materialize(
+    cells, training = materialize_measuring(
         rows.where("in_training")
         .groupBy(*_CATEGORIES, "years")
-        .agg(*named(label="avg(ln(vgv) - ln(area))", weight="count(*)"))
+        .agg(*named(label="avg(ln(vgv) - ln(area))", weight="count(*)")),
+        size="sum(weight)",
     )
-    size = cells.agg(*named(size="sum(weight)")).first()["size"]
-    if not size:
-        raise CheckFailed(f"there is no proposal with an area before {cutoff} to learn from")
-    stages = [
-        FeatureHasher(inputCols=_CATEGORIES, outputCol="labels", numFeatures=2**15),
-        VectorAssembler(inputCols=["labels", "years"], outputCol="features"),
-        LinearRegression(
-            weightCol="weight", regParam=_PRIOR_WEIGHT / size, standardization=False, maxIter=30
-        ),
+    if training["size"]:
+        model = Pipeline(stages=_stages(training["size"])).fit(_with_labels(cells))
+        rows, price = model.transform(_with_labels(rows)), "exp(prediction)"
+    else:
+        log.warning("no proposal with an area predates %s; using one price for all", cutoff)
+        price = _FALLBACK_PRICE_M2
+    return rows.selectExpr(ID, "vgv", "in_training", f"area * {price} AS predicted_vgv")
+
+
+def _with_labels(rows: DataFrame) -> DataFrame:
+    labels = ", ".join(f"concat_ws('=', '{column}', {column})" for column in _CATEGORIES)
+    return rows.select("*", *named(labels=f"array({labels})"))
+
+
+def _stages(training_size: int) -> list:
+    penalty = _PRIOR_WEIGHT / training_size
+    return [
+        CountVectorizer(inputCol="labels", outputCol="effects", vocabSize=_LABELS_WITH_AN_EFFECT),
+        VectorAssembler(inputCols=["effects", "years"], outputCol="features"),
+        LinearRegression(weightCol="weight", regParam=penalty, standardization=False),
     ]
-    estimated = Pipeline(stages=stages).fit(cells).transform(rows)
-    return estimated.selectExpr(ID, "vgv", "in_training", "area * exp(prediction) AS predicted_vgv")

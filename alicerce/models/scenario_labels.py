@@ -11,12 +11,11 @@ from alicerce.functions.credit import (
     MARGIN,
     SCENARIO,
     SCENARIOS,
-    VIABLE,
     VIABLE_MARGIN,
     scenario_of_margin,
 )
 from alicerce.functions.expressions import named, one_of, quoted
-from alicerce.models import DEFAULT_CUTOFF, proposed_before
+from alicerce.models.holdout import DEFAULT_CUTOFF, proposed_before
 
 # Analysts go mostly by what construction takes of the sales value, and then by the margin.
 _FEATURES = {
@@ -27,7 +26,9 @@ _FEATURES = {
 _LABELS = f"array({', '.join(map(quoted, SCENARIOS))})"
 
 
-def predict_scenarios(processed: DataFrame, cutoff: date = DEFAULT_CUTOFF, seed: int = 42) -> DataFrame:
+def predict_scenarios(
+    processed: DataFrame, cutoff: date = DEFAULT_CUTOFF, seed: int = 42
+) -> DataFrame:
     """A valid scenario for every proposal, from a shallow tree fitted to the valid earlier labels.
 
     With no such label to learn from, the rule of thumb on the margin is used.
@@ -41,7 +42,7 @@ def predict_scenarios(processed: DataFrame, cutoff: date = DEFAULT_CUTOFF, seed:
         "features", *named(label=f"double(array_position({_LABELS}, {SCENARIO}) - 1)")
     )
     if examples.isEmpty():
-        predicted = f"coalesce({scenario_of_margin('x_margin')}, {quoted(VIABLE)})"
+        predicted = scenario_of_margin("x_margin")
     else:
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(SCENARIOS)}}
         tree = DecisionTreeClassifier(maxDepth=3, maxBins=256, minInstancesPerNode=10, seed=seed)

@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from alicerce.functions.credit import COVERAGE, DURATION, ID, LTV, MARGIN
-from alicerce.functions.expressions import named, quoted
-from alicerce.models import DEFAULT_CUTOFF, proposed_before
+from alicerce.functions.expressions import named, quoted, record
+from alicerce.models.holdout import DEFAULT_CUTOFF, proposed_before
 from alicerce.operators.ordering import OrderedGroups
 
 _KPIS = (DURATION, MARGIN, COVERAGE, LTV)
@@ -58,12 +58,13 @@ def discrimination(processed: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each KPI's exact area under the ROC curve and Kolmogorov-Smirnov distance."""
     counted = _outcomes_by_value(processed, outcomes).where("value IS NOT NULL")
     ranked = OrderedGroups.of(counted, ["kpi"], ["value"]).with_totals("good", "bad").rows
+    distance = "try_divide(bad_running, bad_total) - try_divide(good_running, good_total)"
     measured = ranked.groupBy("kpi").agg(
         *named(
             good_count="sum(good)",
             bad_count="sum(bad)",
             auc="try_divide(sum(bad * (good_running - good / 2)), double(sum(bad)) * sum(good))",
-            ks="max(abs(try_divide(bad_running, bad_total) - try_divide(good_running, good_total)))",
+            ks=f"max(abs({distance}))",
         )
     )
     names = named(kpi=f"explode(array({', '.join(map(quoted, _KPIS))}))")
@@ -73,37 +74,50 @@ def discrimination(processed: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def population_drift(processed: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Each KPI's population stability index per quarter, against its values before the cutoff."""
+
+    def smoothed_share(count: str, total: str) -> str:
+        return f"({count} + 0.5d) / ({total} + {_BINS / 2}d)"
+
+    every_bin = ", ".join(
+        record(
+            bin=str(number),
+            held=f"sum(if(bin = {number}, held, 0))",
+            early=f"sum(if(bin = {number}, early, 0))",
+        )
+        for number in range(_BINS)
+    )
+    shares = named(
+        share=smoothed_share("held", "value_count"),
+        usual=smoothed_share("sum(early) OVER (PARTITION BY kpi, bin)", "baseline_total"),
+    )
+    return (
+        _in_baseline_deciles(processed, cutoff)
+        .groupBy("kpi", "baseline_total", "quarter_start")
+        .agg(*named(value_count="sum(held)", bins=f"array({every_bin})"))
+        .selectExpr("*", "inline(bins)")
+        .select("*", *shares)
+        .groupBy("kpi", "quarter_start", "value_count")
+        .agg(*named(stability_index="sum((share - usual) * ln(share / usual))"))
+    )
+
+
+def _in_baseline_deciles(processed: DataFrame, cutoff: date) -> DataFrame:
+    """Per KPI, value and quarter: its ``bin``, the rows ``held``, and those of them ``early``."""
     values = _one_row_per_kpi(
         processed.where("data_proposta IS NOT NULL"),
         quarter_start="trunc(data_proposta, 'QUARTER')",
         in_baseline=proposed_before(cutoff),
     )
+    one_per_quarter = "collect_list(struct(quarter_start, held, early))"
     counted = (
         values.where("value IS NOT NULL")
         .groupBy("kpi", "value", "quarter_start")
         .agg(*named(held="count(*)", early="count_if(in_baseline)"))
         .groupBy("kpi", "value")
-        .agg(*named(baseline="sum(early)", quarters="collect_list(struct(quarter_start, held, early))"))
+        .agg(*named(baseline="sum(early)", quarters=one_per_quarter))
     )
     ranked = OrderedGroups.of(counted, ["kpi"], ["value"]).with_totals("baseline").rows
     decile = f"least({_BINS} * (baseline_running - baseline) DIV baseline_total, {_BINS - 1})"
-    every_bin = ", ".join(
-        f"struct({number} AS bin, sum(if(bin = {number}, held, 0)) AS held,"
-        f" sum(if(bin = {number}, early, 0)) AS early)"
-        for number in range(_BINS)
-    )
-    smoothing = f"{_BINS / 2}d"
-    return (
-        ranked.where("baseline_total > 0")
-        .selectExpr("kpi", "baseline_total", f"{decile} AS bin", "inline(quarters)")
-        .groupBy("kpi", "baseline_total", "quarter_start")
-        .agg(*named(value_count="sum(held)", bins=f"array({every_bin})"))
-        .selectExpr("*", "inline(bins)")
-        .selectExpr(
-            "*",
-            f"(held + 0.5d) / (value_count + {smoothing}) AS share",
-            f"(sum(early) OVER (PARTITION BY kpi, bin) + 0.5d) / (baseline_total + {smoothing}) AS usual",
-        )
-        .groupBy("kpi", "quarter_start", "value_count")
-        .agg(*named(stability_index="sum((share - usual) * ln(share / usual))"))
+    return ranked.where("baseline_total > 0").selectExpr(
+        "kpi", "baseline_total", f"{decile} AS bin", "inline(quarters)"
     )

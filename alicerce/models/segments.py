@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alicerce.functions.credit import COVERAGE, DURATION, ID, LTV, MARGIN
-from alicerce.functions.expressions import named
+from alicerce.functions.expressions import named, record
+from alicerce.functions.numeric import varies
 
 _KPIS = (MARGIN, COVERAGE, LTV, DURATION)
 
@@ -15,17 +16,21 @@ def segment_proposals(processed: DataFrame, count: int = 5, seed: int = 42) -> D
     """Each proposal's k-means ``segment`` over four standardised KPIs; null if it lacks one."""
     rows = processed.select(ID, *_KPIS)
     is_complete = " AND ".join(f"{kpi} IS NOT NULL" for kpi in _KPIS)
-    moments = {kpi: f"array(avg({kpi}), stddev_pop({kpi}))" for kpi in _KPIS}
-    scales = rows.where(is_complete).agg(*named(size="count(*)", **moments)).first()
-    if not scales["size"]:
-        return rows.select("*", *named(segment="CAST(NULL AS INT)"))
+    moments = {
+        kpi: record(mean=f"avg({kpi})", deviation=f"stddev_pop({kpi})", varies=varies(kpi))
+        for kpi in _KPIS
+    }
+    scales = rows.where(is_complete).agg(*named(**moments)).first()
+    axes = [
+        f"({kpi} - {scale.mean!r}d) / {scale.deviation!r}d"
+        for kpi, scale in zip(_KPIS, scales)
+        if scale.varies
+    ]
+    if not axes:
+        return rows.select("*", *named(segment=f"if({is_complete}, 0, NULL)"))
 
-    def standardised(kpi: str) -> str:
-        mean, deviation = scales[kpi]
-        return f"coalesce(try_divide({kpi} - {mean!r}d, {deviation!r}d), 0d)"
-
-    position = F.expr(f"array({', '.join(map(standardised, _KPIS))})")
-    points = rows.withColumn("features", array_to_vector(position))
+    position = ", ".join(f"coalesce({axis}, 0d)" for axis in axes)
+    points = rows.withColumn("features", array_to_vector(F.expr(f"array({position})")))
     # One seeding step per segment finds enough distinct seeds even when most points coincide.
     kmeans = KMeans(k=count, seed=seed, initSteps=count, maxIter=30, tol=0.02)
     assigned = kmeans.fit(points.where(is_complete)).transform(points)

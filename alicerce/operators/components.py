@@ -5,49 +5,63 @@ grow with the logarithm of a chain's length, the number of edges never grows, an
 neighbours are only ever reduced with ``min``, so a hub is not gathered in one task.
 """
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from alicerce.functions.expressions import named
-from alicerce.sources.scratch import materialize
+from alicerce.operators.joins import broadcast_if_small
+from alicerce.sources.scratch import materialize, materialize_measuring
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """One row of ``node`` and ``component``, its least node, per node linked to another.
+    """Map each ``node`` to its ``component``, the least node it can reach, unless that is itself.
 
     ``links`` has two columns of the same type; direction, repeats and self-links do not matter.
+    Any layout gives the same answer, but fewer passes are needed if related links lie together.
     """
-    edges = materialize(
-        links.toDF("a", "b")
-        .where("a <> b")
-        .select(*named(node="greatest(a, b)", lower="least(a, b)"))
-        .distinct()
-    )
-    moved = True
-    while moved:
-        observation = Observation()
-        stepped = _small_star(_large_star(edges))
-        edges = materialize(stepped.observe(observation, *named(moves="count_if(moved)")))
-        moved = observation.get["moves"] > 0
-    roots = edges.select(*named(node="lower", component="lower")).distinct()
-    return edges.select("node", *named(component="lower")).unionByName(roots)
+    edges = materialize(_contract_batches(links.toDF("node", "lower").where("node <> lower")))
+    while True:
+        edges, large = materialize_measuring(_large_star(edges), moves="count_if(moved)")
+        edges, small = materialize_measuring(_small_star(edges), moves="count_if(moved)")
+        if not large["moves"] and not small["moves"]:
+            return edges.select("node", *named(component="lower"))
+
+
+def _contract_batches(links: DataFrame) -> DataFrame:
+    """Replace the links of each Arrow batch by edges to the least node that the batch connects."""
 
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays(batch.columns).to_numpy(zero_copy_only=False)
+            nodes, positions = np.unique(ends, return_inverse=True)
+            pairs, root = positions.reshape(2, -1), np.arange(len(nodes))
+            while (root[pairs[0]] != root[pairs[1]]).any():
+                np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            attached = root != np.arange(len(nodes))
+            yield pa.record_batch([nodes[attached], nodes[root[attached]]], schema=batch.schema)
 
-def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    """Each node's least lower neighbour, keyed by ``key`` and ready to be joined to a hot node."""
-    least = edges.groupBy("node").agg(*named(least="min(lower)"))
-    return least.withColumnRenamed("node", key)
+    return links.mapInArrow(contract, links.schema)
+
+
+def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Add ``least``: the least lower neighbour of each edge's ``end``, null if it has none."""
+    least = edges.groupBy("node").agg(*named(least="min(lower)")).withColumnRenamed("node", end)
+    return edges.join(broadcast_if_small(least), end, "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge past its lower end, at that node's least neighbour."""
-    return edges.join(_least_neighbours(edges, "lower"), "lower", "left").select(
-        "node", *named(moved="least IS NOT NULL", lower="coalesce(least, lower)")
+    return _with_least_neighbour(edges, "lower").select(
+        "node", *named(lower="coalesce(least, lower)", moved="least IS NOT NULL")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node its least neighbour, and attach its other lower neighbours to that one."""
-    reattached = edges.join(_least_neighbours(edges, "node"), "node").select(
-        *named(moved="moved OR lower <> least", node="if(lower = least, node, lower)", lower="least")
-    )
-    return reattached.groupBy("node", "lower").agg(*named(moved="bool_or(moved)"))
+    reattached = named(node="if(lower = least, node, lower)", lower="least", moved="lower <> least")
+    return _with_least_neighbour(edges, "node").select(*reattached).distinct()

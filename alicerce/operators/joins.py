@@ -31,7 +31,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join in which null matches null, as it does when grouping. Keeps the left keys."""
+    """An equi-join in which null matches null, as it does when grouping. Keeps the left keys.
+
+    A later grouping cannot lean on this join's partitioning, so adaptive execution stays free to
+    split its hot keys. Prefer it to a plain join that is followed by a grouping on the same keys.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)

@@ -1,0 +1,44 @@
+"""Exact medians for groups of any size.
+
+Spark's own ``median`` gathers a group's values in one task's memory. Here a quantile sketch first
+brackets the middle of each group. A second pass keeps the values inside the bracket, well under a
+thousandth of the group, and only counts those outside it.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from alicerce.functions.expressions import named
+from alicerce.operators.joins import broadcast_if_small, join_groups
+
+
+def medians(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
+    """Each group's ``size`` in rows and the ``median`` of the formula ``value``, skipping nulls.
+
+    An even count takes the mean of the middle two. The sketch's ranks are off by 1/``accuracy`` at
+    most and the bracket allows for twice that, so ``accuracy`` affects only the cost.
+    """
+    values = rows.select(*keys, *named(value=f"double({value})"))
+    ends = f"array({0.5 - 2 / accuracy}d, {0.5 + 2 / accuracy}d)"
+    brackets = values.groupBy(*keys).agg(
+        *named(bracket=f"percentile_approx(value, {ends}, {accuracy})")
+    )
+    collapsed = """CASE WHEN value < bracket[0] THEN double('-infinity')
+                        WHEN value > bracket[1] THEN double('infinity') ELSE value END"""
+    group = f"PARTITION BY {', '.join(keys)}"
+    is_middle = "valued BETWEEN 2 * (through - weight) AND 2 * through"
+    return (
+        join_groups(values, broadcast_if_small(brackets), keys)
+        .groupBy(*keys, *named(value=collapsed))
+        .agg(*named(size="count(*)", weight="count(value)"))
+        .select(
+            "*",
+            *named(
+                through=f"sum(weight) OVER ({group} ORDER BY value)",
+                valued=f"sum(weight) OVER ({group})",
+            ),
+        )
+        .groupBy(*keys)
+        .agg(*named(size="sum(size)", median=f"avg(value) FILTER (WHERE {is_middle})"))
+    )

@@ -1,4 +1,4 @@
-"""Running totals, neighbours and exact medians for groups of any size.
+"""Running totals and neighbouring rows for groups of any size.
 
 A window sends each whole group to one task, which stalls when one city or proposal holds a third
 of the rows. Here the rows are cut by range into slices of similar size, so a large group spreads
@@ -97,17 +97,3 @@ class OrderedGroups:
             WHEN _beyond.keys = {group} THEN _beyond.value END"""
         joined = self.sliced.join(F.broadcast(carries), "_slice")
         return replace(self, sliced=joined.withColumn(name, F.expr(neighbour)).drop("_beyond"))
-
-
-def histogram(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
-    """Per group and distinct ``value``, the summed ``weight``; by default a count of rows."""
-    return rows.groupBy(*keys, *named(value=value)).agg(*named(weight=f"sum({weight})"))
-
-
-def medians(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's exact ``median`` and its ``size``, from a :func:`histogram`."""
-    ranked = OrderedGroups.of(counted, keys, ["value"]).with_totals("weight").rows
-    middle = ranked.where("weight_total BETWEEN 2 * (weight_running - weight) AND 2 * weight_running")
-    return middle.groupBy(*keys).agg(
-        *named(median="(min(value) + max(value)) / 2", size="max(weight_total)")
-    )

@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alicerce.functions.expressions import named, quoted
@@ -25,7 +25,7 @@ from alicerce.sources.responses import (
     snapshot_rows,
     with_series_names,
 )
-from alicerce.sources.scratch import materialize
+from alicerce.sources.scratch import materialize, materialize_measuring
 from alicerce.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,16 +40,13 @@ def land_responses(
     nothing. The snapshots are written last and decide what counts as landed. The archive's load is
     labelled with their version, so after a stop in between it is replaced and not repeated.
     """
-    fresh = with_series_names(responses, catalog)
+    fresh = with_series_names(responses.dropDuplicates(FETCH), catalog)
     if warehouse.exists(LANDED_SNAPSHOTS):
         landed = landed_since(warehouse, responses).select(*FETCH).distinct()
         fresh = fresh.join(landed, FETCH, "left_anti")
 
-    tally = Observation()
-    judged = judge_responses(fresh.dropDuplicates(FETCH))
-    judged = materialize(judged.observe(tally, *named(failed="count_if(outcome <> 'good')")))
-    failed = tally.get["failed"]
-    if failed:
+    judged, tally = materialize_measuring(judge_responses(fresh), bad="count_if(outcome <> 'good')")
+    if failed := tally["bad"]:
         log.warning("%d failed or empty responses are listed in %s", failed, FAILED_RESPONSES)
 
     def list_failures() -> None:

@@ -109,7 +109,7 @@ def validate_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_rates_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The macro table after the whole rate branch has run; failed checks are only reported."""
     responses, catalog = _load_responses(spark, data_dir), load_catalog(spark, data_dir)
-    macro = rates.refresh_rates(Warehouse.temporary(spark), responses, catalog, enforce_checks=False)
+    macro = rates.refresh_rates(Warehouse.temporary(spark), responses, catalog, strict=False)
     return macro.drop("created_at").orderBy("reference_month")
 
 

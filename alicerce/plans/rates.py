@@ -83,13 +83,16 @@ def validate_series(warehouse: Warehouse, catalog: DataFrame, strict: bool = Tru
 
 
 def refresh_rates(
-    warehouse: Warehouse, responses: DataFrame, catalog: DataFrame, enforce_checks: bool = True
+    warehouse: Warehouse, responses: DataFrame, catalog: DataFrame, strict: bool = True
 ) -> DataFrame:
-    """Land responses, process the series, build the macro table and check it; return that table."""
+    """Land responses, process the series, build the macro table and check it; return that table.
+
+    Unless ``strict``, failed checks are reported without failing the job.
+    """
     snapshots = land_responses(warehouse, responses, catalog)
     process_series(warehouse, snapshots, catalog, BY_STAMP)
     macro = build_macro(warehouse)
-    validate_series(warehouse, catalog, strict=enforce_checks)
+    validate_series(warehouse, catalog, strict)
     return macro
 
 

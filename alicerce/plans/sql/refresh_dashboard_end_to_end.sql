@@ -1,4 +1,5 @@
-SELECT 'scenario_distribution' AS chart, cenario_viabilidade AS label, qtd_propostas::DOUBLE AS value
+SELECT 'scenario_distribution' AS chart, cenario_viabilidade AS label,
+       qtd_propostas::DOUBLE AS value
 FROM portfolio_by_scenario
 UNION ALL
 SELECT 'margin_by_scenario', cenario_viabilidade, margem_media_pct FROM portfolio_by_scenario

@@ -99,7 +99,7 @@ def reweight_to_plan(processed: DataFrame, cities: DataFrame, standards: DataFra
     The plan has the usual scenario mix, equal standards, and regions as heavy as their cities.
     Proposals with a label that the plan lacks are left out.
     """
-    planned = ", ".join(f"{quoted(label)}, {share}" for label, share in PLANNED_SCENARIO_MIX.items())
+    planned = ", ".join(f"{quoted(name)}, {share}" for name, share in PLANNED_SCENARIO_MIX.items())
     dimensions = {SCENARIO: "scenario_target", STANDARD: "standard_target", REGION: "region_target"}
     cells = materialize(
         processed.groupBy(*dimensions)

@@ -61,9 +61,8 @@ def margins_after_interest(processed: DataFrame, rates: DataFrame) -> DataFrame:
             **summable_terms("ipca", factor("ipca_percent")),
         )
     )
-    works = processed.select(
-        "*", *named(first=month_number("data_inicio_obra"), stop=month_number("data_conclusao_obra"))
-    )
+    first, stop = month_number("data_inicio_obra"), month_number("data_conclusao_obra")
+    works = processed.select("*", *named(first=first, stop=stop))
     selic, ipca = product_of_terms("sums.selic"), product_of_terms("sums.ipca")
     interest = f"({LOAN} * (selic_factor - 1))"
     return (
@@ -83,7 +82,7 @@ def margins_after_interest(processed: DataFrame, rates: DataFrame) -> DataFrame:
 def margins_after_cost_inflation(
     processed: DataFrame, regional_incc: DataFrame, rates: DataFrame
 ) -> DataFrame:
-    """Each budget grown by construction-cost inflation until the works end, and what margin is left.
+    """Each budget grown by construction-cost inflation until the works end, and the margin left.
 
     A month takes its region's latest published rate, or else the national one from ``rates``. That
     is the national index plus a correction for each regional figure, so no table of every region

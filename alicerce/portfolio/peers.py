@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from alicerce.functions.credit import CITY, ID, MARGIN, SCENARIO, STANDARD, scenario_of_margin
 from alicerce.functions.expressions import named
 from alicerce.operators.joins import broadcast_if_small, join_groups
-from alicerce.operators.ordering import OrderedGroups, histogram, medians
+from alicerce.operators.medians import medians
+from alicerce.operators.ordering import OrderedGroups
 from alicerce.sources.scratch import materialize
 
 # The normal distribution's upper quartile, which scales a median deviation like a standard one.
@@ -14,15 +15,14 @@ _NORMAL_QUARTILE = 0.6745
 
 def margin_ranks(processed: DataFrame) -> DataFrame:
     """Each proposal with the share of its city's margins that are at or below its own."""
-    counted = histogram(processed, [CITY], MARGIN, weight=f"if({MARGIN} IS NULL, 0, 1)")
-    ranks = OrderedGroups.of(counted, [CITY], ["value"]).with_totals("weight")
-    standings = ranks.rows.selectExpr(CITY, f"value AS {MARGIN}", "weight_running", "weight_total")
+    counted = processed.groupBy(CITY, MARGIN).agg(*named(peers=f"count({MARGIN})"))
+    standings = OrderedGroups.of(counted, [CITY], [MARGIN]).with_totals("peers").rows
     return join_groups(processed, broadcast_if_small(standings), [CITY, MARGIN]).selectExpr(
         ID,
         CITY,
         MARGIN,
-        "weight_total AS peer_count",
-        f"if({MARGIN} IS NULL, NULL, weight_running / weight_total) AS share_at_or_below",
+        "peers_total AS peer_count",
+        f"if({MARGIN} IS NULL, NULL, peers_running / peers_total) AS share_at_or_below",
     )
 
 
@@ -30,7 +30,7 @@ def labels_against_margins(processed: DataFrame) -> DataFrame:
     """Per analyst's label and scenario implied by the margin: count, share and median margin."""
     implied = processed.select("*", *named(implied_scenario=scenario_of_margin(MARGIN)))
     pair = [SCENARIO, "implied_scenario"]
-    return medians(histogram(implied, pair, MARGIN), pair).selectExpr(
+    return medians(implied, pair, MARGIN).selectExpr(
         *pair,
         "size AS proposal_count",
         f"size / sum(size) OVER (PARTITION BY {SCENARIO}) AS label_share",
@@ -51,13 +51,13 @@ def unusual_prices(processed: DataFrame, min_peers: int = 10, max_z: float = 3.5
         .select(ID, *peers, *named(price_m2="vgv / area_construida_m2"))
     )
     centres = materialize(
-        medians(histogram(prices, peers, "price_m2"), peers)
+        medians(prices, peers, "price_m2")
         .where(f"size >= {min_peers}")
         .selectExpr(*peers, "median AS peer_median")
     )
     centred = [*peers, "peer_median"]
-    distances = histogram(prices.join(centres, peers), centred, "abs(price_m2 - peer_median)")
-    spreads = medians(distances, centred).selectExpr(*centred, "median AS spread")
+    distances = medians(join_groups(prices, centres, peers), centred, "abs(price_m2 - peer_median)")
+    spreads = distances.selectExpr(*centred, "median AS spread")
     robust_z = f"try_divide({_NORMAL_QUARTILE} * (price_m2 - peer_median), spread)"
     return (
         prices.join(broadcast_if_small(spreads), peers)

@@ -2,8 +2,8 @@
 
 Two proposals are alike if they share a postcode and a standard, and are close in area and in date.
 Comparing all pairs at a busy postcode would be quadratic, so proposals are placed on a grid whose
-cells are small enough for everything in a cell to be alike. A cell is then tied together through
-its least id, and only summaries of neighbouring cells are compared.
+cells are small enough for everything in a cell to be alike. A cell's least id, its leader, then
+stands for it: only summaries of neighbouring cells are compared, and only leaders enter the graph.
 """
 
 import math
@@ -26,35 +26,48 @@ _NEIGHBOURS = [(0, 1), (1, -1), (1, 0), (1, 1), (2, -1), (2, 0), (2, 1)]
 
 def clusters(processed: DataFrame, area_ratio: float = 0.98, max_days: int = 90) -> DataFrame:
     """Each linked id with the least id and the size of its cluster, over chains of any length."""
-    points = materialize(_on_grid(processed, area_ratio, max_days))
+    points = materialize(_on_grid(_at_shared_places(processed), area_ratio, max_days))
     cells = materialize(_summarize_cells(points))
-    within = points.join(cells.select(*_CELL, "leader"), _CELL).select(ID, "leader")
-    members = connected_components(within.union(_links_between(cells, area_ratio, max_days)))
-    sizes = members.groupBy("component").agg(*named(cluster_size="count(*)"))
-    return members.join(broadcast_if_small(sizes), "component").selectExpr(
-        f"node AS {ID}", "component AS cluster_id", "cluster_size"
+    members = materialize(points.join(cells, _CELL).select(ID, "leader"))
+    homes = materialize(members.groupBy(ID).agg(*named(home="min(leader)", last="max(leader)")))
+
+    # An id with rows in several cells links them as well.
+    bridges = members.join(homes.where("home <> last"), ID).select("leader", "home")
+    merged = connected_components(bridges.union(_links_between(cells, area_ratio, max_days)))
+    labelled = homes.join(merged.withColumnRenamed("node", "home"), "home", "left").select(
+        ID, *named(cluster_id="coalesce(component, home)")
     )
+    sizes = labelled.groupBy("cluster_id").agg(*named(cluster_size="count(*)"))
+    linked = labelled.join(broadcast_if_small(sizes.where("cluster_size > 1")), "cluster_id")
+    return linked.select(ID, "cluster_id", "cluster_size")
+
+
+def _at_shared_places(processed: DataFrame) -> DataFrame:
+    """The comparable proposals, less the many that are alone in their postcode and standard."""
+    comparable = processed.where("area_construida_m2 > 0 AND data_proposta IS NOT NULL")
+    sited = with_costly(comparable, site=postcode("cep")).dropna(subset=_PLACE)
+    shared = sited.groupBy(*_PLACE).count().where("count > 1").select(*_PLACE)
+    return sited.join(broadcast_if_small(shared), _PLACE, "left_semi")
 
 
-def _on_grid(processed: DataFrame, area_ratio: float, max_days: int) -> DataFrame:
+def _on_grid(sited: DataFrame, area_ratio: float, max_days: int) -> DataFrame:
     # Slightly narrower than the ratio allows, so that floating error cannot put two areas that
     # are too far apart in one band. The price is that matches can lie two bands away.
     band_width = -math.log(area_ratio) * 0.999
-    comparable = processed.where(
-        f"area_construida_m2 > 0 AND data_proposta IS NOT NULL AND {STANDARD} IS NOT NULL"
-    )
-    return (
-        with_costly(comparable, site=postcode("cep"))
-        .where("site IS NOT NULL")
-        .selectExpr(ID, *_PLACE, "area_construida_m2 AS area", "unix_date(data_proposta) AS day")
-        .selectExpr(
-            "*", f"floor(ln(area) / {band_width}d) AS band", f"floor(day / {max_days + 1}) AS period"
-        )
+    return sited.select(
+        ID,
+        *_PLACE,
+        *named(
+            area="area_construida_m2",
+            day="unix_date(data_proposta)",
+            band=f"floor(ln(area_construida_m2) / {band_width}d)",
+            period=f"floor(unix_date(data_proposta) / {max_days + 1})",
+        ),
     )
 
 
 def _summarize_cells(points: DataFrame) -> DataFrame:
-    """Each cell's least id, and its extreme areas on each of the few days that a period has."""
+    """Each cell's leader, and its extreme areas on each of the few days that a period has."""
     return (
         points.groupBy(*_CELL, "day")
         .agg(*named(leader=f"min({ID})", smallest="min(area)", largest="max(area)"))

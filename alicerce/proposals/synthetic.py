@@ -59,7 +59,8 @@ def synthetic_proposals(
     }
     for name, wheel in wheels.items():
         rows = spin(rows, wheel, draws.fraction(name))
-    for step in (_labels(draws), *_building(draws), *_money(draws), *_dates(draws, row_count, anchor)):
+    steps = [_labels(draws), *_building(draws), *_money(draws), *_dates(draws, row_count, anchor)]
+    for step in steps:
         rows = rows.select("*", *named(**step))
     proposals = rows.selectExpr(*schemas.PROPOSALS.names)
     still_in_order = all(map(fits_broadcast, wheels.values()))

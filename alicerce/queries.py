@@ -1,4 +1,4 @@
-"""All queries by name. Each takes a session and a folder of input tables, and returns a DataFrame."""
+"""All queries by name: functions from a session and a folder of input tables to a DataFrame."""
 
 from collections.abc import Callable
 from importlib import import_module

@@ -1,6 +1,6 @@
 """Declared schemas of the input tables.
 
-Column names and labels are Portuguese because they are the contract with the systems that send
+Column names and labels are Portuguese because they are shared with the systems that send
 proposals and with the dashboard that reads the results.
 """
 

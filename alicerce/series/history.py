@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from alicerce.functions.dates import month_number, month_start
 from alicerce.functions.expressions import named
 from alicerce.functions.parsing import stamp_month
-from alicerce.operators.joins import broadcast_if_small, rows_with_keys
+from alicerce.operators.joins import broadcast_if_small, join_groups, rows_with_keys
 from alicerce.series.snapshots import complete, type_observations
 from alicerce.sources.responses import FETCH
 from alicerce.sources.scratch import materialize
@@ -111,7 +111,7 @@ def known_at_month_ends(snapshots: DataFrame) -> DataFrame:
         .agg(*named(extraction_timestamp="max(extraction_timestamp)"))
     )
     figures = (
-        _values(snapshots.join(closing, FETCH, "left_semi"))
+        _values(join_groups(snapshots, closing, FETCH, "left_semi"))
         .groupBy(*FETCH)
         .agg(*named(latest="max(struct(reference_date, value))"))
     )

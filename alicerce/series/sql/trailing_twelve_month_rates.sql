@@ -1,7 +1,8 @@
 SELECT m.series_code, m.reference_month, m.rate AS monthly_percent,
        CASE WHEN count(*) FILTER (year(p.reference_month) = year(m.reference_month))
                  = month(m.reference_month)
-            THEN product(1 + p.rate / 100) FILTER (year(p.reference_month) = year(m.reference_month))
+            THEN product(1 + p.rate / 100)
+                 FILTER (year(p.reference_month) = year(m.reference_month))
        END AS year_to_date_factor,
        CASE WHEN count(*) = 12 THEN product(1 + p.rate / 100) END AS twelve_month_factor
 FROM series_months m

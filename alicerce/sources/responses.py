@@ -81,7 +81,9 @@ def replay_responses(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.SERIES_PAYLOADS).json(folder, mode="FAILFAST")
 
 
-def records_in_window(responses: DataFrame, catalog: DataFrame, start: date, end: date) -> DataFrame:
+def records_in_window(
+    responses: DataFrame, catalog: DataFrame, start: date, end: date
+) -> DataFrame:
     """The configured series' records dated from ``start`` through ``end``, as unchanged text."""
     rows = snapshot_rows(judge_responses(with_series_names(responses, catalog)))
     dated = with_costly(rows, day=day_month_year("data"))

@@ -9,10 +9,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from alicerce.errors import MissingSetting
+from alicerce.functions.expressions import named
 from alicerce.sources.files import Location
 
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
@@ -64,3 +66,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_measuring(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, and the values of aggregate formulas taken in the same pass."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *named(**aggregates))), observation.get

@@ -58,7 +58,7 @@ class StreamJob:
             self.handle(batch, f"{self.name}#{batch_id}")
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
-        """Start the query. State is never evicted, so it goes to disk unless the session objects."""
+        """Start the query. State is never evicted, so by default it is kept on disk."""
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from alicerce.amendments.changes import IS_UPSERT, latest_changes
 from alicerce.functions.credit import ELIGIBLE, ID, KPIS, LOAN, LTV, LTV_LIMIT
 from alicerce.functions.expressions import named
-from alicerce.operators.joins import broadcast_if_small, rows_with_keys
+from alicerce.operators.joins import broadcast_if_small, join_groups, rows_with_keys
 from alicerce.operators.ordering import OrderedGroups
 from alicerce.sources.scratch import materialize
 from alicerce.sources.warehouse import Warehouse
@@ -30,7 +30,9 @@ def _each_change_once(changes: DataFrame, **columns: str) -> DataFrame:
     return narrow.dropDuplicates(["update_id"])
 
 
-def alert_on_breaches(warehouse: Warehouse, changes: DataFrame, limit: float = LTV_LIMIT) -> StreamJob:
+def alert_on_breaches(
+    warehouse: Warehouse, changes: DataFrame, limit: float = LTV_LIMIT
+) -> StreamJob:
     """Keep one alert for each change that takes a proposal over the loan-to-cost limit.
 
     A late change gives its successor a new predecessor, which can add or withdraw an alert. Each
@@ -41,7 +43,7 @@ def alert_on_breaches(warehouse: Warehouse, changes: DataFrame, limit: float = L
     def handle(batch: DataFrame, label: str) -> None:
         arrived = warehouse.append(LTV_HISTORY, batch, label)
         touched = broadcast_if_small(arrived.groupBy(ID).agg(*named(since="min(changed_at)")))
-        history = warehouse.read(LTV_HISTORY).join(touched, ID)
+        history = join_groups(warehouse.read(LTV_HISTORY), touched, [ID])
         predecessors = latest_changes(history.where("changed_at < since"))
         affected = history.where("changed_at >= since").unionByName(predecessors)
         in_order = OrderedGroups.of(affected, [ID], ["changed_at", "update_id"])
