@@ -21,10 +21,11 @@ PLACES = [
     ("Curitiba", "PR", "Sul"),
     ("curitiba ", "PR", "SUL"),
 ]
+LOAN_SHARES = [0, 0.6, 0.8, 0.81, 1.1]
 POSTCODES = ["01310-100", "01310100", " 01.310-100", "13010-000", "58760-000", "80010-000"]
 BAD_POSTCODES = ["1310-100", "a definir", "", "99999-999", "٠١٣١٠-١٠٠", "01310-1000"]
-BAD_DATES = ["31/02/2023", "2023-01-05", "", "1/1/23", "01/01/0000", "5/1/2023\n", "\t5/1/2023", None]
-BAD_VALUES = ["1.234,56", "n/d", "", "-", ".5", "5.", "1e3", "NaN", "0,5%", "١", "1d", None]
+BAD_DATES = ["31/02/2023", "2023-01-05", "", "1/1/23", "01/01/0000", "5/1/2023\n", "\t5/1/2023"]
+BAD_VALUES = ["1.234,56", "n/d", "", "-", ".5", "5.", "1e3", "NaN", "0,5%", "١", "1d"]
 BAD_BODIES = ["", "[]", " [\n] ", "null", "<html>", '{"erro": 1}', "[1]", "[null]", "[[]]", None]
 
 
@@ -53,7 +54,7 @@ def _proposal(rng: random.Random, id_proposta: str | None) -> dict:
         custo_construcao=construction,
         outras_despesas=round(vgv * 0.1, 2),
         imposto_estimado=round(vgv * 0.05, 2),
-        valor_financiamento_pretendido=round(construction * rng.choice([0, 0.6, 0.8, 0.81, 1.1]), 2),
+        valor_financiamento_pretendido=round(construction * rng.choice(LOAN_SHARES), 2),
     )
     return {name: None if rng.random() < 0.03 else value for name, value in row.items()}
 
@@ -80,7 +81,8 @@ def _changes(rng: random.Random) -> list[dict]:
     for update_id in rng.sample(range(10_000), 400):
         id_proposta = rng.choice(["p007", f"p{rng.randrange(30):03d}", f"n{rng.randrange(30)}"])
         # Day 67 has the hour that New York's clocks skip.
-        minute = rng.choice([0, 40, 67]) * 1440 + rng.randrange(60) * 30 + rng.choice([0, 0, 1 / 60])
+        day = rng.choice([0, 40, 67])
+        minute = day * 1440 + rng.randrange(60) * 30 + rng.choice([0, 0, 1 / 60])
         row = {
             **rows.change(update_id, minute=minute),
             **_proposal(rng, id_proposta),
@@ -112,10 +114,11 @@ def _records(rng: random.Random, code: int) -> list[tuple]:
         }.get(code, f"{rng.choice([-30, 0, 20, 45, 80]) / 100}")
         written = rng.choice([f"{day:%d/%m/%Y}", f" {day.day}/{day.month}/{day.year} "])
         records.append((written, value))
-    records += [(bad, "0,5") for bad in BAD_DATES] + [("09/03/2023", bad) for bad in BAD_VALUES]
+    records += [(bad, "0,5") for bad in [*BAD_DATES, None]]
+    records += [("09/03/2023", bad) for bad in [*BAD_VALUES, None]]
     if code in (433, 192):
         # Months in which prices vanish or turn negative: zero divisors, and no logarithm.
-        records = [(day, value) for day, value in records if not re.search("5/2023|2/2024", day or "")]
+        records = [record for record in records if not re.search("5/2023|2/2024", record[0] or "")]
         records += [("01/05/2023", "-100"), ("01/02/2024", "-150")]
     return records + [("x", "y"), (None, None), ("01/01/2020", None)]
 
@@ -179,7 +182,10 @@ def _unit_costs(rng: random.Random) -> list[dict]:
 def tables() -> dict[str, list[dict]]:
     """The rows of every input table; always the same ones."""
     rng = random.Random(7)
-    nested = [("Bela Vista", "SP", "Sudeste", 13010, 13019, 0.5), ("Aurora", "SP", "Sul", 13001, 13010, 1)]
+    nested = [
+        ("Bela Vista", "SP", "Sudeste", 13010, 13019, 0.5),
+        ("Aurora", "SP", "Sul", 13001, 13010, 1.0),
+    ]
     registries = {"cities": defaults.CITIES + nested, "finish_standards": defaults.FINISH_STANDARDS}
     configured = (11, 433, 192, 12, 20, 21, 22, 23, 24, 25)
     return {
