@@ -50,6 +50,13 @@ def sql(spark: SparkSession, warehouse: Warehouse, statement: str, output: str |
     _deliver(spark.sql(statement), output)
 
 
+@command(WAREHOUSE, Option("table", "a table that loads or streams append to"))
+def compact_table(_: SparkSession, warehouse: Warehouse, table: str) -> None:
+    """Merge the many small loads of an appended table; run it while its writer is stopped."""
+    warehouse.require(table)
+    warehouse.compact(table)
+
+
 @command(WAREHOUSE)
 def list_unused(_: SparkSession, warehouse: Warehouse) -> None:
     """Print the folders that no table's current version uses."""
@@ -79,4 +86,12 @@ def score_proposals(
     _deliver(model.score(process(proposals)), output)
 
 
-COMMANDS = [build_warehouse, query, sql, list_unused, train_risk_score, score_proposals]
+COMMANDS = [
+    build_warehouse,
+    query,
+    sql,
+    compact_table,
+    list_unused,
+    train_risk_score,
+    score_proposals,
+]

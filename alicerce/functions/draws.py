@@ -4,10 +4,9 @@ Spark's ``rand`` changes with the partitioning. Hashing gives the same value how
 split, and again when a lost task is run a second time.
 """
 
+import hashlib
 from dataclasses import dataclass
 
-from alicerce.functions.expressions import quoted
-
 
 @dataclass(frozen=True)
 class Draws:
@@ -18,8 +17,7 @@ class Draws:
 
     def fraction(self, name: str) -> str:
         """Uniform from 0 up to, but not including, 1."""
-        bits = f"xxhash64({self.seed}L, {quoted(name)}, {self.key})"
-        return f"(shiftrightunsigned({bits}, 11) / {2**53}d)"
+        return f"(shiftrightunsigned({self._bits(name)}, 11) * {2**-53!r}d)"
 
     def between(self, name: str, low: float | str, high: float | str) -> str:
         """A uniform double between two bounds."""
@@ -27,10 +25,17 @@ class Draws:
 
     def whole(self, name: str, low: int | str, high: int | str) -> str:
         """A uniform integer, both bounds included."""
-        return f"CAST({low} + floor({self.fraction(name)} * (1L + {high} - {low})) AS INT)"
+        return f"int({low} + pmod({self._bits(name)}, 1L + {high} - {low}))"
 
     def uuid(self) -> str:
         """A version 4 UUID."""
-        digest = f"md5(concat('{self.seed}:', {self.key}))"
-        groups = "^(.{8})(.{4}).(.{3}).(.{3})(.{12})"
-        return f"regexp_replace({digest}, '{groups}', '$1-$2-4$3-a$4-$5')"
+
+        def digits(group: int, count: int) -> str:
+            return f"lpad(hex({self._bits(f'uuid {group}')} & {16**count - 1}L), {count}, '0')"
+
+        groups = f"{digits(1, 8)}, '-', {digits(2, 4)}, '-4', {digits(3, 3)}, '-a', {digits(4, 3)}"
+        return f"lower(concat({groups}, '-', {digits(5, 12)}))"
+
+    def _bits(self, name: str) -> str:
+        salt = int.from_bytes(hashlib.sha256(f"{self.seed}:{name}".encode()).digest()[:7])
+        return f"xxhash64({self.key}, {salt}L)"

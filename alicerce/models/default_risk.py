@@ -16,6 +16,7 @@ from alicerce.functions.credit import (
     COVERAGE,
     DURATION,
     ID,
+    KPIS,
     LTV,
     MARGIN,
     TOTAL_COST,
@@ -26,7 +27,7 @@ from alicerce.functions.numeric import clamped
 from alicerce.models.holdout import DEFAULT_CUTOFF, proposed_before
 from alicerce.plans.publishing import log_summary
 from alicerce.sources.files import Location
-from alicerce.sources.scratch import materialize_measuring
+from alicerce.sources.scratch import materialize, materialize_measuring
 
 # KPIs are held to plausible ranges, so that a mistyped date or amount cannot steer the fit.
 _FEATURES = {
@@ -130,7 +131,8 @@ def train_and_save(
     processed: DataFrame, outcomes: DataFrame, model_path: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Learn, save the model to a new path and log its held-out quality; return all rows scored."""
-    labelled = with_outcomes(processed, outcomes, cutoff)
+    inputs = processed.select(ID, "data_proposta", *KPIS)
+    labelled = materialize(with_outcomes(inputs, outcomes, cutoff))
     model = train(labelled.where("in_training"))
     model.save(processed.sparkSession, model_path)
     scored = model.score(labelled)

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from alicerce.functions.credit import ID
-from alicerce.models import default_risk, sales_value, scenario_labels, scorecard, segments
+from alicerce.models import default_risk, losses, sales_value, scenario_labels, scorecard, segments
 from alicerce.proposals.queries import load_processed
 from alicerce.sources.scratch import scratch_folder
 from alicerce.sources.tables import read_table
 
 __all__ = [
+    "default_rate_by_vintage",
     "default_risk_score",
+    "expected_loss_by_region",
     "kpi_discrimination",
     "kpi_population_drift",
     "kpi_weight_of_evidence",
@@ -30,6 +32,18 @@ def default_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(ID, "in_training", "default_probability")
 
 
+def expected_loss_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credit loss to expect in each region and scenario, under the learnt risk score."""
+    processed, outcomes = _load_loans(spark, data_dir)
+    model = default_risk.train(default_risk.with_outcomes(processed, outcomes).where("in_training"))
+    return losses.expected_losses(model.score(processed))
+
+
+def default_rate_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each quarter's loans defaulted in each scenario, with confidence intervals."""
+    return losses.default_rates_by_vintage(*_load_loans(spark, data_dir))
+
+
 def scenario_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scenario that analysts would give each proposal, also where theirs is unusable."""
     return scenario_labels.predict_scenarios(load_processed(spark, data_dir))

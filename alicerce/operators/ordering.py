@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from alicerce.functions.expressions import named
 from alicerce.operators.joins import join_groups
-from alicerce.sources.scratch import materialize
+from alicerce.sources.scratch import materialize_measuring
 
 
 def _partition_by(columns: Sequence[str]) -> str:
@@ -23,25 +23,31 @@ def _partition_by(columns: Sequence[str]) -> str:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by ``order``, which must be unique within a group."""
+    """Rows grouped by ``keys`` and sorted by ``order``, which must be unique within a group.
+
+    ``stored`` is the rows as written with their slice, from which carries are computed.
+    ``extended`` is the same rows, one slice per task, with the columns added so far.
+    """
 
-    sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    stored: DataFrame
+    extended: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Slice ``rows``. The slices are written out, since their bounds come from a sample."""
-        sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-        return cls(materialize(sliced), keys, order)
+        ranges = rows.repartitionByRange(*keys, *order)
+        return cls._store(ranges.withColumn("_slice", F.spark_partition_id()), keys, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop("_slice")
+        return self.extended.drop("_slice")
 
     def where(self, condition: str) -> "OrderedGroups":
-        """Continue with the rows that meet ``condition``, in the same slices."""
-        return replace(self, sliced=materialize(self.sliced.where(condition)))
+        """Continue with the rows that meet ``condition``, without the columns added so far."""
+        kept = self.extended.where(condition).select(*self.stored.columns)
+        return self._store(kept, self.keys, self.order)
 
     def with_totals(self, *amounts: str) -> "OrderedGroups":
         """For each non-null amount, add its sums within the group.
@@ -62,14 +68,14 @@ class OrderedGroups:
             totals[f"{amount}_total"] = f"{before} + sum({amount}) OVER ({whole}) + {after}"
 
         carries = (
-            self.sliced.groupBy("_slice", *self.keys)
+            self.stored.groupBy("_slice", *self.keys)
             .agg(*named(**{amount: f"sum({amount})" for amount in amounts}))
             .select("_slice", *self.keys, *named(_slices=f"count(*) OVER ({group})", **carried))
             .where("_slices > 1")
             .drop("_slices")
         )
-        joined = join_groups(self.sliced, F.broadcast(carries), ["_slice", *self.keys], "left")
-        return replace(self, sliced=joined.select(*self.sliced.columns, *named(**totals)))
+        joined = join_groups(self.extended, F.broadcast(carries), ["_slice", *self.keys], "left")
+        return replace(self, extended=joined.select(*self.extended.columns, *named(**totals)))
 
     def with_previous(self, column: str) -> "OrderedGroups":
         """Add ``previous_<column>``: its value in the group's preceding row, null for the first."""
@@ -79,6 +85,11 @@ class OrderedGroups:
         """Add ``next_<column>``: its value in the group's following row, null for the last."""
         return self._with_neighbour(f"next_{column}", column, shift="lead", edge="min_by")
 
+    @classmethod
+    def _store(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        stored, slices = materialize_measuring(rows, count="coalesce(max(_slice), 0) + 1")
+        return cls(keys, order, stored, stored.repartitionById(slices["count"], F.col("_slice")))
+
     @property
     def _in_slice(self) -> str:
         return f"{_partition_by(['_slice', *self.keys])} ORDER BY {', '.join(self.order)}"
@@ -87,7 +98,7 @@ class OrderedGroups:
         group = f"struct({', '.join(self.keys)})"
         position = f"struct({', '.join([*self.keys, *self.order])})"
         carries = (
-            self.sliced.groupBy("_slice")
+            self.stored.groupBy("_slice")
             .agg(*named(_edge=f"{edge}(struct({group} AS keys, {column} AS value), {position})"))
             .select("_slice", *named(_beyond=f"{shift}(_edge) OVER (ORDER BY _slice)"))
         )
@@ -95,5 +106,5 @@ class OrderedGroups:
             WHEN {shift}(_slice) OVER ({self._in_slice}) IS NOT NULL
                 THEN {shift}({column}) OVER ({self._in_slice})
             WHEN _beyond.keys = {group} THEN _beyond.value END"""
-        joined = self.sliced.join(F.broadcast(carries), "_slice")
-        return replace(self, sliced=joined.withColumn(name, F.expr(neighbour)).drop("_beyond"))
+        joined = self.extended.join(F.broadcast(carries), "_slice")
+        return replace(self, extended=joined.withColumn(name, F.expr(neighbour)).drop("_beyond"))

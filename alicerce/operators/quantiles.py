@@ -1,7 +1,7 @@
 """Exact medians for groups of any size.
 
 Spark's own ``median`` gathers a group's values in one task's memory. Here a quantile sketch first
-brackets the middle of each group. A second pass keeps the values inside the bracket, well under a
+brackets the middle of each group. A second pass keeps the values inside the bracket, about a
 thousandth of the group, and only counts those outside it.
 """
 
@@ -13,7 +13,16 @@ from alicerce.functions.expressions import named
 from alicerce.operators.joins import broadcast_if_small, join_groups
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """``rows`` in no more than a few tasks per core.
+
+    Every task sends a whole sketch to the one task that merges its group. Without a limit, that
+    task's work would grow with the number of input files.
+    """
+    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def medians(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 4000) -> DataFrame:
     """Each group's ``size`` in rows and the ``median`` of the formula ``value``, skipping nulls.
 
     An even count takes the mean of the middle two. The sketch's ranks are off by 1/``accuracy`` at
@@ -21,9 +30,8 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10
     """
     values = rows.select(*keys, *named(value=f"double({value})"))
     ends = f"array({0.5 - 2 / accuracy}d, {0.5 + 2 / accuracy}d)"
-    brackets = values.groupBy(*keys).agg(
-        *named(bracket=f"percentile_approx(value, {ends}, {accuracy})")
-    )
+    bracket = f"percentile_approx(value, {ends}, {accuracy})"
+    brackets = for_sketching(values).groupBy(*keys).agg(*named(bracket=bracket))
     collapsed = """CASE WHEN value < bracket[0] THEN double('-infinity')
                         WHEN value > bracket[1] THEN double('infinity') ELSE value END"""
     group = f"PARTITION BY {', '.join(keys)}"

@@ -17,7 +17,7 @@ from alicerce.plans.tables import (
     RESPONSE_ARCHIVE,
     UNANSWERED_SERIES,
 )
-from alicerce.series.audits import missing_series
+from alicerce.series.audits import series_without
 from alicerce.sources.responses import (
     FETCH,
     judge_responses,
@@ -90,5 +90,5 @@ def read_window(
 ) -> DataFrame:
     """All series' records in a window; series with none are listed in ``unanswered_series``."""
     records = materialize(records_in_window(responses, catalog, start, end))
-    report_findings(warehouse, UNANSWERED_SERIES, missing_series(records, catalog))
+    report_findings(warehouse, UNANSWERED_SERIES, series_without(records, catalog))
     return records

@@ -12,7 +12,12 @@ from alicerce.functions.expressions import named, quoted
 from alicerce.functions.numeric import rounded
 from alicerce.operators.parallel import run_together
 from alicerce.plans import archive, build, export, landing, proposals, rates
-from alicerce.plans.tables import MACRO_INDICATORS, PROCESSED_PROPOSALS, PROCESSED_SERIES
+from alicerce.plans.tables import (
+    MACRO_INDICATORS,
+    PROCESSED_PROPOSALS,
+    PROCESSED_SERIES,
+    RESPONSE_ARCHIVE,
+)
 from alicerce.proposals.processing import process
 from alicerce.proposals.queries import load_processed
 from alicerce.proposals.synthetic import synthetic_proposals
@@ -35,6 +40,7 @@ __all__ = [
     "process_proposals",
     "process_rate_series",
     "quarantine_unreadable_observations",
+    "raw_json_archive",
     "read_series_window",
     "refresh_dashboard_end_to_end",
     "refresh_rates_end_to_end",
@@ -73,6 +79,13 @@ def ingest_series_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.land_responses(Warehouse.temporary(spark), responses, catalog)
 
 
+def raw_json_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good responses as landing archives them, each body exactly as it was received."""
+    warehouse, catalog = Warehouse.temporary(spark), load_catalog(spark, data_dir)
+    landing.land_responses(warehouse, _load_responses(spark, data_dir), catalog)
+    return warehouse.read(RESPONSE_ARCHIVE)
+
+
 def read_series_window(
     spark: SparkSession,
     data_dir: str,

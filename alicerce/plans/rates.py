@@ -18,7 +18,7 @@ from alicerce.plans.tables import (
     RAW_SERIES,
     UNREADABLE_OBSERVATIONS,
 )
-from alicerce.series.audits import MACRO_CHECKS, missing_series, observation_checks
+from alicerce.series.audits import MACRO_CHECKS, observation_checks, series_without
 from alicerce.series.macro import macro_indicators
 from alicerce.series.snapshots import (
     BY_FILE_TIME,
@@ -48,7 +48,7 @@ def process_series(
         warehouse.spark,
         lambda: warehouse.stage(PROCESSED_SERIES, type_observations(raw.rows), [HAS_ROWS]),
         lambda: report_findings(warehouse, UNREADABLE_OBSERVATIONS, unreadable_rows(raw.rows)),
-        lambda: report_findings(warehouse, MISSING_SERIES, missing_series(raw.rows, catalog)),
+        lambda: report_findings(warehouse, MISSING_SERIES, series_without(raw.rows, catalog)),
     )
     if strict:
         raise_on_violations({UNREADABLE_OBSERVATIONS: unreadable, MISSING_SERIES: missing})
@@ -75,7 +75,7 @@ def validate_series(warehouse: Warehouse, catalog: DataFrame, strict: bool = Tru
             (MACRO_INDICATORS, MACRO_CHECKS),
         )
     )
-    report = warehouse.replace(RATE_CHECKS, series.union(macro).coalesce(1))
+    report = warehouse.replace(RATE_CHECKS, series.union(macro))
     violations = log_report(report)
     if strict:
         raise_on_violations(violations)
@@ -99,4 +99,5 @@ def refresh_rates(
 def quarantine_unreadable(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     """Replace the quarantine with the unreadable rows of all snapshots, old ones included."""
     rows = unreadable_rows(snapshots.select(*FETCH, "data", "valor"))
-    return warehouse.replace(QUARANTINED_OBSERVATIONS, rows)
+    report_findings(warehouse, QUARANTINED_OBSERVATIONS, rows)
+    return warehouse.read(QUARANTINED_OBSERVATIONS)

@@ -8,6 +8,7 @@ from alicerce.functions.credit import COVERAGE, LTV, MARGIN, REGION
 from alicerce.functions.dates import month_number, month_of
 from alicerce.functions.expressions import named, quoted, record, with_costly
 from alicerce.functions.parsing import postcode, postcode_prefix
+from alicerce.operators.quantiles import for_sketching
 
 # 2^15 registers give a standard error of about 0.6%.
 _SKETCH_PRECISION = 15
@@ -28,7 +29,8 @@ def kpi_quantiles(
     )
     pairs = f"arrays_zip(array({', '.join(map(str, percentiles))}), estimates)"
     return (
-        processed.groupBy(REGION)
+        for_sketching(processed.select(REGION, MARGIN, COVERAGE, LTV))
+        .groupBy(REGION)
         .agg(*named(summaries=f"array({summaries})"))
         .selectExpr(REGION, "inline(summaries)")
         .selectExpr("*", f"inline({pairs}) AS (percentile, estimate)")

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from alicerce.functions.credit import CITY, ID, MARGIN, SCENARIO, STANDARD, scenario_of_margin
 from alicerce.functions.expressions import named
 from alicerce.operators.joins import broadcast_if_small, join_groups
-from alicerce.operators.medians import medians
 from alicerce.operators.ordering import OrderedGroups
+from alicerce.operators.quantiles import medians
 from alicerce.sources.scratch import materialize
 
 # The normal distribution's upper quartile, which scales a median deviation like a standard one.

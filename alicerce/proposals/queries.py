@@ -14,6 +14,7 @@ __all__ = [
     "raw_proposal_profile",
     "rejected_proposals",
     "resubmission_clusters",
+    "unknown_proposal_labels",
 ]
 
 
@@ -44,6 +45,15 @@ def postcode_location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.postcode_findings(load_processed(spark, data_dir), cities)
 
 
+def unknown_proposal_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that no registry knows and that split the reports, with their likely spelling."""
+    return audits.unknown_labels(
+        load_processed(spark, data_dir),
+        read_table(spark, data_dir, "cities"),
+        read_table(spark, data_dir, "finish_standards"),
+    )
+
+
 def credit_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposals over the loan-to-cost limit, or whose sales do not cover their costs."""
     return audits.limit_breaches(load_processed(spark, data_dir))

@@ -77,7 +77,10 @@ def _summarize_cells(points: DataFrame) -> DataFrame:
 
 
 def _links_between(cells: DataFrame, area_ratio: float, max_days: int) -> DataFrame:
-    """The leaders of neighbouring cells in which some two proposals are alike."""
+    """The leaders of neighbouring cells in which some two proposals are alike.
+
+    A postcode's links are brought together, so that most clusters are found in the first pass.
+    """
     steps = ", ".join(record(up=str(up), on=str(on)) for up, on in _NEIGHBOURS)
     probes = cells.selectExpr("*", f"inline(array({steps}))").selectExpr(
         *_PLACE, "band + up AS band", "period + on AS period", "leader AS prober", "days AS below"
@@ -86,5 +89,7 @@ def _links_between(cells: DataFrame, area_ratio: float, max_days: int) -> DataFr
     return (
         probes.join(cells, _CELL)
         .where(f"exists(below, a -> exists(days, b -> {alike}))")
+        .hint("rebalance", "site")
+        .sortWithinPartitions(*_CELL)
         .select("prober", "leader")
     )

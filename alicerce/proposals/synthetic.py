@@ -16,7 +16,6 @@ from alicerce.functions.credit import (
 )
 from alicerce.functions.draws import Draws
 from alicerce.functions.expressions import named, quoted
-from alicerce.functions.numeric import nearest_whole, rounded
 from alicerce.operators.joins import fits_broadcast
 from alicerce.operators.sampling import choice_wheel, spin
 
@@ -72,6 +71,11 @@ def _of_standard(name: str) -> tuple[str, str, str]:
     return name, f"{name}_min", f"{name}_max"
 
 
+def _cents(amount: str) -> str:
+    """Drawn amounts never tie, and plain ``rint`` keeps the generated code small enough to JIT."""
+    return f"rint(({amount}) * 100) / 100"
+
+
 def _labels(draws: Draws) -> dict[str, str]:
     ticket = draws.whole("scenario", 1, sum(PLANNED_SCENARIO_MIX.values()))
     bounds = zip(PLANNED_SCENARIO_MIX, accumulate(PLANNED_SCENARIO_MIX.values()))
@@ -88,17 +92,17 @@ def _labels(draws: Draws) -> dict[str, str]:
 
 def _building(draws: Draws) -> list[dict[str, str]]:
     """The building's size, as steps that each use the columns of those before."""
-    units = nearest_whole("try_divide(area_construida_m2, unit_area)")
-    floors = nearest_whole("try_divide(qtd_unidades, units_per_floor)")
+    units = "floor(try_divide(area_construida_m2, unit_area) + 0.5d)"
+    floors = "floor(try_divide(qtd_unidades, units_per_floor) + 0.5d)"
     return [
         {
-            "area_construida_m2": rounded(draws.between("area", *BUILT_AREA_M2), 1),
+            "area_construida_m2": f"rint({draws.between('area', *BUILT_AREA_M2)} * 10) / 10",
             "unit_area": draws.whole(*_of_standard("unit_area")),
             "units_per_floor": draws.whole(*_of_standard("units_per_floor")),
             "num_subsolos": f"bigint({draws.whole(*_of_standard('basements'))})",
         },
-        {"qtd_unidades": f"greatest(bigint({units}), {MIN_UNITS})"},
-        {"total_pavimentos": f"greatest(least(bigint({floors}), max_floors), {MIN_FLOORS})"},
+        {"qtd_unidades": f"greatest({units}, {MIN_UNITS})"},
+        {"total_pavimentos": f"greatest(least({floors}, max_floors), {MIN_FLOORS})"},
     ]
 
 
@@ -109,10 +113,10 @@ def _money(draws: Draws) -> list[dict[str, str]]:
         for label, shares in CONSTRUCTION_SHARE_OF_VGV.items()
     )
     costs = {
-        "custo_terreno": rounded("vgv * land_share", 2),
-        "custo_construcao": rounded("vgv * construction_share", 2),
-        "outras_despesas": rounded("vgv * expense_share", 2),
-        "imposto_estimado": rounded("vgv * tax_share", 2),
+        "custo_terreno": _cents("vgv * land_share"),
+        "custo_construcao": _cents("vgv * construction_share"),
+        "outras_despesas": _cents("vgv * expense_share"),
+        "imposto_estimado": _cents("vgv * tax_share"),
     }
     return [
         {
@@ -125,8 +129,8 @@ def _money(draws: Draws) -> list[dict[str, str]]:
         },
         costs,
         {
-            "valor_financiamento_pretendido": rounded("custo_construcao * loan_share", 2),
-            "margem_inicial": rounded(" - ".join(["vgv", *costs]), 2),
+            "valor_financiamento_pretendido": _cents("custo_construcao * loan_share"),
+            "margem_inicial": _cents(" - ".join(["vgv", *costs])),
         },
     ]
 

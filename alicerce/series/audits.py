@@ -25,12 +25,12 @@ def observation_checks(catalog: DataFrame) -> list[Check]:
         HAS_ROWS,
         no_nulls("has_no_nulls", columns),
         unique("has_no_duplicates", ["series_code", "reference_date"]),
-        QueryCheck("has_all_configured_series", lambda rows: missing_series(rows, catalog)),
+        QueryCheck("has_all_configured_series", lambda rows: series_without(rows, catalog)),
         QueryCheck("dates_within_expected_range", lambda rows: outside_window(rows, catalog)),
     ]
 
 
-def missing_series(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def series_without(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The configured series that have none of ``rows``."""
     present = rows.select("series_code").distinct()
     return catalog.join(present, "series_code", "left_anti").select("series_code", "series_name")

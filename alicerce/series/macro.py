@@ -1,6 +1,7 @@
 """Monthly interest, inflation and real interest, from typed observations."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from alicerce.functions.dates import month_of
 from alicerce.functions.expressions import named
@@ -34,9 +35,9 @@ def by_month(observations: DataFrame) -> DataFrame:
         .groupBy("series_code", *named(reference_month=month_of("reference_date")))
         .agg(
             *named(value_count="count(value)", mean="avg(value)"),
-            compounded_factor("value").alias("growth"),
+            compounded_factor("value").alias("compounded"),
         )
-        .select("*", *named(compounded=percent_of("growth")))
+        .withColumn("compounded", F.expr(percent_of("compounded")))
     )
 
 

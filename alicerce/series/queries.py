@@ -16,6 +16,7 @@ __all__ = [
     "fetch_health_report",
     "latest_snapshot_per_series",
     "macro_indicators_with_incc",
+    "missing_series",
     "monthly_series_forecast",
     "out_of_window_observations",
     "series_as_known_on",
@@ -26,6 +27,7 @@ __all__ = [
     "series_revision_history",
     "snapshot_diff",
     "trailing_twelve_month_rates",
+    "union_series",
     "upsert_series_observations",
 ]
 
@@ -53,6 +55,12 @@ def load_observations(
     return snapshots.type_observations(snapshots.newest_snapshots(landed, catalog))
 
 
+def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest snapshots of all configured series as one table, still as text."""
+    catalog = load_catalog(spark, data_dir)
+    return snapshots.newest_snapshots(load_snapshots(spark, data_dir), catalog)
+
+
 def latest_snapshot_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' newest snapshot by file time and by stamp, to expose restored files."""
     landed = load_snapshots(spark, data_dir)
@@ -76,6 +84,11 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.coverage(load_observations(spark, data_dir), load_catalog(spark, data_dir))
 
 
+def missing_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured series without a single readable observation, to be fetched again."""
+    return audits.series_without(load_observations(spark, data_dir), load_catalog(spark, data_dir))
+
+
 def out_of_window_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations dated outside their series' configured window."""
     return audits.outside_window(load_observations(spark, data_dir), load_catalog(spark, data_dir))

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and micro-batches repeat their plans, so compiled code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Splitting a hot join key is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Snapshots compress to a few bytes per row, so even small files are worth splitting.

@@ -56,13 +56,13 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now and continue from the written result.
 
     This cuts the lineage, lets several consumers share one computation, and tells the optimizer
-    the true size of the rows.
+    the true size of the rows. They are read back in their own session unless another is given.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

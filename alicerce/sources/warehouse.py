@@ -40,10 +40,11 @@ class Version:
     number: int = 0
     label: str | None = None
     schema: dict = field(default_factory=dict)
-    file_format: str = "parquet"
     folders: Sequence[str] = ()
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
+    file_format: str = "parquet"
+    partition_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -140,15 +141,31 @@ class Warehouse:
         label: str | None = None,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
-    ) -> DataFrame:
-        """Add rows and return them as stored. Repeating the last ``label`` redoes that append."""
+    ) -> None:
+        """Add rows. Repeating the previous append's ``label`` takes the place of that append."""
         current = self.version(table)
         repeated = label is not None and label == current.label
         kept = current.folders[:-1] if repeated else current.folders
-        folders = [*kept, self._write(table, rows, file_format, partition_by)]
-        schema = rows.schema.jsonValue()
-        self._commit(table, Version(current.number + 1, label, schema, file_format, folders))
-        return self._scan(table, folders[-1:], rows.schema, file_format)
+        appended = Version(
+            current.number + 1,
+            label,
+            rows.schema.jsonValue(),
+            folders=[*kept, self._write(table, rows, file_format, partition_by)],
+            file_format=file_format,
+            partition_by=partition_by,
+        )
+        self._commit(table, appended)
+
+    def compact(self, table: str) -> None:
+        """Merge the loads of an appended table, but for the last, which may yet be repeated."""
+        current = self.version(table)
+        if len(current.folders) > 2:
+            *settled, last = current.folders
+            rows = self._read(table, dataclasses.replace(current, folders=settled))
+            balanced = rows.hint("rebalance", *current.partition_by)
+            merged = self._write(table, balanced, current.file_format, current.partition_by)
+            number = current.number + 1
+            self._commit(table, dataclasses.replace(current, number=number, folders=[merged, last]))
 
     def upsert(
         self,

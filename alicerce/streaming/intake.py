@@ -15,7 +15,6 @@ from alicerce.functions.credit import (
 from alicerce.functions.expressions import named, quoted
 from alicerce.operators.parallel import run_together
 from alicerce.proposals.processing import type_proposals, with_kpis
-from alicerce.sources.scratch import materialize
 from alicerce.sources.warehouse import Warehouse
 from alicerce.streaming.runner import StreamJob
 
@@ -33,8 +32,7 @@ def admit_versions(warehouse: Warehouse, changes: DataFrame) -> StreamJob:
         "*", *named(status=status)
     )
 
-    def handle(batch: DataFrame, label: str) -> None:
-        versions = materialize(batch)
+    def handle(versions: DataFrame, label: str) -> None:
         accepted = with_kpis(versions.where("status = 'accepted'"))
         refused = versions.where("status <> 'accepted'")
         run_together(

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from alicerce.sources.files import Location
-from alicerce.sources.scratch import scratch_scope
+from alicerce.sources.scratch import materialize, scratch_scope
 from alicerce.sources.warehouse import Warehouse
 
 # Bounds a micro-batch, and with it the share of one task, when a backlog is being worked off.
@@ -54,8 +54,13 @@ class StreamJob:
         return self._start(processingTime=interval)
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the batch out, so that state advances once however often ``handle`` reads it.
+
+        The handler then works in the warehouse's session, since a stateful stream's own session
+        has adaptive execution, and with it the splitting of hot keys, switched off.
+        """
         with scratch_scope():
-            self.handle(batch, f"{self.name}#{batch_id}")
+            self.handle(materialize(batch, self.warehouse.spark), f"{self.name}#{batch_id}")
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         """Start the query. State is never evicted, so by default it is kept on disk."""

@@ -7,7 +7,6 @@ from alicerce.functions.credit import ELIGIBLE, ID, KPIS, LOAN, LTV, LTV_LIMIT
 from alicerce.functions.expressions import named
 from alicerce.operators.joins import broadcast_if_small, join_groups, rows_with_keys
 from alicerce.operators.ordering import OrderedGroups
-from alicerce.sources.scratch import materialize
 from alicerce.sources.warehouse import Warehouse
 from alicerce.streaming.runner import StreamJob
 
@@ -41,8 +40,8 @@ def alert_on_breaches(
     ratios = _each_change_once(changes, ltv=f"if({IS_UPSERT} AND {ELIGIBLE}, {KPIS[LTV]}, NULL)")
 
     def handle(batch: DataFrame, label: str) -> None:
-        arrived = warehouse.append(LTV_HISTORY, batch, label)
-        touched = broadcast_if_small(arrived.groupBy(ID).agg(*named(since="min(changed_at)")))
+        warehouse.append(LTV_HISTORY, batch, label)
+        touched = broadcast_if_small(batch.groupBy(ID).agg(*named(since="min(changed_at)")))
         history = join_groups(warehouse.read(LTV_HISTORY), touched, [ID])
         predecessors = latest_changes(history.where("changed_at < since"))
         affected = history.where("changed_at >= since").unionByName(predecessors)
@@ -62,31 +61,25 @@ def group_sessions(warehouse: Warehouse, changes: DataFrame, pause_minutes: int
     Changes within one slot of the clock, as long as the pause, always share a session. They are
     summed first, so even the busiest proposal has only a few dozen rows a day left to order.
     """
-    edits = _each_change_once(changes, loan=f"if({IS_UPSERT}, {LOAN}, NULL)")
-    slot = f"(hour(changed_at) * 60 + minute(changed_at)) DIV {pause_minutes}"
+    loan = f"if({IS_UPSERT}, {LOAN}, NULL)"
+    lone_sessions = _each_change_once(
+        changes, session_end="changed_at", change_count="1", least_loan=loan, greatest_loan=loan
+    ).withColumnRenamed("changed_at", "session_start")
+    slot = named(
+        day="CAST(session_start AS DATE)",
+        slot=f"(hour(session_start) * 60 + minute(session_start)) DIV {pause_minutes}",
+    )
 
     def handle(batch: DataFrame, label: str) -> None:
-        pieces = materialize(
-            batch.groupBy(ID, *named(day="CAST(changed_at AS DATE)", slot=slot))
-            .agg(
-                *named(
-                    session_start="min(changed_at)",
-                    session_end="max(changed_at)",
-                    change_count="count(*)",
-                    least_loan="min(loan)",
-                    greatest_loan="max(loan)",
-                )
-            )
-            .drop("day", "slot")
-        )
         stored = warehouse.version(EDITING_SESSIONS)
         if stored.label == label:
             return
+        pieces = batch.groupBy(ID, *slot).agg(*named(**_SESSION_TOTALS)).drop("day", "slot")
         if stored.number:
-            pieces = pieces.union(rows_with_keys(warehouse.read(EDITING_SESSIONS), pieces, [ID]))
+            pieces = pieces.union(rows_with_keys(warehouse.read(EDITING_SESSIONS), batch, [ID]))
         warehouse.upsert(EDITING_SESSIONS, _join_pieces(pieces, pause_minutes), [ID], label=label)
 
-    return StreamJob(warehouse, EDITING_SESSIONS, edits, handle)
+    return StreamJob(warehouse, EDITING_SESSIONS, lone_sessions, handle)
 
 
 def _join_pieces(pieces: DataFrame, pause_minutes: int) -> DataFrame:

@@ -12,9 +12,9 @@ from alicerce.errors import CheckFailed
 from alicerce.operators import checks
 from alicerce.operators.components import connected_components
 from alicerce.operators.joins import broadcast_if_small, join_groups
-from alicerce.operators.medians import medians
 from alicerce.operators.ordering import OrderedGroups
 from alicerce.operators.parallel import run_together
+from alicerce.operators.quantiles import medians
 from alicerce.operators.raking import rake
 from alicerce.operators.timeline import as_of_join, with_period_sums
 from tests.compare import assert_same_rows, tuples
@@ -48,7 +48,7 @@ def test_ordered_groups_match_a_plain_walk_through_each_group(cluster_like, skew
     walked = ordered.with_totals("amount").with_previous("note").with_next("note")
     assert_same_rows(walked.rows, expected)
 
-    slice_sizes = Counter(row[-1] for row in tuples(ordered.sliced))
+    slice_sizes = Counter(row[-1] for row in tuples(ordered.stored))
     assert max(slice_sizes.values()) < len(groups["hot"]) / 2
 
 

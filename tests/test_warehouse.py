@@ -49,6 +49,18 @@ def test_an_append_that_is_repeated_under_its_label_counts_once(spark, warehouse
     assert in_any_order(warehouse.read("t")) == [(1,), (3,)]
 
 
+def test_compaction_keeps_the_rows_and_lets_the_last_append_be_repeated(spark, warehouse):
+    def append(number, label):
+        warehouse.append("t", pairs(spark, f"({number}, 'x')"), label, "json", partition_by=["v"])
+
+    for number in range(4):
+        append(number, label=str(number))
+    warehouse.compact("t")
+    append(9, label="3")
+    assert len(warehouse.version("t").folders) == 2
+    assert in_any_order(warehouse.read("t")) == [(0, "x"), (1, "x"), (2, "x"), (9, "x")]
+
+
 def test_upserts_replace_whole_keys_before_and_after_a_rewrite(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), max_patches=2)
     warehouse.replace("t", pairs(spark, "(1, 'a')", "(1, 'b')", "(2, 'c')", "(NULL, 'd')"))
