@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from alicerce import schemas
 from alicerce.functions.credit import ID
 from alicerce.functions.expressions import named
-from alicerce.operators.joins import rows_with_keys
 from alicerce.sources.warehouse import Warehouse
 
 PROPOSAL_BOOK = "proposal_book"
@@ -42,7 +41,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def superseding_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """Each proposal's last change, unless ``stored`` already reflects that or a later one."""
-    amended = rows_with_keys(stored.where("update_id IS NOT NULL"), changes, [ID])
+    amended = stored.where("update_id IS NOT NULL")
     return (
         latest_changes(changes)
         .join(amended.select(ID, *named(applied=_PRECEDENCE)), ID, "left")
@@ -54,7 +53,7 @@ def superseding_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
 def open_book(warehouse: Warehouse, proposals: DataFrame) -> None:
     """Store the raw proposals that changes will be merged into, unless that was done before."""
     if not warehouse.exists(PROPOSAL_BOOK):
-        warehouse.replace(PROPOSAL_BOOK, as_initial_versions(proposals.to(schemas.PROPOSALS)))
+        warehouse.replace(PROPOSAL_BOOK, as_initial_versions(proposals))
 
 
 def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
@@ -62,8 +61,8 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
 
     A withdrawn proposal keeps a row that says so, which stops a late upsert from reviving it.
     """
-    book = warehouse.read(PROPOSAL_BOOK)
-    winners = superseding_changes(changes.selectExpr(*book.columns), book)
+    held = warehouse.lookup(PROPOSAL_BOOK, changes, [ID])
+    winners = superseding_changes(changes.selectExpr(*held.columns), held)
     warehouse.upsert(PROPOSAL_BOOK, winners, [ID])
 
 

@@ -44,7 +44,7 @@ class MaintainedTotals:
     def apply(self, changes: DataFrame) -> None:
         """Apply a load of changes; loads may come in any order, or twice."""
         self._catch_up()
-        held = self.warehouse.read(self._positions)
+        held = self.warehouse.lookup(self._positions, changes, [ID])
         entering = materialize(superseding_changes(self._as_positions(changes), held))
         leaving = held.join(entering, ID, "left_semi")
         movements = self._movements(entering, sign=1).union(self._movements(leaving, sign=-1))

@@ -4,6 +4,8 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from alicerce.cli import analysis, proposals, rates, streams
 from alicerce.errors import JobError
 from alicerce.session import build_session
@@ -29,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     command = arguments.command
     try:
         command.run(build_session(f"alicerce {command.name}"), arguments)
-    except JobError as failure:
-        log.error("%s: %s", command.name, failure)
+    except (JobError, AnalysisException, FileExistsError) as failure:
+        log.error("%s: %s", command.name, str(failure).strip().splitlines()[0])
         return 1
     return 0

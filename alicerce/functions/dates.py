@@ -19,3 +19,8 @@ def month_start(number: str) -> str:
 def months_crossed(start: str, end: str) -> str:
     """Month boundaries between two dates: 31 January to 1 February is 1, the reverse -1."""
     return f"CAST({month_number(end)} - {month_number(start)} AS BIGINT)"
+
+
+def from_epoch_micros(micros: str) -> str:
+    """The zone-less timestamp that lies so many microseconds after the start of 1970."""
+    return f"(TIMESTAMP_NTZ'1970-01-01 00:00:00' + ({micros}) * INTERVAL '0.000001' SECOND)"

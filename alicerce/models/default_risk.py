@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alicerce.errors import MissingFiles
 from alicerce.functions.credit import (
     COVERAGE,
     DURATION,
@@ -66,7 +67,11 @@ class DefaultModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DefaultModel":
-        return cls(**json.loads(Location(spark, path).read_text()))
+        """Read a model that :meth:`save` wrote."""
+        file = Location(spark, path)
+        if not file.exists():
+            raise MissingFiles(f"no model at {path}")
+        return cls(**json.loads(file.read_text()))
 
 
 def with_outcomes(

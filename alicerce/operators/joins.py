@@ -40,8 +40,3 @@ def join_groups(
     condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())
-
-
-def rows_with_keys(table: DataFrame, load: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large ``table`` whose key is in ``load``; a small load costs no shuffle."""
-    return table.join(broadcast_if_small(load.select(*key).distinct()), list(key), "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from alicerce.functions.dates import month_number, month_start
 from alicerce.functions.expressions import named
 from alicerce.functions.parsing import stamp_month
-from alicerce.operators.joins import broadcast_if_small, join_groups, rows_with_keys
+from alicerce.operators.joins import broadcast_if_small, join_groups
 from alicerce.series.snapshots import complete, type_observations
 from alicerce.sources.responses import FETCH
 from alicerce.sources.scratch import materialize
@@ -44,7 +44,7 @@ def merge_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     known = latest_known_values(snapshots)
     if warehouse.exists(KNOWN_VALUES):
         load = materialize(known)
-        stored = rows_with_keys(warehouse.read(KNOWN_VALUES), load, OBSERVATION)
+        stored = warehouse.lookup(KNOWN_VALUES, load, OBSERVATION)
         known = _fold(load.unionByName(stored))
     warehouse.upsert(KNOWN_VALUES, known, OBSERVATION)
     return warehouse.read(KNOWN_VALUES)

@@ -44,7 +44,8 @@ class Location:
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(f"another writer created {self._path.toString()} first")
+            self._fs.delete(draft, False)
+            raise FileExistsError(f"{self._path.toString()} already exists")
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from alicerce import schemas
 from alicerce.errors import MissingFiles
+from alicerce.functions.dates import from_epoch_micros
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -31,8 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
     """Snapshot files; rows that carry no ``file_modified_at`` get the time of their own file."""
-    micros = "unix_micros(_metadata.file_modification_time)"
-    file_time = f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + {micros} * INTERVAL '0.000001' SECOND"
+    file_time = from_epoch_micros("unix_micros(_metadata.file_modification_time)")
     return read_parquet(spark, path, schemas.SERIES_SNAPSHOTS).withColumn(
         "file_modified_at", F.expr(f"coalesce(file_modified_at, {file_time})")
     )

@@ -25,6 +25,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from alicerce.errors import MissingInput
 from alicerce.functions.expressions import named
 from alicerce.operators.checks import CountCheck, raise_on_violations
+from alicerce.operators.joins import broadcast_if_small
 from alicerce.sources.files import Location
 from alicerce.sources.scratch import scratch_folder
 
@@ -108,10 +109,12 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
-        version = self.version(table)
-        if not version.number:
-            raise self._missing([table])
-        return self._read(table, version)
+        return self._read(table, self.version(table))
+
+    def lookup(self, table: str, load: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The table's rows whose key is in ``load``. For a small load, only those are shuffled."""
+        wanted = broadcast_if_small(load.select(*key).distinct())
+        return self._read(table, self.version(table), wanted)
 
     def stage(self, table: str, rows: DataFrame, gates: Sequence[CountCheck] = ()) -> Staged:
         """Write a table's next content, counting the gates' violations in the same pass."""
@@ -155,6 +158,7 @@ class Warehouse:
             partition_by=partition_by,
         )
         self._commit(table, appended)
+        log.info("appended a load to %s", table)
 
     def compact(self, table: str) -> None:
         """Merge the loads of an appended table, but for the last, which may yet be repeated."""
@@ -202,6 +206,7 @@ class Warehouse:
             self.replace(table, self._read(table, patched), label)
         else:
             self._commit(table, patched)
+            log.info("merged a load into %s", table)
 
     def copy_path(self, table: str) -> str:
         """Where the plain Parquet copy of ``table`` lies."""
@@ -241,16 +246,28 @@ class Warehouse:
         paths = [f"{home}/{folder}" for folder in folders]
         return self.spark.read.load(paths, file_format, schema, basePath=home).drop("load")
 
-    def _read(self, table: str, version: Version) -> DataFrame:
+    def _read(self, table: str, version: Version, wanted: DataFrame | None = None) -> DataFrame:
+        """A version's rows with its patches applied, or only those with the ``wanted`` keys."""
+        if not version.number:
+            raise self._missing([table])
         schema = StructType.fromJson(version.schema)
-        rows = self._scan(table, version.folders, schema, version.file_format)
-        if not version.patches:
-            return rows
-        key = list(version.key)
-        patches = self._scan(table, version.patches, StructType([*schema, *_PATCH_FIELDS]))
-        current = patches.where("NOT _cleared")
-        if len(version.patches) > 1:
-            newest = patches.groupBy(*key).agg(*named(_patch="max(_patch)"))
-            current = current.join(newest, [*key, "_patch"], "left_semi")
-        untouched = rows.join(patches.select(*key), key, "left_anti")
-        return untouched.unionByName(current.drop("_patch", "_cleared")).selectExpr(*schema.names)
+
+        def scan(folders: Sequence[str], fields: StructType) -> DataFrame:
+            rows = self._scan(table, folders, fields, version.file_format)
+            return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
+
+        rows = scan(version.folders, schema)
+        if version.patches:
+            patches = scan(version.patches, StructType([*schema, *_PATCH_FIELDS]))
+            rows = _apply_patches(rows, patches, list(version.key), len(version.patches))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+
+def _apply_patches(rows: DataFrame, patches: DataFrame, key: list[str], count: int) -> DataFrame:
+    """Give each patched key the rows of the newest patch that mentions it."""
+    current = patches.where("NOT _cleared")
+    if count > 1:
+        newest = patches.groupBy(*key).agg(*named(_patch="max(_patch)"))
+        current = current.join(newest, [*key, "_patch"], "left_semi")
+    untouched = rows.join(patches.select(*key), key, "left_anti")
+    return untouched.unionByName(current.drop("_patch", "_cleared"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from alicerce.amendments.changes import IS_UPSERT, latest_changes
 from alicerce.functions.credit import ELIGIBLE, ID, KPIS, LOAN, LTV, LTV_LIMIT
 from alicerce.functions.expressions import named
-from alicerce.operators.joins import broadcast_if_small, join_groups, rows_with_keys
+from alicerce.operators.joins import broadcast_if_small, join_groups
 from alicerce.operators.ordering import OrderedGroups
 from alicerce.sources.warehouse import Warehouse
 from alicerce.streaming.runner import StreamJob
@@ -76,7 +76,7 @@ def group_sessions(warehouse: Warehouse, changes: DataFrame, pause_minutes: int
             return
         pieces = batch.groupBy(ID, *slot).agg(*named(**_SESSION_TOTALS)).drop("day", "slot")
         if stored.number:
-            pieces = pieces.union(rows_with_keys(warehouse.read(EDITING_SESSIONS), batch, [ID]))
+            pieces = pieces.union(warehouse.lookup(EDITING_SESSIONS, batch, [ID]))
         warehouse.upsert(EDITING_SESSIONS, _join_pieces(pieces, pause_minutes), [ID], label=label)
 
     return StreamJob(warehouse, EDITING_SESSIONS, lone_sessions, handle)

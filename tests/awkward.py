@@ -179,9 +179,9 @@ def _unit_costs(rng: random.Random) -> list[dict]:
     ]
 
 
-def tables() -> dict[str, list[dict]]:
-    """The rows of every input table; always the same ones."""
-    rng = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[dict]]:
+    """The rows of every input table; always the same ones for a seed."""
+    rng = random.Random(seed)
     nested = [
         ("Bela Vista", "SP", "Sudeste", 13010, 13019, 0.5),
         ("Aurora", "SP", "Sul", 13001, 13010, 1.0),

@@ -55,6 +55,8 @@ def test_failed_checks_are_all_named_and_fail_the_command(run, small_dir, caplog
         ("build-portfolio", tables.PROCESSED_PROPOSALS),
         ("build-warehouse --data {} --start-at macro", tables.PROCESSED_SERIES),
         ("export", "POSTGRES_USER"),
+        ("stream-alerts --source {}/absent", "Path does not exist"),
+        ("sql --statement 'SELECT * FROM absent'", "cannot be found"),
     ],
 )
 def test_a_command_that_cannot_run_says_why(run, tmp_path, caplog, line, cause):

@@ -10,8 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from alicerce import defaults
+from alicerce import defaults, schemas
 from alicerce.errors import MissingFiles, MissingInput
+from alicerce.proposals.processing import type_proposals
 from alicerce.series.snapshots import BY_STAMP, newest_snapshots, parse_catalog
 from alicerce.sources.proposal_files import DATE_COLUMNS, read_proposal_files
 from alicerce.sources.rate_service import fetch_responses, http_transport
@@ -82,8 +83,20 @@ def test_proposal_dates_become_calendar_days_in_any_encoding(cluster_like, tmp_p
     table = rows.arrow_table("proposals", [rows.proposal(data_proposta=m) for m in moments])
     schema = pa.schema(f.with_type(encoding) if f.name in DATE_COLUMNS else f for f in table.schema)
     pq.write_table(table.cast(schema), tmp_path / "delivery.parquet")
-    loaded = read_proposal_files(cluster_like, str(tmp_path)).select("data_proposta", "cep")
-    assert tuples(loaded) == [(m and m.date(), "01310-100") for m in moments]
+    loaded = read_proposal_files(cluster_like, str(tmp_path))
+    assert loaded.schema == schemas.PROPOSALS
+    days = type_proposals(loaded).select("data_proposta", "cep")
+    assert tuples(days) == [(m and m.date(), "01310-100") for m in moments]
+
+
+def test_nanoseconds_are_cut_towards_the_past(spark, tmp_path):
+    table = rows.arrow_table("proposals", [rows.proposal()] * 2).drop_columns("data_proposta")
+    around_1970 = pa.array([-1, 3_600_000_001_999], pa.timestamp("ns"))
+    pq.write_table(table.append_column("data_proposta", around_1970), tmp_path / "delivery.parquet")
+    assert tuples(read_proposal_files(spark, str(tmp_path)).select("data_proposta")) == [
+        (datetime(1969, 12, 31, 23, 59, 59, 999_999),),
+        (datetime(1970, 1, 1, 1, 0, 0, 1),),
+    ]
 
 
 def test_missing_files_and_columns_are_named(spark, tmp_path):

@@ -68,6 +68,8 @@ def test_upserts_replace_whole_keys_before_and_after_a_rewrite(spark, tmp_path):
     warehouse.upsert("t", pairs(spark, "(3, 'g')", "(3, 'h')"), ["k"], pairs(spark, "(2, '')"))
     patched = [(1, "e"), (3, "g"), (3, "h"), (None, "d")]
     assert in_any_order(warehouse.read("t")) == patched
+    asked = pairs(spark, "(2, '')", "(3, '')", "(3, '')")
+    assert in_any_order(warehouse.lookup("t", asked, ["k"])) == [(3, "g"), (3, "h")]
 
     warehouse.upsert("t", pairs(spark, "(2, 'i')"), ["k"])
     assert not warehouse.version("t").patches
