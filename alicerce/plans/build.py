@@ -4,8 +4,11 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+
 from alicerce.plans import proposals, rates
 from alicerce.plans.tables import (
+    BUILD_START,
     MACRO_INDICATORS,
     PORTFOLIO_TABLES,
     PROCESSED_PROPOSALS,
@@ -55,22 +58,30 @@ STAGES = {
 }
 
 
-def is_current(warehouse: Warehouse, table: str) -> bool:
-    """Whether ``table`` is completely written, and from the present version of its source."""
-    version, source = warehouse.version(table), BUILT_FROM[table]
-    return version.number > 0 and (source is None or version.label == warehouse.origin(source))
-
-
 def build_warehouse(
     warehouse: Warehouse, data_dir: str, stages: Sequence[str] = tuple(STAGES), resume: bool = False
 ) -> list[str]:
-    """Run ``stages`` in order and return those that ran; ``resume`` skips the finished ones."""
+    """Run ``stages`` in order and return those that ran; ``resume`` skips the finished ones.
+
+    A new build first notes the version of every table, so that a resumed one does not take the
+    tables of an earlier build for its own.
+    """
+    if not resume:
+        versions = [warehouse.version(table).number for table in BUILT_FROM]
+        noted = pa.table({"table_name": list(BUILT_FROM), "version": versions})
+        warehouse.replace(BUILD_START, warehouse.spark.createDataFrame(noted))
+    at_start = dict(warehouse.read(BUILD_START).collect()) if warehouse.exists(BUILD_START) else {}
+
+    def is_finished(table: str) -> bool:
+        version, source = warehouse.version(table), BUILT_FROM[table]
+        is_current = source is None or version.label == warehouse.origin(source)
+        return is_current and version.number > at_start.get(table, 0)
+
     ran = []
     for name in stages:
-        stage = STAGES[name]
-        if resume and all(is_current(warehouse, table) for table in stage.outputs):
+        if all(map(is_finished, STAGES[name].outputs)):
             log.info("stage %s is already finished", name)
         else:
-            stage.run(warehouse, data_dir)
+            STAGES[name].run(warehouse, data_dir)
             ran.append(name)
     return ran

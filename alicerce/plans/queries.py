@@ -188,8 +188,8 @@ def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped = Warehouse.temporary(spark)
     run_together(
         spark,
-        lambda: build.build_warehouse(stopped, data_dir, ["series"]),
-        lambda: build.build_warehouse(stopped, data_dir, ["proposals"]),
+        lambda: build.STAGES["series"].run(stopped, data_dir),
+        lambda: build.STAGES["proposals"].run(stopped, data_dir),
     )
     restarted = Warehouse(spark, stopped.root)
     build.build_warehouse(restarted, data_dir, resume=True)

@@ -18,6 +18,9 @@ BY_MONTH = "analytics_carteira_mensal"
 PORTFOLIO_TABLES = (BY_SCENARIO, BY_REGION, BY_STANDARD, BY_MONTH)
 SERVING_TABLES = (PROCESSED_PROPOSALS, *PORTFOLIO_TABLES)
 
+# The version of each table when the latest full build began.
+BUILD_START = "build_start"
+
 # What the jobs found wrong.
 FAILED_RESPONSES = "failed_responses"
 MISSING_SERIES = "missing_series"

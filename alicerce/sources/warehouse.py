@@ -147,6 +147,8 @@ class Warehouse:
     ) -> None:
         """Add rows. Repeating the previous append's ``label`` takes the place of that append."""
         current = self.version(table)
+        if current.patches:
+            raise ValueError(f"{table} is kept by upserts and cannot be appended to")
         repeated = label is not None and label == current.label
         kept = current.folders[:-1] if repeated else current.folders
         appended = Version(

@@ -25,7 +25,8 @@ def read_stream(
     if Location(spark, path).is_file():
         # The file source takes folders and patterns only, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema)
+    # By default the source ignores a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)

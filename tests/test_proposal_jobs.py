@@ -102,8 +102,11 @@ def test_a_resumed_build_redoes_only_what_is_unfinished_or_stale(warehouse, smal
     assert build.build_warehouse(warehouse, small_dir, resume=True) == ["portfolio"]
     assert build.build_warehouse(warehouse, small_dir, resume=True) == []
     assert warehouse.version(tables.PROCESSED_PROPOSALS) == finished
-    build.build_warehouse(warehouse, small_dir, ["series"])
-    assert build.build_warehouse(warehouse, small_dir, resume=True) == ["macro"]
+
+    with stopping_before(warehouse, tables.PROCESSED_PROPOSALS):
+        build.build_warehouse(warehouse, small_dir)
+    resumed = build.build_warehouse(warehouse, small_dir, resume=True)
+    assert resumed == ["proposals", "macro", "portfolio"]
 
 
 def test_exporting_twice_leaves_exactly_the_same_rows(spark, warehouse, database, awkward_dir):

@@ -1,7 +1,9 @@
 """Each stream, fed shuffled files with a stop in mid-batch, must end at the batch answer."""
 
 import dataclasses
+import os
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -71,7 +73,9 @@ def streamed(spark, awkward_dir, tmp_path_factory):
             restart().drain()
         with pytest.raises(Exception, match="simulated stop"):
             stopping_after_its_writes(restart()).drain()
-        rows.write_table(inbox, source, listed[2::3] + listed[:20], "third")
+        delayed = rows.write_table(inbox, source, listed[2::3] + listed[:20], "third")
+        a_month_ago = time.time() - 30 * 86_400
+        os.utime(delayed, (a_month_ago, a_month_ago))
         restart().drain()
         return warehouse
 
