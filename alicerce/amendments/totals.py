@@ -46,7 +46,7 @@ class MaintainedTotals:
         self._catch_up()
         held = self.warehouse.lookup(self._positions, changes, [ID])
         entering = materialize(superseding_changes(self._as_positions(changes), held))
-        leaving = held.join(entering, ID, "left_semi")
+        leaving = self.warehouse.lookup(self._positions, entering, [ID])
         movements = self._movements(entering, sign=1).union(self._movements(leaving, sign=-1))
         self.warehouse.upsert(self._positions, entering, [ID])
         self._store(movements.unionByName(self.warehouse.read(self.table)))

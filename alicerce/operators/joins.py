@@ -33,8 +33,8 @@ def join_groups(
 ) -> DataFrame:
     """An equi-join in which null matches null, as it does when grouping. Keeps the left keys.
 
-    A later grouping cannot lean on this join's partitioning, so adaptive execution stays free to
-    split its hot keys. Prefer it to a plain join that is followed by a grouping on the same keys.
+    No later step can lean on this join's partitioning, so adaptive execution stays free to split
+    its hot keys. Prefer it wherever a grouping or a plain join on the same keys follows.
     """
     aliases = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())

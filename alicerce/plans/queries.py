@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from alicerce.errors import CheckFailed
 from alicerce.functions.expressions import named, quoted
 from alicerce.functions.numeric import rounded
+from alicerce.functions.rates import IPCA, SELIC
 from alicerce.operators.parallel import run_together
 from alicerce.plans import archive, build, export, landing, proposals, rates
 from alicerce.plans.tables import (
@@ -108,7 +109,7 @@ def process_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_macro_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly table of compounded interest, consumer inflation and real interest."""
-    warehouse = _warehouse_with(PROCESSED_SERIES, load_observations(spark, data_dir))
+    warehouse = _warehouse_with(PROCESSED_SERIES, load_observations(spark, data_dir, [SELIC, IPCA]))
     return rates.build_macro(warehouse).drop("created_at").orderBy("reference_month")
 
 

@@ -9,6 +9,7 @@ from alicerce.functions.dates import month_number, month_of
 from alicerce.functions.expressions import named, quoted, record, with_costly
 from alicerce.functions.parsing import postcode, postcode_prefix
 from alicerce.operators.quantiles import for_sketching
+from alicerce.sources.scratch import materialize_measuring
 
 # 2^15 registers give a standard error of about 0.6%.
 _SKETCH_PRECISION = 15
@@ -65,11 +66,13 @@ def crowded_areas(processed: DataFrame, least_share: float = 0.002) -> DataFrame
 
     There are 100,000 prefixes at most, so exact counts take no more room than a sketch would.
     """
-    return (
-        with_costly(processed, prefix=postcode_prefix("cep"))
-        .where("prefix IS NOT NULL")
-        .groupBy("prefix")
-        .agg(*named(estimated_count="count(*)", total_rows="sum(count(*)) OVER ()"))
-        .where(f"estimated_count >= {least_share} * total_rows")
-        .selectExpr("lpad(string(prefix), 5, '0') AS cep_prefix", "estimated_count", "total_rows")
+    sited = with_costly(processed, prefix=postcode_prefix("cep")).where("prefix IS NOT NULL")
+    counts, overall = materialize_measuring(
+        sited.groupBy("prefix").agg(*named(estimated_count="count(*)")),
+        total="coalesce(sum(estimated_count), 0)",
     )
+    return counts.selectExpr(
+        "lpad(string(prefix), 5, '0') AS cep_prefix",
+        "estimated_count",
+        f"{overall['total']}L AS total_rows",
+    ).where(f"estimated_count >= {least_share} * total_rows")

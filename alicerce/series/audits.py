@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from alicerce.functions.dates import months_crossed
 from alicerce.functions.expressions import named
 from alicerce.operators.checks import HAS_ROWS, Check, QueryCheck, no_nulls, repeated_keys, unique
-from alicerce.operators.joins import broadcast_if_small
+from alicerce.operators.joins import broadcast_if_small, join_groups
 from alicerce.series.macro import MACRO_COLUMNS
 from alicerce.series.snapshots import complete
 from alicerce.sources.responses import FETCH, OUTCOMES, judge_responses
@@ -99,7 +99,7 @@ def fetch_health(responses: DataFrame) -> DataFrame:
     counts = {f"{outcome}_count": f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES}
     since = "count_if(last_good_stamp IS NULL OR extraction_timestamp > last_good_stamp)"
     return (
-        fetches.join(broadcast_if_small(last_good), "series_code", "left")
+        join_groups(fetches, broadcast_if_small(last_good), ["series_code"], "left")
         .groupBy("series_code", "last_good_stamp")
         .agg(*named(**counts, failures_since=since))
         .select("series_code", *counts, "last_good_stamp", "failures_since")

@@ -25,7 +25,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from alicerce.errors import MissingInput
 from alicerce.functions.expressions import named
 from alicerce.operators.checks import CountCheck, raise_on_violations
-from alicerce.operators.joins import broadcast_if_small
+from alicerce.operators.joins import broadcast_if_small, join_groups
 from alicerce.sources.files import Location
 from alicerce.sources.scratch import scratch_folder
 
@@ -113,7 +113,7 @@ class Warehouse:
 
     def lookup(self, table: str, load: DataFrame, key: Sequence[str]) -> DataFrame:
         """The table's rows whose key is in ``load``. For a small load, only those are shuffled."""
-        wanted = broadcast_if_small(load.select(*key).distinct())
+        wanted = broadcast_if_small(load.select(*key).dropna().distinct())
         return self._read(table, self.version(table), wanted)
 
     def stage(self, table: str, rows: DataFrame, gates: Sequence[CountCheck] = ()) -> Staged:
@@ -216,7 +216,11 @@ class Warehouse:
 
     def write_copy(self, staged: Staged, order: Sequence[Column | str] = ()) -> None:
         """Overwrite the table's plain Parquet copy with the staged rows."""
-        rows = staged.rows.orderBy(*order) if order else staged.rows
+        rows = staged.rows
+        if order:
+            # A last, unique key lets the sort spread rows that tie over several tasks.
+            numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+            rows = numbered.orderBy(*order, "_row").drop("_row")
         rows.write.mode("overwrite").parquet(self.copy_path(staged.table))
 
     def _home(self, table: str) -> str:
@@ -256,7 +260,9 @@ class Warehouse:
 
         def scan(folders: Sequence[str], fields: StructType) -> DataFrame:
             rows = self._scan(table, folders, fields, version.file_format)
-            return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
+            if wanted is None:
+                return rows
+            return join_groups(rows, wanted, wanted.columns, "left_semi")
 
         rows = scan(version.folders, schema)
         if version.patches:

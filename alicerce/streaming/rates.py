@@ -32,7 +32,7 @@ def collect_series(warehouse: Warehouse, responses: DataFrame, catalog: DataFram
             .distinct()
             .groupBy(*key)
             .agg(*named(extraction_timestamp="max(extraction_timestamp)"))
-            .join(batch, FETCH, "left_semi")
+            .join(batch.select(*FETCH).distinct(), FETCH, "left_semi")
             .join(catalog.select(*key, "frequency"), key)
         )
         rows = recent.join(renewed, FETCH).select(

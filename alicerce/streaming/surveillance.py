@@ -8,7 +8,7 @@ from alicerce.functions.expressions import named
 from alicerce.operators.joins import broadcast_if_small, join_groups
 from alicerce.operators.ordering import OrderedGroups
 from alicerce.sources.warehouse import Warehouse
-from alicerce.streaming.runner import StreamJob
+from alicerce.streaming.runner import StreamJob, without_redeliveries
 
 LTV_HISTORY = "ltv_history"
 LTV_ALERTS = "ltv_breach_alerts"
@@ -26,7 +26,7 @@ _SESSION_TOTALS = {
 def _each_change_once(changes: DataFrame, **columns: str) -> DataFrame:
     identified = changes.where(f"{ID} IS NOT NULL")
     narrow = identified.select("update_id", ID, "changed_at", *named(**columns))
-    return narrow.dropDuplicates(["update_id"])
+    return without_redeliveries(narrow, "update_id")
 
 
 def alert_on_breaches(
