@@ -18,7 +18,7 @@ def rounded(value: str, places: int) -> str:
 def rounded_quotient(dividend: str, divisor: str, places: int) -> str:
     """The quotient of two whole numbers at ``places`` decimals; null for a zero divisor.
 
-    Scaling before the only division keeps an exact half exact, so it always rounds outwards.
+    Scaling before the only division keeps an exact half exact, so it always goes outwards.
     """
     return f"({nearest_whole(f'try_divide(({dividend}) * 1e{places}, {divisor})')} / 1e{places})"
 

@@ -1,6 +1,6 @@
 """The Spark session that the command line runs in.
 
-Library functions accept any session: these settings only make them faster.
+Library functions accept any classic session: these settings only make them faster.
 """
 
 from pyspark import SparkConf

@@ -9,6 +9,8 @@ import pytest
 from alicerce import cli
 from alicerce.plans import tables
 from alicerce.sources.serving import POSTGRES_VARIABLES, URL_VARIABLE, embedded_database
+from tests import rows
+from tests.compare import in_any_order
 
 
 @pytest.fixture
@@ -39,6 +41,20 @@ def test_from_invented_proposals_to_the_serving_database(spark, run, tmp_path, m
     assert pq.read_table(tmp_path / "out").num_rows == 0
 
 
+def test_fetching_fails_on_an_empty_answer_unless_lenient(run, warehouse, monkeypatch):
+    good = rows.body([("01/01/2023", "1")])
+
+    def service(timeout):
+        return lambda url: (200, "[]" if "sgs.192/" in url else good)
+
+    monkeypatch.setattr(cli.rates, "http_transport", service)
+    assert run(f"fetch-series --warehouse {warehouse.root} --connections 1") == 1
+    assert not warehouse.exists(tables.LANDED_SNAPSHOTS)
+    assert run(f"fetch-series --warehouse {warehouse.root} --connections 1 --lenient") == 0
+    landed = warehouse.read(tables.LANDED_SNAPSHOTS)
+    assert in_any_order(landed.select("series_name")) == [("ipca_mensal",), ("selic_diaria",)]
+
+
 def test_failed_checks_are_all_named_and_fail_the_command(run, small_dir, caplog):
     assert run(f"validate-proposals --proposals {small_dir}/proposals.parquet") == 1
     assert "has_no_nulls" in caplog.messages[-1] and "known_city" in caplog.messages[-1]

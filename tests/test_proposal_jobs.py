@@ -7,7 +7,7 @@ import pytest
 
 from alicerce.errors import CheckFailed, ExportFailed, MissingInput, MissingSetting
 from alicerce.functions.credit import KPIS
-from alicerce.plans import build, proposals, tables
+from alicerce.plans import build, proposals, queries, tables
 from alicerce.plans.export import export_tables
 from alicerce.proposals.processing import process
 from alicerce.sources.serving import ServingDatabase, embedded_database
@@ -92,6 +92,13 @@ def test_the_identity_gate_keeps_the_earlier_table_and_its_copy(spark, warehouse
     assert pq.read_table(warehouse.copy_path(tables.PROCESSED_PROPOSALS)).num_rows == 2
 
 
+def test_corrupt_proposals_can_be_inspected_but_reach_no_dashboard(spark, tmp_path):
+    rows.write_table(tmp_path, "proposals", [*WORKED, rows.proposal(margem_inicial=0.0)])
+    assert queries.process_proposals(spark, str(tmp_path)).count() == 4
+    with pytest.raises(CheckFailed, match="identity_holds"):
+        queries.refresh_dashboard_end_to_end(spark, str(tmp_path))
+
+
 def test_a_resumed_build_redoes_only_what_is_unfinished_or_stale(warehouse, small_dir):
     with pytest.raises(MissingInput, match=tables.PROCESSED_PROPOSALS):
         build.build_warehouse(warehouse, small_dir, ["portfolio"])

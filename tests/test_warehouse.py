@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from alicerce.errors import CheckFailed, MissingInput, MissingSetting
@@ -76,6 +77,16 @@ def test_upserts_replace_whole_keys_before_and_after_a_rewrite(spark, tmp_path):
     assert in_any_order(warehouse.read("t")) == in_any_order([*patched, (2, "i")])
 
 
+def test_an_ordered_copy_spreads_a_hot_key_over_several_files(cluster_like, tmp_path):
+    warehouse = Warehouse(cluster_like, str(tmp_path))
+    mostly_ties = cluster_like.range(1000).selectExpr("if(id % 10 = 0, 1000 - id, 500) AS k")
+    warehouse.write_copy(warehouse.stage("t", mostly_ties), order=["k"])
+    files = sorted(Path(warehouse.copy_path("t")).glob("*.parquet"))
+    parts = [pq.read_table(file)["k"].to_pylist() for file in files]
+    keys = [key for part in parts for key in part]
+    assert keys == sorted(keys) and len(keys) == 1000 and max(map(len, parts)) < 400
+
+
 def test_a_file_is_created_only_once(spark, tmp_path):
     location = Location(spark, str(tmp_path / "note"))
     location.create_whole("é")
