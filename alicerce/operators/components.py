@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of the same type; direction, repeats and self-links do not matter.
     Any layout gives the same answer, but fewer passes are needed if related links lie together.
     """
-    edges = materialize(_contract_batches(links.toDF("node", "lower").where("node <> lower")))
+    edges = materialize(_collapse_batches(links.toDF("node", "lower").where("node <> lower")))
     while True:
         edges, large = materialize_measuring(_large_star(edges), moves="count_if(moved)")
         edges, small = materialize_measuring(_small_star(edges), moves="count_if(moved)")
@@ -30,10 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.select("node", *named(component="lower"))
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
+def _collapse_batches(links: DataFrame) -> DataFrame:
     """Replace the links of each Arrow batch by edges to the least node that the batch connects."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = pa.concat_arrays(batch.columns).to_numpy(zero_copy_only=False)
             nodes, positions = np.unique(ends, return_inverse=True)
@@ -45,7 +45,7 @@ def _contract_batches(links: DataFrame) -> DataFrame:
             attached = root != np.arange(len(nodes))
             yield pa.record_batch([nodes[attached], nodes[root[attached]]], schema=batch.schema)
 
-    return links.mapInArrow(contract, links.schema)
+    return links.mapInArrow(collapse, links.schema)
 
 
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:

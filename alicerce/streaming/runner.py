@@ -1,6 +1,7 @@
 """Reading folders as streams, and running micro-batches against the warehouse."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,6 @@ from alicerce.sources.warehouse import Warehouse
 # A backlog is worked off in steps of this size, so that a stop loses little work.
 MAX_BYTES_PER_BATCH = 16 * 2**30
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -80,18 +80,34 @@ class StreamJob:
             self.handle(materialize(batch, self.warehouse.spark), f"{self.name}#{batch_id}")
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
-        """Start the query. State is never evicted, so by default it is kept on disk."""
-        writer = (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
-            .foreachBatch(self._handle_batch)
-            .trigger(**trigger)
-        )
-        settings = self.stream.sparkSession.conf
-        if settings.get(_STATE_STORE_SETTING, None):
-            return writer.start()
-        settings.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
-        try:
-            return writer.start()
-        finally:
-            settings.unset(_STATE_STORE_SETTING)
+        with _state_defaults(self.stream.sparkSession):
+            return (
+                self.stream.writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
+                .foreachBatch(self._handle_batch)
+                .trigger(**trigger)
+                .start()
+            )
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in, while a query starts, the settings for its state that the session leaves open.
+
+    State is never evicted, so it is kept on disk. Its number of partitions is fixed for good by
+    the first start: one per core, and on a cluster, which may yet grow, at least Spark's default.
+    """
+    context = spark.sparkContext
+    fewest = 1 if context.master.startswith("local") else 200
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ON_DISK_STATE_STORE,
+        "spark.sql.shuffle.partitions": str(max(context.defaultParallelism, fewest)),
+    }
+    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)

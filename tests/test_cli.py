@@ -2,12 +2,14 @@
 
 import inspect
 import shlex
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from alicerce import cli
 from alicerce.plans import tables
+from alicerce.queries import all_queries
 from alicerce.sources.serving import POSTGRES_VARIABLES, URL_VARIABLE, embedded_database
 from tests import rows
 from tests.compare import in_any_order
@@ -28,6 +30,13 @@ def test_each_command_has_help_and_takes_exactly_its_options(command, capsys):
     assert command.name in capsys.readouterr().out
 
 
+def test_every_command_and_query_is_documented():
+    root = Path(__file__).parents[1]
+    readme, listed = ((root / name).read_text("utf-8") for name in ("README.md", "docs/queries.md"))
+    assert [command.name for command in cli.COMMANDS if f"`{command.name}`" not in readme] == []
+    assert [name for name in all_queries() if f"`{name}`" not in listed] == []
+
+
 def test_from_invented_proposals_to_the_serving_database(spark, run, tmp_path, monkeypatch, capsys):
     at = f"--warehouse {tmp_path}/warehouse"
     assert run(f"generate-portfolio --data {tmp_path} --rows 60") == 0
