@@ -26,6 +26,11 @@ from alicerce.sources.serving import ServingDatabase
 from alicerce.sources.warehouse import Warehouse
 
 
+def _renaming(text: str) -> tuple[str, str]:
+    table, name = text.split("=")
+    return table, name
+
+
 @command(
     DATA,
     CITIES,
@@ -69,10 +74,13 @@ def build_portfolio(_: SparkSession, warehouse: Warehouse) -> None:
     WAREHOUSE,
     Option("rows_per_insert", "size of an insert batch", type=int, default=500),
     Option("connections", "most connections at a time", type=int, default=8),
+    Option("rename", "other names", type=_renaming, nargs="+", default=[], metavar="TABLE=NAME"),
 )
-def export(_: SparkSession, warehouse: Warehouse, **limits: int) -> None:
+def export(
+    _: SparkSession, warehouse: Warehouse, rename: list[tuple[str, str]], **limits: int
+) -> None:
     """Copy the dashboard's five tables to the database that the environment names."""
-    export_tables(warehouse, ServingDatabase.from_environment(), **limits)
+    export_tables(warehouse, ServingDatabase.from_environment(), rename=dict(rename), **limits)
 
 
 @command(WAREHOUSE, PROPOSALS)

@@ -1,5 +1,8 @@
 """Risk segments found in the KPIs themselves, whatever the analysts' labels say."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,30 +11,83 @@ from pyspark.sql import functions as F
 from alicerce.functions.credit import COVERAGE, DURATION, ID, LTV, MARGIN
 from alicerce.functions.expressions import named, record
 from alicerce.functions.numeric import varies
+from alicerce.operators.quantiles import for_sketching
 
 _KPIS = (MARGIN, COVERAGE, LTV, DURATION)
+_IS_COMPLETE = " AND ".join(f"{kpi} IS NOT NULL" for kpi in _KPIS)
+_MAX_STEPS = 30
+
+
+class _Grouping(NamedTuple):
+    """The groups' means, and the summed squared distance of the points from theirs."""
+
+    centres: list[list[float]]
+    scatter: float
 
 
 def segment_proposals(processed: DataFrame, count: int = 5, seed: int = 42) -> DataFrame:
-    """Each proposal's k-means ``segment`` over four standardised KPIs; null if it lacks one."""
+    """Each proposal's k-means ``segment`` over four standardised KPIs; null if it lacks one.
+
+    K-means can stop in a poor local optimum. If simply cutting the margin into equal bands is
+    tighter, the search continues from those bands instead.
+    """
     rows = processed.select(ID, *_KPIS)
-    is_complete = " AND ".join(f"{kpi} IS NOT NULL" for kpi in _KPIS)
-    moments = {
+    scales = {
         kpi: record(mean=f"avg({kpi})", deviation=f"stddev_pop({kpi})", varies=varies(kpi))
         for kpi in _KPIS
     }
-    scales = rows.where(is_complete).agg(*named(**moments)).first()
-    axes = [
-        f"({kpi} - {scale.mean!r}d) / {scale.deviation!r}d"
-        for kpi, scale in zip(_KPIS, scales)
-        if scale.varies
-    ]
-    if not axes:
-        return rows.select("*", *named(segment=f"if({is_complete}, 0, NULL)"))
-
-    position = ", ".join(f"coalesce({axis}, 0d)" for axis in axes)
-    points = rows.withColumn("features", array_to_vector(F.expr(f"array({position})")))
+    fractions = ", ".join(f"{band / count}d" for band in range(1, count))
+    summary = named(**scales, cuts=f"percentile_approx({MARGIN}, array({fractions}))")
+    found = for_sketching(rows.where(_IS_COMPLETE)).agg(*summary).first()
+    standardised = {
+        f"z_{kpi}": f"({kpi} - {found[kpi].mean!r}d) / {found[kpi].deviation!r}d"
+        for kpi in _KPIS
+        if found[kpi].varies
+    }
+    segment = "0"
+    if axes := list(standardised):
+        rows = rows.select("*", *named(**standardised))
+        points = rows.where(_IS_COMPLETE)
+        best = _fit_kmeans(points, axes, count, seed)
+        bands = _measure(points, axes, " + ".join(f"int({MARGIN} > {c!r}d)" for c in found.cuts))
+        if len(bands.centres) == count and bands.scatter < best.scatter:
+            best = _refine(points, axes, bands) or best
+        segment = _nearest(axes, best.centres)
+    return rows.select(ID, *_KPIS, *named(segment=f"if({_IS_COMPLETE}, {segment}, NULL)"))
+
+
+def _fit_kmeans(points: DataFrame, axes: Sequence[str], count: int, seed: int) -> _Grouping:
     # One seeding step per segment finds enough distinct seeds even when most points coincide.
-    kmeans = KMeans(k=count, seed=seed, initSteps=count, maxIter=30, tol=0.02)
-    assigned = kmeans.fit(points.where(is_complete)).transform(points)
-    return assigned.select(ID, *_KPIS, *named(segment=f"if({is_complete}, prediction, NULL)"))
+    kmeans = KMeans(k=count, seed=seed, initSteps=count, maxIter=_MAX_STEPS, tol=0.02)
+    fit = kmeans.fit(points.select(array_to_vector(F.array(*axes)).alias("features")))
+    return _Grouping([centre.tolist() for centre in fit.clusterCenters()], fit.summary.trainingCost)
+
+
+def _nearest(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
+    """Formula: the number of the centre that is nearest to a point."""
+    distances = ", ".join(
+        " + ".join(f"pow({axis} - {position!r}d, 2)" for axis, position in zip(axes, centre))
+        for centre in centres
+    )
+    return f"int(array_position(array({distances}), array_min(array({distances}))) - 1)"
+
+
+def _measure(points: DataFrame, axes: Sequence[str], group: str) -> _Grouping:
+    """The grouping that the formula ``group``, which has only a few values, makes."""
+    centre = f"array({', '.join(f'avg({axis})' for axis in axes)})"
+    scatter = f"count(*) * ({' + '.join(f'var_pop({axis})' for axis in axes)})"
+    grouped = points.groupBy(*named(number=group)).agg(*named(centre=centre, scatter=scatter))
+    groups = sorted(grouped.collect())
+    return _Grouping([each.centre for each in groups], sum(each.scatter for each in groups))
+
+
+def _refine(points: DataFrame, axes: Sequence[str], current: _Grouping) -> _Grouping | None:
+    """Lloyd's steps for as long as they gain a thousandth; None if they leave a group empty."""
+    for _ in range(_MAX_STEPS):
+        moved = _measure(points, axes, _nearest(axes, current.centres))
+        if len(moved.centres) < len(current.centres):
+            return None
+        if moved.scatter >= 0.999 * current.scatter:
+            break
+        current = moved
+    return current

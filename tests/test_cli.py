@@ -44,6 +44,8 @@ def test_from_invented_proposals_to_the_serving_database(spark, run, tmp_path, m
         monkeypatch.setenv(URL_VARIABLE, database.url)
         assert run(f"refresh-dashboard {at} --proposals {tmp_path}/proposals.parquet") == 0
         assert database.read(spark, tables.PROCESSED_PROPOSALS).count() == 60
+        assert run(f"export {at} --rename {tables.BY_MONTH}=months") == 0
+        assert database.read(spark, "months").count() == 12
     assert run(f"sql {at} --statement 'SELECT sum(qtd_propostas) n FROM {tables.BY_REGION}'") == 0
     assert "| 60|" in capsys.readouterr().out
     assert run(f"query --name rejected_proposals --data {tmp_path} --output {tmp_path}/out") == 0
