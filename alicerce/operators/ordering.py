@@ -1,4 +1,4 @@
-"""Running totals and neighbouring rows for groups of any size.
+"""Sorting, running totals and neighbouring rows for groups of any size.
 
 A window sends each whole group to one task, which stalls when one city or proposal holds a third
 of the rows. Here the rows are cut by range into slices of similar size, so a large group spreads
@@ -9,7 +9,7 @@ at most, supplies what lies beyond its edges.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alicerce.functions.expressions import named
@@ -17,6 +17,12 @@ from alicerce.operators.joins import join_groups
 from alicerce.sources.scratch import materialize_measuring
 
 
+def sorted_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """A full sort in which rows that tie, however many, still spread over several tasks."""
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.orderBy(*order, "_row").drop("_row")
+
+
 def _partition_by(columns: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(columns)}" if columns else ""
 

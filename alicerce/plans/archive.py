@@ -5,22 +5,25 @@ from pyspark.sql import DataFrame
 from alicerce.functions.expressions import named
 from alicerce.functions.parsing import stamp_month
 from alicerce.operators.checks import raise_on_violations
+from alicerce.operators.ordering import sorted_evenly
 from alicerce.sources.responses import FETCH
 
 MONTH = "extraction_month"
 
+_MAX_ROWS_PER_FILE = 100_000_000
+
 
 def compact_snapshots(snapshots: DataFrame, folder: str) -> DataFrame:
     """Write snapshots to the archive in ``folder``, check the counts, and return the archive.
 
-    Only the months in ``snapshots`` are replaced. Rebalancing splits large months and merges small
-    ones, so the number of files follows the volume of data.
+    ``folder`` must lie apart from the source. Only the months in ``snapshots`` are replaced.
+    Sorting gives each task an equal run of rows, nearly all of one month, so the number of files
+    follows the volume of data, and a reader of one series can skip most of them.
     """
     rows = snapshots.select("*", *named(**{MONTH: stamp_month("extraction_timestamp")}))
     (
-        rows.hint("rebalance", MONTH)
-        .sortWithinPartitions(MONTH, *FETCH)
-        .write.option("partitionOverwriteMode", "dynamic")
+        sorted_evenly(rows, [MONTH, "series_code"])
+        .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_MAX_ROWS_PER_FILE)
         .parquet(folder, mode="overwrite", partitionBy=MONTH, compression="zstd")
     )
     archive = snapshots.sparkSession.read.schema(rows.schema).parquet(folder)

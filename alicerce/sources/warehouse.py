@@ -26,6 +26,7 @@ from alicerce.errors import MissingInput
 from alicerce.functions.expressions import named
 from alicerce.operators.checks import CountCheck, raise_on_violations
 from alicerce.operators.joins import broadcast_if_small, join_groups
+from alicerce.operators.ordering import sorted_evenly
 from alicerce.sources.files import Location
 from alicerce.sources.scratch import scratch_folder
 
@@ -216,11 +217,7 @@ class Warehouse:
 
     def write_copy(self, staged: Staged, order: Sequence[Column | str] = ()) -> None:
         """Overwrite the table's plain Parquet copy with the staged rows."""
-        rows = staged.rows
-        if order:
-            # A last, unique key lets the sort spread rows that tie over several tasks.
-            numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-            rows = numbered.orderBy(*order, "_row").drop("_row")
+        rows = sorted_evenly(staged.rows, order) if order else staged.rows
         rows.write.mode("overwrite").parquet(self.copy_path(staged.table))
 
     def _home(self, table: str) -> str:
