@@ -80,6 +80,22 @@ def positions_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy()
 
 
+def factorize(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct values as they appear: each value's number, and whether it is new."""
+    values = pa.array(values) if isinstance(values, np.ndarray) else values
+    codes = values.dictionary_encode().indices.to_numpy()
+    return codes, run_starts(np.maximum.accumulate(codes))
+
+
+def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal ranges that ranges ``[start, end)`` cover together, in order."""
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > reach[:-1]
+    return starts[opens], reach[np.roll(opens, -1)]
+
+
 def list_array(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.Array:
     """An Arrow column whose rows are consecutive lists of ``values``."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
@@ -139,6 +155,15 @@ class Block:
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def texts_at(self, positions: np.ndarray) -> np.ndarray:
+        """The text that each byte position lies in."""
+        return np.searchsorted(self.offsets, positions, "right") - 1
+
+    def excerpts(self, starts: np.ndarray, sizes: np.ndarray) -> "Block":
+        """A block whose texts are copies of these byte ranges."""
+        parts = [self.data[ranges(starts[s], sizes[s])] for s in slices_of(sizes, BLOCK_BYTES)]
+        return Block(np.concatenate([self.data[:0], *parts]), offsets_of(sizes))
+
     def to_arrow(self) -> pa.Array:
         buffers = [None, pa.py_buffer(self.offsets.astype(np.int32)), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.binary(), len(self.offsets) - 1, buffers)
@@ -157,13 +182,16 @@ class Block:
         keyed = mix(loaded + step.view(np.uint64) * _GOLDEN_RATIO)
         return np.add.reduceat(keyed, offsets_of(loads)[:-1]) + (ends - starts).astype(np.uint64)
 
-    def runs(self, inside: np.ndarray) -> Spans:
-        """The maximal runs of marked bytes within each text."""
+    def run_bounds(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the maximal runs of marked bytes within each text."""
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[self.offsets] = False
-        starts = np.flatnonzero(inside & ~joined[:-1])
-        ends = np.flatnonzero(inside & ~joined[1:]) + 1
+        return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+    def runs(self, inside: np.ndarray) -> Spans:
+        """Those runs, hashed."""
+        starts, ends = self.run_bounds(inside)
         counts = np.diff(np.searchsorted(starts, self.offsets))
         return Spans(starts, ends, self.hashes(starts, ends), counts)
 

@@ -1,6 +1,7 @@
 """Spark-side helpers that keep the texts of a corpus out of shuffles."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from alicerce.functions.expressions import named
 from alicerce.llm.arrays import BLOCK_BYTES, block_slices
 from alicerce.operators.joins import fits_broadcast
+from alicerce.sources.scratch import materialize_measuring
 
 # Documents are ordered by id, and one without an id comes after all others.
 DOC_ORDER = f"coalesce(CAST(doc_id AS BIGINT), {2**63 - 1})"
+DOCUMENT_KEY = ["doc_order", "variant"]
 VALID_TEXT = "make_valid_utf8(coalesce(text, ''))"
 TEXT_BYTES = "CAST(coalesce(text, '') AS BINARY)"
 
@@ -68,27 +71,50 @@ def split_by_ids(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFra
     return probed.where(hit).drop(word, bits), probed.where(~hit).drop(word, bits)
 
 
-def variant_formula(docs: DataFrame) -> str:
-    """What tells apart different texts under one id: their hash, or nothing if ids are unique."""
-    repeated_ids = docs.groupBy(F.expr(DOC_ORDER)).count().where("count > 1")
-    return "0L" if repeated_ids.isEmpty() else "xxhash64(coalesce(text, ''))"
+@dataclass(frozen=True)
+class Documents:
+    """The distinct documents of a table, for operators that find things and then come back.
 
-
-def attach(docs: DataFrame, findings: DataFrame, variant: str) -> tuple[DataFrame, str]:
-    """Add to each document its row of ``findings`` as a struct, or null; also return its name.
-
-    ``findings`` is a stored table with at most one row per ``doc_order`` and ``variant``. If it is
-    too large to broadcast, documents that it does not mention still bypass the shuffle.
+    A document is named by :data:`DOCUMENT_KEY`. Rows that repeat both id and text are one document.
+    Different texts under one id are told apart, and ordered, by their hash as ``variant``.
+    ``texts`` has the key, ``doc_id`` and ``text`` of each document once.
     """
-    found, own_variant = unused_name(docs, "_found"), unused_name(docs, "_variant")
-    packed = findings.select(F.struct("*").alias(found))
-    same = F.expr(f"{DOC_ORDER} = {found}.doc_order AND {own_variant} = {found}.variant")
-
-    def joined(rows: DataFrame, other: DataFrame) -> DataFrame:
-        keyed = rows.withColumn(own_variant, F.expr(variant))
-        return keyed.join(other, same, "left").drop(own_variant)
-
-    if fits_broadcast(findings):
-        return joined(docs, F.broadcast(packed)), found
-    mentioned, others = split_by_ids(docs, findings)
-    return joined(mentioned, packed).union(others.withColumn(found, F.lit(None))), found
+
+    rows: DataFrame
+    texts: DataFrame
+    variant: str
+
+    @classmethod
+    def of(cls, docs: DataFrame) -> "Documents":
+        ids = docs.groupBy(*named(doc_order=DOC_ORDER)).count()
+        repeated, measured = materialize_measuring(ids.where("count > 1"), ids="count(*)")
+        variant = "xxhash64(coalesce(text, ''))" if measured["ids"] else "0L"
+        texts = docs.select(*named(doc_order=DOC_ORDER, variant=variant), "doc_id", "text")
+        if measured["ids"]:
+            doubtful, unique = split_by_ids(texts, repeated)
+            texts = unique.unionByName(doubtful.dropDuplicates(DOCUMENT_KEY))
+        return cls(docs, texts, variant)
+
+    def texts_of(self, findings: DataFrame) -> DataFrame:
+        """A stored table with one row per key at most, joined to those documents' ``text``."""
+        if fits_broadcast(findings):
+            return self.texts.join(F.broadcast(findings), DOCUMENT_KEY)
+        return split_by_ids(self.texts, findings)[0].join(findings, DOCUMENT_KEY)
+
+    def attach(self, findings: DataFrame) -> tuple[DataFrame, str]:
+        """Every row with its row of such a table as a struct, or null, and that struct's name.
+
+        If ``findings`` is too large to broadcast, rows that it does not mention bypass the shuffle.
+        """
+        found, own_variant = unused_name(self.rows, "_found"), unused_name(self.rows, "_variant")
+        packed = findings.select(F.struct("*").alias(found))
+        same = F.expr(f"{DOC_ORDER} = {found}.doc_order AND {own_variant} = {found}.variant")
+
+        def joined(rows: DataFrame, other: DataFrame) -> DataFrame:
+            keyed = rows.withColumn(own_variant, F.expr(self.variant))
+            return keyed.join(other, same, "left").drop(own_variant)
+
+        if fits_broadcast(findings):
+            return joined(self.rows, F.broadcast(packed)), found
+        mentioned, others = split_by_ids(self.rows, findings)
+        return joined(mentioned, packed).union(others.withColumn(found, F.lit(None))), found
