@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alicerce.functions.expressions import named
+from alicerce.llm.chunk_dedup import remove_repeated_chunks
+from alicerce.llm.decontamination import find_leaks, split_last_sentence
 from alicerce.llm.exact_duplicates import mark_exact_duplicates, without_white_space
+from alicerce.llm.minhash import MinHashScheme
+from alicerce.llm.near_duplicates import mark_near_duplicates
 from alicerce.llm.packing import pack_documents
 from alicerce.llm.quality import score_quality, train_quality_model
 from alicerce.llm.rule_ensemble import RuleEnsemble
 from alicerce.llm.site_templates import extract_main_text
+from alicerce.llm.suffix_dedup import remove_repeated_substrings
 from alicerce.llm.tokens import Vocabulary
+from alicerce.llm.toxicity import score_toxicity, train_toxicity_model
 from alicerce.llm.training import HELD_OUT
 from alicerce.llm.url_filter import UrlRules, filter_urls
 from alicerce.sources.tables import table_path
@@ -47,6 +53,11 @@ def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
     return train_quality_model(docs, training_labels(spark, data_dir))
 
 
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark's texts as questions and answers."""
+    return split_last_sentence(read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place and checksum of every piece of ``docs`` in sequences of 4,096 tokens."""
     path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -60,6 +71,22 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("doc_id", *named(held_out=HELD_OUT), "score", predicted)
 
 
+def _removals(cleaned: DataFrame, **remainder: str) -> DataFrame:
+    counts = named(
+        n_bytes="BIGINT(coalesce(octet_length(text), 0))",
+        n_removed="aggregate(removed, 0L, (total, run) -> total + run.end - run.start)",
+        n_spans="BIGINT(size(removed))",
+    )
+    return cleaned.select("doc_id", *counts, *named(**remainder))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether it counts as such."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = train_toxicity_model(docs, training_labels(spark, data_dir))
+    return _predictions(score_toxicity(docs, model), MIN_TOXICITY)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without its site's template."""
     extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
@@ -71,12 +98,32 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_corpus_table(spark, data_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how much of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_leaks(docs, benchmark_items(spark, data_dir)).select(
+        "doc_id", *named(contaminated="size(leaks) > 0", n_items="BIGINT(size(leaks))"), "leaks"
+    )
+
+
+def chunk_deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of content-defined chunks that occur earlier."""
+    cleaned = remove_repeated_chunks(read_corpus_table(spark, data_dir, "documents"))
+    return _removals(cleaned, text="CAST(kept_bytes AS STRING)")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good prose, and whether it passes."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return _predictions(score_quality(docs, quality_model(spark, data_dir)), MIN_QUALITY)
 
 
+def repeated_substring_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 100-byte strings that start earlier, and what is left."""
+    cleaned = remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents"))
+    return _removals(cleaned, kept_sha256="sha2(kept_bytes, 256)")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     rules = spark.createDataFrame(URL_RULES, "host STRING, path STRING, verdict STRING")
@@ -84,6 +131,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents linked by sharing 85% of their three-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    marked = mark_near_duplicates(docs, MinHashScheme(shingle_words=3, percent=85))
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those equal to it but for white space."""
     docs = read_corpus_table(spark, data_dir, "documents").withColumn(
