@@ -24,11 +24,14 @@ from alicerce.llm.recurrent import (
 _WINDOWS_PER_PASS = 512
 # A word has several listed n-grams, whose sum would otherwise drown its own vector.
 _GRAM_SCALE = 0.25
+# The odds of label 1 with nothing in the text to show for it. Allowing for such labels keeps the
+# network from learning their accidents.
+_UNEXPLAINED_ODDS = 0.05
 
 
 @dataclass(frozen=True)
 class TrainingPlan:
-    """The network's sizes and how long it learns."""
+    """The network's sizes and how long it learns; ``batch_windows`` are of label 0 and of 1."""
 
     window_words: int = 64
     stride_words: int = 48
@@ -36,7 +39,7 @@ class TrainingPlan:
     units: int = 8
     searches: int = 3
     steps_per_search: int = 100
-    batch_windows: int = 64
+    batch_windows: tuple[int, int] = (72, 24)
     learning_rate: float = 0.02
     vector_learning_rate: float = 0.002
     seed: int = 0
@@ -100,11 +103,15 @@ class WindowClassifier:
             suspicion = self._log_odds(inputs, windows) if search else self._evidence(inputs, windows)
             worst = np.lexsort((suspicion, owners_of(per_text)))[bounds[1:] - 1]
             for step in range(plan.steps_per_search):
-                texts = np.ravel([random.choice(each, plan.batch_windows // 2) for each in classes])
-                # Any window of a text with label 0 is innocent, so half of those are drawn freely.
+                texts = np.concatenate(list(map(random.choice, classes, plan.batch_windows)))
+                # Any part of a text with label 0 is innocent, so half of those windows are drawn
+                # freely, and half of these are cut short, to teach what short texts look like.
                 freely = (labels[texts] == 0) & (random.random(len(texts)) < 0.5)
                 any_window = random.integers(bounds[texts], bounds[texts + 1])
                 batch = windows[:, np.where(freely, any_window, worst[texts])]
+                cut = random.integers(-len(batch) // 4, len(batch), len(texts))
+                shortened = freely & (random.random(len(texts)) < 0.5)
+                batch[shortened & (np.arange(len(batch))[:, None] >= cut)] = 0
                 network, vectors = self._gradients(inputs, batch, labels[texts])
                 remaining = 1 - (search + step / plan.steps_per_search) / plan.searches
                 of_network.step(network, plan.learning_rate * remaining)
@@ -136,7 +143,9 @@ class WindowClassifier:
         """The slope of the mean log loss in the network's weights and in the input vectors."""
         used, tokens = _renumber(inputs, windows)
         forward = ForwardPass(self.weights, self._vectors(used), tokens, for_training=True)
-        slope = (sigmoid(forward.log_odds) - labels) / len(labels)
+        fitted = sigmoid(forward.log_odds)
+        explained = np.where(labels, fitted / (fitted + _UNEXPLAINED_ODDS), 1)
+        slope = explained * (fitted - labels) / len(labels)
         network, of_vectors = forward.gradients(slope.astype(forward.log_odds.dtype))
         of_words, of_grams = np.hsplit(of_vectors, 2)
         of_grams = np.repeat(of_grams * _GRAM_SCALE, np.diff(used.gram_offsets), axis=0)
