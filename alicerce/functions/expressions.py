@@ -28,6 +28,14 @@ def one_of(column: str, labels: Iterable[str]) -> str:
     return f"({column} IN ({', '.join(map(quoted, labels))}))"
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_costly(rows: DataFrame, **formulas: str) -> DataFrame:
     """Add columns that are evaluated once per row, even when a filter reads them.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from alicerce.functions.expressions import named
 from alicerce.operators.joins import broadcast_if_small
-from alicerce.sources.scratch import materialize, materialize_measuring
+from alicerce.sources.scratch import materialize, materialize_measuring, scratch_passes
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,12 +22,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of the same type; direction, repeats and self-links do not matter.
     Any layout gives the same answer, but fewer passes are needed if related links lie together.
     """
-    edges = materialize(_collapse_batches(links.toDF("node", "lower").where("node <> lower")))
-    while True:
-        edges, large = materialize_measuring(_large_star(edges), moves="count_if(moved)")
-        edges, small = materialize_measuring(_small_star(edges), moves="count_if(moved)")
-        if not large["moves"] and not small["moves"]:
-            return edges.select("node", *named(component="lower"))
+    with scratch_passes() as discard_earlier_passes:
+        edges = materialize(_collapse_batches(links.toDF("node", "lower").where("node <> lower")))
+        while True:
+            edges, large = materialize_measuring(_large_star(edges), moves="count_if(moved)")
+            edges, small = materialize_measuring(_small_star(edges), moves="count_if(moved)")
+            discard_earlier_passes()
+            if not large["moves"] and not small["moves"]:
+                return edges.select("node", *named(component="lower"))
 
 
 def _collapse_batches(links: DataFrame) -> DataFrame:

@@ -1,17 +1,34 @@
 """Joining summaries back to the large tables they were computed from."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alicerce.functions.expressions import named, unused_name
 from alicerce.sources.scratch import materialize
 
+# A prime just below 2^26, so that a bitmap of keys has 2^20 rows of two longs at most.
+_BITMAP_BITS = 67_108_859
+
+
+def _bytes_of(size: str) -> float:
+    """A size as Spark writes it, such as ``256k``, ``10485760b`` or ``1.5 MiB``."""
+    number, unit = re.match(r"(-?[\d.]+(?:e\+\d+)?) ?([kmgtpe]?)", size.strip().lower()).groups()
+    return float(number) * 1024 ** " kmgtpe".index(unit)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``; for a plain scan, that of its files."""
+    (plan,) = rows.sparkSession.sql("EXPLAIN COST TABLE {rows}", rows=rows).first()
+    return int(_bytes_of(plan.partition("Statistics(sizeInBytes=")[2]))
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    limit = _bytes_of(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    return limit >= 0 and estimated_bytes(rows) <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -40,3 +57,23 @@ def join_groups(
     condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())
+
+
+def split_by_bitmap(rows: DataFrame, key: str, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer formula ``key`` may be in the one column of ``listed``, and the rest.
+
+    The listed keys are folded into a bitmap of fixed size, which is broadcast, so ``rows`` are not
+    shuffled. A listed key is always in the first part; others join it only by sharing a bit.
+    """
+    word, bits = unused_name(rows, "_word"), unused_name(rows, "_bits")
+
+    def place(number: str) -> tuple[str, str]:
+        slot = f"pmod({number}, {_BITMAP_BITS})"
+        return f"({slot} DIV 64)", f"shiftleft(1L, CAST({slot} % 64 AS INT))"
+
+    (listed_word, listed_bit), (own_word, own_bit) = place("key"), place(key)
+    words = listed.toDF("key").groupBy(*named(**{word: listed_word}))
+    bitmap = words.agg(*named(**{bits: f"bit_or({listed_bit})"}))
+    probed = rows.join(F.broadcast(bitmap), F.expr(f"{own_word} = {word}"), "left")
+    hit = F.expr(f"coalesce({bits}, 0) & {own_bit} <> 0")
+    return probed.where(hit).drop(word, bits), probed.where(~hit).drop(word, bits)

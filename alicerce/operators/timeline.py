@@ -13,6 +13,11 @@ from alicerce.functions.expressions import named
 from alicerce.operators.joins import broadcast_if_small
 
 
+def _for_joining(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without keys a timeline is no longer than the calendar; with them its size is measured."""
+    return broadcast_if_small(timeline) if keys else F.broadcast(timeline)
+
+
 def as_of_join(
     facts: DataFrame, history: DataFrame, keys: Sequence[str], on: str, since: str
 ) -> DataFrame:
@@ -32,7 +37,7 @@ def as_of_join(
         .withColumn("_entry", in_force)
         .select(*keys, on, "_entry.*")
     )
-    return facts.join(broadcast_if_small(timeline), [*keys, on], "left")
+    return facts.join(_for_joining(timeline, keys), [*keys, on], "left")
 
 
 def with_period_sums(
@@ -47,7 +52,7 @@ def with_period_sums(
     amounts = [column for column in monthly.columns if column not in (*keys, "month")]
     earlier = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     bounds = facts.select(*keys, *named(month=f"explode(array({first}, {stop}))")).distinct()
-    prefix_sums = broadcast_if_small(
+    timeline = (
         bounds.unionByName(monthly, allowMissingColumns=True)
         .dropna(subset=[*keys, "month"])
         .groupBy(*keys, "month")
@@ -55,6 +60,7 @@ def with_period_sums(
         .withColumns({amount: F.sum(amount).over(earlier) for amount in amounts})
         .select(*keys, "month", F.struct(*amounts).alias("sums"))
     )
+    prefix_sums = _for_joining(timeline, keys)
     for bound, sums in ((first, "_at_first"), (stop, "_at_stop")):
         facts = facts.join(prefix_sums.toDF(*keys, bound, sums), [*keys, bound], "left")
     differences = {

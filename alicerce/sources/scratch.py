@@ -6,9 +6,11 @@ enclosing :func:`scratch_scope` ends, or else when the application does.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,8 +30,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise MissingSetting("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="alicerce-"))
-    return context.getCheckpointDir()
+    return Path(_local_folder().name).as_uri()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="alicerce-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -56,6 +63,24 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def scratch_passes() -> Iterator[Callable[[], None]]:
+    """For loops: the function given removes the block's scratch folders, but for the newest."""
+    made: list[Location] = []
+
+    def keep_only_newest() -> None:
+        while len(made) > 1:
+            made.pop(0).remove()
+
+    token = _made_in_scope.set(made)
+    try:
+        yield keep_only_newest
+    finally:
+        _made_in_scope.reset(token)
+        if (outer := _made_in_scope.get()) is not None:
+            outer.extend(made)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now and continue from the written result.
 
