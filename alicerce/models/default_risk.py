@@ -26,6 +26,7 @@ from alicerce.functions.credit import (
 from alicerce.functions.expressions import named
 from alicerce.functions.numeric import clamped
 from alicerce.models.holdout import DEFAULT_CUTOFF, proposed_before
+from alicerce.operators.ordering import OrderedGroups
 from alicerce.plans.publishing import log_summary
 from alicerce.sources.files import Location
 from alicerce.sources.scratch import materialize, materialize_measuring
@@ -105,21 +106,19 @@ def train(loans: DataFrame) -> DefaultModel:
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row on how well probabilities rank and match known outcomes.
-
-    The area under the ROC curve is taken over probabilities at four places, 10,001 at most.
-    """
-    return (
-        scored.groupBy(*named(level="rint(default_probability * 1e4)"))
-        .agg(
-            *named(
-                bad="sum(defaulted)",
-                good="sum(1 - defaulted)",
-                expected="sum(default_probability)",
-                squared_error="sum(pow(default_probability - defaulted, 2))",
-            )
+    """One row on how well probabilities rank and match known outcomes; the AUC is exact."""
+    levels = scored.groupBy("default_probability").agg(
+        *named(
+            bad="sum(defaulted)",
+            good="sum(1 - defaulted)",
+            expected="sum(default_probability)",
+            squared_error="sum(pow(default_probability - defaulted, 2))",
         )
-        .select("*", *named(outranked="sum(good) OVER (ORDER BY level) - good / 2"))
+    )
+    return (
+        OrderedGroups.of(levels, [], ["default_probability"])
+        .with_totals("good")
+        .rows.select("*", *named(outranked="good_running - good / 2"))
         .agg(
             *named(
                 loans="coalesce(sum(good + bad), 0)",

@@ -3,9 +3,6 @@
 import logging
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from alicerce.functions.credit import CITY, ID, REGION, STANDARD
@@ -13,14 +10,14 @@ from alicerce.functions.dates import months_crossed
 from alicerce.functions.expressions import named
 from alicerce.functions.numeric import clamped
 from alicerce.models.holdout import DEFAULT_CUTOFF, proposed_before
-from alicerce.sources.scratch import materialize_measuring
+from alicerce.operators.joins import join_groups
+from alicerce.sources.scratch import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
+# From the coarsest to the finest; each explains what those before it leave.
 _CATEGORIES = (STANDARD, REGION, CITY)
 
-# The most frequent labels get an effect of their own; rare and unseen ones get none.
-_LABELS_WITH_AN_EFFECT = 1000
 # An effect is pulled towards zero as if by this many proposals of an average price.
 _PRIOR_WEIGHT = 1
 # The price trend is not followed further than this from the cutoff.
@@ -30,11 +27,11 @@ _FALLBACK_PRICE_M2 = 7000
 
 
 def estimate_sales_values(processed: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Estimate each proposal with an area, by ridge regression on its log price per square metre.
+    """Estimate each proposal with an area, from a model of its log price per square metre.
 
-    The price has an effect per standard, region and city, and a trend over time. Least squares
-    depends only on the mean and count of each combination of those, so the fit reads such cells
-    and the proposals are scanned just once for it.
+    The price has a trend, measured within each combination of labels, and a shrunken effect for
+    every standard, region and city that occurs in training; an unseen label has none. The effects
+    are tables that are joined back, so there may be any number of labels.
     """
     months_on = months_crossed(f"DATE'{cutoff}'", "data_proposta")
     years = f"coalesce({clamped(f'{months_on} / 12', -_MAX_YEARS, _MAX_YEARS)}, 0d)"
@@ -44,30 +41,35 @@ def estimate_sales_values(processed: DataFrame, cutoff: date = DEFAULT_CUTOFF) -
         *_CATEGORIES,
         *named(area="area_construida_m2", years=years, in_training=proposed_before(cutoff)),
     )
-    cells, training = materialize_measuring(
-        rows.where("in_training")
-        .groupBy(*_CATEGORIES, "years")
-        .agg(*named(label="avg(ln(vgv) - ln(area))", weight="count(*)")),
-        size="sum(weight)",
+    cells, fit = materialize_measuring(
+        _cells(rows.where("in_training")),
+        price="sum(weight * price) / sum(weight)",
+        years="sum(weight * years) / sum(weight)",
+        trend=f"sum(weight * covariance) / (sum(weight * variance) + {_PRIOR_WEIGHT})",
     )
-    if training["size"]:
-        model = Pipeline(stages=_stages(training["size"])).fit(_with_labels(cells))
-        rows, price = model.transform(_with_labels(rows)), "exp(prediction)"
-    else:
+    if fit["price"] is None:
         log.warning("no proposal with an area predates %s; using one price for all", cutoff)
-        price = _FALLBACK_PRICE_M2
-    return rows.selectExpr(ID, "vgv", "in_training", f"area * {price} AS predicted_vgv")
-
-
-def _with_labels(rows: DataFrame) -> DataFrame:
-    labels = ", ".join(f"concat_ws('=', '{column}', {column})" for column in _CATEGORIES)
-    return rows.select("*", *named(labels=f"array({labels})"))
+        predicted = f"ln({_FALLBACK_PRICE_M2})"
+    else:
+        predicted = f"{fit['price']!r}d + {fit['trend']!r}d * (years - {fit['years']!r}d)"
+        for category in _CATEGORIES:
+            shrunken = f"sum(weight * (price - ({predicted}))) / (sum(weight) + {_PRIOR_WEIGHT})"
+            effect = f"{category}_effect"
+            effects = materialize(cells.groupBy(category).agg(*named(**{effect: shrunken})))
+            cells, rows = (join_groups(side, effects, [category], "left") for side in (cells, rows))
+            predicted += f" + coalesce({effect}, 0)"
+    return rows.selectExpr(ID, "vgv", "in_training", f"area * exp({predicted}) AS predicted_vgv")
 
 
-def _stages(training_size: int) -> list:
-    penalty = _PRIOR_WEIGHT / training_size
-    return [
-        CountVectorizer(inputCol="labels", outputCol="effects", vocabSize=_LABELS_WITH_AN_EFFECT),
-        VectorAssembler(inputCols=["effects", "years"], outputCol="features"),
-        LinearRegression(weightCol="weight", regParam=penalty, standardization=False),
-    ]
+def _cells(training: DataFrame) -> DataFrame:
+    """All that the fit needs of each combination of labels, so that proposals are scanned once."""
+    priced = training.select(*_CATEGORIES, *named(time="years", log_price="ln(vgv) - ln(area)"))
+    return priced.groupBy(*_CATEGORIES).agg(
+        *named(
+            weight="count(*)",
+            price="avg(log_price)",
+            years="avg(time)",
+            variance="var_pop(time)",
+            covariance="covar_pop(time, log_price)",
+        )
+    )

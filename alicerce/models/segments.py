@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from alicerce.functions.credit import COVERAGE, DURATION, ID, LTV, MARGIN
 from alicerce.functions.expressions import named, record
 from alicerce.functions.numeric import varies
-from alicerce.operators.quantiles import for_sketching
+from alicerce.operators.quantiles import percentiles
 
 _KPIS = (MARGIN, COVERAGE, LTV, DURATION)
 _IS_COMPLETE = " AND ".join(f"{kpi} IS NOT NULL" for kpi in _KPIS)
-_MAX_STEPS = 30
+
+# Segments are settled when this share of the proposals is nearest to its own segment's mean.
+_SETTLED_SHARE = 0.96
+# A squared distance that rounding alone can put between equal points and their mean.
+_SAME_POINT = 1e-20
 
 
 class _Grouping(NamedTuple):
-    """The groups' means, and the summed squared distance of the points from theirs."""
+    """The groups' centres, and the summed squared distance of the points from their group's mean."""
 
     centres: list[list[float]]
     scatter: float
@@ -36,9 +40,7 @@ def segment_proposals(processed: DataFrame, count: int = 5, seed: int = 42) -> D
         kpi: record(mean=f"avg({kpi})", deviation=f"stddev_pop({kpi})", varies=varies(kpi))
         for kpi in _KPIS
     }
-    fractions = ", ".join(f"{band / count}d" for band in range(1, count))
-    summary = named(**scales, cuts=f"percentile_approx({MARGIN}, array({fractions}))")
-    found = for_sketching(rows.where(_IS_COMPLETE)).agg(*summary).first()
+    found = rows.where(_IS_COMPLETE).agg(*named(**scales)).first()
     standardised = {
         f"z_{kpi}": f"({kpi} - {found[kpi].mean!r}d) / {found[kpi].deviation!r}d"
         for kpi in _KPIS
@@ -48,28 +50,36 @@ def segment_proposals(processed: DataFrame, count: int = 5, seed: int = 42) -> D
     if axes := list(standardised):
         rows = rows.select("*", *named(**standardised))
         points = rows.where(_IS_COMPLETE)
-        best = _fit_kmeans(points, axes, count, seed)
-        bands = _measure(points, axes, " + ".join(f"int({MARGIN} > {c!r}d)" for c in found.cuts))
-        if len(bands.centres) == count and bands.scatter < best.scatter:
-            best = _refine(points, axes, bands) or best
+        best = _settle(points, axes, _fit_kmeans(points, axes, count, seed), count)
+        cuts = percentiles(points, [], MARGIN, range(1, count), count).select("value").collect()
+        bands = _measure(points, axes, " + ".join(f"int({MARGIN} > {cut!r}d)" for (cut,) in cuts))
+        if bands.scatter < best.scatter:
+            best = _settle(points, axes, bands.centres, count)
         segment = _nearest(axes, best.centres)
     return rows.select(ID, *_KPIS, *named(segment=f"if({_IS_COMPLETE}, {segment}, NULL)"))
 
 
-def _fit_kmeans(points: DataFrame, axes: Sequence[str], count: int, seed: int) -> _Grouping:
+def _fit_kmeans(points: DataFrame, axes: Sequence[str], count: int, seed: int) -> list[list[float]]:
+    """Centres to start from; whether they are good enough is left to :func:`_settle`."""
     # One seeding step per segment finds enough distinct seeds even when most points coincide.
-    kmeans = KMeans(k=count, seed=seed, initSteps=count, maxIter=_MAX_STEPS, tol=0.02)
+    kmeans = KMeans(k=count, seed=seed, initSteps=count, tol=0.02)
     fit = kmeans.fit(points.select(array_to_vector(F.array(*axes)).alias("features")))
-    return _Grouping([centre.tolist() for centre in fit.clusterCenters()], fit.summary.trainingCost)
+    return [centre.tolist() for centre in fit.clusterCenters()]
 
 
-def _nearest(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
-    """Formula: the number of the centre that is nearest to a point."""
-    distances = ", ".join(
+def _distances(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
+    """Formula: the array of a point's squared distances from the centres."""
+    each = (
         " + ".join(f"pow({axis} - {position!r}d, 2)" for axis, position in zip(axes, centre))
         for centre in centres
     )
-    return f"int(array_position(array({distances}), array_min(array({distances}))) - 1)"
+    return f"array({', '.join(each)})"
+
+
+def _nearest(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
+    """Formula: the number of the centre that is nearest to a point."""
+    distances = _distances(axes, centres)
+    return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
 def _measure(points: DataFrame, axes: Sequence[str], group: str) -> _Grouping:
@@ -81,13 +91,22 @@ def _measure(points: DataFrame, axes: Sequence[str], group: str) -> _Grouping:
     return _Grouping([each.centre for each in groups], sum(each.scatter for each in groups))
 
 
-def _refine(points: DataFrame, axes: Sequence[str], current: _Grouping) -> _Grouping | None:
-    """Lloyd's steps for as long as they gain a thousandth; None if they leave a group empty."""
-    for _ in range(_MAX_STEPS):
-        moved = _measure(points, axes, _nearest(axes, current.centres))
-        if len(moved.centres) < len(current.centres):
-            return None
-        if moved.scatter >= 0.999 * current.scatter:
-            break
-        current = moved
-    return current
+def _settle(
+    points: DataFrame, axes: Sequence[str], centres: list[list[float]], count: int
+) -> _Grouping:
+    """Lloyd's steps until the groups are settled; each step lowers the scatter, so they end.
+
+    While there are too few groups, the point farthest from all means starts another.
+    """
+    while True:
+        own = _nearest(axes, centres)
+        means, scatter = _measure(points, axes, own)
+        farthest = f"max(struct(array_min({_distances(axes, means)}), array({', '.join(axes)})))"
+        staying = f"avg(int({own} = {_nearest(axes, means)}))"
+        share, (distance, outlier) = points.selectExpr(staying, farthest).first()
+        if len(means) < count and distance > _SAME_POINT:
+            centres = [*means, outlier]
+        elif share < _SETTLED_SHARE:
+            centres = means
+        else:
+            return _Grouping(centres, scatter)

@@ -114,3 +114,42 @@ class OrderedGroups:
             WHEN _beyond.keys = {group} THEN _beyond.value END"""
         joined = self.extended.join(F.broadcast(carries), "_slice")
         return replace(self, extended=joined.withColumn(name, F.expr(neighbour)).drop("_beyond"))
+
+
+def totals_through_ties(rows: DataFrame, value: str, *amounts: str) -> DataFrame:
+    """Add each amount's sums over the rows with a smaller, no greater and any non-null ``value``.
+
+    They are ``<amount>_below``, ``<amount>_through`` and ``<amount>_total``. Rows that tie may fill
+    many slices. Only a slice's least and greatest value can continue in another, so each slice is
+    three pieces at most, and the carries are three rows per slice.
+    """
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    sliced = OrderedGroups.of(numbered, [], [value, "_row"])
+    edges = sliced.stored.groupBy("_slice").agg(*named(_low=f"min({value})", _high=f"max({value})"))
+    piece = named(_piece=f"CASE {value} WHEN _low THEN 'low' WHEN _high THEN 'high' ELSE 'middle' END")
+    stored, extended = (
+        frame.join(F.broadcast(edges), "_slice").select("*", *piece)
+        for frame in (sliced.stored, sliced.extended)
+    )
+
+    # An edge piece takes its sums from the carries alone, so that ties agree to the last digit.
+    in_piece = f"PARTITION BY _slice, _piece ORDER BY {value}"
+    carried, totals = {}, {}
+    for amount in amounts:
+        through = f"sum({amount}) OVER (ORDER BY {value})"
+        ties = f"sum({amount}) OVER (ORDER BY {value} RANGE CURRENT ROW)"
+        whole = f"ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        carried[f"_{amount}_below"] = f"{through} - {ties}"
+        carried[f"_{amount}_through"] = through
+        carried[f"{amount}_total"] = f"sum({amount}) OVER ({whole})"
+        so_far = f"_{amount}_below + sum({amount}) OVER ({in_piece})"
+        below = f"{so_far} - sum({amount}) OVER ({in_piece} RANGE CURRENT ROW)"
+        totals[f"{amount}_below"] = f"if(_piece = 'middle', {below}, _{amount}_below)"
+        totals[f"{amount}_through"] = f"if(_piece = 'middle', {so_far}, _{amount}_through)"
+    carries = (
+        stored.groupBy("_slice", "_piece")
+        .agg(*named(**{value: f"min({value})"}, **{name: f"sum({name})" for name in amounts}))
+        .select("_slice", "_piece", *named(**carried))
+    )
+    joined = extended.join(F.broadcast(carries), ["_slice", "_piece"])
+    return joined.select(*rows.columns, *named(**totals), *(f"{name}_total" for name in amounts))

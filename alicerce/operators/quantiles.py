@@ -1,8 +1,8 @@
-"""Exact medians for groups of any size.
+"""Exact quantiles for groups of any size.
 
-Spark's own ``median`` gathers a group's values in one task's memory. Here a quantile sketch first
-brackets the middle of each group. A second pass keeps the values inside the bracket, about a
-thousandth of the group, and only counts those outside it.
+Spark's own ``median`` gathers a group's values in one task's memory, and its sketches are all merged
+by one task. Here the scan, at its full width, only counts rows per value or bucket, and the counts
+are ranked in range slices.
 """
 
 from collections.abc import Sequence
@@ -11,42 +11,64 @@ from pyspark.sql import DataFrame
 
 from alicerce.functions.expressions import named
 from alicerce.operators.joins import broadcast_if_small, join_groups
+from alicerce.operators.ordering import OrderedGroups
 
+_HOLDS_MIDDLE = "weight_total BETWEEN 2 * (weight_running - weight) AND 2 * weight_running"
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """``rows`` in no more than a few tasks per core.
 
-    Every task sends a whole sketch to the one task that merges its group. Without a limit, that
-    task's work would grow with the number of input files.
+def _ranked(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct ``value`` with its rows (``size``), its non-null ``weight`` and sums of that."""
+    counted = values.groupBy(*keys, "value").agg(*named(size="count(*)", weight="count(value)"))
+    return OrderedGroups.of(counted, keys, ["value"]).with_totals("weight").rows
+
+
+def percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, wanted: Sequence[int], out_of: int = 100
+) -> DataFrame:
+    """Per group and ``percentile``, the least ``value`` that so many of its values do not exceed.
+
+    Nulls are skipped, and ``value_count`` counts the rest. The work follows the number of distinct
+    values, so this suits rounded figures.
     """
-    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
+    values = rows.select(*keys, *named(value=value)).where("value IS NOT NULL")
+    return (
+        _ranked(values, keys)
+        .select("*", *named(percentile=f"explode(array({', '.join(map(str, wanted))}))"))
+        .where(f"(weight_running - weight) * {out_of} < weight_total * percentile")
+        .where(f"weight_running * {out_of} >= weight_total * percentile")
+        .select(*keys, "percentile", *named(value_count="weight_total"), "value")
+    )
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 4000) -> DataFrame:
+def medians(rows: DataFrame, keys: Sequence[str], value: str, resolution: int = 1000) -> DataFrame:
     """Each group's ``size`` in rows and the ``median`` of the formula ``value``, skipping nulls.
 
-    An even count takes the mean of the middle two. The sketch's ranks are off by 1/``accuracy`` at
-    most and the bracket allows for twice that, so ``accuracy`` affects only the cost.
+    An even count takes the mean of the middle two. Counts in logarithmic buckets, whose number the
+    range of doubles bounds, first bracket the middle. Only values inside the bracket are ranked, so
+    ``resolution`` affects nothing but the cost.
     """
     values = rows.select(*keys, *named(value=f"double({value})"))
-    ends = f"array({0.5 - 2 / accuracy}d, {0.5 + 2 / accuracy}d)"
-    bracket = f"percentile_approx(value, {ends}, {accuracy})"
-    brackets = for_sketching(values).groupBy(*keys).agg(*named(bracket=bracket))
-    collapsed = """CASE WHEN value < bracket[0] THEN double('-infinity')
-                        WHEN value > bracket[1] THEN double('infinity') ELSE value END"""
+    bucket = f"signum(value) * floor(log1p(abs(value)) * {resolution})"
     group = f"PARTITION BY {', '.join(keys)}"
-    is_middle = "valued BETWEEN 2 * (through - weight) AND 2 * through"
-    return (
-        join_groups(values, broadcast_if_small(brackets), keys)
-        .groupBy(*keys, *named(value=collapsed))
-        .agg(*named(size="count(*)", weight="count(value)"))
+    brackets = (
+        values.groupBy(*keys, *named(bucket=bucket))
+        .agg(*named(weight="count(value)", low="min(value)", high="max(value)"))
         .select(
             "*",
             *named(
-                through=f"sum(weight) OVER ({group} ORDER BY value)",
-                valued=f"sum(weight) OVER ({group})",
+                weight_running=f"sum(weight) OVER ({group} ORDER BY bucket)",
+                weight_total=f"sum(weight) OVER ({group})",
             ),
         )
+        .where(_HOLDS_MIDDLE)
+        .groupBy(*keys)
+        .agg(*named(low="min(low)", high="max(high)"))
+    )
+    collapsed = """CASE WHEN value < low THEN double('-infinity')
+                        WHEN value > high THEN double('infinity') ELSE value END"""
+    bracketed = join_groups(values, broadcast_if_small(brackets), keys)
+    return (
+        _ranked(bracketed.select(*keys, *named(value=collapsed)), keys)
         .groupBy(*keys)
-        .agg(*named(size="sum(size)", median=f"avg(value) FILTER (WHERE {is_middle})"))
+        .agg(*named(size="sum(size)", median=f"avg(value) FILTER (WHERE {_HOLDS_MIDDLE})"))
     )

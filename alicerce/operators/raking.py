@@ -1,66 +1,83 @@
-"""Raking: weights that make a table of counts meet target shares along several dimensions."""
+"""Raking: weights that make a table of counts meet target shares along several dimensions.
+
+The log factors are found by Newton's method (Deville, Särndal and Sautory, 1993), which stays fast
+when some weights must be tiny. The cells remain in Spark: each step collects only sums per label and
+per pair of labels.
+"""
 
 from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from alicerce.errors import JobError
 from alicerce.functions.expressions import named, quoted
+from alicerce.sources.scratch import materialize
 
-MAX_CELLS = 100_000
 _TOLERANCE = 1e-10
-_MAX_STEPS = 200
 
 
-def rake(cells: DataFrame, count: str, targets: Mapping[str, str]) -> DataFrame:
-    """Add ``weight``, a product of one factor per dimension; null if the targets cannot be met.
+def rake(
+    cells: DataFrame, count: str, targets: Mapping[str, str], max_steps: int = 200
+) -> DataFrame:
+    """Add ``weight``, a product of one factor per dimension; null if provably none meet the targets.
 
     ``cells`` is a stored aggregate with one row per combination of text labels. ``targets`` maps
     each dimension to the column that holds the relative target of the cell's label. Weighted counts
-    keep their total. The factors are solved in memory, so the number of cells is checked.
+    keep their total. Fails if ``max_steps`` bring neither the weights nor that proof.
     """
-    table = cells.select(count, *targets, *targets.values()).take(MAX_CELLS + 1)
-    if len(table) > MAX_CELLS:
-        raise ValueError(f"raking takes at most {MAX_CELLS} combinations of labels")
-    relative = {
-        (dimension, cell[dimension]): cell[target]
-        for cell in table
-        for dimension, target in targets.items()
-    }
-    labels = sorted(relative)
-    scale = {name: sum(relative[label] for label in labels if label[0] == name) for name in targets}
-    factors = None
-    if table:
-        counts = np.array([cell[count] for cell in table], dtype=float)
-        factors = _solve_factors(
-            counts / counts.sum(),
-            np.array([[cell[name] == label for name, label in labels] for cell in table], float),
-            np.array([relative[name, label] / scale[name] for name, label in labels]),
-        )
-    if factors is None:
+    stacked = ", ".join(f"{quoted(name)}, {name}, double({goal})" for name, goal in targets.items())
+    labels = sorted(cells.selectExpr(f"stack({len(targets)}, {stacked})").distinct().collect())
+    if not labels:
         return cells.select("*", *named(weight="CAST(NULL AS DOUBLE)"))
-    weight = " * ".join(
-        f"if({name} = {quoted(label)}, {factor!r}d, 1d)"
-        for (name, label), factor in zip(labels, factors.tolist())
-    )
-    return cells.select("*", *named(weight=weight))
+    scale = {name: sum(goal for of, _, goal in labels if of == name) for name in targets}
+    wanted = np.array([goal / scale[name] for name, _, goal in labels])
 
+    def number(dimension: str) -> str:
+        own = [f"{quoted(label)}, {n}" for n, (of, label, _) in enumerate(labels) if of == dimension]
+        return f"map({', '.join(own)})[{dimension}]"
 
-def _solve_factors(
-    shares: np.ndarray, membership: np.ndarray, wanted: np.ndarray
-) -> np.ndarray | None:
-    """Newton's method on the log factors (Deville, Särndal and Sautory, 1993).
+    numbered = cells.select("*", *named(_labels=f"array({', '.join(map(number, targets))})"))
+    logs = _solve(materialize(numbered.select("_labels", *named(size=count))), wanted, max_steps)
+    weight = "CAST(NULL AS DOUBLE)" if logs is None else f"exp({_summed_over_labels(logs)})"
+    return numbered.select(*cells.columns, *named(weight=weight))
 
-    Unlike proportional fitting it stays fast when some weights must be tiny, so running out of
-    steps means that no solution exists.
-    """
-    logs = np.zeros(len(wanted))
-    for _ in range(_MAX_STEPS):
-        weighted = shares * np.exp(membership @ logs)
-        excess = membership.T @ weighted - wanted
-        if np.max(np.abs(excess / wanted)) < _TOLERANCE:
-            return np.exp(logs)
-        curvature = membership.T @ (membership * weighted[:, None])
-        step = np.linalg.lstsq(curvature, excess, rcond=None)[0]
-        logs -= step / max(1.0, np.max(np.abs(membership @ step)))
-    return None
+
+def _summed_over_labels(values: np.ndarray) -> str:
+    """Formula: the sum of the values that belong to a cell's labels."""
+    listed = ", ".join(f"{value!r}d" for value in values.tolist())
+    return f"aggregate(_labels, 0d, (total, label) -> total + array({listed})[label])"
+
+
+def _solve(cells: DataFrame, wanted: np.ndarray, max_steps: int) -> np.ndarray | None:
+    logs, (total,) = np.zeros(len(wanted)), cells.selectExpr("sum(size)").first()
+    for _ in range(max_steps):
+        curvature = _pair_sums(cells, logs) / total
+        shortfall = wanted - curvature.diagonal()
+        if np.max(np.abs(shortfall / wanted)) < _TOLERANCE:
+            return logs
+        step = np.linalg.lstsq(curvature, shortfall, rcond=1e-14)[0]
+        directions = step, shortfall - curvature @ step
+        sums = [_summed_over_labels(direction) for direction in directions]
+        reach, *peaks = cells.selectExpr(f"max(abs({sums[0]}))", *(f"max({s})" for s in sums)).first()
+        # Farkas: no weights exist if, along some direction, the targets score more than any cell.
+        for direction, peak in zip(directions, peaks):
+            if wanted @ direction - peak > _TOLERANCE * (wanted @ np.abs(direction)):
+                return None
+        logs += step / max(1.0, reach)
+    raise JobError(f"raking has not met its targets after {max_steps} steps")
+
+
+def _pair_sums(cells: DataFrame, logs: np.ndarray) -> np.ndarray:
+    """For each pair of labels, the weighted count of the cells that have both."""
+    pairs = (
+        cells.select("_labels", *named(weighted=f"size * exp({_summed_over_labels(logs)})"))
+        .select("*", *named(one="explode(_labels)"))
+        .select("*", *named(other="explode(_labels)"))
+        .groupBy("one", "other")
+        .agg(*named(weighted="sum(weighted)"))
+        .toArrow()
+    )
+    sums = np.zeros((len(logs), len(logs)))
+    sums[pairs["one"].to_numpy(), pairs["other"].to_numpy()] = pairs["weighted"].to_numpy()
+    return sums

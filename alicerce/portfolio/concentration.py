@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from alicerce.functions.credit import CITY, ID, LOAN, REGION
 from alicerce.functions.expressions import named
 from alicerce.operators.joins import broadcast_if_small, join_groups
-from alicerce.operators.ordering import OrderedGroups
+from alicerce.operators.ordering import totals_through_ties
 
 
 def by_region(processed: DataFrame) -> DataFrame:
@@ -56,15 +56,13 @@ def largest_loans_per_city(processed: DataFrame, count: int = 10) -> DataFrame:
 
 def loan_curve(processed: DataFrame) -> DataFrame:
     """Every loan's rank, and the share of loans and of money that it and all larger ones make."""
-    loans = processed.where(f"{LOAN} > 0").select(ID, LOAN)
-    amounts = loans.groupBy(*named(descending=f"-{LOAN}")).agg(
-        *named(loans="count(*)", money=f"sum({LOAN})")
+    loans = processed.where(f"{LOAN} > 0").select(
+        ID, *named(money=LOAN, descending=f"-{LOAN}", loans="1L")
     )
-    curve = OrderedGroups.of(amounts, [], ["descending"]).with_totals("loans", "money")
-    points = curve.rows.selectExpr(
-        f"-descending AS {LOAN}",
-        "loans_running - loans + 1 AS loan_rank",
-        "loans_running / loans_total AS row_share",
-        "greatest(money_running / money_total, loans_running / loans_total) AS exposure_share",
+    return totals_through_ties(loans, "descending", "loans", "money").selectExpr(
+        ID,
+        f"money AS {LOAN}",
+        "loans_below + 1 AS loan_rank",
+        "loans_through / loans_total AS row_share",
+        "greatest(money_through / money_total, loans_through / loans_total) AS exposure_share",
     )
-    return loans.join(broadcast_if_small(points), LOAN).select(ID, *points.columns)

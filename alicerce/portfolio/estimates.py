@@ -1,4 +1,4 @@
-"""Distributions and counts from mergeable summaries, whose size does not follow the data's."""
+"""Distributions and counts from summaries that merge, and that stay far smaller than the data."""
 
 from collections.abc import Sequence
 
@@ -6,37 +6,22 @@ from pyspark.sql import DataFrame
 
 from alicerce.functions.credit import COVERAGE, LTV, MARGIN, REGION
 from alicerce.functions.dates import month_number, month_of
-from alicerce.functions.expressions import named, quoted, record, with_costly
+from alicerce.functions.expressions import named, with_costly
 from alicerce.functions.parsing import postcode, postcode_prefix
-from alicerce.operators.quantiles import for_sketching
+from alicerce.operators.quantiles import percentiles
 from alicerce.sources.scratch import materialize_measuring
 
 # 2^15 registers give a standard error of about 0.6%.
 _SKETCH_PRECISION = 15
 
 
-def kpi_quantiles(
-    processed: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95), accuracy: int = 1000
-) -> DataFrame:
-    """Percentiles of each ratio per region; an estimate's rank is off by 1/``accuracy`` at most."""
-    fractions = ", ".join(f"{percentile / 100}d" for percentile in percentiles)
-    summaries = ", ".join(
-        record(
-            kpi=quoted(kpi),
-            value_count=f"count({kpi})",
-            estimates=f"percentile_approx({kpi}, array({fractions}), {accuracy})",
-        )
-        for kpi in (MARGIN, COVERAGE, LTV)
-    )
-    pairs = f"arrays_zip(array({', '.join(map(str, percentiles))}), estimates)"
-    return (
-        for_sketching(processed.select(REGION, MARGIN, COVERAGE, LTV))
-        .groupBy(REGION)
-        .agg(*named(summaries=f"array({summaries})"))
-        .selectExpr(REGION, "inline(summaries)")
-        .selectExpr("*", f"inline({pairs}) AS (percentile, estimate)")
-        .select(REGION, "kpi", "percentile", "value_count", "estimate")
-    )
+def kpi_quantiles(processed: DataFrame, wanted: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
+    """Percentiles of each ratio per region.
+
+    The ratios have four places, so counts per value are as small as a sketch would be, and exact.
+    """
+    values = processed.unpivot(REGION, [MARGIN, COVERAGE, LTV], "kpi", "ratio")
+    return percentiles(values, [REGION, "kpi"], "ratio", wanted).withColumnRenamed("value", "estimate")
 
 
 def distinct_sites(processed: DataFrame) -> DataFrame:

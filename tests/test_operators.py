@@ -8,13 +8,13 @@ from datetime import date
 import pyarrow as pa
 import pytest
 
-from alicerce.errors import CheckFailed
+from alicerce.errors import CheckFailed, JobError
 from alicerce.operators import checks
 from alicerce.operators.components import connected_components
-from alicerce.operators.joins import broadcast_if_small, join_groups
-from alicerce.operators.ordering import OrderedGroups
+from alicerce.operators.joins import broadcast_if_small, join_groups, split_by_bitmap
+from alicerce.operators.ordering import OrderedGroups, totals_through_ties
 from alicerce.operators.parallel import run_together
-from alicerce.operators.quantiles import medians
+from alicerce.operators.quantiles import medians, percentiles
 from alicerce.operators.raking import rake
 from alicerce.operators.timeline import as_of_join, with_period_sums
 from tests.compare import assert_same_rows, tuples
@@ -52,14 +52,30 @@ def test_ordered_groups_match_a_plain_walk_through_each_group(cluster_like, skew
     assert max(slice_sizes.values()) < len(groups["hot"]) / 2
 
 
-@pytest.mark.parametrize("accuracy", [10, 10_000])
-def test_medians_are_exact_at_any_accuracy(cluster_like, accuracy):
+def test_ties_that_fill_several_slices_get_the_same_totals(cluster_like):
+    values = [*range(100), *[50] * 300, *[99] * 3]
+    found = totals_through_ties(table(cluster_like, "x amount", zip(values, values)), "x", "amount")
+    expected = [
+        (x, x, sum(y for y in values if y < x), sum(y for y in values if y <= x), sum(values))
+        for x in values
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_percentiles_are_the_least_values_that_reach_their_share(cluster_like):
+    rows = table(cluster_like, "key x", [("a", x) for x in (4, 1, 2, 2, None)] + [("b", None)])
+    expected = [("a", 25, 4, 1), ("a", 26, 4, 2), ("a", 75, 4, 2), ("a", 100, 4, 4)]
+    assert_same_rows(percentiles(rows, ["key"], "x", [25, 26, 75, 100]), expected)
+
+
+@pytest.mark.parametrize("resolution", [10, 10_000])
+def test_medians_are_exact_at_any_resolution(cluster_like, resolution):
     rng = random.Random(4)
     groups = {size: [rng.random() for _ in range(size)] for size in [*range(1, 60), 5000, 5001]}
     groups[None] = [1.0] * 50 + [2.0] * 50
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     rng.shuffle(rows)
-    found = medians(table(cluster_like, "key x", [*rows, (0, None)]), ["key"], "x", accuracy)
+    found = medians(table(cluster_like, "key x", [*rows, (0, None)]), ["key"], "x", resolution)
     expected = [(key, len(xs) + 1, statistics.median(xs)) for key, xs in groups.items()]
     assert_same_rows(found, [*expected, (0, 1, None)])
 
@@ -100,6 +116,11 @@ def test_null_keys_meet_in_a_group_join(spark):
     assert tuples(join_groups(left, right, ["k"])) == [(None, 1, 3)]
 
 
+def test_a_bitmap_splits_off_every_listed_key(spark):
+    listed, others = split_by_bitmap(spark.range(-70, 200), "id", spark.range(-64, 128, 63))
+    assert sorted(tuples(listed)) == [(-64,), (-1,), (62,), (125,)] and others.count() == 266
+
+
 def test_only_a_side_of_measured_small_size_is_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
@@ -124,6 +145,21 @@ def test_raking_meets_the_targets_or_gives_up(spark):
     assert weights([("a", "x", 2, 1, 1), ("a", "y", 2, 1, 1), ("b", "y", 4, 3, 1)]) == [None] * 3
 
 
+def test_raking_takes_any_number_of_cells_and_fails_if_it_runs_out_of_steps(spark):
+    cells = spark.range(50**3).selectExpr(
+        *(f"string(id DIV {50**place} % 50) AS d{place}" for place in range(3)),
+        "1 + id % 7 AS n",
+        "1 + id % 50 AS rising",
+        "1 AS level",
+    )
+    targets = {"d0": "rising", "d1": "level", "d2": "level"}
+    totals = rake(cells, "n", targets).selectExpr("rising", "n * weight AS weighted")
+    per_target = [total / target for target, total in tuples(totals.groupBy("rising").sum("weighted"))]
+    assert per_target == pytest.approx([per_target[0]] * 50, rel=1e-9)
+    with pytest.raises(JobError, match="after 1 steps"):
+        rake(cells, "n", targets, max_steps=1)
+
+
 def test_a_report_runs_every_check_and_fails_once_for_all(spark):
     rows = table(spark, "k v", [(1, None), (1, 2), (1, 3), (None, None), (None, -1)])
     listed = [

@@ -7,13 +7,16 @@ import pandas as pd
 import pytest
 
 from alicerce import schemas
-from alicerce.functions.credit import CITY, ID, LOAN, PLANNED_SCENARIO_MIX, SCENARIO, STANDARD
+from alicerce.functions.credit import CITY, ID, LOAN, SCENARIO, STANDARD
 from alicerce.plans.queries import generate_synthetic_portfolio
-from alicerce.proposals.synthetic import CONSTRUCTION_SHARE_OF_VGV, synthetic_proposals
+from alicerce.proposals.synthetic import synthetic_proposals
 from alicerce.sources.tables import read_table
 from tests import rows
 from tests.compare import duck, in_any_order, tuples
 
+SCENARIO_MIX = {"Viável": 70, "Apertado": 20, "Inviável": 10}
+CONSTRUCTION_SHARES = {"Viável": (0.40, 0.50), "Apertado": (0.55, 0.65), "Inviável": (0.75, 0.90)}
+
 
 @pytest.fixture(scope="module")
 def cities(medium_dir):
@@ -37,7 +40,7 @@ def test_there_are_as_many_distinct_proposals_as_real_ones(made, medium_dir):
 
 def test_labels_follow_their_weights(made, cities):
     equal = dict.fromkeys(made[STANDARD], 1)
-    plans = {SCENARIO: PLANNED_SCENARIO_MIX, CITY: cities.peso, STANDARD: equal}
+    plans = {SCENARIO: SCENARIO_MIX, CITY: cities.peso, STANDARD: equal}
     for label, weights in plans.items():
         expected = len(made) * pd.Series(weights) / pd.Series(weights).sum()
         observed = made[label].value_counts().reindex(expected.index, fill_value=0)
@@ -64,7 +67,7 @@ def test_money_is_in_range_and_adds_up(made):
     def within(share, low, high):
         return share.between(low - 1e-8, high + 1e-8).all()
 
-    ranges = np.array(made[SCENARIO].map(CONSTRUCTION_SHARE_OF_VGV).tolist())
+    ranges = np.array(made[SCENARIO].map(CONSTRUCTION_SHARES).tolist())
     assert within(made.custo_construcao / made.vgv, *ranges.T)
     assert within(made.custo_terreno / made.vgv, made.land_share_min, made.land_share_max)
     assert within(made.outras_despesas / made.vgv, made.expense_share_min, made.expense_share_max)
