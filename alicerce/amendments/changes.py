@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from alicerce import schemas
 from alicerce.functions.credit import ID
+from alicerce.functions.dates import month_of
 from alicerce.functions.expressions import named
 from alicerce.sources.warehouse import Warehouse
 
@@ -28,6 +29,13 @@ def as_initial_versions(proposals: DataFrame) -> DataFrame:
     )
 
 
+def monthly_loads(changes: DataFrame) -> list[DataFrame]:
+    """The changes of each month of arrival in turn, as ranges that the scan can skip files by."""
+    months = sorted(changes.selectExpr(month_of("received_at")).distinct().collect())
+    within = "received_at >= {0} AND received_at < {0} + INTERVAL 1 MONTH"
+    return [changes.where(within.format(f"TIMESTAMP_NTZ'{month}'")) for (month,) in months]
+
+
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Each proposal's last change. Every task reduces its own rows first, so a hot id is cheap."""
     others = ", ".join(column for column in changes.columns if column != ID)

@@ -16,12 +16,11 @@ QUARANTINED_CHANGES = "quarantined_changes"
 
 
 def judge_deliveries(changes: DataFrame) -> DataFrame:
-    """Per delivery, how its eligible upserts fare against the money identity."""
+    """Per delivery of distinct changes, how its eligible upserts fare against the money identity."""
     checked = f"{IS_UPSERT} AND {ELIGIBLE}"
     gaps = named(checked=checked, gap=f"if({checked}, {IDENTITY_GAP}, NULL)")
     return (
-        changes.select("update_id", "batch_id", *gaps)
-        .distinct()
+        changes.select("batch_id", *gaps)
         .groupBy("batch_id")
         .agg(
             *named(
@@ -42,8 +41,8 @@ def gate_deliveries(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     not, takes the place of its earlier self in all three tables.
     """
     key = ["batch_id"]
-    verdicts = materialize(judge_deliveries(changes))
-    distinct = changes.distinct()
+    distinct = materialize(changes.distinct())
+    verdicts = materialize(judge_deliveries(distinct))
 
     def store(table: str, status: str) -> None:
         rows = distinct.join(verdicts.where(f"status = '{status}'"), key, "left_semi")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alicerce.amendments import changes, deliveries, history, totals
-from alicerce.functions.dates import month_number
 from alicerce.functions.expressions import named
 from alicerce.proposals.queries import load_processed
 from alicerce.sources.tables import read_table
@@ -52,8 +51,7 @@ def incremental_monthly_origination(spark: SparkSession, data_dir: str) -> DataF
     """Monthly totals, kept current through one load of changes per month in which they arrived."""
     monthly = totals.monthly_totals(Warehouse.temporary(spark))
     monthly.start(read_table(spark, data_dir, "proposals"))
-    updates, arrival = _load_changes(spark, data_dir), month_number("CAST(received_at AS DATE)")
-    for (month,) in sorted(updates.selectExpr(arrival).distinct().collect()):
-        monthly.apply(updates.where(f"{arrival} = {month}"))
+    for load in changes.monthly_loads(_load_changes(spark, data_dir)):
+        monthly.apply(load)
     running = named(cumulative_vgv="sum(vgv_total) OVER (ORDER BY mes_proposta NULLS LAST)")
     return monthly.read().select("*", *running).orderBy(F.asc_nulls_last("mes_proposta"))

@@ -26,8 +26,8 @@ class MaintainedTotals:
     """The count, sales value and loans of the eligible proposals, per group.
 
     A second table holds each proposal's position: what it currently adds, and to which group. A
-    load takes the superseded positions out of the totals and puts the new ones in, so it shuffles
-    and writes only the proposals that it touches. ``groups`` maps column names to formulas.
+    load takes the superseded positions out of the totals and puts the new ones in, so it reads and
+    writes only the buckets of the proposals that it touches. ``groups`` maps names to formulas.
     """
 
     warehouse: Warehouse
@@ -44,9 +44,9 @@ class MaintainedTotals:
     def apply(self, changes: DataFrame) -> None:
         """Apply a load of changes; loads may come in any order, or twice."""
         self._catch_up()
-        held = self.warehouse.lookup(self._positions, changes, [ID])
+        held = materialize(self.warehouse.lookup(self._positions, changes, [ID]))
         entering = materialize(superseding_changes(self._as_positions(changes), held))
-        leaving = self.warehouse.lookup(self._positions, entering, [ID])
+        leaving = held.join(entering, ID, "left_semi")
         movements = self._movements(entering, sign=1).union(self._movements(leaving, sign=-1))
         self.warehouse.upsert(self._positions, entering, [ID])
         self._store(movements.unionByName(self.warehouse.read(self.table)))

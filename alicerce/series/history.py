@@ -40,7 +40,7 @@ def _fold(known: DataFrame) -> DataFrame:
 
 
 def merge_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
-    """Merge a load of snapshots into the stored known values, writing only the dates it holds."""
+    """Merge a load of snapshots into the stored known values, rewriting only their buckets."""
     known = latest_known_values(snapshots)
     if warehouse.exists(KNOWN_VALUES):
         load = materialize(known)
@@ -53,11 +53,12 @@ def merge_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
 def revisions(snapshots: DataFrame) -> DataFrame:
     """Every fetch that gave a date another value than the fetch before it.
 
-    The window is keyed by series and date, so a heavily fetched series spreads over its dates.
+    The one shuffle is by series and date, so a heavily fetched series spreads over its dates.
     """
     in_order = "OVER (PARTITION BY series_code, reference_date ORDER BY extraction_timestamp)"
     return (
         _values(snapshots)
+        .repartition(*OBSERVATION)
         .groupBy(*OBSERVATION, "extraction_timestamp")
         .agg(*named(new_value="max(value)"))
         .selectExpr(

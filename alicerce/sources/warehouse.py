@@ -5,8 +5,9 @@ behind. Here every write goes to a new folder, and the table changes only when a
 that lists its folders appears::
 
     <root>/tables/<table>/load=<random>/part-*.parquet
+    <root>/tables/<table>/load=<random>/_bucket=<n>/    instead, for a large table kept by upserts
     <root>/tables/<table>/_versions/<number>.json
-    <root>/parquet/<table>/          plain copy of a published table, for other tools
+    <root>/parquet/<table>/                             plain copy, for other tools
 
 A table has one writer at a time. Earlier versions are never deleted, so running readers are safe.
 """
@@ -20,33 +21,34 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from alicerce.errors import MissingInput
 from alicerce.functions.expressions import named
 from alicerce.operators.checks import CountCheck, raise_on_violations
-from alicerce.operators.joins import broadcast_if_small, join_groups
+from alicerce.operators.joins import broadcast_if_small, estimated_bytes, join_groups
 from alicerce.operators.ordering import sorted_evenly
 from alicerce.sources.files import Location
-from alicerce.sources.scratch import scratch_folder
+from alicerce.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
-_PATCH_FIELDS = [StructField("_patch", LongType()), StructField("_cleared", BooleanType())]
-
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of. ``label`` is the writer's note of what the version reflects."""
+    """What a table consists of. ``label`` is the writer's note of what the version reflects.
+
+    A table kept by upserts is spread over ``buckets`` by a hash of its ``key``.
+    """
 
     number: int = 0
     label: str | None = None
     schema: dict = field(default_factory=dict)
     folders: Sequence[str] = ()
-    patches: Sequence[str] = ()
-    key: Sequence[str] = ()
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
+    key: Sequence[str] = ()
+    buckets: int = 1
 
 
 @dataclass(frozen=True)
@@ -60,12 +62,13 @@ class Staged:
 
 
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder. A load of one key rewrites about ``bucket_bytes``."""
 
-    def __init__(self, spark: SparkSession, root: str, max_patches: int = 16):
+    def __init__(self, spark: SparkSession, root: str, bucket_bytes: int = 32 << 20):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.max_patches = max_patches
+        self.bucket_bytes = bucket_bytes
+        self._last_seen: dict[str, int] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -74,10 +77,13 @@ class Warehouse:
 
     def version(self, table: str) -> Version:
         """The current version; its number is 0 if the table does not exist."""
-        newest = Location(self.spark, f"{self._home(table)}/_versions/*.json").last_match()
-        if newest is None:
-            return Version()
-        return Version(**json.loads(Location(self.spark, newest).read_text()))
+        if (number := self._last_seen.get(table)) is None:
+            newest = Location(self.spark, f"{self._home(table)}/_versions/*.json").last_match()
+            number = int(newest.split("/")[-1].removesuffix(".json")) if newest else 0
+        while self._version_file(table, number + 1).exists():
+            number += 1
+        self._last_seen[table] = number
+        return Version(**json.loads(self._version_file(table, number).read_text()) if number else {})
 
     def tables(self) -> list[str]:
         """The names of all tables."""
@@ -91,10 +97,12 @@ class Warehouse:
 
     def unused_folders(self, table: str) -> list[str]:
         """The folders of earlier versions and unfinished writes, for a retention job to judge."""
-        version = self.version(table)
-        used = {*version.folders, *version.patches}
-        folders = Location(self.spark, f"{self._home(table)}/load=*").matches()
-        return [path for path in folders if path.split("/")[-1] not in used]
+        home, used = self._home(table), set(self.version(table).folders)
+        loads = {folder.split("/")[0] for folder in used}
+        stored = [path.split("/")[-1] for path in Location(self.spark, f"{home}/load=*").matches()]
+        unused = [load for load in stored if load not in loads]
+        unused += [part for load in loads for part in self._buckets(table, load) if part not in used]
+        return [f"{home}/{folder}" for folder in sorted(unused)]
 
     def exists(self, table: str) -> bool:
         return self.version(table).number > 0
@@ -113,9 +121,10 @@ class Warehouse:
         return self._read(table, self.version(table))
 
     def lookup(self, table: str, load: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The table's rows whose key is in ``load``. For a small load, only those are shuffled."""
-        wanted = broadcast_if_small(load.select(*key).dropna().distinct())
-        return self._read(table, self.version(table), wanted)
+        """The table's rows whose key is in ``load``; only the buckets of those keys are read."""
+        version, keys = self.version(table), load.select(*key).dropna()
+        rows = self._read(table, self._touched(version, keys))
+        return join_groups(rows, broadcast_if_small(keys.distinct()), key, "left_semi")
 
     def stage(self, table: str, rows: DataFrame, gates: Sequence[CountCheck] = ()) -> Staged:
         """Write a table's next content, counting the gates' violations in the same pass."""
@@ -148,7 +157,7 @@ class Warehouse:
     ) -> None:
         """Add rows. Repeating the previous append's ``label`` takes the place of that append."""
         current = self.version(table)
-        if current.patches:
+        if current.key:
             raise ValueError(f"{table} is kept by upserts and cannot be appended to")
         repeated = label is not None and label == current.label
         kept = current.folders[:-1] if repeated else current.folders
@@ -184,32 +193,35 @@ class Warehouse:
     ) -> None:
         """Drop the stored rows of every key in ``rows`` or ``cleared``, then add ``rows``.
 
-        Only the change is written, as a patch that readers apply with a join; after
-        ``max_patches`` of them the table is rewritten whole. Keys must not be null.
+        Only the buckets of those keys are read and written again. The whole table is dealt into
+        new buckets just when these have grown to twice their size. Keys must not be null.
         """
         current = self.version(table)
         if not current.number:
             self.replace(table, rows, label)
             return
-        number = current.number + 1
-        patch = rows.withColumn("_cleared", F.lit(False))
-        if cleared is not None:
-            markers = cleared.select(*key, *named(_cleared="true"))
-            patch = patch.unionByName(markers, allowMissingColumns=True)
-        folder = self._write(table, patch.select("*", *named(_patch=f"{number}L")))
-        patched = Version(
-            number,
-            label,
-            rows.schema.jsonValue(),
-            folders=current.folders,
-            patches=[*current.patches, folder],
-            key=key,
-        )
-        if len(patched.patches) > self.max_patches:
-            self.replace(table, self._read(table, patched), label)
+        rows = materialize(rows)
+        keys = rows.select(*key) if cleared is None else rows.select(*key).union(cleared.select(*key))
+        touched = self._touched(current, keys)
+        stored, buckets = self._read(table, touched), current.buckets
+        outgrown = estimated_bytes(stored) > 2 * self.bucket_bytes * len(touched.folders)
+        if outgrown or list(current.key) != list(key):
+            needed = estimated_bytes(self._read(table, current)) // self.bucket_bytes + 1
+            if needed >= 2 * buckets or list(current.key) != list(key):
+                touched, stored, buckets = current, self._read(table, current), needed
+
+        merged = stored.join(keys, list(key), "left_anti").unionByName(rows).select(*rows.columns)
+        if buckets == 1:
+            written = [self._write(table, merged)]
         else:
-            self._commit(table, patched)
-            log.info("merged a load into %s", table)
+            dealt = merged.withColumn("_bucket", _bucket(key, buckets)).hint("rebalance", "_bucket")
+            written = self._buckets(table, self._write(table, dealt, partition_by=["_bucket"]))
+        folders = [*sorted(set(current.folders) - set(touched.folders)), *written]
+        schema = merged.schema.jsonValue()
+        self._commit(
+            table, Version(current.number + 1, label, schema, folders, key=key, buckets=buckets)
+        )
+        log.info("merged a load into %d of %d buckets of %s", len(written), buckets, table)
 
     def copy_path(self, table: str) -> str:
         """Where the plain Parquet copy of ``table`` lies."""
@@ -238,9 +250,25 @@ class Warehouse:
         writer.save(f"{self._home(table)}/{folder}")
         return folder
 
+    def _version_file(self, table: str, number: int) -> Location:
+        return Location(self.spark, f"{self._home(table)}/_versions/{number:012d}.json")
+
     def _commit(self, table: str, version: Version) -> None:
-        path = f"{self._home(table)}/_versions/{version.number:012d}.json"
-        Location(self.spark, path).create_whole(json.dumps(dataclasses.asdict(version)))
+        text = json.dumps(dataclasses.asdict(version))
+        self._version_file(table, version.number).create_whole(text)
+
+    def _buckets(self, table: str, load: str) -> list[str]:
+        paths = Location(self.spark, f"{self._home(table)}/{load}/_bucket=*").matches()
+        return [f"{load}/{path.split('/')[-1]}" for path in paths]
+
+    def _touched(self, version: Version, keys: DataFrame) -> Version:
+        """``version`` with only the folders that can hold one of ``keys``."""
+        if version.buckets == 1 or list(version.key) != keys.columns:
+            return version
+        numbers = keys.select(_bucket(version.key, version.buckets)).distinct().collect()
+        names = {f"_bucket={number}" for (number,) in numbers}
+        folders = [folder for folder in version.folders if folder.split("/")[-1] in names]
+        return dataclasses.replace(version, folders=folders)
 
     def _scan(
         self, table: str, folders: Sequence[str], schema: StructType, file_format: str = "parquet"
@@ -249,30 +277,14 @@ class Warehouse:
         paths = [f"{home}/{folder}" for folder in folders]
         return self.spark.read.load(paths, file_format, schema, basePath=home).drop("load")
 
-    def _read(self, table: str, version: Version, wanted: DataFrame | None = None) -> DataFrame:
-        """A version's rows with its patches applied, or only those with the ``wanted`` keys."""
+    def _read(self, table: str, version: Version) -> DataFrame:
         if not version.number:
             raise self._missing([table])
         schema = StructType.fromJson(version.schema)
-
-        def scan(folders: Sequence[str], fields: StructType) -> DataFrame:
-            rows = self._scan(table, folders, fields, version.file_format)
-            if wanted is None:
-                return rows
-            return join_groups(rows, wanted, wanted.columns, "left_semi")
-
-        rows = scan(version.folders, schema)
-        if version.patches:
-            patches = scan(version.patches, StructType([*schema, *_PATCH_FIELDS]))
-            rows = _apply_patches(rows, patches, list(version.key), len(version.patches))
+        rows = self._scan(table, version.folders, schema, version.file_format)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
-def _apply_patches(rows: DataFrame, patches: DataFrame, key: list[str], count: int) -> DataFrame:
-    """Give each patched key the rows of the newest patch that mentions it."""
-    current = patches.where("NOT _cleared")
-    if count > 1:
-        newest = patches.groupBy(*key).agg(*named(_patch="max(_patch)"))
-        current = current.join(newest, [*key, "_patch"], "left_semi")
-    untouched = rows.join(patches.select(*key), key, "left_anti")
-    return untouched.unionByName(current.drop("_patch", "_cleared"))
+def _bucket(key: Sequence[str], buckets: int) -> Column:
+    """Keys are hashed as text, so that a load with narrower integers finds the same buckets."""
+    return F.pmod(F.xxhash64(*(F.col(column).cast("string") for column in key)), buckets)

@@ -16,7 +16,7 @@ from alicerce.functions.expressions import named, quoted
 from alicerce.operators.parallel import run_together
 from alicerce.proposals.processing import type_proposals, with_kpis
 from alicerce.sources.warehouse import Warehouse
-from alicerce.streaming.runner import StreamJob, without_redeliveries
+from alicerce.streaming.runner import StreamJob
 
 ACCEPTED_VERSIONS = "accepted_proposal_versions"
 QUARANTINED_VERSIONS = "quarantined_proposal_versions"
@@ -27,7 +27,7 @@ def admit_versions(warehouse: Warehouse, changes: DataFrame) -> StreamJob:
     """Append each upsert once: with its KPIs if it is sound, otherwise to the quarantine."""
     status = f"""CASE WHEN {ELIGIBLE} IS NOT TRUE THEN 'ineligible'
                       WHEN {BREAKS_IDENTITY} THEN 'identity_violation' ELSE 'accepted' END"""
-    upserts = without_redeliveries(changes.where(IS_UPSERT), "update_id")
+    upserts = changes.where(IS_UPSERT).dropDuplicates(["update_id"])
     judged = type_proposals(upserts, keep=["update_id", "changed_at"]).select(
         "*", *named(status=status)
     )
@@ -59,7 +59,7 @@ def monitor_intake(warehouse: Warehouse, changes: DataFrame, window_days: int =
     submitted = changes.where(f"{IS_UPSERT} AND {ELIGIBLE}").select(
         "update_id", REGION, *named(day="CAST(changed_at AS DATE)", **amounts)
     )
-    daily = without_redeliveries(submitted, "update_id").groupBy("day", REGION).agg(*named(**sums))
+    daily = submitted.dropDuplicates(["update_id"]).groupBy("day", REGION).agg(*named(**sums))
 
     def handle(days: DataFrame, label: str) -> None:
         windows = (

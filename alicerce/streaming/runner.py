@@ -4,8 +4,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -34,20 +32,6 @@ def read_stream(
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
 
 
-def without_redeliveries(stream: DataFrame, key: str) -> DataFrame:
-    """The first row to arrive for each non-null ``key``, however late its copies come.
-
-    Streaming deduplication has no partial step and would send all copies of a row to one task, so
-    copies are first dropped within each Arrow batch.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream and what is done with each of its micro-batches.

@@ -8,7 +8,7 @@ from alicerce.functions.expressions import named
 from alicerce.operators.joins import broadcast_if_small, join_groups
 from alicerce.operators.ordering import OrderedGroups
 from alicerce.sources.warehouse import Warehouse
-from alicerce.streaming.runner import StreamJob, without_redeliveries
+from alicerce.streaming.runner import StreamJob
 
 LTV_HISTORY = "ltv_history"
 LTV_ALERTS = "ltv_breach_alerts"
@@ -26,7 +26,7 @@ _SESSION_TOTALS = {
 def _each_change_once(changes: DataFrame, **columns: str) -> DataFrame:
     identified = changes.where(f"{ID} IS NOT NULL")
     narrow = identified.select("update_id", ID, "changed_at", *named(**columns))
-    return without_redeliveries(narrow, "update_id")
+    return narrow.dropDuplicates(["update_id"])
 
 
 def alert_on_breaches(
@@ -40,9 +40,13 @@ def alert_on_breaches(
     ratios = _each_change_once(changes, ltv=f"if({IS_UPSERT} AND {ELIGIBLE}, {KPIS[LTV]}, NULL)")
 
     def handle(batch: DataFrame, label: str) -> None:
-        warehouse.append(LTV_HISTORY, batch, label)
+        stored = warehouse.version(LTV_HISTORY)
+        known = warehouse.lookup(LTV_HISTORY, batch, [ID]) if stored.number else batch.limit(0)
+        if stored.label != label:
+            known = known.unionByName(batch)
+            warehouse.upsert(LTV_HISTORY, known, [ID], label=label)
         touched = broadcast_if_small(batch.groupBy(ID).agg(*named(since="min(changed_at)")))
-        history = join_groups(warehouse.read(LTV_HISTORY), touched, [ID])
+        history = join_groups(known, touched, [ID])
         predecessors = latest_changes(history.where("changed_at < since"))
         affected = history.where("changed_at >= since").unionByName(predecessors)
         in_order = OrderedGroups.of(affected, [ID], ["changed_at", "update_id"])

@@ -62,19 +62,40 @@ def test_compaction_keeps_the_rows_and_lets_the_last_append_be_repeated(spark, w
     assert in_any_order(warehouse.read("t")) == [(0, "x"), (1, "x"), (2, "x"), (9, "x")]
 
 
-def test_upserts_replace_whole_keys_before_and_after_a_rewrite(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), max_patches=2)
+@pytest.mark.parametrize("bucket_bytes", [300, 1 << 20])
+def test_upserts_replace_whole_keys(spark, tmp_path, bucket_bytes):
+    warehouse = Warehouse(spark, str(tmp_path), bucket_bytes)
     warehouse.replace("t", pairs(spark, "(1, 'a')", "(1, 'b')", "(2, 'c')", "(NULL, 'd')"))
     warehouse.upsert("t", pairs(spark, "(1, 'e')", "(3, 'f')"), ["k"])
     warehouse.upsert("t", pairs(spark, "(3, 'g')", "(3, 'h')"), ["k"], pairs(spark, "(2, '')"))
-    patched = [(1, "e"), (3, "g"), (3, "h"), (None, "d")]
-    assert in_any_order(warehouse.read("t")) == patched
-    asked = pairs(spark, "(2, '')", "(3, '')", "(3, '')")
+    merged = [(1, "e"), (3, "g"), (3, "h"), (None, "d")]
+    assert in_any_order(warehouse.read("t")) == merged
+    asked = pairs(spark, "(2L, '')", "(3L, '')", "(3L, '')")
     assert in_any_order(warehouse.lookup("t", asked, ["k"])) == [(3, "g"), (3, "h")]
+    assert warehouse.lookup("t", asked.limit(0), ["k"]).count() == 0
 
     warehouse.upsert("t", pairs(spark, "(2, 'i')"), ["k"])
-    assert not warehouse.version("t").patches
-    assert in_any_order(warehouse.read("t")) == in_any_order([*patched, (2, "i")])
+    reopened = Warehouse(spark, str(tmp_path))
+    assert in_any_order(reopened.read("t")) == in_any_order([*merged, (2, "i")])
+
+
+def test_a_load_of_one_key_reads_and_writes_one_bucket(spark, tmp_path):
+    def numbers(start, end):
+        return spark.range(start, end, numPartitions=1).selectExpr("id AS k", "xxhash64(id) AS v")
+
+    warehouse = Warehouse(spark, str(tmp_path), bucket_bytes=10_000)
+    for load in (numbers(0, 10), numbers(10, 10_000), numbers(10_000, 10_001)):
+        warehouse.upsert("t", load, ["k"])
+    before, change = warehouse.version("t"), numbers(7, 8).selectExpr("k", "0L AS v")
+    assert before.buckets == len(before.folders) > 4
+
+    (read,) = {Path(file).parent.name for file in warehouse.lookup("t", change, ["k"]).inputFiles()}
+    warehouse.upsert("t", change, ["k"])
+    old, new = (set(version.folders) for version in (before, warehouse.version("t")))
+    assert [Path(folder).name for folder in old ^ new] == [read, read]
+    assert f"{tmp_path}/tables/t/{(old - new).pop()}" in warehouse.unused_folders("t")
+    assert warehouse.read("t").count() == 10_001
+    assert tuples(warehouse.read("t").where("v = 0")) == [(7, 0)]
 
 
 def test_an_ordered_copy_spreads_a_hot_key_over_several_files(cluster_like, tmp_path):
@@ -103,6 +124,20 @@ def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     assert Location(spark, outside).exists() and not Location(spark, inside).exists()
 
 
+def test_a_loop_keeps_only_its_newest_scratch_folder(spark):
+    with scratch.scratch_passes() as discard_earlier_passes:
+        folders = [scratch.scratch_folder(spark, "test") for _ in range(3)]
+        discard_earlier_passes()
+    assert [Location(spark, folder).exists() for folder in folders] == [False, False, True]
+
+
+def test_a_local_session_gets_one_folder_without_a_change_to_its_settings():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert scratch.shared_folder(session) == scratch.shared_folder(session)
+    assert Path(scratch.shared_folder(session).removeprefix("file://")).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///x/"})
