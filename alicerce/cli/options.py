@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alicerce import schemas
 from alicerce.defaults import default_table
-from alicerce.series.snapshots import parse_catalog
+from alicerce.series.catalog import parse_catalog
 from alicerce.sources.proposal_files import read_proposal_files
 from alicerce.sources.tables import read_parquet, read_snapshot_files
 from alicerce.sources.warehouse import Warehouse

@@ -31,6 +31,9 @@ def _renaming(text: str) -> tuple[str, str]:
     return table, name
 
 
+RENAME = Option("rename", "other names", type=_renaming, nargs="+", default=[], metavar="TABLE=NAME")
+
+
 @command(
     DATA,
     CITIES,
@@ -74,7 +77,7 @@ def build_portfolio(_: SparkSession, warehouse: Warehouse) -> None:
     WAREHOUSE,
     Option("rows_per_insert", "size of an insert batch", type=int, default=500),
     Option("connections", "most connections at a time", type=int, default=8),
-    Option("rename", "other names", type=_renaming, nargs="+", default=[], metavar="TABLE=NAME"),
+    RENAME,
 )
 def export(
     _: SparkSession, warehouse: Warehouse, rename: list[tuple[str, str]], **limits: int
@@ -83,10 +86,12 @@ def export(
     export_tables(warehouse, ServingDatabase.from_environment(), rename=dict(rename), **limits)
 
 
-@command(WAREHOUSE, PROPOSALS)
-def refresh_dashboard(_: SparkSession, warehouse: Warehouse, proposals: DataFrame) -> None:
+@command(WAREHOUSE, PROPOSALS, RENAME)
+def refresh_dashboard(
+    _: SparkSession, warehouse: Warehouse, proposals: DataFrame, rename: list[tuple[str, str]]
+) -> None:
     """Run the whole proposal branch, and export if the environment names a database."""
-    jobs.refresh_dashboard(warehouse, proposals, ServingDatabase.if_configured())
+    jobs.refresh_dashboard(warehouse, proposals, ServingDatabase.if_configured(), dict(rename))
 
 
 @command(WAREHOUSE, CHANGES)

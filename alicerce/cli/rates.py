@@ -2,24 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alicerce.cli.options import CATALOG, RESPONSES, SNAPSHOTS, WAREHOUSE, Option, command
+from alicerce.cli.options import (
+    CATALOG,
+    RESPONSES,
+    SNAPSHOTS,
+    WAREHOUSE,
+    Option,
+    command,
+    table_reader,
+)
 from alicerce.plans import archive, landing, rates
 from alicerce.plans.publishing import log_summary
-from alicerce.plans.tables import LANDED_SNAPSHOTS
 from alicerce.series import history
-from alicerce.series.snapshots import BY_FILE_TIME, BY_STAMP
+from alicerce.series.snapshots import newest_snapshots
 from alicerce.sources.rate_service import SERIES_URL, fetch_responses, http_transport
 from alicerce.sources.tables import read_snapshot_files
 from alicerce.sources.warehouse import Warehouse
 
 
+@command(
+    WAREHOUSE,
+    Option("catalog", "series, if not the built-in", table_reader("series_config"), default=None),
+)
+def validate_catalog(_: SparkSession, warehouse: Warehouse, catalog: DataFrame) -> None:
+    """Check a catalog of series, and store the codes that break each rule."""
+    rates.validate_catalog(warehouse, catalog)
+
+
 @command(
     WAREHOUSE,
     CATALOG,
     Option("url", "address of a series, with {code}, {start} and {end}", default=SERIES_URL),
     Option("timeout", "seconds to wait for an answer", type=float, default=30),
     Option("connections", "most requests at a time", type=int, default=8),
-    Option("lenient", "land what is good even if some series fail", action="store_true"),
+    Option("lenient", "succeed even if some series fail", action="store_true"),
 )
 def fetch_series(
     _: SparkSession,
@@ -63,10 +79,10 @@ def process_series(
 ) -> None:
     """Type each configured series' newest snapshot."""
     if snapshots:
-        rows, rule = read_snapshot_files(spark, snapshots), BY_FILE_TIME
+        newest = newest_snapshots(read_snapshot_files(spark, snapshots), catalog)
     else:
-        rows, rule = warehouse.read(LANDED_SNAPSHOTS), BY_STAMP
-    rates.process_series(warehouse, rows, catalog, rule, strict)
+        newest = landing.newest_landed(warehouse, catalog)
+    rates.process_series(warehouse, newest, catalog, strict)
 
 
 @command(WAREHOUSE)
@@ -101,13 +117,19 @@ def merge_snapshots(_: SparkSession, warehouse: Warehouse, snapshots: DataFrame)
     history.merge_snapshots(warehouse, snapshots)
 
 
-@command(SNAPSHOTS, Option("output", "folder of the archive"))
-def compact_snapshots(_: SparkSession, snapshots: DataFrame, output: str) -> None:
+@command(
+    SNAPSHOTS,
+    Option("output", "folder of the archive"),
+    Option("replace", "replace months that are archived with other rows", action="store_true"),
+)
+def compact_snapshots(_: SparkSession, snapshots: DataFrame, output: str, replace: bool) -> None:
     """Rewrite snapshot files into a compact archive arranged by month."""
-    log_summary("archive", archive.archive_contents(archive.compact_snapshots(snapshots, output)))
+    stored = archive.compact_snapshots(snapshots, output, replace)
+    log_summary("archive", archive.archive_contents(stored).orderBy(archive.MONTH))
 
 
 COMMANDS = [
+    validate_catalog,
     fetch_series,
     ingest_series,
     process_series,

@@ -46,6 +46,11 @@ KPIS = {
 IDENTITY_GAP = rounded(f"abs({_COSTS} + margem_inicial - vgv)", 2)
 BREAKS_IDENTITY = f"({IDENTITY_GAP} > {IDENTITY_TOLERANCE})"
 
+# Publishing is stricter: the gap from the stored total is not rounded, and only the last bits of
+# the doubles are forgiven.
+_NOISE = f"{2**-51!r}d * (abs({TOTAL_COST}) + abs(margem_inicial))"
+UNFIT_TO_PUBLISH = f"(abs({TOTAL_COST} + margem_inicial - vgv) > {IDENTITY_TOLERANCE} + {_NOISE})"
+
 
 def scenario_of_margin(margin: str) -> str:
     """The scenario that a margin implies by the lender's rule of thumb; null for a null margin."""

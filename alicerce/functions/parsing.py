@@ -18,6 +18,16 @@ def comma_or_dot_decimal(text: str) -> str:
     return f"if({text} RLIKE {_DECIMAL}, try_cast(replace({text}, ',', '.') AS DOUBLE), NULL)"
 
 
+def without_exponent(number: str) -> str:
+    """A number that Java has written like ``-5.0E-4``, as plain decimal text of the same value."""
+    exponent = f"int(substring_index({number}, 'E', -1))"
+    digits = f"trim(TRAILING '0' FROM translate(substring_index({number}, 'E', 1), '-.', ''))"
+    small = f"concat('0.', repeat('0', -{exponent} - 1), {digits})"
+    fraction = f"nullif(substr({digits}, {exponent} + 2), '')"
+    large = f"concat_ws('.', rpad({digits}, {exponent} + 1, '0'), {fraction})"
+    return f"concat(if({number} LIKE '-%', '-', ''), if({exponent} < 0, {small}, {large}))"
+
+
 def stamp_month(stamp: str) -> str:
     """The first day of the month of a ``yyyyMMdd_HHmmss`` stamp."""
     return f"try_cast(concat(substr({stamp}, 1, 4), '-', substr({stamp}, 5, 2)) AS DATE)"

@@ -1,11 +1,16 @@
 """Compacting the many small snapshot files into an archive arranged by month of extraction."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from alicerce.errors import CheckFailed
 from alicerce.functions.expressions import named
 from alicerce.functions.parsing import stamp_month
 from alicerce.operators.checks import raise_on_violations
 from alicerce.operators.ordering import sorted_evenly
+from alicerce.sources.files import Location
 from alicerce.sources.responses import FETCH
 
 MONTH = "extraction_month"
@@ -13,25 +18,39 @@ MONTH = "extraction_month"
 _MAX_ROWS_PER_FILE = 100_000_000
 
 
-def compact_snapshots(snapshots: DataFrame, folder: str) -> DataFrame:
-    """Write snapshots to the archive in ``folder``, check the counts, and return the archive.
+def compact_snapshots(snapshots: DataFrame, folder: str, replace: bool = False) -> DataFrame:
+    """Write snapshots to the archive in ``folder``, check what it holds, and return the archive.
 
-    ``folder`` must lie apart from the source. Only the months in ``snapshots`` are replaced.
-    Sorting gives each task an equal run of rows, nearly all of one month, so the number of files
-    follows the volume of data, and a reader of one series can skip most of them.
+    ``folder`` must lie apart from the source. Months are written whole, so one that is archived
+    already with other rows is refused, unless it is meant to be replaced. Sorting gives each task
+    an equal run of rows, nearly all of one month, so the number of files follows the volume of
+    data, and a reader of one series can skip most of them.
     """
+    spark = snapshots.sparkSession
     rows = snapshots.select("*", *named(**{MONTH: stamp_month("extraction_timestamp")}))
+    reader, given = spark.read.schema(rows.schema), _fingerprints(rows)
+    if not replace and Location(spark, f"{folder}/{MONTH}=*").matches():
+        stored = _fingerprints(reader.parquet(folder).where(F.col(MONTH).isin(*given)))
+        if others := [str(month) for month in sorted(stored) if stored[month] != given[month]]:
+            raise CheckFailed(f"months already archived with other rows: {', '.join(others)}")
     (
         sorted_evenly(rows, [MONTH, "series_code"])
         .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_MAX_ROWS_PER_FILE)
         .parquet(folder, mode="overwrite", partitionBy=MONTH, compression="zstd")
     )
-    archive = snapshots.sparkSession.read.schema(rows.schema).parquet(folder)
-    expected, stored = (table.groupBy(MONTH).count() for table in (rows, archive))
-    raise_on_violations({"months_with_another_row_count": expected.subtract(stored).count()})
+    archive = reader.parquet(folder)
+    counts = dict(archive.groupBy(MONTH).count().collect())
+    wrong = sum(counts.get(month) != count for month, (count, _) in given.items())
+    raise_on_violations({"months_with_another_row_count": wrong})
     return archive
 
 
+def _fingerprints(rows: DataFrame) -> dict[date, tuple[int, int]]:
+    """Each month's number of rows, and a checksum of them that ignores their order."""
+    months = rows.groupBy(MONTH).agg(*named(count="count(*)", checksum="sum(hash(*))"))
+    return {month: (count, checksum) for month, count, checksum in months.collect()}
+
+
 def archive_contents(archive: DataFrame) -> DataFrame:
     """What each month of the archive holds."""
     return (

@@ -16,6 +16,7 @@ from alicerce.plans.tables import (
     RAW_SERIES,
 )
 from alicerce.series.queries import load_catalog, load_snapshots
+from alicerce.series.snapshots import newest_snapshots
 from alicerce.sources.proposal_files import read_proposal_files
 from alicerce.sources.tables import table_path
 from alicerce.sources.warehouse import Warehouse
@@ -41,8 +42,9 @@ class Stage:
 
 
 def _process_series(warehouse: Warehouse, data_dir: str) -> None:
-    spark = warehouse.spark
-    rates.process_series(warehouse, load_snapshots(spark, data_dir), load_catalog(spark, data_dir))
+    catalog = load_catalog(warehouse.spark, data_dir)
+    newest = newest_snapshots(load_snapshots(warehouse.spark, data_dir), catalog)
+    rates.process_series(warehouse, newest, catalog)
 
 
 def _process_proposals(warehouse: Warehouse, data_dir: str) -> None:

@@ -1,10 +1,13 @@
-"""Landing the rate service's responses as a JSON archive and as append-only snapshots."""
+"""Landing the rate service's responses as a JSON archive and as append-only snapshots.
+
+Snapshots are partitioned by month of extraction and by a bucket of their series. A small table lists
+every landed fetch, so that choosing among snapshots never reads their rows.
+"""
 
 import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from alicerce.functions.expressions import named, quoted
 from alicerce.functions.parsing import stamp_month
@@ -13,11 +16,14 @@ from alicerce.operators.parallel import run_together
 from alicerce.plans.publishing import report_findings
 from alicerce.plans.tables import (
     FAILED_RESPONSES,
+    LANDED_FETCHES,
     LANDED_SNAPSHOTS,
     RESPONSE_ARCHIVE,
     UNANSWERED_SERIES,
 )
 from alicerce.series.audits import series_without
+from alicerce.series.catalog import require_usable
+from alicerce.series.snapshots import BY_STAMP, RAW_COLUMNS, newest_labels, rows_labelled
 from alicerce.sources.responses import (
     FETCH,
     judge_responses,
@@ -30,51 +36,88 @@ from alicerce.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_SERIES_BUCKETS = 8
+_PARTITIONS = {
+    "extraction_month": stamp_month("extraction_timestamp"),
+    "series_bucket": f"int(pmod(xxhash64(series_code), {_SERIES_BUCKETS}))",
+}
+
 
 def land_responses(
     warehouse: Warehouse, responses: DataFrame, catalog: DataFrame, strict: bool = False
 ) -> DataFrame:
     """Land each good response of a configured series once, and return all landed snapshots.
 
-    Other responses are listed in ``failed_responses``; a ``strict`` run then fails and lands
-    nothing. The snapshots are written last and decide what counts as landed. The archive's load is
-    labelled with their version, so after a stop in between it is replaced and not repeated.
+    Other responses are listed in ``failed_responses``; a ``strict`` run fails on them, once the
+    good ones are landed. A catalog with a repeated code or an invalid date is refused.
+
+    The table of fetches is written last and decides what counts as landed. The other loads are
+    labelled with its version, so after a stop in between they are replaced and not repeated.
     """
     fresh = with_series_names(responses.dropDuplicates(FETCH), catalog)
-    if warehouse.exists(LANDED_SNAPSHOTS):
-        landed = landed_since(warehouse, responses).select(*FETCH).distinct()
-        fresh = fresh.join(landed, FETCH, "left_anti")
+    if warehouse.exists(LANDED_FETCHES):
+        fresh = fresh.join(warehouse.read(LANDED_FETCHES), FETCH, "left_anti")
+    _, (judged, tally) = run_together(
+        warehouse.spark,
+        lambda: require_usable(catalog),
+        lambda: materialize_measuring(judge_responses(fresh), bad="count_if(outcome <> 'good')"),
+    )
+
+    good = judged.where("outcome = 'good'").select("*", *named(**_PARTITIONS))
+    bodies = good.select(*FETCH, "series_name", "payload", "extraction_month")
+    rows = snapshot_rows(good.hint("rebalance", *_PARTITIONS)).select("*", *named(**_PARTITIONS))
+    failures = judged.where("outcome <> 'good'").drop("payload", "records")
+    label = warehouse.origin(LANDED_FETCHES)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.upsert(FAILED_RESPONSES, failures, FETCH),
+        lambda: warehouse.append(RESPONSE_ARCHIVE, bodies, label, "json", ["extraction_month"]),
+        lambda: warehouse.append(LANDED_SNAPSHOTS, rows, label, partition_by=list(_PARTITIONS)),
+    )
+    warehouse.append(LANDED_FETCHES, good.select(*FETCH, "series_name"))
 
-    judged, tally = materialize_measuring(judge_responses(fresh), bad="count_if(outcome <> 'good')")
     if failed := tally["bad"]:
         log.warning("%d failed or empty responses are listed in %s", failed, FAILED_RESPONSES)
+    if strict:
+        raise_on_violations({FAILED_RESPONSES: failed})
+    return warehouse.read(LANDED_SNAPSHOTS).drop(*_PARTITIONS)
 
-    def list_failures() -> None:
-        failures = judged.where("outcome <> 'good'").drop("payload", "records")
-        warehouse.upsert(FAILED_RESPONSES, failures, FETCH)
-
-    def store_good() -> None:
-        month = named(extraction_month=stamp_month("extraction_timestamp"))
-        warehouse.append(
-            RESPONSE_ARCHIVE,
-            judged.where("outcome = 'good'").select(*FETCH, "series_name", "payload", *month),
-            label=warehouse.origin(LANDED_SNAPSHOTS),
-            file_format="json",
-            partition_by=["extraction_month"],
-        )
-        warehouse.append(LANDED_SNAPSHOTS, snapshot_rows(judged))
 
-    if strict and failed:
-        list_failures()
-        raise_on_violations({FAILED_RESPONSES: failed})
-    run_together(warehouse.spark, list_failures, store_good)
-    return warehouse.read(LANDED_SNAPSHOTS)
+def newest_fetches(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
+    """Each configured series' landed fetch with the greatest stamp, and its frequency."""
+    warehouse.require(LANDED_SNAPSHOTS, LANDED_FETCHES)
+    return newest_labels(warehouse.read(LANDED_FETCHES), catalog, BY_STAMP)
+
 
+def landed_rows(warehouse: Warehouse, fetches: DataFrame) -> DataFrame:
+    """The rows of some stored :func:`newest_fetches`, read only from the partitions that hold them.
 
-def landed_since(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """The snapshots no older than the oldest of ``responses``; the scan skips all older files."""
-    oldest = responses.agg(F.min("extraction_timestamp")).first()[0]
-    return warehouse.read(LANDED_SNAPSHOTS).where(F.col("extraction_timestamp") >= F.lit(oldest))
+    Within those, files of other times are skipped by their range of stamps.
+    """
+    months = (
+        fetches.select("extraction_timestamp", *named(**_PARTITIONS))
+        .groupBy("extraction_month")
+        .agg(
+            *named(
+                buckets="collect_set(string(series_bucket))",
+                first="min(extraction_timestamp)",
+                last="max(extraction_timestamp)",
+            )
+        )
+    )
+    held = [
+        f"""extraction_month = DATE'{month}' AND series_bucket IN ({", ".join(buckets)})
+            AND extraction_timestamp >= {quoted(first)} AND extraction_timestamp <= {quoted(last)}"""
+        for month, buckets, first, last in months.collect()
+    ]
+    snapshots = warehouse.read(LANDED_SNAPSHOTS).where(" OR ".join(held) or "false")
+    return rows_labelled(snapshots, fetches).select(*RAW_COLUMNS, "extraction_timestamp")
+
+
+def newest_landed(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
+    """All rows of each configured series' newest landed snapshot, as text, with its frequency."""
+    fetches = materialize(newest_fetches(warehouse, catalog))
+    return landed_rows(warehouse, fetches).select(*RAW_COLUMNS)
 
 
 def archived_response(warehouse: Warehouse, code: int, name: str, stamp: str) -> DataFrame:

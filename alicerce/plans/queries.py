@@ -1,6 +1,7 @@
 """The batch jobs as queries: each runs on a folder of input tables, into a temporary warehouse."""
 
 import logging
+import os
 from collections.abc import Mapping
 from datetime import date
 from functools import reduce
@@ -24,10 +25,12 @@ from alicerce.proposals.queries import load_processed
 from alicerce.proposals.synthetic import synthetic_proposals
 from alicerce.series.macro import macro_indicators
 from alicerce.series.queries import load_catalog, load_observations, load_snapshots
+from alicerce.series.snapshots import newest_snapshots
 from alicerce.sources.proposal_files import read_proposal_files
+from alicerce.sources.rate_service import Transport, fetch_responses
 from alicerce.sources.responses import record_responses, replay_responses
 from alicerce.sources.scratch import scratch_folder
-from alicerce.sources.serving import ServingDatabase, embedded_database
+from alicerce.sources.serving import ServingDatabase
 from alicerce.sources.tables import read_table, table_path
 from alicerce.sources.warehouse import Warehouse
 
@@ -36,6 +39,7 @@ __all__ = [
     "build_portfolio_tables",
     "compact_snapshot_archive",
     "export_serving_tables",
+    "fetch_live_series",
     "generate_synthetic_portfolio",
     "ingest_series_snapshots",
     "process_proposals",
@@ -47,6 +51,7 @@ __all__ = [
     "refresh_rates_end_to_end",
     "resume_warehouse_build",
     "validate_rate_series",
+    "validate_series_catalog",
 ]
 
 log = logging.getLogger(__name__)
@@ -74,6 +79,21 @@ def _inventory(tables: Mapping[str, DataFrame], **measures: str) -> DataFrame:
     return reduce(lambda upper, lower: upper.union(lower), lines)
 
 
+def validate_series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five rules that a catalog of series must keep, whatever they find."""
+    config = read_table(spark, data_dir, "series_config")
+    return rates.validate_catalog(Warehouse.temporary(spark), config, strict=False)
+
+
+def fetch_live_series(
+    spark: SparkSession, data_dir: str, transport: Transport | None = None
+) -> DataFrame:
+    """Every configured series, fetched from the publisher; fails on errors and empty answers."""
+    catalog = load_catalog(spark, data_dir)
+    responses = fetch_responses(catalog, transport=transport)
+    return landing.land_responses(Warehouse.temporary(spark), responses, catalog, strict=True)
+
+
 def ingest_series_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots that the rate service's recorded responses land."""
     responses, catalog = _load_responses(spark, data_dir), load_catalog(spark, data_dir)
@@ -103,8 +123,9 @@ def read_series_window(
 
 def process_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored, typed observations of each configured series' newest snapshot."""
-    snapshots, catalog = load_snapshots(spark, data_dir), load_catalog(spark, data_dir)
-    return rates.process_series(Warehouse.temporary(spark), snapshots, catalog)
+    catalog = load_catalog(spark, data_dir)
+    newest = newest_snapshots(load_snapshots(spark, data_dir), catalog)
+    return rates.process_series(Warehouse.temporary(spark), newest, catalog)
 
 
 def build_macro_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +173,7 @@ def process_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eligible proposals with their KPIs, which are published only if their money adds up."""
     raw = _load_raw_proposals(spark, data_dir)
     try:
-        return proposals.publish_proposals(Warehouse.temporary(spark), raw)
+        return proposals.publish_proposals(Warehouse.temporary(spark), raw).proposals
     except CheckFailed as refusal:
         log.error("the proposals are returned but not published: %s", refusal)
         return process(raw)
@@ -168,14 +189,14 @@ def build_portfolio_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows exported per dashboard table; with no database set up, to an embedded one."""
-    warehouse = _warehouse_with(PROCESSED_PROPOSALS, load_processed(spark, data_dir))
+def export_serving_tables(
+    spark: SparkSession, data_dir: str, environment: Mapping[str, str] = os.environ
+) -> DataFrame:
+    """The rows exported per dashboard table, to the database that the environment must name."""
+    database, warehouse = ServingDatabase.from_environment(environment), Warehouse.temporary(spark)
+    proposals.publish_proposals(warehouse, _load_raw_proposals(spark, data_dir))
     proposals.build_portfolio(warehouse)
-    if configured := ServingDatabase.if_configured():
-        return export.export_tables(warehouse, configured)
-    with embedded_database(spark) as database:
-        return export.export_tables(warehouse, database)
+    return export.export_tables(warehouse, database)
 
 
 def refresh_dashboard_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

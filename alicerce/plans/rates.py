@@ -1,15 +1,16 @@
 """The rate branch: snapshots to typed series, to the macro table, to its quality checks."""
 
-from collections.abc import Sequence
+import dataclasses
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alicerce.operators.checks import HAS_ROWS, log_report, raise_on_violations, run_checks
 from alicerce.operators.parallel import run_together
-from alicerce.plans.landing import land_responses
+from alicerce.plans.landing import land_responses, newest_landed
 from alicerce.plans.publishing import publish, report_findings
 from alicerce.plans.tables import (
+    CATALOG_VIOLATIONS,
     MACRO_INDICATORS,
     MISSING_SERIES,
     PROCESSED_SERIES,
@@ -18,42 +19,46 @@ from alicerce.plans.tables import (
     RAW_SERIES,
     UNREADABLE_OBSERVATIONS,
 )
-from alicerce.series.audits import MACRO_CHECKS, observation_checks, series_without
+from alicerce.series.audits import MACRO_CHECKS, OBSERVATION_CHECKS, series_tallies, series_without
+from alicerce.series.catalog import CATALOG_CHECKS, offending_codes
 from alicerce.series.macro import macro_indicators
-from alicerce.series.snapshots import (
-    BY_FILE_TIME,
-    BY_STAMP,
-    newest_snapshots,
-    type_observations,
-    unreadable_rows,
-)
+from alicerce.series.snapshots import parse_fields, readable_rows, unreadable_rows
 from alicerce.sources.responses import FETCH
 from alicerce.sources.warehouse import Warehouse
 
 
+def validate_catalog(warehouse: Warehouse, config: DataFrame, strict: bool = True) -> DataFrame:
+    """Run the rules on a catalog as supplied; if ``strict``, log them and fail once at the end.
+
+    The codes that break each rule are stored in ``catalog_violations``.
+    """
+    report_findings(warehouse, CATALOG_VIOLATIONS, offending_codes(config))
+    report = run_checks(config, CATALOG_CHECKS)
+    if strict:
+        raise_on_violations(log_report(report))
+    return report
+
+
 def process_series(
-    warehouse: Warehouse,
-    snapshots: DataFrame,
-    catalog: DataFrame,
-    rule: Sequence[str] = BY_FILE_TIME,
-    strict: bool = False,
+    warehouse: Warehouse, newest: DataFrame, catalog: DataFrame, strict: bool = False
 ) -> DataFrame:
-    """Replace the raw and the typed series table by each configured series' newest snapshot.
+    """Replace the raw and the typed series table by the rows of the series' ``newest`` snapshots.
 
     Unreadable rows and series without a snapshot are listed in tables of their own. A ``strict``
     run fails on either, any run fails on an empty result, and a failed run changes neither table.
+    Each row is parsed once: the raw table's files hold the parsed fields too, outside its schema.
     """
-    raw = warehouse.stage(RAW_SERIES, newest_snapshots(snapshots, catalog, rule))
+    raw = warehouse.stage(RAW_SERIES, parse_fields(newest))
     processed, unreadable, missing = run_together(
         warehouse.spark,
-        lambda: warehouse.stage(PROCESSED_SERIES, type_observations(raw.rows), [HAS_ROWS]),
+        lambda: warehouse.stage(PROCESSED_SERIES, readable_rows(raw.rows), [HAS_ROWS]),
         lambda: report_findings(warehouse, UNREADABLE_OBSERVATIONS, unreadable_rows(raw.rows)),
         lambda: report_findings(warehouse, MISSING_SERIES, series_without(raw.rows, catalog)),
     )
     if strict:
         raise_on_violations({UNREADABLE_OBSERVATIONS: unreadable, MISSING_SERIES: missing})
     warehouse.write_copy(processed, order=["series_code", F.asc_nulls_last("reference_date")])
-    warehouse.commit(raw)
+    warehouse.commit(dataclasses.replace(raw, rows=raw.rows.select(*newest.columns)))
     return warehouse.commit(processed, warehouse.origin(RAW_SERIES))
 
 
@@ -68,13 +73,9 @@ def build_macro(warehouse: Warehouse) -> DataFrame:
 def validate_series(warehouse: Warehouse, catalog: DataFrame, strict: bool = True) -> DataFrame:
     """Run, store and log all checks on the two tables; if ``strict``, fail once at the end."""
     warehouse.require(PROCESSED_SERIES, MACRO_INDICATORS)
-    series, macro = (
-        run_checks(warehouse.read(table), checks, prefix=f"{table}_")
-        for table, checks in (
-            (PROCESSED_SERIES, observation_checks(catalog)),
-            (MACRO_INDICATORS, MACRO_CHECKS),
-        )
-    )
+    tallies = series_tallies(warehouse.read(PROCESSED_SERIES), catalog)
+    series = run_checks(tallies, OBSERVATION_CHECKS, prefix=f"{PROCESSED_SERIES}_")
+    macro = run_checks(warehouse.read(MACRO_INDICATORS), MACRO_CHECKS, f"{MACRO_INDICATORS}_")
     report = warehouse.replace(RATE_CHECKS, series.union(macro))
     violations = log_report(report)
     if strict:
@@ -89,8 +90,8 @@ def refresh_rates(
 
     Unless ``strict``, failed checks are reported without failing the job.
     """
-    snapshots = land_responses(warehouse, responses, catalog)
-    process_series(warehouse, snapshots, catalog, BY_STAMP)
+    land_responses(warehouse, responses, catalog)
+    process_series(warehouse, newest_landed(warehouse, catalog), catalog)
     macro = build_macro(warehouse)
     validate_series(warehouse, catalog, strict)
     return macro
@@ -98,6 +99,6 @@ def refresh_rates(
 
 def quarantine_unreadable(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     """Replace the quarantine with the unreadable rows of all snapshots, old ones included."""
-    rows = unreadable_rows(snapshots.select(*FETCH, "data", "valor"))
+    rows = unreadable_rows(parse_fields(snapshots.select(*FETCH, "data", "valor")))
     report_findings(warehouse, QUARANTINED_OBSERVATIONS, rows)
     return warehouse.read(QUARANTINED_OBSERVATIONS)

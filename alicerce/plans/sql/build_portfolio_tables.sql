@@ -7,6 +7,6 @@ FROM (
     UNION ALL
     SELECT 'analytics_carteira_padrao', qtd_propostas, vgv_total_mm FROM portfolio_by_standard
     UNION ALL
-    SELECT 'analytics_carteira_mensal', qtd_propostas, vgv_total_mm FROM monthly_origination
+    SELECT 'analytics_pipeline_mensal', qtd_propostas, vgv_total_mm FROM monthly_origination
 ) AS stored (table_name)
 GROUP BY table_name

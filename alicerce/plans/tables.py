@@ -3,6 +3,7 @@
 # The landing area.
 RESPONSE_ARCHIVE = "series_response_archive"
 LANDED_SNAPSHOTS = "series_snapshots"
+LANDED_FETCHES = "series_fetches"
 
 # The rate branch.
 RAW_SERIES = "raw_bacen_series"
@@ -14,14 +15,18 @@ PROCESSED_PROPOSALS = "processed_empreendimentos"
 BY_SCENARIO = "analytics_carteira_cenario"
 BY_REGION = "analytics_carteira_regiao"
 BY_STANDARD = "analytics_carteira_padrao"
-BY_MONTH = "analytics_carteira_mensal"
+BY_MONTH = "analytics_pipeline_mensal"
 PORTFOLIO_TABLES = (BY_SCENARIO, BY_REGION, BY_STANDARD, BY_MONTH)
 SERVING_TABLES = (PROCESSED_PROPOSALS, *PORTFOLIO_TABLES)
 
+# The KPIs per scenario, as processing reports them.
+KPI_SUMMARY = "scenario_kpi_summary"
+
 # The version of each table when the latest full build began.
 BUILD_START = "build_start"
 
 # What the jobs found wrong.
+CATALOG_VIOLATIONS = "catalog_violations"
 FAILED_RESPONSES = "failed_responses"
 MISSING_SERIES = "missing_series"
 UNANSWERED_SERIES = "unanswered_series"

@@ -66,7 +66,7 @@ def monthly_origination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short per-scenario summary that an operator reads after processing."""
-    return reports.kpi_summary(load_processed(spark, data_dir))
+    return reports.best_margin_first(reports.kpi_summary(load_processed(spark, data_dir)))
 
 
 def scorecard_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

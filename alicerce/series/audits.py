@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from alicerce.functions.dates import months_crossed
 from alicerce.functions.expressions import named
-from alicerce.operators.checks import HAS_ROWS, Check, QueryCheck, no_nulls, repeated_keys, unique
+from alicerce.operators.checks import HAS_ROWS, CountCheck, no_nulls, repeated_keys, unique
 from alicerce.operators.joins import broadcast_if_small, join_groups
 from alicerce.series.macro import MACRO_COLUMNS
 from alicerce.series.snapshots import complete
@@ -17,17 +17,32 @@ MACRO_CHECKS = (
     unique("has_no_duplicate_months", ["reference_month"]),
 )
 
+# The checks on typed observations, which all read :func:`series_tallies`.
+OBSERVATION_CHECKS = (
+    CountCheck("has_rows", "if(count(incomplete) = 0, 1, 0)"),
+    CountCheck("has_no_nulls", "coalesce(sum(incomplete), 0)"),
+    CountCheck("has_no_duplicates", "coalesce(sum(repeated_dates), 0)"),
+    CountCheck("has_all_configured_series", "count_if(incomplete IS NULL)"),
+    CountCheck("dates_within_expected_range", "coalesce(sum(outside), 0)"),
+)
+
+
+def series_tallies(observations: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per series, from one scan: rows with a null, repeated dates, and rows outside its window.
 
-def observation_checks(catalog: DataFrame) -> list[Check]:
-    """The checks on typed observations."""
+    A configured series without observations has null tallies.
+    """
     columns = ["reference_date", "series_code", "series_name", "value", "source", "frequency"]
-    return [
-        HAS_ROWS,
-        no_nulls("has_no_nulls", columns),
-        unique("has_no_duplicates", ["series_code", "reference_date"]),
-        QueryCheck("has_all_configured_series", lambda rows: series_without(rows, catalog)),
-        QueryCheck("dates_within_expected_range", lambda rows: outside_window(rows, catalog)),
-    ]
+    windows = broadcast_if_small(catalog.select("series_code", "start_date", "end_date"))
+    outside = "sum(if(reference_date < start_date OR reference_date > end_date, held, 0))"
+    return (
+        observations.groupBy("series_code", "reference_date")
+        .agg(*named(held="count(*)", incomplete=no_nulls("incomplete", columns).violations))
+        .transform(join_groups, windows, ["series_code"], "left")
+        .groupBy("series_code")
+        .agg(*named(incomplete="sum(incomplete)", repeated_dates="count_if(held > 1)", outside=outside))
+        .join(catalog.select("series_code"), "series_code", "full")
+    )
 
 
 def series_without(rows: DataFrame, catalog: DataFrame) -> DataFrame:

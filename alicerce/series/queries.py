@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from alicerce.functions.expressions import quoted
 from alicerce.functions.rates import INCC, IPCA, SELIC
 from alicerce.series import audits, history, macro, snapshots, trends
+from alicerce.series.catalog import parse_catalog
 from alicerce.sources.tables import read_table
 from alicerce.sources.warehouse import Warehouse
 
@@ -34,7 +35,7 @@ __all__ = [
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured series."""
-    return snapshots.parse_catalog(read_table(spark, data_dir, "series_config"))
+    return parse_catalog(read_table(spark, data_dir, "series_config"))
 
 
 def load_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from alicerce.functions.expressions import named, with_costly
 from alicerce.functions.parsing import comma_or_dot_decimal, day_month_year
-from alicerce.operators.joins import broadcast_if_small
+from alicerce.operators.joins import broadcast_if_small, fits_broadcast, split_by_bitmap
 
 SERIES = ["series_code", "series_name"]
+RAW_COLUMNS = ["data", "valor", *SERIES, "source", "frequency"]
 
 # Two rules for which snapshot is newest. They disagree once files have been copied or restored.
 BY_FILE_TIME = ("file_modified_at", "extraction_timestamp")
@@ -21,56 +22,66 @@ _BAD_DATE = "(data IS NOT NULL AND reference_date IS NULL)"
 _BAD_VALUE = "(valor IS NOT NULL AND value IS NULL)"
 
 
-def parse_catalog(config: DataFrame) -> DataFrame:
-    """The configured series, keyed like their observations and with their windows as dates."""
-    return config.selectExpr(
-        "code AS series_code",
-        "name AS series_name",
-        "frequency",
-        f"{day_month_year('start_date')} AS start_date",
-        f"{day_month_year('end_date')} AS end_date",
+def newest_labels(labels: DataFrame, catalog: DataFrame, rule: Sequence[str]) -> DataFrame:
+    """Each configured series' greatest ``rule`` columns among ``labels``, with its frequency."""
+    return (
+        labels.select(*SERIES, *named(newest=f"struct({', '.join(rule)})"))
+        .unionByName(catalog.select(*SERIES, "frequency"), allowMissingColumns=True)
+        .groupBy(*SERIES)
+        .agg(*named(newest="max(newest)", frequency="max(frequency)"))
+        .where("newest IS NOT NULL AND frequency IS NOT NULL")
+        .select(*SERIES, "newest.*", "frequency")
     )
 
 
+def rows_labelled(snapshots: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of the snapshots that :func:`newest_labels` has chosen, with their frequency.
+
+    If the choice is too large to broadcast, a bitmap of it keeps other rows out of the shuffle.
+    """
+    labels, chosen = chosen.drop("frequency").columns, broadcast_if_small(chosen)
+    if not fits_broadcast(chosen):
+        digest = f"xxhash64({', '.join(labels)})"
+        snapshots, _ = split_by_bitmap(snapshots, digest, chosen.selectExpr(digest))
+    return snapshots.join(chosen, labels)
+
+
 def newest_snapshots(
     snapshots: DataFrame, catalog: DataFrame, rule: Sequence[str] = BY_FILE_TIME
 ) -> DataFrame:
     """All rows of each configured series' newest snapshot, still as text, with its frequency.
 
-    The choice is made on the snapshots' labels alone, which collapse before the shuffle. The
-    catalog is folded into the same small index, so the rows themselves are joined only once.
+    This is for files without an index. The choice reads only the snapshots' labels, which collapse
+    before the shuffle.
     """
-    labels = snapshots.select(*SERIES, *rule).distinct()
-    index = (
-        labels.select(*SERIES, *named(newest=f"struct({', '.join(rule)})"))
-        .unionByName(catalog.select(*SERIES, "frequency"), allowMissingColumns=True)
-        .groupBy(*SERIES)
-        .agg(*named(newest="max(newest)", frequency="max(frequency)"))
-        .where("frequency IS NOT NULL")
-        .select(*SERIES, "newest.*", "frequency")
-    )
-    chosen = snapshots.join(broadcast_if_small(index), [*SERIES, *rule])
-    return chosen.select("data", "valor", *SERIES, "source", "frequency")
+    chosen = newest_labels(snapshots.select(*SERIES, *rule).distinct(), catalog, rule)
+    return rows_labelled(snapshots, chosen).select(*RAW_COLUMNS)
 
 
-def _with_typed_fields(rows: DataFrame) -> DataFrame:
+def parse_fields(rows: DataFrame) -> DataFrame:
+    """Add ``reference_date`` and ``value``, which are null where the text is null or unreadable."""
     return with_costly(
         rows, reference_date=day_month_year("data"), value=comma_or_dot_decimal("valor")
     )
 
 
-def type_observations(rows: DataFrame) -> DataFrame:
-    """Raw rows with a date and a number for their text. Nulls stay; unreadable rows do not."""
-    others = [column for column in rows.columns if column not in ("data", "valor", *SERIES)]
-    readable = _with_typed_fields(rows).where(f"NOT ({_BAD_DATE} OR {_BAD_VALUE})")
-    return readable.select("reference_date", *SERIES, "value", *others)
+def readable_rows(parsed: DataFrame) -> DataFrame:
+    """Of rows from :func:`parse_fields`, those without unreadable text, which is dropped."""
+    first = ["reference_date", *SERIES, "value"]
+    others = parsed.drop(*first, "data", "valor").columns
+    return parsed.where(f"NOT ({_BAD_DATE} OR {_BAD_VALUE})").select(*first, *others)
 
 
-def unreadable_rows(rows: DataFrame) -> DataFrame:
-    """The rows that :func:`type_observations` leaves out, with the ``reason``."""
+def unreadable_rows(parsed: DataFrame) -> DataFrame:
+    """The rows that :func:`readable_rows` leaves out, as text and with the ``reason``."""
     reason = f"CASE WHEN NOT {_BAD_VALUE} THEN 'date' WHEN {_BAD_DATE} THEN 'both' ELSE 'value' END"
-    unreadable = _with_typed_fields(rows).where(f"{_BAD_DATE} OR {_BAD_VALUE}")
-    return unreadable.selectExpr(*rows.columns, f"{reason} AS reason")
+    unreadable = parsed.where(f"{_BAD_DATE} OR {_BAD_VALUE}").select("*", *named(reason=reason))
+    return unreadable.drop("reference_date", "value")
+
+
+def type_observations(rows: DataFrame) -> DataFrame:
+    """Raw rows with a date and a number for their text. Nulls stay; unreadable rows do not."""
+    return readable_rows(parse_fields(rows))
 
 
 def complete(observations: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Fetching rate series from the publisher's web service, from the executors."""
 
 import http.client
+import math
 import time
 import urllib.error
 import urllib.request
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from alicerce import schemas
 from alicerce.functions.expressions import named, quoted
-from alicerce.sources.scratch import materialize
+from alicerce.series.catalog import require_usable
+from alicerce.sources.scratch import scratch_folder
 
 # The central bank's public endpoint; dates are written dd/MM/yyyy.
 SERIES_URL = (
@@ -57,12 +59,15 @@ def fetch_responses(
     transport: Transport | None = None,
     connections: int = 8,
     fetched_at: datetime | None = None,
+    series_per_task: int = 50,
 ) -> DataFrame:
     """Request every series for its own window, with ``connections`` requests at a time at most.
 
-    Returns one response per series, failed ones included. They are written out at once, so that
-    reading them again, or losing an executor later, does not ask the service a second time.
+    Returns one response per series, failed ones included. They are fetched in small waves, each
+    stored before the next begins, so a lost executor repeats about ``series_per_task`` requests and
+    reading the result asks for nothing. A catalog with a repeated code or a bad date is refused.
     """
+    waves = math.ceil(require_usable(catalog) / (connections * series_per_task))
     get = transport or http_transport()
     stamp = (fetched_at or datetime.now(UTC)).strftime("%Y%m%d_%H%M%S")
     answer = pa.schema({"series_code": pa.int64(), "http_status": pa.int32(), "payload": pa.utf8()})
@@ -80,8 +85,13 @@ def fetch_responses(
             end="date_format(end_date, 'dd/MM/yyyy')",
         )
     )
-    responses = requests.repartition(connections, "code").mapInArrow(
-        request_each, "series_code BIGINT, http_status INT, payload STRING"
-    )
-    stamped = responses.select("*", *named(extraction_timestamp=quoted(stamp)))
-    return materialize(stamped.select(*schemas.SERIES_PAYLOADS.names))
+    folder = scratch_folder(catalog.sparkSession, "responses")
+    for wave in range(waves):
+        (
+            requests.where(f"pmod(xxhash64(code), {waves}) = {wave}")
+            .repartition(connections, "code")
+            .mapInArrow(request_each, "series_code BIGINT, http_status INT, payload STRING")
+            .select("*", *named(extraction_timestamp=quoted(stamp)))
+            .write.parquet(folder, mode="append")
+        )
+    return catalog.sparkSession.read.schema(schemas.SERIES_PAYLOADS).parquet(folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alicerce import schemas
 from alicerce.functions.expressions import named, quoted, with_costly
-from alicerce.functions.parsing import day_month_year
+from alicerce.functions.parsing import day_month_year, without_exponent
 from alicerce.operators.joins import broadcast_if_small
 
 # The tag that marks rows as coming from the central bank's time-series service.
@@ -17,13 +17,21 @@ OUTCOMES = ("no_answer", "http_error", "empty", "good", "malformed")
 
 # On its own, from_json takes a lone object for an array and ignores whatever follows the first
 # value. Parsing the body as the first element of a pair whose second is known rules both out.
-_END = "end of body"
-_PAIR = f"""from_json(
-    concat('[', payload, ',[{{"data": "{_END}"}}]]'),
+# That second element holds the body's own hash, which the body cannot contain.
+_PAIR = """from_json(
+    concat('[', payload, ',[{"data": "', _end, '"}]]'),
     'ARRAY<ARRAY<STRUCT<data: STRING, valor: STRING>>>',
     map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
 
-_RECORDS = f"if(size(_pair) = 2 AND get(get(_pair, 1), 0).data = '{_END}', get(_pair, 0), NULL)"
+# from_json writes very small and large unquoted numbers with an exponent. The rare bodies that may
+# have one are parsed again, to tell such numbers from quoted text that merely looks like them.
+_RECORDS = f"""CASE
+    WHEN (size(_pair) = 2 AND get(get(_pair, 1), 0).data = _end) IS NOT TRUE THEN NULL
+    WHEN NOT contains(array_join(_pair[0].valor, ''), 'E') THEN _pair[0]
+    ELSE zip_with(_pair[0], from_json(payload, 'ARRAY<STRUCT<valor: VARIANT>>'), (text, typed) -> if(
+        contains(text.valor, 'E') AND schema_of_variant(typed.valor) RLIKE '^(DOUBLE|DECIMAL)',
+        named_struct('data', text.data, 'valor', {without_exponent("text.valor")}),
+        text)) END"""
 
 _OUTCOME = """CASE
     WHEN http_status IS NULL THEN 'no_answer'
@@ -38,8 +46,9 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
     A response is good if its status is 200 and its body a complete, non-empty array of objects.
     """
-    parsed = with_costly(responses, _pair=f"if(http_status = 200, {_PAIR}, NULL)")
-    unpacked = parsed.selectExpr(*responses.columns, f"{_RECORDS} AS records")
+    marked = responses.select("*", *named(_end="sha1(payload)"))
+    parsed = with_costly(marked, _pair=f"if(http_status = 200, {_PAIR}, NULL)")
+    unpacked = with_costly(parsed, records=_RECORDS).drop("_end", "_pair")
     return unpacked.select("*", *named(outcome=_OUTCOME))
 
 

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from alicerce.functions.expressions import named
 from alicerce.functions.rates import IPCA, SELIC
 from alicerce.operators.parallel import run_together
-from alicerce.plans.landing import land_responses, landed_since
+from alicerce.plans.landing import land_responses, landed_rows, newest_fetches
 from alicerce.plans.tables import MACRO_INDICATORS, PROCESSED_SERIES, UNREADABLE_OBSERVATIONS
 from alicerce.series.history import latest_known_values
 from alicerce.series.macro import monthly_rates, with_real_interest
-from alicerce.series.snapshots import type_observations, unreadable_rows
+from alicerce.series.snapshots import parse_fields, readable_rows, unreadable_rows
 from alicerce.sources.responses import FETCH
 from alicerce.sources.scratch import materialize
 from alicerce.sources.warehouse import Warehouse
@@ -26,21 +26,11 @@ def collect_series(warehouse: Warehouse, responses: DataFrame, catalog: DataFram
 
     def handle(batch: DataFrame, _: str) -> None:
         land_responses(warehouse, batch, catalog)
-        recent = landed_since(warehouse, batch)
-        renewed = materialize(
-            recent.select(*FETCH)
-            .distinct()
-            .groupBy(*key)
-            .agg(*named(extraction_timestamp="max(extraction_timestamp)"))
-            .join(batch.select(*FETCH).distinct(), FETCH, "left_semi")
-            .join(catalog.select(*key, "frequency"), key)
-        )
-        rows = recent.join(renewed, FETCH).select(
-            "data", "valor", *key, "series_name", "source", "frequency", "extraction_timestamp"
-        )
+        renewed = materialize(newest_fetches(warehouse, catalog).join(batch, FETCH, "left_semi"))
+        rows = materialize(parse_fields(landed_rows(warehouse, renewed)))
         run_together(
             warehouse.spark,
-            lambda: warehouse.upsert(PROCESSED_SERIES, type_observations(rows), key, renewed),
+            lambda: warehouse.upsert(PROCESSED_SERIES, readable_rows(rows), key, renewed),
             lambda: warehouse.upsert(UNREADABLE_OBSERVATIONS, unreadable_rows(rows), key, renewed),
         )
 

@@ -1,10 +1,12 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from alicerce.session import build_session
+from alicerce.sources.serving import ServingDatabase
 from alicerce.sources.warehouse import Warehouse
 from tests import awkward
 
@@ -57,3 +59,10 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def database(spark) -> ServingDatabase:
+    """An empty in-memory Derby database inside Spark's own JVM, which opens no port."""
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    return ServingDatabase(f"jdbc:derby:memory:serving_{uuid.uuid4().hex};create=true")

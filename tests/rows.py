@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from alicerce import schemas
-from alicerce.series.snapshots import parse_catalog
+from alicerce.series.catalog import parse_catalog
 
 COSTS = ("custo_terreno", "custo_construcao", "outras_despesas", "imposto_estimado")
 SERIES_NAMES = {11: "selic_diaria", 433: "ipca_mensal", 192: "incc_mensal"}

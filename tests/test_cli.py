@@ -10,7 +10,7 @@ import pytest
 from alicerce import cli
 from alicerce.plans import tables
 from alicerce.queries import all_queries
-from alicerce.sources.serving import POSTGRES_VARIABLES, URL_VARIABLE, embedded_database
+from alicerce.sources.serving import POSTGRES_VARIABLES, URL_VARIABLE
 from tests import rows
 from tests.compare import in_any_order
 
@@ -37,15 +37,16 @@ def test_every_command_and_query_is_documented():
     assert [name for name in all_queries() if f"`{name}`" not in listed] == []
 
 
-def test_from_invented_proposals_to_the_serving_database(spark, run, tmp_path, monkeypatch, capsys):
+def test_from_invented_proposals_to_the_database(spark, run, database, tmp_path, monkeypatch, capsys):
     at = f"--warehouse {tmp_path}/warehouse"
     assert run(f"generate-portfolio --data {tmp_path} --rows 60") == 0
-    with embedded_database(spark) as database:
-        monkeypatch.setenv(URL_VARIABLE, database.url)
-        assert run(f"refresh-dashboard {at} --proposals {tmp_path}/proposals.parquet") == 0
-        assert database.read(spark, tables.PROCESSED_PROPOSALS).count() == 60
-        assert run(f"export {at} --rename {tables.BY_MONTH}=months") == 0
-        assert database.read(spark, "months").count() == 12
+    monkeypatch.setenv(URL_VARIABLE, database.url)
+    renamed = f"--rename {tables.PROCESSED_PROPOSALS}=book"
+    assert run(f"refresh-dashboard {at} --proposals {tmp_path}/proposals.parquet {renamed}") == 0
+    assert database.read(spark, "book").count() == 60
+    assert database.read(spark, "analytics_pipeline_mensal").count() == 12
+    assert run(f"export {at} --rename {tables.BY_MONTH}=months") == 0
+    assert database.read(spark, "months").count() == 12
     assert run(f"sql {at} --statement 'SELECT sum(qtd_propostas) n FROM {tables.BY_REGION}'") == 0
     assert "| 60|" in capsys.readouterr().out
     assert run(f"query --name rejected_proposals --data {tmp_path} --output {tmp_path}/out") == 0
@@ -60,10 +61,9 @@ def test_fetching_fails_on_an_empty_answer_unless_lenient(run, warehouse, monkey
 
     monkeypatch.setattr(cli.rates, "http_transport", service)
     assert run(f"fetch-series --warehouse {warehouse.root} --connections 1") == 1
-    assert not warehouse.exists(tables.LANDED_SNAPSHOTS)
-    assert run(f"fetch-series --warehouse {warehouse.root} --connections 1 --lenient") == 0
     landed = warehouse.read(tables.LANDED_SNAPSHOTS)
     assert in_any_order(landed.select("series_name")) == [("ipca_mensal",), ("selic_diaria",)]
+    assert run(f"fetch-series --warehouse {warehouse.root} --connections 1 --lenient") == 0
 
 
 def test_failed_checks_are_all_named_and_fail_the_command(run, small_dir, caplog):

@@ -10,11 +10,11 @@ from alicerce.functions.credit import KPIS
 from alicerce.plans import build, proposals, queries, tables
 from alicerce.plans.export import export_tables
 from alicerce.proposals.processing import process
-from alicerce.sources.serving import ServingDatabase, embedded_database
+from alicerce.sources.serving import URL_VARIABLE, ServingDatabase
 from alicerce.sources.tables import read_table
 from alicerce.sources.warehouse import Warehouse
 from tests import rows
-from tests.compare import assert_same_rows, in_any_order, tuples
+from tests.compare import assert_same_rows, assert_same_table, duck, in_any_order, tuples
 from tests.faults import stopping_before
 
 
@@ -43,12 +43,6 @@ def built(spark, tmp_path_factory):
     return warehouse
 
 
-@pytest.fixture
-def database(spark):
-    with embedded_database(spark) as embedded:
-        yield embedded
-
-
 def copied(warehouse, table):
     return tuples(pq.read_table(warehouse.copy_path(table)).drop_columns("created_at"))
 
@@ -84,19 +78,30 @@ def test_the_identity_gate_keeps_the_earlier_table_and_its_copy(spark, warehouse
         return proposals.publish_proposals(warehouse, rows.frame(spark, "proposals", list(listed)))
 
     publish(rows.proposal(margem_inicial=2_600_000.10), rows.proposal(custo_terreno=None))
-    with pytest.raises(CheckFailed, match=r"identity_holds \(1\)"):
-        publish(rows.proposal(margem_inicial=2_600_000.11))
+    with pytest.raises(CheckFailed, match=r"identity_holds \(2\)"):
+        publish(*(rows.proposal(margem_inicial=2_600_000 + gap) for gap in (0.11, 0.104, -0.10)))
     with pytest.raises(CheckFailed, match="has_rows"):
         publish(rows.proposal(None), rows.proposal(vgv=0.0), rows.proposal(custo_construcao=None))
     assert warehouse.read(tables.PROCESSED_PROPOSALS).count() == 2
     assert pq.read_table(warehouse.copy_path(tables.PROCESSED_PROPOSALS)).num_rows == 2
 
 
-def test_corrupt_proposals_can_be_inspected_but_reach_no_dashboard(spark, tmp_path):
+def test_corrupt_proposals_can_be_inspected_but_reach_no_dashboard(spark, tmp_path, database):
     rows.write_table(tmp_path, "proposals", [*WORKED, rows.proposal(margem_inicial=0.0)])
     assert queries.process_proposals(spark, str(tmp_path)).count() == 4
     with pytest.raises(CheckFailed, match="identity_holds"):
         queries.refresh_dashboard_end_to_end(spark, str(tmp_path))
+    with pytest.raises(CheckFailed, match="identity_holds"):
+        queries.export_serving_tables(spark, str(tmp_path), {URL_VARIABLE: database.url})
+
+
+def test_reports_are_stored_whole_however_many_labels_they_have(spark, warehouse, tmp_path):
+    listed = [rows.proposal(cenario_viabilidade=f"label {n}", vgv=1e7 + n * 1e5) for n in range(150)]
+    raw = proposals.store_raw_proposals(rows.frame(spark, "proposals", listed), str(tmp_path))
+    summary = proposals.publish_proposals(warehouse, raw).summary
+    assert [row[:2] for row in tuples(summary)] == [(f"label {n}", 1) for n in range(149, -1, -1)]
+    assert_same_rows(warehouse.read(tables.KPI_SUMMARY), summary)
+    assert pq.read_table(tmp_path / "proposals_profile.parquet").num_rows == 150
 
 
 def test_a_resumed_build_redoes_only_what_is_unfinished_or_stale(warehouse, small_dir):
@@ -126,17 +131,33 @@ def test_exporting_twice_leaves_exactly_the_same_rows(spark, warehouse, database
 
 
 def test_an_export_with_doubled_rows_is_done_again(built, database, monkeypatch):
-    replace, attempts = ServingDatabase.replace, []
+    load, attempts = ServingDatabase.load_draft, []
 
     def double_the_first(self, table, frame, *limits):
         attempts.append(table)
-        return replace(self, table, frame.union(frame) if len(attempts) == 1 else frame, *limits)
+        return load(self, table, frame.union(frame) if len(attempts) == 1 else frame, *limits)
 
-    monkeypatch.setattr(ServingDatabase, "replace", double_the_first)
+    monkeypatch.setattr(ServingDatabase, "load_draft", double_the_first)
     assert tuples(export_tables(built, database, [tables.BY_MONTH])) == [(tables.BY_MONTH, 2, 2)]
     assert len(attempts) == 2
 
 
+def test_the_export_query_needs_settings_and_matches_its_statement(spark, database, awkward_dir):
+    with pytest.raises(MissingSetting, match="POSTGRES_USER"):
+        queries.export_serving_tables(spark, awkward_dir, environment={})
+    manifest = queries.export_serving_tables(spark, awkward_dir, {URL_VARIABLE: database.url})
+    assert_same_table(manifest, duck(awkward_dir, "FROM export_serving_tables"))
+
+
+def test_a_failed_export_leaves_the_dashboard_its_table(spark, warehouse, database):
+    warehouse.replace("t", spark.sql("SELECT 1d AS amount"))
+    export_tables(warehouse, database, ["t"])
+    warehouse.replace("t", spark.sql("SELECT double('infinity') AS amount"))
+    with pytest.raises(ExportFailed, match="could not export t"):
+        export_tables(warehouse, database, ["t"])
+    assert tuples(database.read(spark, "t")) == [(1.0,)]
+
+
 def test_export_failures_name_their_cause(spark, warehouse, built, database):
     with pytest.raises(MissingInput, match=", ".join(tables.SERVING_TABLES)):
         export_tables(warehouse, database)

@@ -3,10 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from alicerce.amendments import queries as amendments
+from alicerce.amendments.changes import monthly_loads
+from alicerce.models import queries as models
+from alicerce.plans import queries as plans
 from alicerce.portfolio import queries as portfolio
 from alicerce.proposals import queries as proposals
 from alicerce.series import queries as series
+from alicerce.sources.tables import read_table
+from alicerce.streaming import intake, surveillance
+from alicerce.streaming.queries import stream_table
 
 
 def physical_plan(frame, capsys) -> str:
@@ -61,4 +69,75 @@ def test_lookups_by_range_or_date_are_equi_joins(cluster_like, small_dir, capsys
 
 def test_the_series_catalog_is_not_broadcast_beyond_the_limit(cluster_like, small_dir, capsys):
     plan = physical_plan(series.out_of_window_observations(cluster_like, small_dir), capsys)
-    assert "BroadcastExchange" not in operators(plan)
+    (only_the_bitmap,) = re.findall(r"^\(\d+\) BroadcastExchange\nInput (.*)", plan, re.MULTILINE)
+    assert re.fullmatch(r"\[2\]: \[_word#\w+, _bits#\w+\]", only_the_bitmap)
+
+
+@pytest.fixture
+def all_plans(cluster_like, small_dir, capsys, monkeypatch):
+    """Gives the plans of every table that a query writes, followed by that of its result."""
+
+    def explaining(write):
+        def explain_and_write(writer, *arguments, **options):
+            writer._df.explain("formatted")
+            write(writer, *arguments, **options)
+
+        return explain_and_write
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, explaining(getattr(DataFrameWriter, method)))
+    return lambda query: physical_plan(query(cluster_like, small_dir), capsys)
+
+
+def shuffles_of(plan: str, column: str) -> int:
+    return len(re.findall(rf"^\(\d+\) Exchange\nInput .*\b{column}#", plan, re.MULTILINE))
+
+
+def scans_of(plan: str, table: str) -> int:
+    return len(re.findall(rf"^Location: .*{table}", plan, re.MULTILINE))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        portfolio.approx_kpi_quantiles,
+        portfolio.price_outliers,
+        portfolio.scenario_label_audit,
+        models.proposal_segments,
+    ],
+)
+def test_quantiles_leave_the_scan_its_full_width(all_plans, query):
+    assert "Coalesce" not in operators(all_plans(query))
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "column", "shuffles"),
+    [
+        (portfolio.exposure_concentration_curve, "proposals", "id_proposta", 2),
+        (series.series_revision_history, "series_snapshots", "reference_date", 1),
+    ],
+)
+def test_a_large_table_is_scanned_once_and_shuffled_sparingly(all_plans, query, table, column, shuffles):
+    plan = all_plans(query)
+    assert (scans_of(plan, table), shuffles_of(plan, column)) == (1, shuffles)
+
+
+def test_deliveries_are_read_and_made_distinct_once(all_plans):
+    assert scans_of(all_plans(amendments.identity_gate_by_batch), "proposal_updates") == 1
+
+
+def test_all_checks_on_the_series_share_one_scan(all_plans):
+    *_, checks, _ = all_plans(plans.validate_rate_series).split("== Physical Plan ==")
+    assert scans_of(checks, "processed_bacen_series") == 1
+
+
+def test_a_monthly_load_is_picked_out_by_a_range_in_the_scan(spark, small_dir, capsys):
+    january, *_ = monthly_loads(read_table(spark, small_dir, "proposal_updates"))
+    (pushed,) = re.findall(r"PushedFilters: .*", physical_plan(january, capsys))
+    assert "LessThan(received_at,2025-02-01" in pushed
+
+
+@pytest.mark.parametrize("job", [intake.admit_versions, surveillance.alert_on_breaches])
+def test_streamed_rows_never_pass_through_python(spark, warehouse, small_dir, capsys, job):
+    job(warehouse, stream_table(spark, small_dir, "proposal_updates")).stream.explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)

@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from alicerce.errors import CheckFailed, MissingInput
-from alicerce.plans import archive, landing, rates, tables
+from alicerce.plans import archive, landing, queries, rates, tables
 from alicerce.series import history
 from alicerce.series.macro import macro_indicators
 from alicerce.series.snapshots import newest_snapshots, type_observations
+from alicerce.sources.rate_service import fetch_responses
 from alicerce.sources.responses import record_responses, replay_responses
+from alicerce.sources.warehouse import Warehouse
 from tests import awkward, rows
 from tests.compare import assert_same_rows, assert_same_table, duck, in_any_order, tuples
 from tests.faults import stopping_before
@@ -53,12 +55,13 @@ def test_the_whole_branch_gives_the_hand_worked_real_rates(spark, warehouse, cat
     assert len(keys) == 7 and keys == sorted(keys)
 
 
-def test_landing_survives_a_stop_and_a_second_delivery(spark, warehouse, catalog):
+@pytest.mark.parametrize("unwritten", [tables.LANDED_SNAPSHOTS, tables.LANDED_FETCHES])
+def test_landing_survives_a_stop_and_a_second_delivery(spark, warehouse, catalog, unwritten):
     first = (11, EARLIER, rows.body([("1/1/2023", "1"), ("1/1/2023", "1")]))
     second = (11, LATER, rows.body([("2/1/2023", "ç")]))
     delivery = responses(spark, first, second, second, (433, LATER, "[]"), (9, LATER, second[2]))
     untouched = landing.land_responses(warehouse, responses(spark, first), catalog).inputFiles()
-    with stopping_before(warehouse, tables.LANDED_SNAPSHOTS):
+    with stopping_before(warehouse, unwritten):
         landing.land_responses(warehouse, delivery, catalog)
     landing.land_responses(warehouse, delivery, catalog)
     landed = landing.land_responses(warehouse, delivery, catalog)
@@ -72,11 +75,95 @@ def test_landing_survives_a_stop_and_a_second_delivery(spark, warehouse, catalog
     assert tuples(failures) == [(433, "empty")]
 
 
-def test_strict_landing_lands_nothing_beside_a_failed_response(spark, warehouse, catalog):
+def test_strict_landing_keeps_the_good_responses_and_then_fails(spark, warehouse, catalog):
     delivery = responses(spark, (11, LATER, rows.body(INTEREST)), (433, LATER, None, 503))
     with pytest.raises(CheckFailed, match=r"failed_responses \(1\)"):
         landing.land_responses(warehouse, delivery, catalog, strict=True)
-    assert warehouse.tables() == [tables.FAILED_RESPONSES]
+    assert warehouse.read(tables.LANDED_SNAPSHOTS).count() == len(INTEREST)
+
+
+def test_the_live_fetch_returns_all_series_or_fails(spark, tmp_path):
+    rows.write_table(tmp_path, "series_config", [rows.series(11), rows.series(433)])
+    good = rows.body(INTEREST)
+    assert queries.fetch_live_series(spark, str(tmp_path), lambda url: (200, good)).count() == 8
+    with pytest.raises(CheckFailed, match=r"failed_responses \(1\)"):
+        queries.fetch_live_series(
+            spark, str(tmp_path), lambda url: (200, "[]" if "sgs.433" in url else good)
+        )
+
+
+def test_a_small_unquoted_rate_reaches_the_macro_table(spark, warehouse, catalog):
+    interest = rows.body([("2/1/2023", 0.05), ("3/1/2023", 0.0005), ("4/1/2023", "5.0E-4")])
+    arrived = responses(spark, (11, LATER, interest), (433, LATER, rows.body(INFLATION)))
+    (january,) = rates.refresh_rates(warehouse, arrived, catalog).collect()
+    assert january.selic_monthly_accumulated_percent == 0.0505
+    assert tuples(warehouse.read(tables.UNREADABLE_OBSERVATIONS).select("valor")) == [("5.0E-4",)]
+
+
+def test_superseded_partitions_are_never_opened(cluster_like, tmp_path):
+    warehouse = Warehouse(cluster_like, str(tmp_path))
+    catalog = rows.catalog(cluster_like, rows.series(11), rows.series(433))
+    fetches = [(11, EARLIER), (11, LATER), (433, EARLIER)]
+    arrived = responses(cluster_like, *((*fetch, rows.body([("", fetch[1])])) for fetch in fetches))
+    landed = landing.land_responses(warehouse, arrived, catalog).inputFiles()
+    assert len(landed) == 3
+    for file in (Path(url.removeprefix("file:")) for url in landed):
+        if tuples(pq.ParquetFile(file).read(["series_code", "valor"])) == [(11, EARLIER)]:
+            file.write_text("Damaged on purpose, so that opening it would fail.")
+    newest = landing.newest_landed(warehouse, catalog)
+    assert in_any_order(newest.select("series_code", "valor")) == [(11, LATER), (433, EARLIER)]
+
+
+def test_each_row_is_parsed_once(spark, warehouse, catalog, monkeypatch, capsys):
+    write = warehouse._write
+
+    def explain_and_write(table, frame):
+        frame.explain("formatted")
+        return write(table, frame)
+
+    monkeypatch.setattr(warehouse, "_write", explain_and_write)
+    newest = newest_snapshots(snapshots(spark), catalog)
+    rates.process_series(warehouse, newest, catalog)
+    assert capsys.readouterr().out.count("RLIKE(valor") == 1
+    assert warehouse.read(tables.RAW_SERIES).columns == newest.columns
+
+
+def test_every_catalog_rule_can_fail_and_names_its_codes(spark, warehouse):
+    def validate(*listed):
+        with pytest.raises(CheckFailed) as raised:
+            rates.validate_catalog(warehouse, rows.frame(spark, "series_config", list(listed)))
+        return str(raised.value).removeprefix("failed checks: ")
+
+    assert validate() == "has_rows (1)"
+    names = {1: "Índice", 2: "two words", 3: "a-b", 4: None, 5: "índice.2\t"}
+    assert validate(
+        *(rows.series(code) | {"name": name} for code, name in names.items()),
+        *(rows.series(6, start="2023-01-01"), rows.series(7, end="31/02/2023")),
+        *(rows.series(8, None, " 1/1/2023"), rows.series(9, "Daily", "2/1/2024", "1/1/2023")),
+        *[rows.series(5) | {"code": None}] * 3,
+    ) == (
+        "has_snake_case_names (4), has_supported_frequency (2), "
+        "has_unique_codes (1), has_valid_dates (3)"
+    )
+    assert in_any_order(warehouse.read(tables.CATALOG_VIOLATIONS)) == [
+        *(("has_snake_case_names", code) for code in (1, 2, 3, 4)),
+        *(("has_supported_frequency", code) for code in (8, 9)),
+        ("has_unique_codes", None),
+        *(("has_valid_dates", code) for code in (6, 7, 8)),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("second", "rule"),
+    [(rows.series(11), "has_unique_codes"), (rows.series(7, end="2024-12-31"), "has_valid_dates")],
+)
+def test_fetching_and_landing_refuse_an_unusable_catalog(spark, warehouse, second, rule):
+    unusable = rows.catalog(spark, rows.series(11), second)
+    with pytest.raises(CheckFailed, match=rule):
+        fetch_responses(unusable, transport=lambda url: 1 / 0)
+    with pytest.raises(CheckFailed, match=rule):
+        landing.land_responses(warehouse, responses(spark, (11, LATER, "[{}]")), unusable)
+    assert warehouse.tables() == []
 
 
 def test_a_recording_serves_the_newest_good_answer_and_reports_the_rest(spark, warehouse, catalog):
@@ -161,3 +248,12 @@ def test_the_archive_loses_nothing_and_replaces_single_months(spark, tmp_path):
     )
     months = sorted(Path(path).parent.name for path in stored.inputFiles())
     assert months == ["extraction_month=2025-01-01", "extraction_month=2025-02-01"]
+
+
+def test_a_late_file_does_not_wipe_its_archived_month(spark, tmp_path):
+    month, late = snapshots(spark), snapshots(spark, INTEREST[:1], [])
+    archive.compact_snapshots(month, str(tmp_path))
+    with pytest.raises(CheckFailed, match="already archived with other rows: 2025-02-01"):
+        archive.compact_snapshots(late, str(tmp_path))
+    assert pq.read_table(tmp_path).num_rows == 7
+    assert archive.compact_snapshots(late, str(tmp_path), replace=True).count() == 1

@@ -13,7 +13,8 @@ import pytest
 from alicerce import defaults, schemas
 from alicerce.errors import MissingFiles, MissingInput
 from alicerce.proposals.processing import type_proposals
-from alicerce.series.snapshots import BY_STAMP, newest_snapshots, parse_catalog
+from alicerce.series.catalog import parse_catalog
+from alicerce.series.snapshots import BY_STAMP, newest_snapshots
 from alicerce.sources.proposal_files import DATE_COLUMNS, read_proposal_files
 from alicerce.sources.rate_service import fetch_responses, http_transport
 from alicerce.sources.responses import judge_responses
@@ -27,6 +28,7 @@ GOOD = rows.body([("01/01/2023", "1")])
 def test_each_response_gets_the_first_outcome_that_fits(spark):
     malformed = [None, "", "null", GOOD[1:-1], GOOD[:-1], f"{GOOD}x", f"{GOOD}]", f"{GOOD},{GOOD}"]
     malformed += ["[null]", "[{}, 1]", "[[]]", "[{},]", "[{'data': '1'}]", '[{"valor": NaN}]']
+    malformed += [f'{GOOD},[{{"data":"end of body"}}]] <html>', '[{"valor": 1e-9}, null]']
     cases = [(None, GOOD, "no_answer"), (500, GOOD, "http_error"), (200, " [\n] ", "empty")]
     cases += [(200, text, "good") for text in (GOOD, "[{}]", '[{"valor": 1, "more": {"a": []}}]')]
     cases += [(200, text, "malformed") for text in malformed]
@@ -35,12 +37,21 @@ def test_each_response_gets_the_first_outcome_that_fits(spark):
     assert tuples(judged.select("http_status", "payload", "outcome")) == cases
 
 
+def test_unquoted_numbers_land_as_plain_decimals(spark):
+    written = {"0.0005": "0.0005", "-1.25e-7": "-0.000000125", "12345678.5": "12345678.5"}
+    written |= {"1E+21": "1" + "0" * 21, "0.5": "0.5", '"5.0E-4"': "5.0E-4", "null": None}
+    body = "[{}]".format(", ".join(f'{{"valor": {number}}}' for number in written))
+    judged = judge_responses(rows.frame(spark, "series_payloads", [rows.response(1, "", body)]))
+    assert [record.valor for record in judged.first().records] == list(written.values())
+
+
 def test_every_series_is_requested_for_its_own_window(spark):
     catalog = rows.catalog(spark, rows.series(11), rows.series(433, start="05/02/2021"))
     fetched = fetch_responses(
         catalog,
         transport=lambda url: (200, url) if "433" in url else (None, None),
-        connections=2,
+        connections=1,
+        series_per_task=1,
         fetched_at=datetime(2025, 2, 1, 3, 4, 5),
     )
     url = (
@@ -111,6 +122,17 @@ def test_missing_files_and_columns_are_named(spark, tmp_path):
         read_proposal_files(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("column", ["vgv", "cep", "qtd_unidades", "data_inicio_obra"])
+def test_a_column_missing_from_a_later_file_is_named_with_that_file(spark, tmp_path, column):
+    whole = rows.arrow_table("proposals", [rows.proposal(**{column: None})])
+    for name in ("a", "c"):
+        pq.write_table(whole, tmp_path / f"{name}.parquet")
+    assert read_proposal_files(spark, str(tmp_path)).count() == 2
+    pq.write_table(whole.drop_columns(column), tmp_path / "b.parquet")
+    with pytest.raises(MissingInput, match=f"b.parquet.*: {column}$"):
+        read_proposal_files(spark, str(tmp_path))
+
+
 def test_a_restored_file_wins_by_file_time_but_not_by_stamp(cluster_like, tmp_path):
     for stamp, modified in [("20240101_120000", 2000), ("20240102_120000", 1000)]:
         table = rows.arrow_table("series_snapshots", rows.snapshot(11, stamp, [("", stamp)]))

@@ -105,7 +105,8 @@ def test_the_stored_result_is_the_batch_answer(streamed, awkward_dir, name):
 
 def test_each_good_response_is_landed_once(streamed, awkward_dir):
     landed = streamed["stream_series_collection"].result().read(LANDED_SNAPSHOTS)
-    assert_same_table(landed, duck(awkward_dir, "FROM ingest_series_snapshots"))
+    expected = duck(awkward_dir, "FROM ingest_series_snapshots")
+    assert_same_table(landed.drop("extraction_month", "series_bucket"), expected)
 
 
 def test_a_late_change_withdraws_an_alert_of_a_running_stream(spark, warehouse, tmp_path):
