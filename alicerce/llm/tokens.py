@@ -1,5 +1,6 @@
 """Turning Arrow batches of text into token ids with a ``tokenizers`` vocabulary."""
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -9,20 +10,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from alicerce.llm.arrays import offsets_of, ranges, slices_of
+from alicerce.llm.arrays import Block, block_slices, byte_class, offsets_of, ranges, slices_of
 
 TOKEN_ID = np.dtype("<u4")
 
 _WORDS_PER_CALL = 1 << 10
 _WORDS_PER_GATHER = 1 << 16
+_LETTER = byte_class(string.ascii_letters)
+_MARK = byte_class(".,;:!?")
+# A control character, which as a word of its own shows where the ids of other words end.
+_DIVIDER = " \x01 "
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's JSON definition, which travels to the executors with their tasks.
 
-    Set ``by_word`` only for a tokenizer that drops white space and never looks across it. Each
-    distinct word of a batch is then tokenized once, which gives the same ids several times faster.
+    Set ``by_word`` only for a tokenizer that ignores case, drops white space, and ends a word there
+    and at punctuation. Each distinct word of a batch is then tokenized once, which gives the same
+    ids several times faster.
     """
 
     definition: str
@@ -41,31 +47,62 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._divider = self._encode_whole(_DIVIDER)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
-        return self._encode_by_word(texts) if self._by_word else map(self._encode_whole, texts)
+        if self._by_word:
+            return self._encode_by_word(texts)
+        return (self._encode_whole(text.as_py()) for text in texts)
 
-    def _encode_whole(self, text: pa.Scalar) -> np.ndarray:
-        encoding = self._tokenizer.encode(text.as_py(), add_special_tokens=False)
+    def _encode_whole(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, TOKEN_ID)
 
     def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        words = pc.ascii_split_whitespace(texts)
+        words = pa.concat_arrays([_split_words(texts[part]) for part in block_slices(texts)])
         counts, words = words.value_lengths().to_numpy(), words.flatten().dictionary_encode()
-        ids, sizes = self._encode_words(words.dictionary)
-        starts, entries, bounds = offsets_of(sizes), words.indices.to_numpy(), offsets_of(counts)
+        ids, starts, sizes = self._encode_words(words.dictionary)
+        entries, bounds = words.indices.to_numpy(), offsets_of(counts)
         for part in slices_of(counts, _WORDS_PER_GATHER):
             used = entries[bounds[part.start] : bounds[part.stop]]
             cuts = offsets_of(sizes[used])[offsets_of(counts[part])[1:-1]]
             yield from np.split(ids[ranges(starts[used], sizes[used])], cuts)
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words end to end, and how many each word has."""
-        ids, sizes = [np.empty(0, TOKEN_ID)], [np.empty(0, np.int64)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, TOKEN_ID))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return np.concatenate(ids), np.concatenate(sizes)
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words, and where each word's ids start and how many they are."""
+        folded = pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words)
+        folded = folded.dictionary_encode()
+        plain = pc.ascii_is_alpha(folded.dictionary).to_numpy(zero_copy_only=False)
+        encoded = []
+        for chosen, encode in (~plain, self._encode_divided), (plain, self._encode_plain):
+            kind = folded.dictionary.filter(chosen)
+            calls = range(0, len(kind), _WORDS_PER_CALL)
+            encoded += [encode(kind.slice(at, _WORDS_PER_CALL).to_pylist()) for at in calls]
+        ids, sizes = map(np.concatenate, zip(*encoded))
+        place = np.argsort(np.argsort(plain, kind="stable"))[folded.indices.to_numpy()]
+        return ids, offsets_of(sizes)[place], sizes[place]
+
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, list[int]]:
+        """Words of a to z need no normalising or splitting, so they go straight to the model."""
+        tokens = list(map(self._tokenizer.model.tokenize, words))
+        ids = [token.id for word in tokens for token in word]
+        return np.array(ids, TOKEN_ID), list(map(len, tokens))
+
+    def _encode_divided(self, words: list[str]) -> tuple[np.ndarray, list[int]]:
+        """Other words are tokenized as one text, or singly if one yields the divider's id itself."""
+        ids = self._encode_whole(_DIVIDER.join([*words, ""]))
+        ends = np.flatnonzero(np.isin(ids, self._divider))
+        if len(ends) == len(words):
+            return np.delete(ids, ends), (np.diff(ends, prepend=-1) - 1).tolist()
+        apart = list(map(self._encode_whole, words))
+        return np.concatenate(apart), list(map(len, apart))
+
+
+def _split_words(texts: pa.Array) -> pa.Array:
+    """Lists of words, with the punctuation that follows a letter set apart."""
+    block = Block.of(texts)
+    cuts = np.flatnonzero(_LETTER.take(block.data[:-1]) & _MARK.take(block.data[1:])) + 1
+    offsets = block.offsets + np.searchsorted(cuts, block.offsets)
+    spaced = Block(np.insert(block.data, cuts, ord(" ")), offsets)
+    return pc.ascii_split_whitespace(spaced.to_arrow().view(pa.string()))
