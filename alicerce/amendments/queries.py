@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alicerce.amendments import changes, deliveries, history, totals
+from alicerce.amendments.roll_forward import roll_forward
 from alicerce.functions.expressions import named
 from alicerce.proposals.queries import load_processed
 from alicerce.sources.tables import read_table
 from alicerce.sources.warehouse import Warehouse
 
 __all__ = [
+    "exposure_roll_forward",
     "identity_gate_by_batch",
     "incremental_monthly_origination",
     "merge_proposal_updates",
@@ -55,3 +57,8 @@ def incremental_monthly_origination(spark: SparkSession, data_dir: str) -> DataF
         monthly.apply(load)
     running = named(cumulative_vgv="sum(vgv_total) OVER (ORDER BY mes_proposta NULLS LAST)")
     return monthly.read().select("*", *running).orderBy(F.asc_nulls_last("mes_proposta"))
+
+
+def exposure_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's requested credit per day, from opening to closing balance."""
+    return roll_forward(read_table(spark, data_dir, "proposals"), _load_changes(spark, data_dir))

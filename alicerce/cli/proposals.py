@@ -1,6 +1,7 @@
 """Commands of the proposal branch."""
 
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,26 +34,34 @@ def _renaming(text: str) -> tuple[str, str]:
 
 RENAME = Option("rename", "other names", type=_renaming, nargs="+", default=[], metavar="TABLE=NAME")
 
-
-@command(
-    DATA,
+STANDARDS = Option("standards", "finishing standards", table_reader("finish_standards"), default=None)
+GENERATOR = (
     CITIES,
-    Option("standards", "finishing standards", table_reader("finish_standards"), default=None),
+    STANDARDS,
     Option("rows", "number of proposals", type=int, default=50),
     Option("seed", "seed of all draws", type=int, default=DEFAULT_SEED),
     Option("anchor", "latest proposal date", type=date.fromisoformat, default=DEFAULT_ANCHOR),
 )
-def generate_portfolio(
-    _: SparkSession,
-    data: str,
-    cities: DataFrame,
-    standards: DataFrame,
-    rows: int,
-    seed: int,
-    anchor: date,
-) -> None:
+
+
+@command(DATA, *GENERATOR)
+def generate_portfolio(_: SparkSession, data: str, rows: int, **settings: Any) -> None:
     """Overwrite the proposals in a folder of input tables with invented ones."""
-    jobs.store_raw_proposals(synthetic_proposals(cities, standards, rows, seed, anchor), data)
+    jobs.store_raw_proposals(synthetic_proposals(row_count=rows, **settings), data)
+
+
+@command(WAREHOUSE, *GENERATOR)
+def build_synthetic(_: SparkSession, warehouse: Warehouse, rows: int, **settings: Any) -> None:
+    """Fill a warehouse from invented proposals: generate, process and build the portfolio."""
+    jobs.build_from_invented(warehouse, synthetic_proposals(row_count=rows, **settings))
+
+
+@command(WAREHOUSE, PROPOSALS, CITIES, STANDARDS)
+def clean_proposals(
+    _: SparkSession, warehouse: Warehouse, proposals: DataFrame, **registries: DataFrame
+) -> None:
+    """Store one repaired row per proposal, and quarantine the ids whose rows disagree."""
+    jobs.publish_clean(warehouse, proposals, **registries)
 
 
 @command(WAREHOUSE, PROPOSALS)
@@ -127,6 +136,8 @@ def record_versions(_: SparkSession, warehouse: Warehouse, changes: DataFrame) -
 
 COMMANDS = [
     generate_portfolio,
+    build_synthetic,
+    clean_proposals,
     process_proposals,
     validate_proposals,
     build_portfolio,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alicerce.functions.credit import ID
 from alicerce.models import default_risk, losses, sales_value, scenario_labels, scorecard, segments
+from alicerce.models.simulation import simulate_losses
 from alicerce.proposals.queries import load_processed
 from alicerce.sources.scratch import scratch_folder
 from alicerce.sources.tables import read_table
@@ -18,6 +19,7 @@ __all__ = [
     "proposal_segments",
     "sales_value_model",
     "scenario_classifier",
+    "simulate_portfolio_losses",
 ]
 
 
@@ -39,6 +41,11 @@ def expected_loss_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.expected_losses(model.score(processed))
 
 
+def simulate_portfolio_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and tail of credit losses over 1,000 trials in which a region's defaults go together."""
+    return simulate_losses(*_load_loans(spark, data_dir))
+
+
 def default_rate_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each quarter's loans defaulted in each scenario, with confidence intervals."""
     return losses.default_rates_by_vintage(*_load_loans(spark, data_dir))

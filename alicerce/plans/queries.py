@@ -37,6 +37,8 @@ from alicerce.sources.warehouse import Warehouse
 __all__ = [
     "build_macro_indicators",
     "build_portfolio_tables",
+    "build_synthetic_warehouse",
+    "clean_proposals",
     "compact_snapshot_archive",
     "export_serving_tables",
     "fetch_live_series",
@@ -65,6 +67,14 @@ def _load_raw_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_proposal_files(spark, table_path(data_dir, "proposals"))
 
 
+def _invent_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synthetic_proposals(
+        read_table(spark, data_dir, "cities"),
+        read_table(spark, data_dir, "finish_standards"),
+        row_count=read_table(spark, data_dir, "proposals").count(),
+    )
+
+
 def _warehouse_with(table: str, rows: DataFrame) -> Warehouse:
     warehouse = Warehouse.temporary(rows.sparkSession)
     warehouse.replace(table, rows)
@@ -161,14 +171,23 @@ def compact_snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_synthetic_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored, invented portfolio with as many proposals as the real one."""
-    invented = synthetic_proposals(
-        read_table(spark, data_dir, "cities"),
-        read_table(spark, data_dir, "finish_standards"),
-        row_count=read_table(spark, data_dir, "proposals").count(),
-    )
+    invented = _invent_proposals(spark, data_dir)
     return proposals.store_raw_proposals(invented, scratch_folder(spark, "synthetic"))
 
 
+def build_synthetic_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored KPI summary of a warehouse that is filled from invented proposals alone."""
+    invented = _invent_proposals(spark, data_dir)
+    return proposals.build_from_invented(Warehouse.temporary(spark), invented)
+
+
+def clean_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored, repaired row for each proposal whose rows agree; the others are quarantined."""
+    registries = [read_table(spark, data_dir, table) for table in ("cities", "finish_standards")]
+    raw = _load_raw_proposals(spark, data_dir)
+    return proposals.publish_clean(Warehouse.temporary(spark), raw, *registries)
+
+
 def process_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eligible proposals with their KPIs, which are published only if their money adds up."""
     raw = _load_raw_proposals(spark, data_dir)

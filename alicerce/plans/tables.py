@@ -22,6 +22,10 @@ SERVING_TABLES = (PROCESSED_PROPOSALS, *PORTFOLIO_TABLES)
 # The KPIs per scenario, as processing reports them.
 KPI_SUMMARY = "scenario_kpi_summary"
 
+# One repaired row per proposal, and the rows of the ids that contradict themselves.
+CLEAN_PROPOSALS = "clean_proposals"
+DISPUTED_PROPOSALS = "disputed_proposals"
+
 # The version of each table when the latest full build began.
 BUILD_START = "build_start"
 

@@ -6,6 +6,8 @@ from alicerce.functions.credit import CITY, ID, REGION, SCENARIO, STANDARD, STAT
 from alicerce.functions.rates import INCC, IPCA, SELIC
 from alicerce.operators.sampling import stratified_sample
 from alicerce.portfolio import concentration, estimates, exposure, indexation, peers, reports
+from alicerce.portfolio.allocation import allocate_budget
+from alicerce.portfolio.comparables import comparables
 from alicerce.proposals.queries import load_processed
 from alicerce.series.macro import monthly_rates
 from alicerce.series.queries import load_observations
@@ -13,8 +15,10 @@ from alicerce.sources.tables import read_table
 
 __all__ = [
     "active_works_exposure",
+    "allocate_credit_budget",
     "approx_distinct_sites",
     "approx_kpi_quantiles",
+    "comparable_projects",
     "cost_benchmark_gap",
     "cost_overrun_stress",
     "exposure_concentration_curve",
@@ -180,3 +184,13 @@ def real_origination_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly origination per region at the latest prices, with real growth over a year."""
     rates = monthly_rates(load_observations(spark, data_dir, [IPCA]))
     return indexation.origination_at_latest_prices(load_processed(spark, data_dir), rates)
+
+
+def allocate_credit_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a limited budget grants each proposal, best margin first and with a limit per region."""
+    return allocate_budget(load_processed(spark, data_dir))
+
+
+def comparable_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each project, the five of its city and standard from the year before that are most alike."""
+    return comparables(read_table(spark, data_dir, "proposals"))

@@ -16,7 +16,8 @@ WITH known (field, label) AS (
 SELECT *, (
     SELECT min(k.label) FROM known k
     WHERE k.field = used.field
-      AND lower(strip_accents(trim(k.label))) = lower(strip_accents(trim(used.label)))
+      AND lower(strip_accents(regexp_replace(k.label, '[\s\pZ]', '', 'g')))
+        = lower(strip_accents(regexp_replace(used.label, '[\s\pZ]', '', 'g')))
     HAVING count(*) = 1
-) AS suggestion
+) AS likely_label
 FROM used ANTI JOIN known USING (field, label)

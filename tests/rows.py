@@ -16,6 +16,17 @@ COSTS = ("custo_terreno", "custo_construcao", "outras_despesas", "imposto_estima
 SERIES_NAMES = {11: "selic_diaria", 433: "ipca_mensal", 192: "incc_mensal"}
 NEW_YEAR = datetime(2025, 1, 1)
 
+_SHORT_NAMES = {
+    "area": "area_construida_m2",
+    "city": "cidade_obra",
+    "day": "data_proposta",
+    "loan": "valor_financiamento_pretendido",
+    "margin": "margem_inicial",
+    "region": "regiao_incc",
+    "scenario": "cenario_viabilidade",
+    "standard": "padrao_acabamento",
+}
+
 
 def proposal(id_proposta="a", **fields) -> dict:
     """A sound proposal; unless it is given, the margin is what the costs leave."""
@@ -46,6 +57,17 @@ def proposal(id_proposta="a", **fields) -> dict:
     return {"margem_inicial": round(margin, 2), **row}
 
 
+def short_named(**fields) -> dict:
+    """Fields of a proposal, some of which are given by short English names."""
+    return {_SHORT_NAMES.get(name, name): value for name, value in fields.items()}
+
+
+def deal(id_proposta="a", **fields) -> dict:
+    """A proposal in round figures: it sells for 100, costs 80, and borrows 25 of 50 to build."""
+    amounts = {"vgv": 100.0, "loan": 25.0, **dict(zip(COSTS, (10.0, 50.0, 10.0, 10.0)))}
+    return proposal(id_proposta, **short_named(**amounts | fields))
+
+
 def change(update_id, id_proposta="a", minute=0.0, change_type="upsert", **fields) -> dict:
     """A change made ``minute`` minutes into 2025."""
     changed_at = NEW_YEAR + timedelta(minutes=minute)

@@ -53,6 +53,25 @@ def test_from_invented_proposals_to_the_database(spark, run, database, tmp_path,
     assert pq.read_table(tmp_path / "out").num_rows == 0
 
 
+def test_a_warehouse_is_filled_from_invented_proposals_alone(run, warehouse):
+    assert run(f"build-synthetic --warehouse {warehouse.root} --rows 80 --seed 7") == 0
+    summary = warehouse.read(tables.KPI_SUMMARY).select("cenario_viabilidade", "propostas")
+    report = warehouse.read(tables.BY_SCENARIO).select("cenario_viabilidade", "qtd_propostas")
+    assert in_any_order(summary) == in_any_order(report)
+    assert sum(count for _, count in in_any_order(summary)) == 80
+
+
+def test_processing_reads_the_clean_proposals(run, warehouse, tmp_path):
+    disputed = [rows.proposal("b", uf_obra="sp"), rows.proposal("b", uf_obra="RJ")]
+    raw = rows.write_table(tmp_path, "proposals", [rows.proposal(uf_obra=" sp")] * 2 + disputed)
+    assert run(f"clean-proposals --warehouse {warehouse.root} --proposals {raw}") == 0
+    cleaned = warehouse.copy_path(tables.CLEAN_PROPOSALS)
+    assert run(f"process-proposals --warehouse {warehouse.root} --proposals {cleaned}") == 0
+    stored = (tables.PROCESSED_PROPOSALS, tables.DISPUTED_PROPOSALS)
+    states = [in_any_order(warehouse.read(table).select("uf_obra")) for table in stored]
+    assert states == [[("SP",)], [("RJ",), ("sp",)]]
+
+
 def test_fetching_fails_on_an_empty_answer_unless_lenient(run, warehouse, monkeypatch):
     good = rows.body([("01/01/2023", "1")])
 
