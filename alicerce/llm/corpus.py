@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alicerce.functions.expressions import named
+from alicerce.functions.expressions import named, unused_name
 from alicerce.llm.arrays import BLOCK_BYTES, block_slices
-from alicerce.operators.joins import fits_broadcast
+from alicerce.operators.joins import fits_broadcast, split_by_bitmap
 from alicerce.sources.scratch import materialize_measuring
 
 # Documents are ordered by id, and one without an id comes after all others.
@@ -18,17 +18,6 @@ DOCUMENT_KEY = ["doc_order", "variant"]
 VALID_TEXT = "make_valid_utf8(coalesce(text, ''))"
 TEXT_BYTES = "CAST(coalesce(text, '') AS BINARY)"
 
-# A prime just below 2^26, so that the id bitmap has 2^20 rows of two longs at most.
-_BITMAP_BITS = 67_108_859
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
 
 def with_fields(rows: DataFrame, record: Column, replacing: str | None = None) -> DataFrame:
     """Add each field of a struct as a column, evaluating it once, and drop ``replacing``."""
@@ -51,24 +40,8 @@ def blockwise(
 
 
 def split_by_ids(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose id may be in the ``doc_order`` column of ``listed``, and all other rows.
-
-    The ids are folded into a bitmap of fixed size, which is broadcast, so no document is shuffled.
-    A listed id is always in the first part. Others join it only when they share a bit with one.
-    """
-    word, bits = unused_name(docs, "_word"), unused_name(docs, "_bits")
-
-    def place(order: str) -> tuple[str, str]:
-        slot = f"pmod({order}, {_BITMAP_BITS})"
-        return f"({slot} DIV 64)", f"shiftleft(1L, CAST({slot} % 64 AS INT))"
-
-    (listed_word, listed_bit), (own_word, own_bit) = place("doc_order"), place(DOC_ORDER)
-    bitmap = listed.groupBy(*named(**{word: listed_word})).agg(
-        *named(**{bits: f"bit_or({listed_bit})"})
-    )
-    probed = docs.join(F.broadcast(bitmap), F.expr(f"{own_word} = {word}"), "left")
-    hit = F.expr(f"coalesce({bits}, 0) & {own_bit} <> 0")
-    return probed.where(hit).drop(word, bits), probed.where(~hit).drop(word, bits)
+    """Without a shuffle, the rows whose id may be a ``doc_order`` of ``listed``, and the rest."""
+    return split_by_bitmap(docs, DOC_ORDER, listed.select("doc_order"))
 
 
 @dataclass(frozen=True)

@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alicerce.functions.expressions import named
-from alicerce.llm.corpus import DOC_ORDER, split_by_ids, unused_name, with_fields
+from alicerce.functions.expressions import named, unused_name
+from alicerce.llm.corpus import DOC_ORDER, split_by_ids, with_fields
 from alicerce.operators.joins import broadcast_if_small
 from alicerce.sources.scratch import materialize
 

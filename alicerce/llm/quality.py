@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alicerce.llm.corpus import TEXT_BYTES, unused_name
+from alicerce.functions.expressions import unused_name
+from alicerce.llm.corpus import TEXT_BYTES
 from alicerce.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from alicerce.llm.text_statistics import STATISTICS, text_statistics
 from alicerce.llm.training import draw, labelled_texts, usable_labels
