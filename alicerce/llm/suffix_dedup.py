@@ -31,7 +31,6 @@ from alicerce.llm.arrays import (
 from alicerce.llm.corpus import DOCUMENT_KEY, TEXT_BYTES, Documents
 from alicerce.llm.removal import gather_ranges, merged_ranges, remove_ranges
 from alicerce.llm.suffix_index import PLACE, PLACE_FIELDS, SuffixIndex, level_settings, places
-from alicerce.operators.joins import broadcast_if_small
 from alicerce.sources.scratch import materialize_measuring
 
 # Equal windows have the same ``meeting`` key and lie equally far before their anchor, which is
@@ -40,6 +39,8 @@ _SNIPPETS = f"{PLACE_FIELDS}, meeting BIGINT, lead INT, snippet BINARY"
 _CORPUS_ORDER = [(column, "ascending") for column in (*DOCUMENT_KEY, "start")]
 _COMBINE_BYTES = 8 << 20
 _ROWS_AT_ONCE = 1 << 17
+# Crowded meetings are named by one of 2^20 slots, which bounds the list of them.
+_SLOT = f"pmod(meeting, {1 << 20})"
 
 
 def remove_repeated_substrings(
@@ -78,16 +79,10 @@ def repeated_ranges(
         .mapInArrow(partial(_cut_snippets, scheme), _SNIPPETS),
         count="count(*)",
     )
-    tasks = int(snippets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = min(max_snippets, max(2 * measured["count"] // tasks, 1000))
-    hot, measured = materialize_measuring(
-        snippets.groupBy("meeting").count().where(F.col("count") > limit), count="count(*)"
-    )
-    if measured["count"]:
-        hot = broadcast_if_small(hot)
-        crowded = snippets.join(hot, "meeting", "left_semi").select(*snippets.columns)
-        single = crowded.mapInArrow(partial(_single_windows, scheme), _SNIPPETS)
-        snippets = single.unionByName(snippets.join(hot, "meeting", "left_anti"))
+    if slots := _crowded_slots(snippets, measured["count"], max_snippets):
+        crowded = F.expr(f"{_SLOT} IN ({', '.join(map(str, slots))})")
+        single = snippets.where(crowded).mapInArrow(partial(_single_windows, scheme), _SNIPPETS)
+        snippets = single.union(snippets.where(~crowded))
     return (
         snippets.repartition("meeting")
         .sortWithinPartitions("meeting")
@@ -96,6 +91,14 @@ def repeated_ranges(
     )
 
 
+def _crowded_slots(snippets: DataFrame, total: int, max_snippets: int) -> list[int]:
+    """The slots of the meetings that exceed ``max_snippets``, or twice a task's fair share."""
+    tasks = int(snippets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = min(max_snippets, max(2 * total // tasks, 1000))
+    crowded = snippets.groupBy("meeting").count().where(F.col("count") > limit)
+    return crowded.selectExpr(f"collect_set({_SLOT})").first()[0]
+
+
 def _id_ranges(texts: DataFrame, count: int) -> Iterator[DataFrame]:
     """All rows in up to ``count`` ranges of ids, which a scan of files ordered by id can prune."""
     shares = [step / count for step in range(1, count)]
