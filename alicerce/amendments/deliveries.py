@@ -16,7 +16,7 @@ QUARANTINED_CHANGES = "quarantined_changes"
 
 
 def judge_deliveries(changes: DataFrame) -> DataFrame:
-    """Per delivery of distinct changes, how its eligible upserts fare against the money identity."""
+    """Per delivery of distinct changes, how its eligible upserts fare against the identity."""
     checked = f"{IS_UPSERT} AND {ELIGIBLE}"
     gaps = named(checked=checked, gap=f"if({checked}, {IDENTITY_GAP}, NULL)")
     return (

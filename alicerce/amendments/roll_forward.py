@@ -61,7 +61,7 @@ def roll_forward(proposals: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _positions(proposals: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per proposal, region and day on which it changed: the ``opening`` and ``closing`` position."""
+    """Per proposal, region and day on which it changed: its ``opening`` and ``closing``."""
     position = f"struct({REGION}, if({IS_UPSERT} AND {ELIGIBLE}, {_LOAN}, NULL) AS loan)"
     amended = (
         changes.where(f"{ID} IS NOT NULL")
@@ -69,7 +69,8 @@ def _positions(proposals: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(*named(last=f"max_by({position}, struct(changed_at, update_id))"))
         .select(ID, "day", "last.*")
     )
-    initial = proposals.where(ELIGIBLE).groupBy(ID, REGION).agg(*named(loan=f"sum({_LOAN})", day="0"))
+    by_position = proposals.where(ELIGIBLE).groupBy(ID, REGION)
+    initial = by_position.agg(*named(loan=f"sum({_LOAN})", day="0"))
     later = f"PARTITION BY {ID} ORDER BY day DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     ends = "stack(2, day, NULL, loan, superseded, loan, NULL) AS (day, opening, closing)"
     return (

@@ -8,11 +8,13 @@ WITH ends AS (
 ), books AS (
     SELECT * FROM deciding WHERE change_type = 'upsert'
     UNION ALL BY NAME
-    SELECT * FROM (FROM ends, proposals) ANTI JOIN deciding USING (book_date, days_back, id_proposta)
+    SELECT * FROM (FROM ends, proposals)
+    ANTI JOIN deciding USING (book_date, days_back, id_proposta)
 ), positions AS (
     SELECT book_date, regiao_incc, id_proposta,
            sum(loan) FILTER (days_back = 1) AS opening, sum(loan) FILTER (days_back = 0) AS closing
-    FROM (SELECT *, coalesce(valor_financiamento_pretendido, 0)::TEXT::DECIMAL(30, 10) AS loan FROM books)
+    FROM (SELECT *, coalesce(valor_financiamento_pretendido, 0)::TEXT::DECIMAL(30, 10) AS loan
+          FROM books)
     WHERE id_proposta IS NOT NULL AND vgv > 0 AND custo_construcao > 0
     GROUP BY ALL
 )

@@ -32,9 +32,8 @@ def _renaming(text: str) -> tuple[str, str]:
     return table, name
 
 
-RENAME = Option("rename", "other names", type=_renaming, nargs="+", default=[], metavar="TABLE=NAME")
-
-STANDARDS = Option("standards", "finishing standards", table_reader("finish_standards"), default=None)
+RENAME = Option("rename", "new names", type=_renaming, nargs="+", default=[], metavar="TABLE=NAME")
+STANDARDS = Option("standards", "finish standards", table_reader("finish_standards"), default=None)
 GENERATOR = (
     CITIES,
     STANDARDS,

@@ -42,7 +42,7 @@ def expected_loss_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simulate_portfolio_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and tail of credit losses over 1,000 trials in which a region's defaults go together."""
+    """The mean and tail of credit losses in 1,000 trials where a region's defaults go together."""
     return simulate_losses(*_load_loans(spark, data_dir))
 
 

@@ -23,7 +23,7 @@ _SAME_POINT = 1e-20
 
 
 class _Grouping(NamedTuple):
-    """The groups' centres, and the summed squared distance of the points from their group's mean."""
+    """The groups' centres, and the summed squared distance of points from their group's mean."""
 
     centres: list[list[float]]
     scatter: float

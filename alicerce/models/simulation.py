@@ -79,13 +79,14 @@ def _summarise(figures: DataFrame, trials: int) -> DataFrame:
     """From rows of a trial's ``loss`` or of ``loans`` and their ``expected`` loss, by region."""
     scopes = f"stack(2, 'region', {REGION}, 'portfolio', NULL) AS (scope, {REGION})"
     totals = f"sort_array(losses || array_repeat(0d, {trials} - size(losses)))"
-    tails = {f"loss_{level}": f"{totals}[{math.ceil(trials * level / 100) - 1}]" for level in (95, 99)}
+    measures = {"mean_loss": f"aggregate({totals}, 0d, (a, b) -> a + b) / {trials}"} | {
+        f"loss_{level}": f"{totals}[{math.ceil(trials * level / 100) - 1}]" for level in (95, 99)
+    }
     return (
         figures.selectExpr(scopes, "trial", "loss", "loans", "expected")
         .groupBy("scope", REGION, "trial")
         .agg(*named(loss="sum(loss)", loans="sum(loans)", expected="sum(expected)"))
         .groupBy("scope", REGION)
-        .agg(*named(loan_count="sum(loans)", expected_loss="sum(expected)", losses="collect_list(loss)"))
-        .select("*", *named(mean_loss=f"aggregate({totals}, 0d, (a, b) -> a + b) / {trials}", **tails))
-        .drop("losses")
+        .agg(*named(loans="sum(loans)", expected="sum(expected)", losses="collect_list(loss)"))
+        .select("scope", REGION, *named(loan_count="loans", expected_loss="expected", **measures))
     )

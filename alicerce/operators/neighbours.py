@@ -1,4 +1,4 @@
-"""The nearest earlier rows in a sort order, among those of a recent period, for groups of any size."""
+"""The nearest preceding rows among those of a recent period, for groups of any size."""
 
 from collections.abc import Mapping, Sequence
 
@@ -22,8 +22,8 @@ def recent_predecessors(
 ) -> DataFrame:
     """Pair each row, as the struct ``own``, with up to ``count`` rows of its group, as ``other``.
 
-    They are the last ones before it that are dated 1 to ``max_age_days`` days earlier. ``order`` maps
-    columns to ``ascending`` or ``descending`` and must be unique within a group. No key, order
+    They are the last ones before it that are dated 1 to ``max_age_days`` days earlier. ``order``
+    maps columns to ``ascending`` or ``descending`` and must be unique within a group. No key, order
     column or date may be null.
 
     The rows are cut by range into slices. A slice needs of earlier ones just the last ``count``
@@ -43,7 +43,8 @@ def recent_predecessors(
         .withColumn("_until", F.lead("_slice", count).over(in_slice))
         .where("_until IS NULL")
         .withColumn("_until", F.coalesce(F.lead("_slice", count).over(in_group), "_last"))
-        .select(*rows.columns, *named(_slice="explode(sequence(_slice + 1, _until))", _asks="false"))
+        .select(*rows.columns, *named(_slice="explode(sequence(_slice + 1, _until))"))
+        .withColumn("_asks", F.lit(False))
     )
     columns, layout = rows.columns, [*((key, "ascending") for key in keys), *order.items()]
 

@@ -126,9 +126,9 @@ def totals_through_ties(rows: DataFrame, value: str, *amounts: str) -> DataFrame
     numbered = rows.withColumn("_row", F.monotonically_increasing_id())
     sliced = OrderedGroups.of(numbered, [], [value, "_row"])
     edges = sliced.stored.groupBy("_slice").agg(*named(_low=f"min({value})", _high=f"max({value})"))
-    piece = named(_piece=f"CASE {value} WHEN _low THEN 'low' WHEN _high THEN 'high' ELSE 'middle' END")
+    piece = f"CASE {value} WHEN _low THEN 'low' WHEN _high THEN 'high' ELSE 'middle' END"
     stored, extended = (
-        frame.join(F.broadcast(edges), "_slice").select("*", *piece)
+        frame.join(F.broadcast(edges), "_slice").select("*", *named(_piece=piece))
         for frame in (sliced.stored, sliced.extended)
     )
 

@@ -1,8 +1,8 @@
 """Exact quantiles for groups of any size.
 
-Spark's own ``median`` gathers a group's values in one task's memory, and its sketches are all merged
-by one task. Here the scan, at its full width, only counts rows per value or bucket, and the counts
-are ranked in range slices.
+Spark's own ``median`` gathers a group's values in one task's memory, and its sketches are all
+merged by one task. Here the scan, at its full width, only counts rows per value or bucket, and the
+counts are ranked in range slices.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ _HOLDS_MIDDLE = "weight_total BETWEEN 2 * (weight_running - weight) AND 2 * weig
 
 
 def _ranked(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct ``value`` with its rows (``size``), its non-null ``weight`` and sums of that."""
+    """Each distinct ``value`` with its rows (``size``), non-null ``weight`` and sums of that."""
     counted = values.groupBy(*keys, "value").agg(*named(size="count(*)", weight="count(value)"))
     return OrderedGroups.of(counted, keys, ["value"]).with_totals("weight").rows
 

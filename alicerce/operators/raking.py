@@ -1,8 +1,8 @@
 """Raking: weights that make a table of counts meet target shares along several dimensions.
 
 The log factors are found by Newton's method (Deville, Särndal and Sautory, 1993), which stays fast
-when some weights must be tiny. The cells remain in Spark: each step collects only sums per label and
-per pair of labels.
+when some weights must be tiny. The cells remain in Spark: each step collects only sums per label
+and per pair of labels.
 """
 
 from collections.abc import Mapping
@@ -20,7 +20,7 @@ _TOLERANCE = 1e-10
 def rake(
     cells: DataFrame, count: str, targets: Mapping[str, str], max_steps: int = 200
 ) -> DataFrame:
-    """Add ``weight``, a product of one factor per dimension; null if provably none meet the targets.
+    """Add ``weight``, a product of one factor per dimension; null if provably there is none.
 
     ``cells`` is a stored aggregate with one row per combination of text labels. ``targets`` maps
     each dimension to the column that holds the relative target of the cell's label. Weighted counts
@@ -34,7 +34,7 @@ def rake(
     wanted = np.array([goal / scale[name] for name, _, goal in labels])
 
     def number(dimension: str) -> str:
-        own = [f"{quoted(label)}, {n}" for n, (of, label, _) in enumerate(labels) if of == dimension]
+        own = [f"{quoted(text)}, {n}" for n, (of, text, _) in enumerate(labels) if of == dimension]
         return f"map({', '.join(own)})[{dimension}]"
 
     numbered = cells.select("*", *named(_labels=f"array({', '.join(map(number, targets))})"))
@@ -59,7 +59,8 @@ def _solve(cells: DataFrame, wanted: np.ndarray, max_steps: int) -> np.ndarray |
         step = np.linalg.lstsq(curvature, shortfall, rcond=1e-14)[0]
         directions = step, shortfall - curvature @ step
         sums = [_summed_over_labels(direction) for direction in directions]
-        reach, *peaks = cells.selectExpr(f"max(abs({sums[0]}))", *(f"max({s})" for s in sums)).first()
+        extremes = [f"max({each})" for each in (f"abs({sums[0]})", *sums)]
+        reach, *peaks = cells.selectExpr(*extremes).first()
         # Farkas: no weights exist if, along some direction, the targets score more than any cell.
         for direction, peak in zip(directions, peaks):
             if wanted @ direction - peak > _TOLERANCE * (wanted @ np.abs(direction)):

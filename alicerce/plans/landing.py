@@ -1,7 +1,7 @@
 """Landing the rate service's responses as a JSON archive and as append-only snapshots.
 
-Snapshots are partitioned by month of extraction and by a bucket of their series. A small table lists
-every landed fetch, so that choosing among snapshots never reads their rows.
+Snapshots are partitioned by month of extraction and by a bucket of their series. A small table
+lists every landed fetch, so that choosing among snapshots never reads their rows.
 """
 
 import logging
@@ -107,7 +107,8 @@ def landed_rows(warehouse: Warehouse, fetches: DataFrame) -> DataFrame:
     )
     held = [
         f"""extraction_month = DATE'{month}' AND series_bucket IN ({", ".join(buckets)})
-            AND extraction_timestamp >= {quoted(first)} AND extraction_timestamp <= {quoted(last)}"""
+            AND extraction_timestamp >= {quoted(first)}
+            AND extraction_timestamp <= {quoted(last)}"""
         for month, buckets, first, last in months.collect()
     ]
     snapshots = warehouse.read(LANDED_SNAPSHOTS).where(" OR ".join(held) or "false")

@@ -2,7 +2,8 @@ WITH spellings AS (
     SELECT map(list(field || label), list(likely_label)) AS likely FROM unknown_proposal_labels
 ), eligible AS (
     SELECT *, regexp_replace(cep, '[^0-9]', '', 'g') AS digits,
-           [cep, cidade_obra, uf_obra, regiao_incc, padrao_acabamento, cenario_viabilidade] AS before
+           [cep, cidade_obra, uf_obra, regiao_incc, padrao_acabamento, cenario_viabilidade]
+               AS before
     FROM proposals, spellings
     WHERE id_proposta IS NOT NULL AND vgv > 0 AND custo_construcao > 0
 ), mended AS (

@@ -9,7 +9,8 @@ SELECT *, if(violation_count = 0, 'PASS', 'FAIL') AS status
 FROM (
     SELECT 'has_rows', (count(*) = 0)::BIGINT FROM judged
     UNION ALL
-    SELECT 'has_unique_codes', count(*) FROM (SELECT code FROM judged GROUP BY code HAVING count(*) > 1)
+    SELECT 'has_unique_codes', count(*)
+    FROM (SELECT code FROM judged GROUP BY code HAVING count(*) > 1)
     UNION ALL
     SELECT 'has_snake_case_names', count(*) FROM judged
     WHERE (name = lower(name) AND name NOT LIKE '% %' AND name NOT LIKE '%-%') IS NOT TRUE

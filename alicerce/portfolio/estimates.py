@@ -21,7 +21,8 @@ def kpi_quantiles(processed: DataFrame, wanted: Sequence[int] = (5, 25, 50, 75,
     The ratios have four places, so counts per value are as small as a sketch would be, and exact.
     """
     values = processed.unpivot(REGION, [MARGIN, COVERAGE, LTV], "kpi", "ratio")
-    return percentiles(values, [REGION, "kpi"], "ratio", wanted).withColumnRenamed("value", "estimate")
+    found = percentiles(values, [REGION, "kpi"], "ratio", wanted)
+    return found.withColumnRenamed("value", "estimate")
 
 
 def distinct_sites(processed: DataFrame) -> DataFrame:

@@ -192,5 +192,5 @@ def allocate_credit_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comparable_projects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each project, the five of its city and standard from the year before that are most alike."""
+    """For each project, the five most similar of its city and standard from the year before."""
     return comparables(read_table(spark, data_dir, "proposals"))

@@ -6,7 +6,8 @@ WITH projects AS (
       AND data_proposta IS NOT NULL AND cidade_obra IS NOT NULL AND padrao_acabamento IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY id_proposta
-        ORDER BY data_proposta DESC, vgv DESC, area DESC, cidade_obra DESC, padrao_acabamento DESC) = 1
+        ORDER BY data_proposta DESC, vgv DESC, area DESC, cidade_obra DESC, padrao_acabamento DESC
+    ) = 1
 ), candidates AS (
     SELECT own.id_proposta, other.id_proposta AS comparable_id, other.day,
            greatest(own.area, other.area) / least(own.area, other.area) AS area_ratio,
@@ -15,7 +16,8 @@ WITH projects AS (
     WHERE own.day - other.day BETWEEN 1 AND 365
 )
 SELECT id_proposta,
-       row_number() OVER (PARTITION BY id_proposta ORDER BY area_ratio, day DESC, comparable_id)::INT
-           AS comparable_rank,
+       row_number() OVER (
+           PARTITION BY id_proposta ORDER BY area_ratio, day DESC, comparable_id
+       )::INT AS comparable_rank,
        comparable_id, area_ratio, price_m2, comparable_price_m2
 FROM candidates QUALIFY comparable_rank <= 5

@@ -11,11 +11,11 @@ from alicerce.sources.scratch import materialize
 
 
 def clean(raw: DataFrame, cities: DataFrame, standards: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The clean proposals, and the unrepaired eligible rows of the ids that disagree with themselves.
+    """The clean proposals, and the unrepaired eligible rows of the ids whose rows disagree.
 
-    An unknown label becomes its likely spelling, and a postcode of eight digits ``NNNNN-NNN``. An id
-    whose rows are then all equal gets one row, with its ``source_rows`` and whether any of them was
-    ``repaired``.
+    An unknown label becomes its likely spelling, and a postcode of eight digits ``NNNNN-NNN``. An
+    id whose rows are then all equal gets one row, with its ``source_rows`` and whether any of them
+    was ``repaired``.
     """
     eligible = raw.where(ELIGIBLE).select(*schemas.PROPOSALS.names)
     spellings = unknown_labels(eligible, cities, standards).where("likely_label IS NOT NULL")

@@ -34,13 +34,17 @@ def series_tallies(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     columns = ["reference_date", "series_code", "series_name", "value", "source", "frequency"]
     windows = broadcast_if_small(catalog.select("series_code", "start_date", "end_date"))
-    outside = "sum(if(reference_date < start_date OR reference_date > end_date, held, 0))"
+    tallies = named(
+        incomplete="sum(incomplete)",
+        repeated_dates="count_if(held > 1)",
+        outside="sum(if(reference_date < start_date OR reference_date > end_date, held, 0))",
+    )
     return (
         observations.groupBy("series_code", "reference_date")
         .agg(*named(held="count(*)", incomplete=no_nulls("incomplete", columns).violations))
         .transform(join_groups, windows, ["series_code"], "left")
         .groupBy("series_code")
-        .agg(*named(incomplete="sum(incomplete)", repeated_dates="count_if(held > 1)", outside=outside))
+        .agg(*tallies)
         .join(catalog.select("series_code"), "series_code", "full")
     )
 

@@ -56,6 +56,6 @@ def require_usable(catalog: DataFrame) -> int:
     """The number of series in a parsed catalog, unless it would double rows or request no date."""
     undated = "count_if(start_date IS NULL OR end_date IS NULL)"
     codes = catalog.groupBy("series_code").agg(*named(held="count(*)", undated=undated))
-    size, *violations = codes.selectExpr("count(*)", "count_if(held > 1)", "sum(undated)").first()
-    raise_on_violations(dict(zip((f"catalog_{_UNIQUE_CODES}", f"catalog_{_VALID_DATES}"), violations)))
+    size, twice, bad = codes.selectExpr("count(*)", "count_if(held > 1)", "sum(undated)").first()
+    raise_on_violations({f"catalog_{_UNIQUE_CODES}": twice, f"catalog_{_VALID_DATES}": bad})
     return size

@@ -28,8 +28,8 @@ _PAIR = """from_json(
 _RECORDS = f"""CASE
     WHEN (size(_pair) = 2 AND get(get(_pair, 1), 0).data = _end) IS NOT TRUE THEN NULL
     WHEN NOT contains(array_join(_pair[0].valor, ''), 'E') THEN _pair[0]
-    ELSE zip_with(_pair[0], from_json(payload, 'ARRAY<STRUCT<valor: VARIANT>>'), (text, typed) -> if(
-        contains(text.valor, 'E') AND schema_of_variant(typed.valor) RLIKE '^(DOUBLE|DECIMAL)',
+    ELSE zip_with(_pair[0], from_json(payload, 'ARRAY<STRUCT<valor: VARIANT>>'), (text, raw) -> if(
+        contains(text.valor, 'E') AND schema_of_variant(raw.valor) RLIKE '^(DOUBLE|DECIMAL)',
         named_struct('data', text.data, 'valor', {without_exponent("text.valor")}),
         text)) END"""
 

@@ -83,7 +83,9 @@ class Warehouse:
         while self._version_file(table, number + 1).exists():
             number += 1
         self._last_seen[table] = number
-        return Version(**json.loads(self._version_file(table, number).read_text()) if number else {})
+        if not number:
+            return Version()
+        return Version(**json.loads(self._version_file(table, number).read_text()))
 
     def tables(self) -> list[str]:
         """The names of all tables."""
@@ -99,10 +101,9 @@ class Warehouse:
         """The folders of earlier versions and unfinished writes, for a retention job to judge."""
         home, used = self._home(table), set(self.version(table).folders)
         loads = {folder.split("/")[0] for folder in used}
-        stored = [path.split("/")[-1] for path in Location(self.spark, f"{home}/load=*").matches()]
-        unused = [load for load in stored if load not in loads]
-        unused += [part for load in loads for part in self._buckets(table, load) if part not in used]
-        return [f"{home}/{folder}" for folder in sorted(unused)]
+        stored = {path.split("/")[-1] for path in Location(self.spark, f"{home}/load=*").matches()}
+        buckets = {bucket for load in loads for bucket in self._buckets(table, load)}
+        return [f"{home}/{folder}" for folder in sorted((stored - loads) | (buckets - used))]
 
     def exists(self, table: str) -> bool:
         return self.version(table).number > 0
@@ -201,7 +202,9 @@ class Warehouse:
             self.replace(table, rows, label)
             return
         rows = materialize(rows)
-        keys = rows.select(*key) if cleared is None else rows.select(*key).union(cleared.select(*key))
+        keys = rows.select(*key)
+        if cleared is not None:
+            keys = keys.union(cleared.select(*key))
         touched = self._touched(current, keys)
         stored, buckets = self._read(table, touched), current.buckets
         outgrown = estimated_bytes(stored) > 2 * self.bucket_bytes * len(touched.folders)

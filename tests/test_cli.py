@@ -37,7 +37,7 @@ def test_every_command_and_query_is_documented():
     assert [name for name in all_queries() if f"`{name}`" not in listed] == []
 
 
-def test_from_invented_proposals_to_the_database(spark, run, database, tmp_path, monkeypatch, capsys):
+def test_from_invented_rows_to_the_database(spark, run, database, tmp_path, monkeypatch, capsys):
     at = f"--warehouse {tmp_path}/warehouse"
     assert run(f"generate-portfolio --data {tmp_path} --rows 60") == 0
     monkeypatch.setenv(URL_VARIABLE, database.url)

@@ -16,8 +16,10 @@ from tests.compare import assert_same_rows, duck, tuples
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 def test_the_allocation_equals_a_walk_through_the_queue(cluster_like, request, tables):
     data_dir, budget = request.getfixturevalue(tables), 4e8
-    sql = """SELECT id_proposta, regiao_incc, least(valor_financiamento_pretendido, 0.7 * custo_construcao)
-             FROM processed_proposals WHERE valor_financiamento_pretendido > 0 AND margem_inicial > 0
+    sql = """SELECT id_proposta, regiao_incc,
+                    least(valor_financiamento_pretendido, 0.7 * custo_construcao)
+             FROM processed_proposals
+             WHERE valor_financiamento_pretendido > 0 AND margem_inicial > 0
              ORDER BY margem_inicial / vgv DESC, 1, 2, 3"""
     left, in_region, expected = budget, defaultdict(lambda: 0.3 * budget), []
     for position, (name, region, fundable) in enumerate(tuples(duck(data_dir, sql)), start=1):
@@ -29,7 +31,7 @@ def test_the_allocation_equals_a_walk_through_the_queue(cluster_like, request, t
     assert left == 0 == min(in_region.values())
 
 
-def test_simulated_losses_follow_the_model_however_the_work_is_split(spark, cluster_like, awkward_dir):
+def test_simulated_losses_follow_the_model_under_any_split(spark, cluster_like, awkward_dir):
     def simulate(session):
         processed = load_processed(session, awkward_dir).repartition(3)
         return simulate_losses(processed, read_table(session, awkward_dir, "loan_outcomes"))
@@ -38,7 +40,8 @@ def test_simulated_losses_follow_the_model_however_the_work_is_split(spark, clus
     assert_same_rows(simulate(cluster_like), found)
 
     sql = """SELECT regiao_incc, 0.45 * valor_financiamento_pretendido,
-                    (count(*) FILTER (defaulted = 1) OVER alike + 1) / (count(defaulted) OVER alike + 2)
+                    (count(*) FILTER (defaulted = 1) OVER alike + 1)
+                        / (count(defaulted) OVER alike + 2)
              FROM processed_proposals LEFT JOIN loan_outcomes USING (id_proposta)
              WHERE valor_financiamento_pretendido > 0
              WINDOW alike AS (PARTITION BY cenario_viabilidade)"""

@@ -153,8 +153,8 @@ def test_raking_takes_any_number_of_cells_and_fails_if_it_runs_out_of_steps(spar
         "1 AS level",
     )
     targets = {"d0": "rising", "d1": "level", "d2": "level"}
-    totals = rake(cells, "n", targets).selectExpr("rising", "n * weight AS weighted")
-    per_target = [total / target for target, total in tuples(totals.groupBy("rising").sum("weighted"))]
+    raked = rake(cells, "n", targets).selectExpr("d0", "n * weight / rising AS relative")
+    per_target = [total for _, total in tuples(raked.groupBy("d0").sum("relative"))]
     assert per_target == pytest.approx([per_target[0]] * 50, rel=1e-9)
     with pytest.raises(JobError, match="after 1 steps"):
         rake(cells, "n", targets, max_steps=1)

@@ -96,7 +96,7 @@ def test_corrupt_proposals_can_be_inspected_but_reach_no_dashboard(spark, tmp_pa
 
 
 def test_reports_are_stored_whole_however_many_labels_they_have(spark, warehouse, tmp_path):
-    listed = [rows.proposal(cenario_viabilidade=f"label {n}", vgv=1e7 + n * 1e5) for n in range(150)]
+    listed = [rows.deal(scenario=f"label {n}", vgv=100.0 + n) for n in range(150)]
     raw = proposals.store_raw_proposals(rows.frame(spark, "proposals", listed), str(tmp_path))
     summary = proposals.publish_proposals(warehouse, raw).summary
     assert [row[:2] for row in tuples(summary)] == [(f"label {n}", 1) for n in range(149, -1, -1)]

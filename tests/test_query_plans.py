@@ -117,7 +117,7 @@ def test_quantiles_leave_the_scan_its_full_width(all_plans, query):
         (series.series_revision_history, "series_snapshots", "reference_date", 1),
     ],
 )
-def test_a_large_table_is_scanned_once_and_shuffled_sparingly(all_plans, query, table, column, shuffles):
+def test_a_table_is_scanned_once_and_shuffled_sparingly(all_plans, query, table, column, shuffles):
     plan = all_plans(query)
     assert (scans_of(plan, table), shuffles_of(plan, column)) == (1, shuffles)
 

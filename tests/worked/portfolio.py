@@ -109,7 +109,7 @@ def price_outliers():
 
 
 def selic_at_proposal_date():
-    days = [datetime(2023, 1, 1, 23), datetime(2023, 1, 2), datetime(2023, 1, 3), datetime(2030, 1, 1)]
+    days = [datetime(*day) for day in [(2023, 1, 1, 23), (2023, 1, 2), (2023, 1, 3), (2030, 1, 1)]]
     interest = [("2/1/2023", "50"), ("2/1/2023", "150"), ("3/1/2023", None), ("4/1/2023", "0")]
     return {"proposals": [deal(day=day) for day in (*days, None)], **_rates(interest)}, [
         ("a", date(2023, 1, 1), None, None, None),
@@ -173,7 +173,7 @@ def allocate_credit_budget():
     """200 may be borrowed, so the budget is 100 and a region gets 40 at most."""
     requests = [("a", "N", 50, 30), ("b", "N", 40, 30), ("c", None, 30, 25), ("c", "S", 30, 99)]
     requests += [("d", "S", 20, 35), ("e", "W", 10, 40), ("f", "W", 0, 9), ("g", "W", 9, None)]
-    listed = [deal(name, region=at, margin=margin, loan=loan) for name, at, margin, loan in requests]
+    listed = [deal(name, region=at, margin=gain, loan=loan) for name, at, gain, loan in requests]
     return {"proposals": listed}, [
         *[(1, "a", "N", 30.0, 30.0), (2, "b", "N", 30.0, 10.0), (3, "c", "S", 40.0, 40.0)],
         *[(4, "c", None, 25.0, 20.0), (5, "d", "S", 35.0, 0.0), (6, "e", "W", 40.0, 0.0)],

@@ -78,7 +78,8 @@ def scenario_migration_matrix():
         *[change(2, "a", **short_named(scenario="Apertado", loan=10.0, vgv=0.0))] * 2,
         *[change(4, "b"), change(3, "b", 1, "delete"), change(5, "new")],
     ]
-    return {"proposals": [*listed, deal("d", scenario=None, loan=8.0)], "proposal_updates": changes}, [
+    listed.append(deal("d", scenario=None, loan=8.0))
+    return {"proposals": listed, "proposal_updates": changes}, [
         ("Viável", "amended", "Apertado", 2, 0.5, 3.0, 20.0),
         ("Viável", "withdrawn", None, 1, 0.25, 4.0, 0.0),
         ("Viável", "untouched", "Viável", 1, 0.25, 0.0, 0.0),

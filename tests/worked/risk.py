@@ -14,10 +14,9 @@ def _margin_only(name: str, margin: float | None, **fields) -> dict:
 
 
 def _loans(*listed: tuple[float | None, int | None]) -> dict:
-    return {
-        "proposals": [_margin_only(str(n), margin) for n, (margin, _) in enumerate(listed)],
-        "loan_outcomes": [{"id_proposta": str(n), "defaulted": d} for n, (_, d) in enumerate(listed)],
-    }
+    proposals = [_margin_only(str(n), margin) for n, (margin, _) in enumerate(listed)]
+    outcomes = [{"id_proposta": str(n), "defaulted": bad} for n, (_, bad) in enumerate(listed)]
+    return {"proposals": proposals, "loan_outcomes": outcomes}
 
 
 def kpi_weight_of_evidence():
@@ -32,7 +31,7 @@ def kpi_weight_of_evidence():
 
 
 def kpi_discrimination():
-    """Of six pairs the bad loan wins none and ties one; at 20 all bad and a third of good are in."""
+    """Of six pairs the bad loan ties one and wins none; 20 covers all bad and a third of good."""
     tables = _loans((10, 1), (20, 1), (20, 0), (30, 0), (40, 0), (None, 1), (5, None))
     return tables, [(MARGIN, 3, 2, 1 / 12, 2 / 3), *((kpi, 0, 0, None, None) for kpi in OTHER_KPIS)]
 
@@ -48,7 +47,7 @@ def kpi_population_drift():
 
 
 def default_rate_by_vintage():
-    """Wilson's bounds are z²/(1 + z²) for none of one, and (1 ± z/sqrt(2 + z²))/2 for one of two."""
+    """Wilson's bounds: z²/(1 + z²) for none of one, (1 ± z/sqrt(2 + z²))/2 for one of two."""
     listed = [deal("a", day=datetime(2023, 1, 1)), deal("b", day=datetime(2023, 3, 31))]
     listed += [deal("b", day=None, scenario=None), deal("c"), deal("d")]
     outcomes = [{"id_proposta": name, "defaulted": d} for name, d in zip("abc", (1, 0, None))]

@@ -8,7 +8,7 @@ FIRST, SECOND, THIRD = "20240131_235959", "20240301_000000", "20240315_120000"
 
 
 def _newest(*configured: tuple[dict, list]) -> dict:
-    landed = [row for entry, records in configured for row in snapshot(entry["code"], THIRD, records)]
+    landed = [row for entry, held in configured for row in snapshot(entry["code"], THIRD, held)]
     return {"series_config": [entry for entry, _ in configured], "series_snapshots": landed}
 
 
