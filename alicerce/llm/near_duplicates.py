@@ -4,12 +4,13 @@ Documents that share a band are candidates. A candidate pair must first pass the
 sketches, and is then confirmed on the full shingle sets. No step lists all pairs of a bucket:
 
 1. Documents with equal sets are represented by one of them.
-2. Each member of a bucket is compared with the bucket's leader, which joins most of a group of
-   copies with work in proportion to its size.
-3. Buckets that still span several components are searched for the remaining links, in tiles of
-   bounded size. Members of the largest component are not compared with each other, and a document
-   with too many shingles of its own to be linked at all, like one that only quotes a common passage,
-   takes no part.
+2. The least member of a bucket is its leader, and all buckets of one leader form a neighbourhood.
+   Its members are compared with the leader, which joins most of a group of copies with work in
+   proportion to its size.
+3. Neighbourhoods that still span several components are searched for the remaining links, in tiles
+   of bounded size. Members of the largest component are not compared with each other, and a
+   document with too many shingles of its own to be linked at all, like one that only quotes a
+   common passage, takes no part.
 """
 
 from collections.abc import Iterator
@@ -65,11 +66,11 @@ def _verdicts(documents: Documents, scheme: MinHashScheme, tile_shingles: int) -
         )
     )
     copies = _equal_sets(nodes)
-    members = _shared_buckets(nodes.join(broadcast_if_small(copies), "node", "left_anti"))
+    members = _neighbourhoods(nodes.join(broadcast_if_small(copies), "node", "left_anti"))
     profiles = _profiles(documents, nodes, members, scheme)
     stars = connected_components(_links_to_leaders(members, profiles, scheme))
     members, profiles = _unsettled(members, stars, profiles, scheme)
-    remaining = _links_in_tiles(members, profiles, scheme, tile_shingles)
+    remaining = materialize(_links_in_tiles(members, profiles, scheme, tile_shingles))
     components = connected_components(copies.union(stars).union(remaining))
 
     labelled = materialize(
@@ -92,7 +93,7 @@ def _verdicts(documents: Documents, scheme: MinHashScheme, tile_shingles: int) -
 
 
 def _with_leaders(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of groups with several, each with its group's ``size`` and least node as ``leader``."""
+    """The rows of groups with several, each with its group's least node as ``leader``."""
     groups = rows.groupBy(*keys).agg(*named(leader="min(node)", size="count(*)"))
     return rows.join(broadcast_if_small(groups.where("size > 1")), keys)
 
@@ -102,19 +103,19 @@ def _equal_sets(nodes: DataFrame) -> DataFrame:
     return materialize(grouped.where("node <> leader").select("node", "leader"))
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
+def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
-    return materialize(_with_leaders(placed, ["bucket"]))
+    return materialize(_with_leaders(placed, ["bucket"]).select("node", "leader").distinct())
 
 
 def _profiles(
     documents: Documents, nodes: DataFrame, members: DataFrame, scheme: MinHashScheme
 ) -> DataFrame:
-    """The bands, odd sketch and full set of each document that shares a bucket."""
+    """The odd sketch and full set of each document that shares a bucket."""
     wanted = nodes.join(broadcast_if_small(members.select("node").distinct()), "node", "left_semi")
-    texts = documents.texts_of(materialize(wanted.select(*DOCUMENT_KEY, "node", "bands", "parity")))
+    texts = documents.texts_of(materialize(wanted.select(*DOCUMENT_KEY, "node", "parity")))
     shingles = blockwise(scheme.shingle_sets, "ARRAY<BIGINT>")("text").alias("shingles")
-    return materialize(texts.select("node", "bands", "parity", shingles))
+    return materialize(texts.select("node", "parity", shingles))
 
 
 def _links_to_leaders(members: DataFrame, profiles: DataFrame, scheme: MinHashScheme) -> DataFrame:
@@ -126,7 +127,7 @@ def _links_to_leaders(members: DataFrame, profiles: DataFrame, scheme: MinHashSc
     distance = "aggregate(zip_with(own, other, (a, b) -> bit_count(a ^ b)), 0, (a, b) -> a + b)"
     common, percent = "size(array_intersect(own, other))", scheme.percent
     confirmed = f"{100 + percent}L * {common} >= {percent}L * (size(own) + size(other))"
-    pairs = members.where("node <> leader").select("node", "leader").distinct()
+    pairs = members.where("node <> leader")
     close = materialize(passing(pairs, "parity", f"{distance} <= {scheme.max_distance}"))
     return passing(close, "shingles", confirmed)
 
@@ -134,16 +135,15 @@ def _links_to_leaders(members: DataFrame, profiles: DataFrame, scheme: MinHashSc
 def _unsettled(
     members: DataFrame, stars: DataFrame, profiles: DataFrame, scheme: MinHashScheme
 ) -> tuple[DataFrame, DataFrame]:
-    """The bucket members that may yet be linked to another component, and their profiles."""
+    """The members that may yet be linked to another component, and their profiles."""
     placed = materialize(
-        members.where("size > 2")
-        .join(broadcast_if_small(stars), "node", "left")
-        .select("bucket", "node", *named(component="coalesce(component, node)"))
-    )
-    mixed = placed.groupBy("bucket").agg(*named(mixed="min(component) < max(component)"))
-    contested = materialize(
-        placed.join(broadcast_if_small(mixed.where("mixed")), "bucket", "left_semi")
+        members.join(broadcast_if_small(stars), "node", "left").select(
+            "leader", "node", *named(component="coalesce(component, node)")
+        )
     )
+    is_mixed = named(mixed="count(*) > 2 AND min(component) < max(component)")
+    mixed = broadcast_if_small(placed.groupBy("leader").agg(*is_mixed).where("mixed"))
+    contested = materialize(placed.join(mixed, "leader", "left_semi"))
     involved = broadcast_if_small(contested.select("node").distinct())
     sets = materialize(profiles.join(involved, "node", "left_semi"))
 
@@ -167,14 +167,14 @@ def _unsettled(
 def _links_in_tiles(
     members: DataFrame, profiles: DataFrame, scheme: MinHashScheme, tile_shingles: int
 ) -> DataFrame:
-    """Hash each bucket's members into blocks, and search every pair of blocks that needs it.
+    """Hash each neighbourhood into blocks, and search every pair of blocks that needs it.
 
-    The first ``minor`` blocks hold the members outside the bucket's largest component.
+    The first ``minor`` blocks hold the members outside its largest component.
     """
     layout = (
-        members.groupBy("bucket", "component")
+        members.groupBy("leader", "component")
         .agg(*named(weight="sum(weight)"))
-        .groupBy("bucket")
+        .groupBy("leader")
         .agg(
             *named(
                 largest="max(struct(weight, component)).component",
@@ -194,17 +194,17 @@ def _links_in_tiles(
         return pa.table([tile["node"].take(ends) for ends in rows.T], ["node", "other"])
 
     return (
-        members.join(broadcast_if_small(layout), "bucket")
-        .select("bucket", "node", "component", *named(block=block, partner=partners))
+        members.join(broadcast_if_small(layout), "leader")
+        .select("leader", "node", "component", *named(block=block, partner=partners))
         .join(profiles, "node")
-        .withColumn("tile", F.expr("shiftleft(least(block, partner), 32) | greatest(block, partner)"))
-        .groupBy("bucket", "tile")
+        .select("*", *named(low="least(block, partner)", high="greatest(block, partner)"))
+        .groupBy("leader", "low", "high")
         .applyInArrow(search, "node BIGINT, other BIGINT")
     )
 
 
 class _Tile:
-    """The documents of two blocks of one bucket, or of a single block."""
+    """The documents of two blocks of one neighbourhood, or of a single block."""
 
     def __init__(self, rows: pa.Table, percent: int):
         self._rows, self._percent = rows.combine_chunks().to_batches()[0], percent
@@ -217,15 +217,12 @@ class _Tile:
     def links(self, max_distance: int) -> Iterator[tuple[int, int]]:
         """Enough confirmed pairs of rows to join all components that the tile's candidates join."""
         block, partner = self._rows["block"].to_numpy(), self._rows["partner"].to_numpy()
-        parity, bands = self._matrix("parity"), self._matrix("bands")
-        # A pair that also shares an earlier band is left to that band's bucket.
-        earlier = bands[:, : (bands[0] == self._rows["bucket"][0].as_py()).argmax()]
+        parity = self._rows["parity"].flatten().to_numpy().view(np.uint64).reshape(len(block), -1)
         components, across = self._components, np.flatnonzero(block >= partner)
         for row in np.flatnonzero(block <= partner):
             others = across[across > row] if block[row] == partner[row] else across
             others = others[components[others] != components[row]]
-            others = others[(earlier[others] != earlier[row]).all(axis=1)]
-            distance = np.bitwise_count((parity[others] ^ parity[row]).view(np.uint64)).sum(axis=1)
+            distance = np.bitwise_count(parity[others] ^ parity[row]).sum(axis=1)
             others = others[np.argsort(distance)[: (distance <= max_distance).sum()]]
             # The closest come first: one link makes the rest of its component unnecessary.
             count = 1
@@ -236,9 +233,6 @@ class _Tile:
                         components[components == components[other]] = components[row]
                         yield row, other
 
-    def _matrix(self, column: str) -> np.ndarray:
-        return self._rows[column].flatten().to_numpy().reshape(len(self._rows), -1)
-
     def _confirm(self, row: int, others: np.ndarray) -> np.ndarray:
         own, sizes = self._shingles[self._offsets[row] : self._offsets[row + 1]], self._sizes[others]
         self._held[own] = True
