@@ -3,6 +3,7 @@
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -10,14 +11,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from alicerce.llm.arrays import Block, block_slices, byte_class, offsets_of, ranges, slices_of
+from alicerce.llm.arrays import Block, block_slices, byte_class, offsets_of, ranges
 
 TOKEN_ID = np.dtype("<u4")
 
 _WORDS_PER_CALL = 1 << 10
-_WORDS_PER_GATHER = 1 << 16
-_LETTER = byte_class(string.ascii_letters)
+_BLOCK_BYTES = 1 << 20
 _MARK = byte_class(".,;:!?")
+# The letters of Latin-1, whose normal form and lower case do not depend on their neighbours.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_ENDS_LETTER = np.zeros((256, 256), bool)
+_ENDS_LETTER[:, list(string.ascii_letters.encode())] = True
+_ENDS_LETTER[0xC3, [letter.encode()[-1] for letter in _LETTERS]] = True
 # A control character, which as a word of its own shows where the ids of other words end.
 _DIVIDER = " \x01 "
 
@@ -55,42 +60,50 @@ class Encoder:
             return self._encode_by_word(texts)
         return (self._encode_whole(text.as_py()) for text in texts)
 
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How each Latin-1 letter reaches the model, once it is normalised and pre-tokenized."""
+        normalised = self._tokenizer.normalizer.normalize_str(" ".join(_LETTERS))
+        pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(normalised)
+        return {ord(letter): piece for letter, (piece, _) in zip(_LETTERS, pieces, strict=True)}
+
     def _encode_whole(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, TOKEN_ID)
 
     def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        words = pa.concat_arrays([_split_words(texts[part]) for part in block_slices(texts)])
-        counts, words = words.value_lengths().to_numpy(), words.flatten().dictionary_encode()
-        ids, starts, sizes = self._encode_words(words.dictionary)
-        entries, bounds = words.indices.to_numpy(), offsets_of(counts)
-        for part in slices_of(counts, _WORDS_PER_GATHER):
-            used = entries[bounds[part.start] : bounds[part.stop]]
-            cuts = offsets_of(sizes[used])[offsets_of(counts[part])[1:-1]]
+        blocks = [_split_words(texts[part]) for part in block_slices(texts, _BLOCK_BYTES)]
+        words = pa.chunked_array([own.dictionary for own, _ in blocks]).dictionary_encode()
+        pa.default_memory_pool().release_unused()
+        ids, starts, sizes = self._encode_words(words.chunk(0).dictionary)
+        for (own, counts), shared in zip(blocks, words.chunks, strict=True):
+            used = shared.indices.to_numpy()[own.indices.to_numpy()]
+            cuts = offsets_of(sizes[used])[offsets_of(counts)[1:-1]]
             yield from np.split(ids[ranges(starts[used], sizes[used])], cuts)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all words, and where each word's ids start and how many they are."""
-        folded = pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words)
-        folded = folded.dictionary_encode()
-        plain = pc.ascii_is_alpha(folded.dictionary).to_numpy(zero_copy_only=False)
+        plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
         encoded = []
         for chosen, encode in (~plain, self._encode_divided), (plain, self._encode_plain):
-            kind = folded.dictionary.filter(chosen)
+            kind = words.filter(chosen)
             calls = range(0, len(kind), _WORDS_PER_CALL)
             encoded += [encode(kind.slice(at, _WORDS_PER_CALL).to_pylist()) for at in calls]
         ids, sizes = map(np.concatenate, zip(*encoded))
-        place = np.argsort(np.argsort(plain, kind="stable"))[folded.indices.to_numpy()]
+        place = np.argsort(np.argsort(plain, kind="stable"))
         return ids, offsets_of(sizes)[place], sizes[place]
 
     def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, list[int]]:
-        """Words of a to z need no normalising or splitting, so they go straight to the model."""
-        tokens = list(map(self._tokenizer.model.tokenize, words))
-        ids = [token.id for word in tokens for token in word]
-        return np.array(ids, TOKEN_ID), list(map(len, tokens))
+        """Words of Latin-1 letters need no splitting, so they go straight to the model."""
+        spelt = " ".join(words).translate(self._spelling).split(" ")
+        ids, sizes = [], []
+        for tokens in map(self._tokenizer.model.tokenize, spelt):
+            ids += [token.id for token in tokens]
+            sizes.append(len(tokens))
+        return np.array(ids, TOKEN_ID), sizes
 
     def _encode_divided(self, words: list[str]) -> tuple[np.ndarray, list[int]]:
-        """Other words are tokenized as one text, or singly if one yields the divider's id itself."""
+        """Other words are tokenized as one text, or singly if one yields the divider's id."""
         ids = self._encode_whole(_DIVIDER.join([*words, ""]))
         ends = np.flatnonzero(np.isin(ids, self._divider))
         if len(ends) == len(words):
@@ -99,10 +112,12 @@ class Encoder:
         return np.concatenate(apart), list(map(len, apart))
 
 
-def _split_words(texts: pa.Array) -> pa.Array:
-    """Lists of words, with the punctuation that follows a letter set apart."""
+def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, with the punctuation that follows a letter set apart, and each text's count."""
     block = Block.of(texts)
-    cuts = np.flatnonzero(_LETTER.take(block.data[:-1]) & _MARK.take(block.data[1:])) + 1
+    marks = np.flatnonzero(_MARK.take(block.data[2:])) + 2
+    cuts = marks[_ENDS_LETTER[block.data[marks - 2], block.data[marks - 1]]]
     offsets = block.offsets + np.searchsorted(cuts, block.offsets)
     spaced = Block(np.insert(block.data, cuts, ord(" ")), offsets)
-    return pc.ascii_split_whitespace(spaced.to_arrow().view(pa.string()))
+    words = pc.ascii_split_whitespace(spaced.to_arrow().view(pa.string()))
+    return words.flatten().dictionary_encode(), words.value_lengths().to_numpy()
