@@ -1,8 +1,8 @@
 """Preparing text corpora for language-model training: extraction, filters, deduplication, packing.
 
-Operators take a DataFrame with an integer ``doc_id`` and a ``text`` (or a ``url`` and its ``html``).
-Unless they say otherwise they return its rows and columns with their own columns added. An input
-column with the name of an added one is replaced, and no other name is reserved.
+Operators take a DataFrame with an integer ``doc_id`` and a ``text`` (or a ``url`` and its
+``html``). Unless they say otherwise they return its rows and columns with their own columns added.
+An input column with the name of an added one is replaced, and no other name is reserved.
 """
 
 import sys

@@ -169,7 +169,7 @@ class Block:
         return pa.Array.from_buffers(pa.binary(), len(self.offsets) - 1, buffers)
 
     def windows(self, dtype: np.dtype | str) -> np.ndarray:
-        """The value of type ``dtype`` that starts at each byte, and at the end, padded with zeros."""
+        """The ``dtype`` value that starts at each byte, and at the end, padded with zeros."""
         padded = np.concatenate([self.data, np.zeros(np.dtype(dtype).itemsize, np.uint8)])
         return np.ndarray(len(self.data) + 1, dtype, padded, strides=(1,))
 

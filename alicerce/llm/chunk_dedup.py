@@ -1,9 +1,9 @@
 """Substring deduplication by content-defined chunks.
 
 A gear hash rolls over each text, and a chunk starts wherever it is lower than at every nearby
-position. A cut thus depends on a few dozen bytes around it and on nothing else: a passage falls into
-the same chunks wherever it stands, and an insertion disturbs only the chunks next to it. Chunks are
-compared by digest, and all but the earliest occurrence of each are repeats.
+position. A cut thus depends on a few dozen bytes around it and on nothing else: a passage falls
+into the same chunks wherever it stands, and an insertion disturbs only the chunks next to it.
+Chunks are compared by digest, and all but the earliest occurrence of each are repeats.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,7 @@ _CHUNKS = "doc_order BIGINT, variant BIGINT, start BIGINT, chunk BINARY, seen BO
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """``hash = (hash << 1) + gear[byte]`` in 16 bits after every byte, in four whole-array steps."""
+    """``hash = (hash << 1) + gear[byte]`` in 16 bits after every byte, in four array steps."""
     hashes = _GEAR.take(data)
     for reach in (1, 2, 4, 8):
         hashes[reach:] += hashes[:-reach] << reach

@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alicerce.functions.expressions import named, unused_name
-from alicerce.llm.arrays import Block, Spans, list_array, offsets_of, ranges, sequence_hashes
+from alicerce.llm.arrays import (
+    Block,
+    Spans,
+    list_array,
+    offsets_of,
+    owners_of,
+    ranges,
+    sequence_hashes,
+)
 from alicerce.llm.corpus import VALID_TEXT, blockwise
 from alicerce.llm.wand import BlockMaxIndex
 from alicerce.operators.joins import broadcast_if_small
@@ -55,7 +63,7 @@ class LeakCriteria:
 
 
 def split_last_sentence(items: DataFrame) -> DataFrame:
-    """For items with only a ``text``: its last sentence is the ``answer``, the rest the ``question``.
+    """Take the last sentence of an item's ``text`` as ``answer``, and the rest as ``question``.
 
     A single sentence is a question without an answer.
     """
@@ -130,7 +138,8 @@ def _tokenize_items(items: DataFrame, criteria: LeakCriteria) -> DataFrame:
     def segments(terms: str) -> str:
         parts = f"greatest(ceil(size({terms}) / {criteria.segment_terms}), 1)"
         length = f"ceil(size({terms}) / {parts})"
-        return f"transform(sequence(0, {parts} - 1), i -> slice({terms}, 1 + i * {length}, {length}))"
+        part = f"slice({terms}, 1 + i * {length}, {length})"
+        return f"transform(sequence(0, {parts} - 1), i -> {part})"
 
     # A question that is the lesser part of its item must be retrievable without the answer.
     asked = f"if(size(question) < size(answer), {segments('question_terms')}, array())"
@@ -167,7 +176,8 @@ def _postings(items: DataFrame, criteria: LeakCriteria, segments: int, terms: in
         *named(idf=f"ln(1 + ({segments} - count(*) + 0.5D) / (count(*) + 0.5D))")
     )
     k1, b = f"{criteria.k1}D", f"{criteria.b}D"
-    weight = f"idf * tf * ({k1} + 1) / (tf + {k1} * (1 - {b} + {b} * length * {segments} / {terms}))"
+    relative_length = f"length / {terms} * {segments}"
+    weight = f"idf * tf * ({k1} + 1) / (tf + {k1} * (1 - {b} + {b} * {relative_length}))"
     impact = f"{weight} / sum({weight}) OVER (PARTITION BY item, segment)"
     weighted = frequencies.join(broadcast_if_small(rarity), "term")
     return materialize(weighted.select("item", "segment", "term", *named(impact=impact)))
@@ -217,8 +227,9 @@ class _Shard:
         first_passage, step = offsets_of(counts // stride + 1), (at - bounds[text]) // stride
         passages = first_passage[text] + np.stack([step, np.maximum(step - 1, 0)])
         hits = self._index.retrieve(passages.ravel(), np.tile(numbers, 2), self._criteria.min_score)
+        text_of_passage = owners_of(np.diff(first_passage))
         return {
-            (int(first_passage.searchsorted(passage, "right")) - 1, self._row_of_entry[entry]): score
+            (text_of_passage[passage], self._row_of_entry[entry]): score
             for passage, entry, score in sorted(hits, key=lambda hit: hit[2])
         }
 

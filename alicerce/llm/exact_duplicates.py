@@ -81,7 +81,7 @@ def _judge(
 
 
 def _surviving_ids(docs: DataFrame, content: Column, prefix_bytes: int) -> DataFrame:
-    """The ``doc_order`` of the rows that share their length, and then their opening, with another."""
+    """The ``doc_order`` of the rows that share their length, then their opening, with others."""
     survivors = materialize(
         docs.select(*named(doc_order=DOC_ORDER), content.alias("content")).select(
             "doc_order",

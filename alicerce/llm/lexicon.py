@@ -72,7 +72,8 @@ class WordTable:
         spare = np.maximum(self.counts - width, 0)
         per_text = -(-spare // stride) + 1
         text = owners_of(per_text)
-        starts = offsets_of(self.counts)[text] + np.minimum(ranges(0, per_text) * stride, spare[text])
+        within = np.minimum(ranges(0, per_text) * stride, spare[text])
+        starts = offsets_of(self.counts)[text] + within
         padded, lengths = np.append(self.tokens, np.zeros(width, np.int32)), self.counts[text]
         return np.stack([padded[starts + at] * (at < lengths) for at in range(width)]), per_text
 
@@ -105,8 +106,10 @@ class Lexicon:
     grams: np.ndarray
 
     @classmethod
-    def learn(cls, table: WordTable, labels: np.ndarray) -> tuple["Lexicon", np.ndarray, np.ndarray]:
-        """The commonest and the most telling features, and the evidence of its words and n-grams."""
+    def learn(
+        cls, table: WordTable, labels: np.ndarray
+    ) -> tuple["Lexicon", np.ndarray, np.ndarray]:
+        """The commonest and most telling features, and the evidence of each word and n-gram."""
         holders = np.stack([table.holders(labels == label) for label in (0, 1)])
         words, word_evidence = _select(table.word_codes(), holders)
         selected = []

@@ -2,11 +2,10 @@
 
 An odd sketch (Mitzenmacher, Pagh and Pham, "Efficient Estimation for High Similarities Using Odd
 Sketches", 2014) flips one bit for each MinHash sample. Samples that two documents share cancel in
-the XOR of their sketches, so its population count measures only their few differences: 64 bytes tell
-high similarities about as precisely as the 1,024 bytes of samples that they fold.
+the XOR of their sketches, so its population count measures only their few differences: 64 bytes
+tell high similarities about as precisely as the 1,024 bytes of samples that they fold.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +31,8 @@ class MinHashScheme:
     """Documents are linked when they share ``percent`` of their shingles of ``shingle_words``.
 
     The bands and the cut-off on sketches are derived so that each of them loses a pair right at the
-    threshold with a probability of about ``miss_rate`` at most, and more similar pairs far less often.
+    threshold with a probability of about ``miss_rate`` at most, and more similar pairs far less
+    often.
     """
 
     shingle_words: int = 5

@@ -234,7 +234,8 @@ class _Tile:
                         yield row, other
 
     def _confirm(self, row: int, others: np.ndarray) -> np.ndarray:
-        own, sizes = self._shingles[self._offsets[row] : self._offsets[row + 1]], self._sizes[others]
+        own = self._shingles[self._offsets[row] : self._offsets[row + 1]]
+        sizes = self._sizes[others]
         self._held[own] = True
         shared = self._held[self._shingles[ranges(self._offsets[others], sizes)]]
         self._held[own] = False

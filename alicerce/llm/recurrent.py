@@ -1,8 +1,8 @@
 """A bidirectional GRU with attention pooling, with its gradients and its optimiser, in numpy.
 
 The network reads windows of tokens, given as a matrix with one column per window whose entries are
-rows of a table of input vectors. Arrays inside are indexed by step, gate (update, reset, candidate),
-direction, window and unit, in that order, so both directions advance in the same calls.
+rows of a table of input vectors. Arrays inside are indexed by step, gate (update, reset,
+candidate), direction, window and unit, in that order, so both directions advance in the same calls.
 """
 
 import numpy as np
@@ -38,7 +38,11 @@ class ForwardPass:
     """The ``log_odds`` of each window. With ``for_training``, :meth:`gradients` can follow."""
 
     def __init__(
-        self, weights: Parameters, vectors: np.ndarray, tokens: np.ndarray, for_training: bool = False
+        self,
+        weights: Parameters,
+        vectors: np.ndarray,
+        tokens: np.ndarray,
+        for_training: bool = False,
     ):
         self._weights, self._vectors, self._tokens = weights, vectors, tokens
         self._steps: list[tuple[np.ndarray, ...]] = []
@@ -87,7 +91,7 @@ class ForwardPass:
         return found, attention * of_pooled + of_keys @ weights["attention"].T
 
     def _through_time(self, of_states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The slope in every projected input, by gate and direction, and in the recurrent weights."""
+        """The slope in every projected input, and in the recurrent weights."""
         forward, backward = np.split(of_states, 2, axis=2)
         incoming, recurrent = np.stack([forward, backward[::-1]], 1), self._weights["recurrent"]
         of_reads = np.empty((3, 2, *forward.shape), forward.dtype)

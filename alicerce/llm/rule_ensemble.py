@@ -1,4 +1,4 @@
-"""Sparse rule ensembles, after Friedman and Popescu, "Predictive Learning via Rule Ensembles" (2008).
+"""Sparse rule ensembles (Friedman and Popescu, "Predictive Learning via Rule Ensembles", 2008).
 
 Shallow boosted trees propose rules: the path to each of their nodes is a conjunction of thresholds.
 A lasso logistic regression keeps a few of them, and those become one Spark expression.

@@ -11,7 +11,7 @@ HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
 
 
 def usable_labels(labels: DataFrame, column: str) -> DataFrame:
-    """One ``label`` per ``doc_id``; nulls, values other than 0 or 1 and contradictions are left out."""
+    """One ``label`` per ``doc_id``, without nulls, contradictions or values other than 0 and 1."""
     return (
         labels.select("doc_id", F.col(column).cast("int").alias("label"))
         .where("doc_id IS NOT NULL AND label IN (0, 1)")

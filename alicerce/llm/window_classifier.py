@@ -100,7 +100,7 @@ class WindowClassifier:
         bounds, classes = offsets_of(per_text), [np.flatnonzero(labels == each) for each in (0, 1)]
         of_network, of_vectors = Adam(self.weights), Adam(self.weights)
         for search in range(plan.searches):
-            suspicion = self._log_odds(inputs, windows) if search else self._evidence(inputs, windows)
+            suspicion = (self._log_odds if search else self._evidence)(inputs, windows)
             worst = np.lexsort((suspicion, owners_of(per_text)))[bounds[1:] - 1]
             for step in range(plan.steps_per_search):
                 texts = np.concatenate(list(map(random.choice, classes, plan.batch_windows)))
@@ -117,18 +117,16 @@ class WindowClassifier:
                 of_network.step(network, plan.learning_rate * remaining)
                 of_vectors.step(vectors, plan.vector_learning_rate * remaining)
 
-    def _vectors(self, inputs: WordInputs) -> np.ndarray:
+    def _vectors(self, inputs: WordInputs, coordinates: slice = slice(None)) -> np.ndarray:
         """Each word's own vector, followed by the scaled sum of its n-grams' vectors."""
+        words, grams = (self.weights[name][:, coordinates] for name in ("words", "grams"))
         counts = np.diff(inputs.gram_offsets)
-        grams = scatter_rows(self.weights["grams"][inputs.gram_rows], owners_of(counts), len(counts))
-        return np.hstack([self.weights["words"][inputs.word_rows], grams * _GRAM_SCALE])
+        spelt = scatter_rows(grams[inputs.gram_rows], owners_of(counts), len(counts))
+        return np.hstack([words[inputs.word_rows], spelt * _GRAM_SCALE])
 
     def _evidence(self, inputs: WordInputs, windows: np.ndarray) -> np.ndarray:
         """The evidence of the most suspicious word in each window, before anything is learnt."""
-        words = owners_of(np.diff(inputs.gram_offsets))
-        spelt = np.bincount(words, self.weights["grams"][inputs.gram_rows, 0], len(inputs.word_rows))
-        evidence = self.weights["words"][inputs.word_rows, 0] + spelt * _GRAM_SCALE
-        return evidence.astype(np.float32)[windows].max(axis=0)
+        return self._vectors(inputs, slice(1)).sum(axis=1)[windows].max(axis=0)
 
     def _log_odds(self, inputs: WordInputs, windows: np.ndarray) -> np.ndarray:
         found = []

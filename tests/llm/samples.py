@@ -20,7 +20,8 @@ def words(seed: int, count: int) -> list[str]:
 def prose(seed: int, count: int) -> str:
     """Sentences of ten words, five to a line."""
     endings = {9: ". ", 19: ". ", 29: ". ", 39: ". ", 49: ".\n"}
-    return "".join(word + endings.get(at % 50, " ") for at, word in enumerate(words(seed, count)))[:-1]
+    ended = (word + endings.get(at % 50, " ") for at, word in enumerate(words(seed, count)))
+    return "".join(ended)[:-1]
 
 
 def edited(text: str, seed: int, changes: int) -> str:

@@ -21,7 +21,8 @@ def test_the_longest_spelling_stays_then_the_smallest_id(cluster_like):
     assert_same_rows(
         marked,
         [
-            *[(1, 2, 3, False), (2, 2, 3, True), (3, 2, 3, False), (4, 4, 1, True), (5, 5, 1, True)],
+            *[(1, 2, 3, False), (2, 2, 3, True), (3, 2, 3, False)],
+            *[(4, 4, 1, True), (5, 5, 1, True)],
             *[(6, 6, 2, True), (7, 6, 2, False), (8, 10, 3, False), (9, 10, 3, False)],
             *[(10, 10, 3, True), (11, 11, 2, True), (12, 12, 1, True), (13, 11, 2, False)],
             (-14, -14, 1, True),
@@ -45,12 +46,13 @@ def test_only_texts_that_share_length_and_opening_are_hashed_in_full(spark, monk
     sha2 = F.sha2
 
     def refusing_singles(content, bits):
-        return sha2(F.when(content.startswith("same"), content).otherwise(F.raise_error("no")), bits)
+        allowed = F.when(content.startswith("same"), content)
+        return sha2(allowed.otherwise(F.raise_error("hashed in full")), bits)
 
     monkeypatch.setattr(exact_duplicates.F, "sha2", refusing_singles)
     texts = ["same1", "same2", "same2", "othr1", "another length"]
     assert drop_exact_duplicates(documents(spark, enumerate(texts)), prefix_bytes=4).count() == 4
-    with pytest.raises(Exception, match="no"):
+    with pytest.raises(Exception, match="hashed in full"):
         drop_exact_duplicates(documents(spark, enumerate([*texts, "othr2"])), prefix_bytes=4)
 
 

@@ -51,7 +51,7 @@ def test_a_hot_group_around_the_threshold_matches_brute_force(cluster_like, sche
     texts = [edited(base, seed, 1 + seed % 4) for seed in range(120)]
     texts += [edited(text, 500 + seed, 1) for seed, text in enumerate(texts[3:40:4])]
     texts += [f"{passage} {prose(100 + seed, 5 + seed)}" for seed in range(50)]
-    texts += itertools.accumulate(range(900, 930), lambda t, s: edited(t, s, 2), initial=prose(3, 150))
+    texts += itertools.accumulate([prose(3, 150), *range(900, 930)], lambda t, s: edited(t, s, 2))
     texts += [texts[7].upper(), texts[7], *(prose(seed, 40) for seed in range(200, 220))]
     expected = brute_force(texts, scheme)
     marked = mark_near_duplicates(documents(cluster_like, enumerate(texts)), scheme, tile_shingles)

@@ -18,7 +18,7 @@ from tests.llm.samples import documents, prose
 
 TRICKY = ["a", "B", "It", "'s", "'", ".", ",", "!?", "7", " ", "\n", "\x01", "\x1c", "İ", "Σ", "語"]
 TRICKY += ["\N{COMBINING ACUTE ACCENT}", "\N{COMBINING DOT ABOVE}", "\N{COMBINING CARON}", "I", "J"]
-TRICKY += ["\N{NO-BREAK SPACE}", "<|endoftext|>", "<|ENDOFTEXT|>", "\0", "🙂"]
+TRICKY += ["\N{NO-BREAK SPACE}", "<|endoftext|>", "<|ENDOFTEXT|>", "\0", "🙂", "É", "ß", "×"]
 
 
 def vocabulary(name: str = queries.TOKENIZER_FILE, by_word: bool = True) -> Vocabulary:
@@ -61,13 +61,15 @@ def test_best_fit_takes_the_tightest_window_and_emits_the_fullest():
     ]
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_sequences_give_back_every_document(cluster_like, name, by_word):
     texts = [None, "", "twice", "twice", prose(0, 20_000), *(prose(n, n % 40) for n in range(150))]
     words = vocabulary(name, by_word)
     docs = samples.with_clashing_columns(documents(cluster_like, enumerate(texts), partitions=5))
     pieces = pack_documents(docs, words, 2, capacity=100, open_windows=4, merge_tasks=2)
-    sequences = dict(assemble_sequences(pieces, 100, pad_id=-1).select("sequence_id", "ids").collect())
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(pieces, 100, -1).collect()}
 
     restored: list[list[int]] = [[] for _ in texts]
     for piece in pieces.orderBy("start").collect():
