@@ -63,10 +63,16 @@ class Element:
 
 @dataclass
 class TextBlock:
+    """A line of the page's text, with the number of its characters that lie outside links."""
+
     text: str
-    mostly_links: bool
+    prose: int
     element: Element
 
+    @property
+    def mostly_links(self) -> bool:
+        return 2 * self.prose < len(self.text)
+
 
 class Outline:
     """Reads any markup, however broken or deep. Elements are listed before their children."""
@@ -145,9 +151,9 @@ class Outline:
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.blocks.append(TextBlock(text, 2 * self._linked > len(text), self._current))
+            self.blocks.append(TextBlock(text, max(len(text) - self._linked, 0), self._current))
             self._current.parts.append(text)
-            self._current.prose += max(len(text) - self._linked, 0)
+            self._current.prose += self.blocks[-1].prose
         self._pieces, self._linked = [], 0
 
 

@@ -1,11 +1,12 @@
 """Main-text extraction from web pages by removing each site's template.
 
 Every element subtree is hashed, Spark counts the hashes per host, and subtrees that recur across
-many of the host's pages are deleted. Beside the article a subtree also recurs when only its place in
-the layout does, which catches menus, adverts and comments whose words change from page to page.
+many of the host's pages are deleted. Beside the article a subtree also recurs when only its place
+in the layout does, which catches menus, adverts and comments whose words change from page to page.
 What recurs too rarely to be counted, as on a host with one page, is then removed by its markup.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 
 import pyarrow as pa
@@ -71,10 +72,10 @@ def extract_main_text(
 ) -> DataFrame:
     """Add the main ``text`` of each row's whole ``html``: its blocks in order, one per line.
 
-    ``templates`` defaults to :func:`site_templates` of the same pages. With ``use_markup`` off, only
-    they delete anything. Character references are decoded and white space is collapsed. Null html
-    gives an empty text, a page with a null url has no template, each repeated row gets its text,
-    and an empty table stays empty.
+    ``templates`` defaults to :func:`site_templates` of the same pages. With ``use_markup`` off,
+    only they delete anything. Character references are decoded and white space is collapsed. Null
+    html gives an empty text, a page with a null url has no template, each repeated row gets its
+    text, and an empty table stays empty.
     """
 
     def extract(markups: pa.Array, hashes: pa.Array) -> pa.Array:
@@ -119,14 +120,12 @@ class _Page:
         outline = Outline(markup)
         self._body, self._blocks = outline.elements[0], outline.blocks
         self._elements = [element for element in outline.elements if element.parts]
+        self._headlines = [element for element in self._elements if element.tag == "h1"]
+        self._headed = set(_with_ancestors(self._headlines))
+        self._marked = self._subtrees(lambda element: element.tag in ("article", "main"))
         self._furniture = self._find_furniture()
-
-        content = [element for element in self._elements if element not in self._furniture]
-        marked = {e for e in content if e.tag == "article"} or {
-            e for e in content if e.tag == "main"
-        }
-        roots = marked or {self._around_headline(content)}
-        self._is_marked = bool(marked)
+        roots = self._find_article()
+        self._is_delimited = self._body not in roots
         self._spine = set(_with_ancestors(roots))
         self._article = self._subtrees(roots.__contains__)
 
@@ -141,12 +140,11 @@ class _Page:
             deleted = self._subtrees(lambda e: any(each in template for each in self._hashes(e)))
             blocks = [block for block in blocks if block.element not in deleted]
         if use_markup:
-            kept = (self._article if self._is_marked else set(self._elements)) - self._furniture
+            kept, may_link = self._article - self._furniture, self._marked.union(self._headlines)
             blocks = [
                 block
                 for block in blocks
-                if block.element in kept
-                and (self._is_marked or block.element.tag == "h1" or not block.mostly_links)
+                if block.element in kept and (block.element in may_link or not block.mostly_links)
             ]
         return "\n".join(block.text for block in blocks)
 
@@ -154,7 +152,7 @@ class _Page:
         if element in self._spine:
             return ()
         if element in self._article:
-            return (_hash(element.content, self._is_marked),)
+            return (_hash(element.content, self._is_delimited),)
         return _hash(element.content), _hash(element.slot)
 
     def _subtrees(self, chosen: Callable[[Element], bool]) -> set[Element]:
@@ -167,12 +165,9 @@ class _Page:
 
     def _find_furniture(self) -> set[Element]:
         """What markup sets apart, sparing wrappers of the article, such as a page-wide form."""
-        in_article = self._subtrees(lambda element: element.tag in ("article", "main"))
-        headlines = [element for element in self._elements if element.tag == "h1"]
-        certain = [e for e in in_article if e.tag in ("h1", "main")]
-        wrappers = set(_with_ancestors(certain)) | {
-            element for element in _with_ancestors(headlines) if 2 * element.prose > self._body.prose
-        }
+        certain = [element for element in self._marked if element.tag in ("h1", "main")]
+        wrappers = {element for element in self._headed if 2 * element.prose > self._body.prose}
+        wrappers.update(_with_ancestors(certain))
 
         def is_furniture(element: Element) -> bool:
             named_so = element.tag not in HEADINGS and not FURNITURE_NAMES.isdisjoint(element.names)
@@ -180,12 +175,21 @@ class _Page:
 
         return self._subtrees(is_furniture)
 
-    def _around_headline(self, content: list[Element]) -> Element:
-        """The smallest element around the first headline that holds most prose beside furniture."""
-        headline = next((element for element in content if element.tag == "h1"), self._body)
-        apart = sum(e.prose for e in self._furniture if e.parent not in self._furniture)
-        rest = self._body.prose - apart - headline.prose
-        for element in _with_ancestors([headline])[1:]:
-            if 2 * (element.prose - headline.prose) > rest:
-                return element
-        return self._body
+    def _find_article(self) -> set[Element]:
+        """The ``article`` elements, or else what surrounds the headline, or else all content."""
+        content = [element for element in self._elements if element not in self._furniture]
+        content = [element for element in content if element in self._marked] or content
+        headline = next((element for element in content if element.tag == "h1"), None)
+        if articles := {element for element in content if element.tag == "article"}:
+            return (articles & self._headed) or articles | ({headline} - {None})
+        if headline is None:
+            return {element for element in content if element.tag == "main"} or {self._body}
+
+        # The article has at least as much prose as the longest run of sibling paragraphs.
+        runs, candidates = Counter({None: 1}), set(content) - {headline}
+        for block in self._blocks:
+            if block.element in candidates and not block.mostly_links:
+                holder = block.element.parent if block.element.tag == "p" else block.element
+                runs[holder] += block.prose
+        least = headline.prose + max(runs.values())
+        return {next((e for e in _with_ancestors([headline]) if e.prose >= least), self._body)}

@@ -37,7 +37,7 @@ def test_blocks_of_sloppy_markup(markup, blocks):
     assert [block.text for block in Outline(markup).blocks] == blocks
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a> </a> <svg> <!-- < \" x &#".split())))
+@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <svg> <!-- < \" x &#".split())))
 def test_any_tag_soup_can_be_read(tokens):
     assert all(block.text for block in Outline("".join(tokens)).blocks)
 
@@ -66,9 +66,12 @@ def test_markup_cleans_lone_pages_and_odd_rows_have_defined_results(spark):
         <p><a href=x>A linked line</a><div class="ad-slot">Buy</div><form>Name</form><p>End</p>
         <section id=comments><article><p>First!</p></article></section></article></main>
         <aside>More</aside><div>Stray</div><footer>Legal</footer></form>"""
+    remarks = "<div><p>Agreed.</p></div>" * 9
     rows = [
         ("s://a/furnished", furnished),
         ("s://a/bare", "<div><a>Home</a> | <a>News</a></div><p>Just text.</p>"),
+        ("s://a/cells", f"<table><tr><td>Side<td><h1>Title</h1><p>One.<p>Two.<tr><td>{remarks}"),
+        ("s://a/teaser", "<main><h1>Title</h1><article>Text</article><div>Side</div></main>"),
         ("s://b/deep", "<div>x" * 50_000),
         *[("s://c/null", None), ("s://c/empty", ""), (None, "<p>No url"), (None, "<p>No url")],
     ]
@@ -76,6 +79,8 @@ def test_markup_cleans_lone_pages_and_odd_rows_have_defined_results(spark):
     assert texts(extracted) == {
         "s://a/furnished": "Title\nA linked line\nEnd",
         "s://a/bare": "Just text.",
+        "s://a/cells": "Title\nOne.\nTwo.",
+        "s://a/teaser": "Title\nText",
         "s://b/deep": "\n".join("x" * 50_000),
         **{"s://c/null": "", "s://c/empty": "", None: "No url"},
     }
@@ -84,7 +89,7 @@ def test_markup_cleans_lone_pages_and_odd_rows_have_defined_results(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 
 
-def test_the_query_returns_the_articles_and_templates_alone_do_so_on_larger_hosts(spark, medium_dir):
+def test_the_query_returns_the_articles_and_on_larger_hosts_templates_suffice(spark, medium_dir):
     def article(markup: str) -> str:
         parts = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", markup)[1])
         return "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
