@@ -1,9 +1,9 @@
 """Choosing the suffixes that a sparse suffix array must hold to find every long match.
 
 A window is any ``match_bytes`` consecutive bytes of a text. Its anchor is where, inside it, the
-string of ``prefix_bytes`` with the least hash starts: the minimizer of Schleimer et al., "Winnowing"
-(2003). That depends on the window alone, so equal windows have equal prefixes at the same distance
-from their start, while dozens of neighbouring windows share one anchor.
+string of ``prefix_bytes`` with the least hash starts: the minimizer of Schleimer et al.,
+"Winnowing" (2003). That depends on the window alone, so equal windows have equal prefixes at the
+same distance from their start, while dozens of neighbouring windows share one anchor.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ _BYTE_HASHES = mix(np.arange(256)).astype(np.uint32)
 
 @dataclass(frozen=True)
 class Anchors:
-    """Anchor ``i`` lies at ``positions[i]`` and serves ``sizes[i]`` windows from ``starts[i]`` on."""
+    """Each anchor's position, and the first start and the number of the windows that it serves."""
 
     positions: np.ndarray
     starts: np.ndarray
@@ -27,7 +27,7 @@ class Anchors:
 
 @dataclass(frozen=True)
 class AnchorScheme:
-    """``match_bytes`` is the shortest repeat; ``prefix_bytes`` affects the cost and not the result."""
+    """``match_bytes`` is the shortest repeat; ``prefix_bytes`` affects only the cost."""
 
     match_bytes: int = 100
     prefix_bytes: int = 32
@@ -62,6 +62,7 @@ class AnchorScheme:
 
 
 def strings_at(block: Block, starts: np.ndarray, length: int) -> pa.Array:
-    """The ``length`` bytes from each start."""
+    """The ``length`` bytes from each start, as binaries of fixed size."""
     windows = np.lib.stride_tricks.sliding_window_view(block.data, min(length, len(block.data)))
-    return Block(windows[starts].ravel(), length * np.arange(len(starts) + 1)).to_arrow()
+    buffers = [None, pa.py_buffer(windows[starts].ravel())]
+    return pa.Array.from_buffers(pa.binary(length), len(starts), buffers)

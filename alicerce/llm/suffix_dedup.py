@@ -2,7 +2,7 @@
 
 The index (see ``suffix_index``) reports the windows whose anchored prefix occurs elsewhere too.
 Those are brought together by prefix, each anchor with the snippet of text that its windows span,
-and compared byte for byte: a window that equals an earlier one is a repeat. No hash decides anything.
+and compared byte for byte: a window that equals an earlier one is a repeat.
 """
 
 from collections.abc import Iterator
@@ -33,6 +33,9 @@ from alicerce.llm.removal import gather_ranges, merged_ranges, remove_ranges
 from alicerce.llm.suffix_index import PLACE, PLACE_FIELDS, SuffixIndex, level_settings, places
 from alicerce.sources.scratch import materialize_measuring
 
+# The most snippets with one prefix that a task compares in its memory.
+MAX_SNIPPETS = 200_000
+
 # Equal windows have the same ``meeting`` key and lie equally far before their anchor, which is
 # ``lead`` bytes into the snippet. A row without a snippet is already known to be a repeat.
 _SNIPPETS = f"{PLACE_FIELDS}, meeting BIGINT, lead INT, snippet BINARY"
@@ -47,7 +50,7 @@ def remove_repeated_substrings(
     docs: DataFrame,
     scheme: AnchorScheme = AnchorScheme(),
     batches: int = 4,
-    max_snippets: int = 200_000,
+    max_snippets: int = MAX_SNIPPETS,
 ) -> DataFrame:
     """Add the byte ranges ``removed`` from each UTF-8 text as repeats, and the ``kept_bytes``.
 
@@ -60,19 +63,29 @@ def remove_repeated_substrings(
     empty, and a null id comes after all others. Rows that repeat id and text are one document and
     get the same result. An empty table stays empty.
     """
-    spark, documents = docs.sparkSession, Documents.of(docs)
-    with closing(SuffixIndex(spark, scheme)) as index:
+    documents = Documents.of(docs)
+    with closing(SuffixIndex(docs.sparkSession, scheme)) as index:
         for batch in _id_ranges(documents.texts, batches):
             index.add(batch)
-    with level_settings(spark):
-        repeats = repeated_ranges(documents, index.matches(), scheme, max_snippets)
+    return remove_indexed_repeats(documents, index, max_snippets)
+
+
+def remove_indexed_repeats(
+    documents: Documents, index: SuffixIndex, max_snippets: int = MAX_SNIPPETS
+) -> DataFrame:
+    """The same for documents that have all been added to an index, perhaps over several runs.
+
+    Ids must be unique across the runs.
+    """
+    with level_settings(documents.rows.sparkSession):
+        repeats = _repeated_ranges(documents, index.matches(), index.scheme, max_snippets)
         return remove_ranges(documents, repeats)
 
 
-def repeated_ranges(
+def _repeated_ranges(
     documents: Documents, matches: DataFrame, scheme: AnchorScheme, max_snippets: int
 ) -> DataFrame:
-    """Of an index's matches, the byte ranges (``start``, ``size``) that repeat an earlier window."""
+    """The byte ranges (``start``, ``size``) of the matched windows that repeat an earlier one."""
     snippets, measured = materialize_measuring(
         documents.texts_of(gather_ranges(matches))
         .select(*DOCUMENT_KEY, "ranges", *named(text=TEXT_BYTES))
@@ -123,7 +136,8 @@ def _cut_snippets(
             anchors = scheme.anchors(stretches.to_arrow())
             shift = (origins - stretches.offsets[:-1])[stretches.texts_at(anchors.starts)]
             for some in slices_of(anchors.sizes + overhang, 2 * _COMBINE_BYTES):
-                at, first = (each[some] + shift[some] for each in (anchors.positions, anchors.starts))
+                at = anchors.positions[some] + shift[some]
+                first = anchors.starts[some] + shift[some]
                 found = places(texts, block, first, anchors.sizes[some]) | {
                     "meeting": block.hashes(at, at + scheme.prefix_bytes).view(np.int64),
                     "lead": (at - first).astype(np.int32),
@@ -151,7 +165,7 @@ def _single_windows(
                 | {
                     "meeting": block.hashes(at, at + scheme.match_bytes).view(np.int64),
                     "lead": np.zeros(len(at), np.int32),
-                    "snippet": strings_at(block, at, scheme.match_bytes),
+                    "snippet": strings_at(block, at, scheme.match_bytes).cast(pa.binary()),
                 }
             )
 

@@ -1,19 +1,20 @@
 """A logarithmic family of sparse suffix arrays, which takes a corpus batch by batch.
 
-A level is a table of anchored suffixes, bucketed and sorted by their leading bytes. A new batch gets
-a level of its own, which is merge-scanned against each existing one; all levels share their buckets,
-so that is a sort-merge join without a shuffle. Levels of about equal size are merged, as in Bentley
-and Saxe's logarithmic method, so there are few of them and each suffix is rewritten only a
-logarithmic number of times.
+A level is a table of anchored suffixes, bucketed and sorted by their leading bytes. A new batch
+gets a level of its own, which is merge-scanned against each existing one; all levels share their
+buckets, so that is a sort-merge join without a shuffle. Levels of about equal size are merged, as
+in Bentley and Saxe's logarithmic method, so there are few of them and each suffix is rewritten only
+a logarithmic number of times.
 
 A level holds each prefix once, however often it occurs, so no bucket is hot and no scan yields more
 than a pair per prefix. Every occurrence of a prefix that occurs twice goes to the list of matches.
 """
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -21,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from alicerce.functions.expressions import named
+from alicerce.functions.expressions import named, quoted
 from alicerce.llm.anchors import AnchorScheme, strings_at
 from alicerce.llm.arrays import Block, block_slices, factorize, merge_ranges
 from alicerce.llm.corpus import DOCUMENT_KEY, TEXT_BYTES
 from alicerce.sources.files import Location
-from alicerce.sources.scratch import materialize, scratch_folder
+from alicerce.sources.scratch import scratch_folder
 
 # A stretch of a document: the ``size`` windows that begin at bytes ``start``, ``start + 1``, ...
 PLACE = [*DOCUMENT_KEY, "start", "size"]
@@ -58,21 +59,15 @@ def level_settings(spark: SparkSession) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class Level:
-    """A stored suffix array. Rows that are not ``indexed`` are only there to report a match."""
+    """A stored suffix array, known to the session's catalog as ``table``.
+
+    Rows that are not ``indexed`` are only there to report a match.
+    """
 
     spark: SparkSession
     table: str
-    folder: str
     suffixes: int
 
-    @classmethod
-    def write(cls, rows: DataFrame, buckets: int) -> "Level":
-        spark, counted = rows.sparkSession, Observation()
-        table, folder = f"suffix_level_{uuid.uuid4().hex}", scratch_folder(spark, "suffix-level")
-        writer = rows.observe(counted, *named(suffixes="count_if(indexed)")).write
-        writer.bucketBy(buckets, "prefix").sortBy("prefix").saveAsTable(table, "parquet", path=folder)
-        return cls(spark, table, folder, counted.get["suffixes"])
-
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
@@ -83,47 +78,57 @@ class Level:
     def scan_with(self, older: "Level", how: str) -> DataFrame:
         return self.entries("newer").hint("merge").join(older.entries("older"), "prefix", how)
 
-    def drop(self) -> None:
-        self.spark.sql(f"DROP TABLE {self.table}")
-        Location(self.spark, self.folder).remove()
-
 
 class SuffixIndex:
     """Finds the windows that share their anchored prefix with another, in any batch added so far.
 
     Every window that has an equal is among them. ``buckets`` defaults to the session's shuffle
-    partitions. Levels live in the shared scratch folder until :meth:`close`.
+    partitions. Given a ``folder``, the index outlasts the application: a batch counts once its
+    manifest is written, and a later run continues from the last manifest, with the scheme and
+    buckets noted there. Otherwise the levels are scratch, and :meth:`close` removes them.
     """
 
     def __init__(
-        self, spark: SparkSession, scheme: AnchorScheme = AnchorScheme(), buckets: int | None = None
+        self,
+        spark: SparkSession,
+        scheme: AnchorScheme = AnchorScheme(),
+        buckets: int | None = None,
+        folder: str | None = None,
     ):
+        self.scheme = scheme
         self.levels: list[Level] = []
-        self._spark, self._scheme = spark, scheme
+        self._spark, self._lasting = spark, folder is not None
+        self._folder = Location(spark, folder or scratch_folder(spark, "suffix-index")).absolute()
         self._buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._matches: list[DataFrame] = []
+        self._match_lists: list[str] = []
+        self._written: set[str] = set()
+        if manifest := Location(spark, f"{self._folder}/manifest-*.json").last_match():
+            self._resume(json.loads(Location(spark, manifest).read_text()))
 
     def add(self, texts: DataFrame) -> DataFrame:
         """Index new rows of ``Documents.texts``; return the places, new or old, that they match."""
+        match_list = f"matches_{uuid.uuid4().hex}"
         with level_settings(self._spark):
             self._merge_equal_levels()
-            level = Level.write(self._suffix_array(texts), self._buckets)
-            across = [
+            level = self._write_level(self._suffix_array(texts))
+            found = [level.rows().where("matched").select(*PLACE)] + [
                 level.scan_with(older, "inner").selectExpr("inline(array(newer, older))")
                 for older in self.levels
             ]
-            self.levels.append(level)
-            within = level.rows().where("matched").select(*PLACE)
-            self._matches.append(materialize(reduce(DataFrame.union, across, within)))
-        return self._matches[-1]
+            reduce(DataFrame.unionByName, found).write.parquet(f"{self._folder}/{match_list}")
+        self.levels.append(level)
+        self._match_lists.append(match_list)
+        self._write_manifest()
+        return self._read_matches([match_list])
 
     def matches(self) -> DataFrame:
         """The places that all batches have matched; they may overlap or repeat."""
-        return reduce(DataFrame.union, self._matches)
+        return self._read_matches(self._match_lists)
 
     def close(self) -> None:
+        """Take the levels out of the session's catalog; :meth:`matches` stay readable."""
         while self.levels:
-            self.levels.pop().drop()
+            self._release(self.levels.pop(), is_needed=self._lasting)
 
     def _merge_equal_levels(self) -> None:
         """Merging waits for the next batch, since only later scans gain from it."""
@@ -132,18 +137,58 @@ class SuffixIndex:
             older, newer = levels[-2:]
             both = newer.scan_with(older, "full").withColumn("place", F.coalesce("older", "newer"))
             merged = both.select("prefix", "place.*", *named(indexed="true"))
-            levels[-2:] = [Level.write(merged, self._buckets)]
-            older.drop()
-            newer.drop()
+            levels[-2:] = [self._write_level(merged)]
+            self._write_manifest()
+            for level in older, newer:
+                self._release(level, is_needed=False)
+
+    def _write_level(self, rows: DataFrame) -> Level:
+        table, counted = f"suffix_level_{uuid.uuid4().hex}", Observation()
+        writer = rows.observe(counted, *named(suffixes="count_if(indexed)")).write
+        writer = writer.bucketBy(self._buckets, "prefix").sortBy("prefix")
+        writer.saveAsTable(table, "parquet", path=f"{self._folder}/{table}")
+        self._written.add(table)
+        return Level(self._spark, table, counted.get["suffixes"])
+
+    def _release(self, level: Level, is_needed: bool) -> None:
+        """The files of an earlier run are never removed, even once no manifest lists them."""
+        self._spark.sql(f"DROP TABLE {level.table}")
+        if level.table in self._written and not is_needed:
+            Location(self._spark, f"{self._folder}/{level.table}").remove()
+
+    def _read_matches(self, match_lists: list[str]) -> DataFrame:
+        folders = [f"{self._folder}/{name}" for name in match_lists]
+        return self._spark.read.schema(PLACE_FIELDS).parquet(*folders)
+
+    def _write_manifest(self) -> None:
+        manifest = {
+            "scheme": asdict(self.scheme),
+            "buckets": self._buckets,
+            "levels": {level.table: level.suffixes for level in self.levels},
+            "match_lists": self._match_lists,
+        }
+        batches = len(self._match_lists)
+        name = f"manifest-{batches:08d}-{batches - len(self.levels):08d}.json"
+        Location(self._spark, f"{self._folder}/{name}").create_whole(json.dumps(manifest))
+
+    def _resume(self, manifest: dict) -> None:
+        self.scheme, self._buckets = AnchorScheme(**manifest["scheme"]), manifest["buckets"]
+        self._match_lists = manifest["match_lists"]
+        for table, suffixes in manifest["levels"].items():
+            self._spark.sql(f"""
+                CREATE TABLE IF NOT EXISTS {table} (prefix BINARY, {PLACE_FIELDS}, indexed BOOLEAN)
+                USING parquet CLUSTERED BY (prefix) SORTED BY (prefix) INTO {self._buckets} BUCKETS
+                LOCATION {quoted(f"{self._folder}/{table}")}""")
+            self.levels.append(Level(self._spark, table, suffixes))
 
     def _suffix_array(self, texts: DataFrame) -> DataFrame:
         # Rows without a prefix get a made-up one of another length, which spreads them evenly.
-        length = self._scheme.prefix_bytes + 1
+        length = self.scheme.prefix_bytes + 1
         filler = f"rpad(unhex(hex(hash({', '.join(PLACE)}))), {length}, X'00')"
         equals = "OVER (PARTITION BY prefix ORDER BY prefix)"
         return (
             texts.select(*DOCUMENT_KEY, *named(text=TEXT_BYTES))
-            .mapInArrow(partial(_suffixes, self._scheme), f"{PLACE_FIELDS}, prefix BINARY")
+            .mapInArrow(partial(_suffixes, self.scheme), f"{PLACE_FIELDS}, prefix BINARY")
             .select(*PLACE, *named(real="prefix IS NOT NULL", prefix=f"coalesce(prefix, {filler})"))
             .repartition(self._buckets, "prefix")
             .select(
@@ -166,10 +211,11 @@ def _suffixes(scheme: AnchorScheme, batches: Iterator[pa.RecordBatch]) -> Iterat
             prefixes = strings_at(block, anchors.positions, scheme.prefix_bytes)
             codes, new = factorize(prefixes)
             distinct = places(texts, block, anchors.starts[new], anchors.sizes[new])
-            yield pa.record_batch({**distinct, "prefix": prefixes.filter(new)})
+            yield pa.record_batch({**distinct, "prefix": prefixes.filter(new).cast(pa.binary())})
 
             again = np.bincount(codes)[codes] > 1
-            starts, ends = merge_ranges(anchors.starts[again], (anchors.starts + anchors.sizes)[again])
+            starts = anchors.starts[again]
+            starts, ends = merge_ranges(starts, starts + anchors.sizes[again])
             matched = places(texts, block, starts, ends - starts)
             yield pa.record_batch({**matched, "prefix": pa.nulls(len(starts), pa.binary())})
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from alicerce.llm import queries
 from alicerce.llm.anchors import AnchorScheme
 from alicerce.llm.corpus import Documents
-from alicerce.llm.suffix_dedup import remove_repeated_substrings
+from alicerce.llm.suffix_dedup import remove_indexed_repeats, remove_repeated_substrings
 from alicerce.llm.suffix_index import SuffixIndex, level_settings
 from tests.llm import samples
 from tests.llm.samples import documents, prose
@@ -101,6 +101,16 @@ def test_levels_merge_like_a_binary_counter_and_scan_without_a_shuffle(spark):
         assert "SortMergeJoin" in plan and "Exchange" not in plan and "Sort [" not in plan
 
 
+def test_a_stored_index_takes_one_batch_per_run_in_any_order(spark, tmp_path):
+    texts = [f"{prose(n, 100)} {prose(10 + n % 2, 40)}" for n in range(4)]
+    for n in (2, 0, 3, 1):
+        with closing(SuffixIndex(spark, buckets=2 + n, folder=str(tmp_path))) as index:
+            index.add(Documents.of(documents(spark, [(n, texts[n])], partitions=1)).texts)
+    cleaned = remove_indexed_repeats(Documents.of(documents(spark, enumerate(texts))), index)
+    assert outcome(cleaned) == brute_force(texts, 100)
+    assert [len(runs) for _, runs in outcome(cleaned)] == [0, 0, 1, 1]
+
+
 def test_the_query_matches_brute_force(spark, small_dir):
     docs = queries.read_corpus_table(spark, small_dir, "documents").orderBy("doc_id").collect()
     expected = [
