@@ -1,7 +1,5 @@
 """Toxicity scores from a bidirectional GRU with attention over character and word inputs."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,24 +22,23 @@ def train_toxicity_model(
     """Learn the 0/1 column ``label`` of ``labels``, matched to ``docs`` by ``doc_id``.
 
     The network is fitted in numpy on a uniform sample of each class, which the three ``max_``
-    parameters bound. Copies and near copies in it count once, or their every word would look
-    toxic. Null and contradictory labels are ignored; without any label every text scores 0.5.
+    parameters bound; no one text may take over a tenth of its bytes. Copies and near copies in it
+    count once, or their every word would look toxic. Null and contradictory labels are ignored, and
+    without any label every text scores 0.5.
     """
     known = usable_labels(labels, label)
     drawn = draw(known.where("label = 1"), max_toxic_rows).union(
         draw(known.where("label = 0"), max_clean_rows)
     )
     shingles = blockwise(MinHashScheme().shingle_sets, "ARRAY<BIGINT>")("text")
-    so_far = "sum(octet_length(text)) OVER (ORDER BY turn ROWS UNBOUNDED PRECEDING)"
+    so_far = "OVER (ORDER BY xxhash64(text, label) ROWS UNBOUNDED PRECEDING)"
     sample = (
         labelled_texts(docs, drawn)
+        .where(F.octet_length("text") <= max_training_bytes // 10)
         .groupBy("label", F.get(shingles, 0))
         .agg(*named(text="min(text)"))
-        .withColumn("turn", F.xxhash64("text", "label"))
-        .orderBy("turn")
-        .limit(max_toxic_rows + max_clean_rows)
-        .select("text", "label", *named(so_far=so_far))
-        .where(F.col("so_far") <= max_training_bytes)
+        .select("*", *named(rows=f"count(*) {so_far}", bytes=f"sum(octet_length(text)) {so_far}"))
+        .where(f"rows <= {max_toxic_rows + max_clean_rows} AND bytes <= {max_training_bytes}")
         .toArrow()
     )
     return WindowClassifier.fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), plan)
