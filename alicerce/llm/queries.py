@@ -23,6 +23,19 @@ from alicerce.llm.training import HELD_OUT
 from alicerce.llm.url_filter import UrlRules, filter_urls
 from alicerce.sources.tables import table_path
 
+__all__ = [
+    "benchmark_leaks",
+    "chunk_deduplicated_texts",
+    "exact_duplicate_groups",
+    "near_duplicate_groups",
+    "packed_pieces",
+    "page_texts",
+    "quality_scores",
+    "repeated_substring_removals",
+    "toxicity_scores",
+    "url_verdicts",
+]
+
 MIN_QUALITY = 0.3
 MIN_TOXICITY = 0.5
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -58,12 +71,12 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_last_sentence(read_corpus_table(spark, data_dir, "benchmark"))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack(docs: DataFrame, keep_ids: bool, tokenizer_dir: str | None = None) -> DataFrame:
     """The place and checksum of every piece of ``docs`` in sequences of 4,096 tokens."""
     path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     vocabulary = Vocabulary.from_file(path, by_word=True)
-    checksum = {"ids_crc32": F.crc32("ids")}
-    return pack_documents(docs, vocabulary, END_OF_DOCUMENT_ID, contents=checksum)
+    contents = {"ids_crc32": F.crc32("ids")} | ({"ids": F.col("ids")} if keep_ids else {})
+    return pack_documents(docs, vocabulary, END_OF_DOCUMENT_ID, contents=contents)
 
 
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
@@ -95,7 +108,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every tokenized document lies in the training sequences."""
-    return packing_plan(read_corpus_table(spark, data_dir, "documents"))
+    return pack(read_corpus_table(spark, data_dir, "documents"), keep_ids=False)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

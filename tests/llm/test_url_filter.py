@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from alicerce.errors import CheckFailed
 from alicerce.llm import queries, statements, url_filter
+from alicerce.llm.__main__ import main
 from alicerce.llm.url_filter import UrlRules, filter_urls
 from tests.compare import assert_same_rows, assert_same_table, duck
 from tests.llm import samples
@@ -22,7 +23,7 @@ def test_urls_are_parsed_and_the_longest_rule_wins(spark):
     rules = UrlRules.build(spark.createDataFrame([*queries.URL_RULES, *odd_rules], RULES))
     deep = "/en/" + "x" * 500_000
     expected = [
-        ("http://A.Example.NET/en/1?q=/de/#x", "a.example.net", "/en/1", "example.net/en/", "allow"),
+        ("s://A.Example.NET/en/1?q=/de/#x", "a.example.net", "/en/1", "example.net/en/", "allow"),
         ("http://example.net/EN/1", "example.net", "/EN/1", "net/", "block"),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
         ("http://example.com/de/", "example.com", "/de/", "example.com/de/", "block"),
@@ -55,7 +56,8 @@ def test_many_files_and_colliding_digests_match_trying_every_rule(spark, monkeyp
         return (rule[0] + rule[1], rule[2]) if rule else (None, "block")
 
     index = UrlRules.build(spark.createDataFrame(rules, RULES), file_bytes=500)
-    judged = filter_urls(urls(spark, [f"s://{host}{path}" for host, path in places]), index, "block")
+    pages = urls(spark, [f"s://{host}{path}" for host, path in places])
+    judged = filter_urls(pages, index, default="block")
     assert len(index.files) > 1
     assert_same_rows(judged.drop("url"), [(*place, *best(*place)) for place in places])
 
@@ -67,6 +69,7 @@ def test_no_rules_allow_everything_and_too_many_are_refused(spark):
         UrlRules.build(spark.createDataFrame(queries.URL_RULES, RULES), max_bytes=10)
 
 
-def test_the_query_matches_its_sql(spark, medium_dir):
+def test_the_query_run_from_the_command_line_matches_its_sql(spark, medium_dir, tmp_path):
+    main(["url_verdicts", "--data", medium_dir, "--output", str(tmp_path / "verdicts")])
     expected = duck(medium_dir, statements.URL_VERDICTS_SQL)
-    assert_same_table(queries.url_verdicts(spark, medium_dir), expected)
+    assert_same_table(spark.read.parquet(str(tmp_path / "verdicts")), expected)
