@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes a session, the documents that the stage before kept, and the folder of input tables.
-Its result is written as Parquet and read again, so a lost executor never repeats an earlier stage.
+Each stage takes a session, the documents that the stage before kept, and the folder of input
+tables. Its result is written as Parquet and read again, so a lost executor never repeats an earlier
+stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 4,096; a null text is just the end marker."""
-    return queries.packing_plan(docs)
+    """Place every row's token ids in sequences of 4,096; a null text is just the end marker."""
+    return queries.pack(docs, keep_ids=True)
 
 
 STAGES = [
@@ -52,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed pieces of the folder's ``documents`` that pass every stage; none if it is empty."""
+    """The packed pieces of the folder's ``documents`` that pass every stage, if any do."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
