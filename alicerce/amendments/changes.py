@@ -61,7 +61,7 @@ def superseding_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
 def open_book(warehouse: Warehouse, proposals: DataFrame) -> None:
     """Store the raw proposals that changes will be merged into, unless that was done before."""
     if not warehouse.exists(PROPOSAL_BOOK):
-        warehouse.replace(PROPOSAL_BOOK, as_initial_versions(proposals))
+        warehouse.upsert(PROPOSAL_BOOK, as_initial_versions(proposals), [ID])
 
 
 def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:

@@ -38,7 +38,7 @@ class MaintainedTotals:
         """Count the raw ``proposals`` in, unless an earlier run has."""
         if not self.warehouse.exists(self._positions):
             initial = self._as_positions(as_initial_versions(proposals.where(ELIGIBLE)))
-            self.warehouse.replace(self._positions, initial)
+            self.warehouse.upsert(self._positions, initial, [ID])
         self._catch_up()
 
     def apply(self, changes: DataFrame) -> None:

@@ -31,8 +31,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and estimated_bytes(rows) <= limit
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Prepare one side of a join: broadcast if its size allows, otherwise left to a shuffle.
+def sized_for_join(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """One side of a join, and whether it is small enough to broadcast.
 
     Spark takes an aggregate to be about as large as its input, and would shuffle the other side in
     full before finding out better. Rows that look large are therefore written out and measured.
@@ -40,9 +40,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     which it does not do when a join reads straight from an aggregate.
     """
     if fits_broadcast(rows):
-        return F.broadcast(rows)
+        return rows, True
     measured = materialize(rows)
-    return F.broadcast(measured) if fits_broadcast(measured) else measured
+    return measured, fits_broadcast(measured)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Prepare one side of a join: broadcast if its size allows, otherwise left to a shuffle."""
+    rows, is_small = sized_for_join(rows)
+    return F.broadcast(rows) if is_small else rows
 
 
 def join_groups(

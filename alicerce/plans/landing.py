@@ -65,7 +65,7 @@ def land_responses(
 
     good = judged.where("outcome = 'good'").select("*", *named(**_PARTITIONS))
     bodies = good.select(*FETCH, "series_name", "payload", "extraction_month")
-    rows = snapshot_rows(good.hint("rebalance", *_PARTITIONS)).select("*", *named(**_PARTITIONS))
+    rows = snapshot_rows(good.hint("rebalance", *_PARTITIONS), *_PARTITIONS)
     failures = judged.where("outcome <> 'good'").drop("payload", "records")
     label = warehouse.origin(LANDED_FETCHES)
     run_together(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from alicerce.functions.expressions import named, with_costly
 from alicerce.functions.parsing import comma_or_dot_decimal, day_month_year
-from alicerce.operators.joins import broadcast_if_small, fits_broadcast, split_by_bitmap
+from alicerce.operators.joins import sized_for_join, split_by_bitmap
 
 SERIES = ["series_code", "series_name"]
 RAW_COLUMNS = ["data", "valor", *SERIES, "source", "frequency"]
@@ -39,11 +39,13 @@ def rows_labelled(snapshots: DataFrame, chosen: DataFrame) -> DataFrame:
 
     If the choice is too large to broadcast, a bitmap of it keeps other rows out of the shuffle.
     """
-    labels, chosen = chosen.drop("frequency").columns, broadcast_if_small(chosen)
-    if not fits_broadcast(chosen):
-        digest = f"xxhash64({', '.join(labels)})"
-        snapshots, _ = split_by_bitmap(snapshots, digest, chosen.selectExpr(digest))
-    return snapshots.join(chosen, labels)
+    labels = chosen.drop("frequency").columns
+    chosen, is_small = sized_for_join(chosen)
+    if is_small:
+        return snapshots.join(chosen.hint("broadcast"), labels)
+    digest = f"xxhash64({', '.join(labels)})"
+    likely, _ = split_by_bitmap(snapshots, digest, chosen.selectExpr(digest))
+    return likely.join(chosen, labels)
 
 
 def newest_snapshots(

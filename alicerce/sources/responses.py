@@ -58,7 +58,7 @@ def with_series_names(responses: DataFrame, catalog: DataFrame) -> DataFrame:
     return responses.join(broadcast_if_small(names), "series_code")
 
 
-def snapshot_rows(judged: DataFrame) -> DataFrame:
+def snapshot_rows(judged: DataFrame, *carried: str) -> DataFrame:
     """One raw snapshot row per record of each good response, its fields left as text."""
     return judged.where("outcome = 'good'").selectExpr(
         "inline(records)",
@@ -66,6 +66,7 @@ def snapshot_rows(judged: DataFrame) -> DataFrame:
         "series_name",
         f"{quoted(SOURCE_TAG)} AS source",
         "extraction_timestamp",
+        *carried,
     )
 
 

@@ -13,11 +13,11 @@ A table has one writer at a time. Earlier versions are never deleted, so running
 """
 
 import dataclasses
-import json
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,27 +30,11 @@ from alicerce.operators.joins import broadcast_if_small, estimated_bytes, join_g
 from alicerce.operators.ordering import sorted_evenly
 from alicerce.sources.files import Location
 from alicerce.sources.scratch import materialize, scratch_folder
+from alicerce.sources.versions import Version, VersionFolder
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Version:
-    """What a table consists of. ``label`` is the writer's note of what the version reflects.
-
-    A table kept by upserts is spread over ``buckets`` by a hash of its ``key``.
-    """
-
-    number: int = 0
-    label: str | None = None
-    schema: dict = field(default_factory=dict)
-    folders: Sequence[str] = ()
-    file_format: str = "parquet"
-    partition_by: Sequence[str] = ()
-    key: Sequence[str] = ()
-    buckets: int = 1
-
-
 @dataclass(frozen=True)
 class Staged:
     """Rows that are written and have passed their gates, but are not yet the table."""
@@ -68,7 +52,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.bucket_bytes = bucket_bytes
-        self._last_seen: dict[str, int] = {}
+        self._versions = cache(lambda table: VersionFolder(spark, f"{self._home(table)}/_versions"))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -77,15 +61,7 @@ class Warehouse:
 
     def version(self, table: str) -> Version:
         """The current version; its number is 0 if the table does not exist."""
-        if (number := self._last_seen.get(table)) is None:
-            newest = Location(self.spark, f"{self._home(table)}/_versions/*.json").last_match()
-            number = int(newest.split("/")[-1].removesuffix(".json")) if newest else 0
-        while self._version_file(table, number + 1).exists():
-            number += 1
-        self._last_seen[table] = number
-        if not number:
-            return Version()
-        return Version(**json.loads(self._version_file(table, number).read_text()))
+        return self._versions(table).current()
 
     def tables(self) -> list[str]:
         """The names of all tables."""
@@ -195,36 +171,29 @@ class Warehouse:
         """Drop the stored rows of every key in ``rows`` or ``cleared``, then add ``rows``.
 
         Only the buckets of those keys are read and written again. The whole table is dealt into
-        new buckets just when these have grown to twice their size. Keys must not be null.
+        new buckets just when these have grown to twice their size. A null key replaces nothing.
         """
-        current = self.version(table)
-        if not current.number:
-            self.replace(table, rows, label)
-            return
-        rows = materialize(rows)
-        keys = rows.select(*key)
-        if cleared is not None:
-            keys = keys.union(cleared.select(*key))
-        touched = self._touched(current, keys)
-        stored, buckets = self._read(table, touched), current.buckets
-        outgrown = estimated_bytes(stored) > 2 * self.bucket_bytes * len(touched.folders)
-        if outgrown or list(current.key) != list(key):
-            needed = estimated_bytes(self._read(table, current)) // self.bucket_bytes + 1
-            if needed >= 2 * buckets or list(current.key) != list(key):
-                touched, stored, buckets = current, self._read(table, current), needed
-
-        merged = stored.join(keys, list(key), "left_anti").unionByName(rows).select(*rows.columns)
-        if buckets == 1:
-            written = [self._write(table, merged)]
-        else:
-            dealt = merged.withColumn("_bucket", _bucket(key, buckets)).hint("rebalance", "_bucket")
-            written = self._buckets(table, self._write(table, dealt, partition_by=["_bucket"]))
-        folders = [*sorted(set(current.folders) - set(touched.folders)), *written]
-        schema = merged.schema.jsonValue()
-        self._commit(
-            table, Version(current.number + 1, label, schema, folders, key=key, buckets=buckets)
-        )
-        log.info("merged a load into %d of %d buckets of %s", len(written), buckets, table)
+        current = touched = self.version(table)
+        if current.number:
+            rows = materialize(rows)
+            keys = rows.select(*key)
+            if cleared is not None:
+                keys = keys.union(cleared.select(*key))
+            touched = self._touched(current, keys)
+            others = self._read(table, touched).join(keys, list(key), "left_anti")
+            rows = rows.unionByName(others, allowMissingColumns=True)
+
+        schema = rows.schema.jsonValue()
+        version = Version(current.number + 1, label, schema, key=key, buckets=current.buckets)
+        written = self._write_buckets(table, rows, version)
+        untouched = sorted(set(current.folders) - set(touched.folders))
+        version = dataclasses.replace(version, folders=[*untouched, *written.folders])
+        if self._buckets_needed(table, written) >= 2 * len(written.folders) > 0:
+            grown = dataclasses.replace(version, buckets=self._buckets_needed(table, version))
+            if grown.buckets >= 2 * version.buckets:
+                version = self._write_buckets(table, self._read(table, version), grown)
+        self._commit(table, version)
+        log.info("merged a load into %s", table)
 
     def copy_path(self, table: str) -> str:
         """Where the plain Parquet copy of ``table`` lies."""
@@ -253,22 +222,29 @@ class Warehouse:
         writer.save(f"{self._home(table)}/{folder}")
         return folder
 
-    def _version_file(self, table: str, number: int) -> Location:
-        return Location(self.spark, f"{self._home(table)}/_versions/{number:012d}.json")
-
     def _commit(self, table: str, version: Version) -> None:
-        text = json.dumps(dataclasses.asdict(version))
-        self._version_file(table, version.number).create_whole(text)
+        self._versions(table).add(version)
+
+    def _write_buckets(self, table: str, rows: DataFrame, version: Version) -> Version:
+        """``version`` with just ``rows`` in its buckets."""
+        if version.buckets == 1:
+            return dataclasses.replace(version, folders=[self._write(table, rows)])
+        dealt = rows.withColumn("_bucket", _bucket(version)).hint("rebalance", "_bucket")
+        load = self._write(table, dealt, partition_by=["_bucket"])
+        return dataclasses.replace(version, folders=self._buckets(table, load))
 
     def _buckets(self, table: str, load: str) -> list[str]:
         paths = Location(self.spark, f"{self._home(table)}/{load}/_bucket=*").matches()
         return [f"{load}/{path.split('/')[-1]}" for path in paths]
 
+    def _buckets_needed(self, table: str, version: Version) -> int:
+        return estimated_bytes(self._read(table, version)) // self.bucket_bytes
+
     def _touched(self, version: Version, keys: DataFrame) -> Version:
         """``version`` with only the folders that can hold one of ``keys``."""
         if version.buckets == 1 or list(version.key) != keys.columns:
             return version
-        numbers = keys.select(_bucket(version.key, version.buckets)).distinct().collect()
+        numbers = keys.select(_bucket(version)).distinct().collect()
         names = {f"_bucket={number}" for (number,) in numbers}
         folders = [folder for folder in version.folders if folder.split("/")[-1] in names]
         return dataclasses.replace(version, folders=folders)
@@ -288,6 +264,7 @@ class Warehouse:
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
-def _bucket(key: Sequence[str], buckets: int) -> Column:
+def _bucket(version: Version) -> Column:
     """Keys are hashed as text, so that a load with narrower integers finds the same buckets."""
-    return F.pmod(F.xxhash64(*(F.col(column).cast("string") for column in key)), buckets)
+    texts = [F.col(column).cast("string") for column in version.key]
+    return F.pmod(F.xxhash64(*texts), version.buckets)

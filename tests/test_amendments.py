@@ -4,11 +4,18 @@ import pytest
 
 from alicerce.amendments import changes, deliveries, history, totals
 from alicerce.sources.tables import read_table
+from alicerce.sources.warehouse import Warehouse
 from tests import awkward, rows
 from tests.compare import assert_same_table, duck, in_any_order, tuples
 from tests.faults import stopping_before
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """A warehouse in which even the tables of these tests fill several buckets."""
+    return Warehouse(spark, str(tmp_path), bucket_bytes=4000)
+
+
 @pytest.fixture(scope="module")
 def loads(spark):
     """Two halves of the changes, in no order of time."""

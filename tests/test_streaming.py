@@ -60,7 +60,8 @@ def streamed(spark, awkward_dir, tmp_path_factory):
         source, table = STREAMS[name]
         listed = awkward.tables()[source]
         random.Random(11).shuffle(listed)
-        warehouse, inbox = Warehouse(session, str(folder / "warehouse")), folder / "inbox"
+        warehouse = Warehouse(session, str(folder / "warehouse"), bucket_bytes=3000)
+        inbox = folder / "inbox"
 
         def restart():
             stream = read_stream(session, str(inbox), schemas.INPUT_TABLES[source], 1)

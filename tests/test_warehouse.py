@@ -84,7 +84,7 @@ def test_a_load_of_one_key_reads_and_writes_one_bucket(spark, tmp_path):
         return spark.range(start, end, numPartitions=1).selectExpr("id AS k", "xxhash64(id) AS v")
 
     warehouse = Warehouse(spark, str(tmp_path), bucket_bytes=10_000)
-    for load in (numbers(0, 10), numbers(10, 10_000), numbers(10_000, 10_001)):
+    for load in (numbers(0, 10), numbers(10, 10_001)):
         warehouse.upsert("t", load, ["k"])
     before, change = warehouse.version("t"), numbers(7, 8).selectExpr("k", "0L AS v")
     assert before.buckets == len(before.folders) > 4
