@@ -7,58 +7,50 @@ sketches, and is then confirmed on the full shingle sets. No step lists all pair
 2. The least member of a bucket is its leader, and all buckets of one leader form a neighbourhood.
    Its members are compared with the leader, which joins most of a group of copies with work in
    proportion to its size.
-3. Neighbourhoods that still span several components are searched for the remaining links, in tiles
-   of bounded size. Members of the largest component are not compared with each other, and a
-   document with too many shingles of its own to be linked at all, like one that only quotes a
-   common passage, takes no part.
+3. Neighbourhoods that still span several components are searched for the remaining links, in
+   ``tiles`` of bounded size. A document with too many shingles of its own to be linked at all, like
+   one that only quotes a common passage, takes no part.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alicerce.functions.expressions import named
-from alicerce.llm.arrays import factorize, offsets_of, ranges
 from alicerce.llm.corpus import DOCUMENT_KEY, Documents, blockwise, with_fields
 from alicerce.llm.minhash import SKETCH_FIELDS, MinHashScheme
+from alicerce.llm.tiles import links_in_tiles
 from alicerce.operators.components import connected_components
 from alicerce.operators.joins import broadcast_if_small
 from alicerce.sources.scratch import materialize
 
-# What a document weighs in a tile beyond its shingles; this bounds a tile's rows as well.
-_ROW_WEIGHT = 1024
-
 
 def mark_near_duplicates(
-    docs: DataFrame, scheme: MinHashScheme = MinHashScheme(), tile_shingles: int = 1 << 19
+    docs: DataFrame, scheme: MinHashScheme = MinHashScheme(), block_shingles: int = 1 << 19
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` (the least id that links reach) and ``kept``.
 
     Words lie between ASCII white space, with A-Z lower-cased. A text with fewer words than a
     shingle is one shingle; a null or blank text has none and is linked with nothing. The document
     with the least id of each component is kept, a null id coming last. Rows that repeat id and text
-    are one document and get the same result. An empty table stays empty. ``tile_shingles`` bounds a
-    task's memory and has no effect on the result.
+    are one document and get the same result. An empty table stays empty. ``block_shingles`` bounds
+    a task's memory and has no effect on the result.
     """
     documents = Documents.of(docs)
-    rows, found = documents.attach(materialize(_verdicts(documents, scheme, tile_shingles)))
+    rows, found = documents.attach(materialize(_verdicts(documents, scheme, block_shingles)))
     return with_fields(rows, F.col(found).dropFields(*DOCUMENT_KEY), replacing=found)
 
 
 def drop_near_duplicates(
-    docs: DataFrame, scheme: MinHashScheme = MinHashScheme(), tile_shingles: int = 1 << 19
+    docs: DataFrame, scheme: MinHashScheme = MinHashScheme(), block_shingles: int = 1 << 19
 ) -> DataFrame:
     """The rows that :func:`mark_near_duplicates` keeps, with their columns unchanged."""
     documents = Documents.of(docs)
-    dropped = _verdicts(documents, scheme, tile_shingles).where("NOT kept").select(*DOCUMENT_KEY)
+    dropped = _verdicts(documents, scheme, block_shingles).where("NOT kept").select(*DOCUMENT_KEY)
     rows, found = documents.attach(materialize(dropped))
     return rows.where(F.col(found).isNull()).drop(found)
 
 
-def _verdicts(documents: Documents, scheme: MinHashScheme, tile_shingles: int) -> DataFrame:
+def _verdicts(documents: Documents, scheme: MinHashScheme, block_shingles: int) -> DataFrame:
     sketch = blockwise(scheme.sketch, SKETCH_FIELDS)("text").alias("sketch")
     nodes = materialize(
         documents.texts.select(*DOCUMENT_KEY, "doc_id", sketch).select(
@@ -69,8 +61,8 @@ def _verdicts(documents: Documents, scheme: MinHashScheme, tile_shingles: int) -
     members = _neighbourhoods(nodes.join(broadcast_if_small(copies), "node", "left_anti"))
     profiles = _profiles(documents, nodes, members, scheme)
     stars = connected_components(_links_to_leaders(members, profiles, scheme))
-    members, profiles = _unsettled(members, stars, profiles, scheme)
-    remaining = materialize(_links_in_tiles(members, profiles, scheme, tile_shingles))
+    unsettled = _unsettled(members, stars, profiles, scheme.percent)
+    remaining = materialize(links_in_tiles(unsettled, profiles, scheme, block_shingles))
     components = connected_components(copies.union(stars).union(remaining))
 
     labelled = materialize(
@@ -94,8 +86,8 @@ def _verdicts(documents: Documents, scheme: MinHashScheme, tile_shingles: int) -
 
 def _with_leaders(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of groups with several, each with its group's least node as ``leader``."""
-    groups = rows.groupBy(*keys).agg(*named(leader="min(node)", size="count(*)"))
-    return rows.join(broadcast_if_small(groups.where("size > 1")), keys)
+    groups = rows.groupBy(*keys).agg(*named(leader="min(node)", held="count(*)"))
+    return rows.join(broadcast_if_small(groups.where("held > 1")), keys)
 
 
 def _equal_sets(nodes: DataFrame) -> DataFrame:
@@ -104,8 +96,9 @@ def _equal_sets(nodes: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    placed = nodes.select("node", F.explode("bands").alias("bucket"))
-    return materialize(_with_leaders(placed, ["bucket"]).select("node", "leader").distinct())
+    placed = nodes.select("node", *named(size="n_shingles", bucket="explode(bands)"))
+    led = _with_leaders(placed, ["bucket"])
+    return materialize(led.select("node", "leader", "size").distinct())
 
 
 def _profiles(
@@ -133,111 +126,30 @@ def _links_to_leaders(members: DataFrame, profiles: DataFrame, scheme: MinHashSc
 
 
 def _unsettled(
-    members: DataFrame, stars: DataFrame, profiles: DataFrame, scheme: MinHashScheme
-) -> tuple[DataFrame, DataFrame]:
-    """The members that may yet be linked to another component, and their profiles."""
+    members: DataFrame, stars: DataFrame, profiles: DataFrame, percent: int
+) -> DataFrame:
+    """The members that may yet be linked to another ``component``, with their ``reach``.
+
+    A shingle that no other such member has is in no intersection. That bounds what a document can
+    have in common with another, and so the size of any set that it could be linked with.
+    """
     placed = materialize(
-        members.join(broadcast_if_small(stars), "node", "left").select(
-            "leader", "node", *named(component="coalesce(component, node)")
+        members.join(broadcast_if_small(stars), "node", "left").withColumn(
+            "component", F.coalesce("component", "node")
         )
     )
     is_mixed = named(mixed="count(*) > 2 AND min(component) < max(component)")
     mixed = broadcast_if_small(placed.groupBy("leader").agg(*is_mixed).where("mixed"))
     contested = materialize(placed.join(mixed, "leader", "left_semi"))
-    involved = broadcast_if_small(contested.select("node").distinct())
-    sets = materialize(profiles.join(involved, "node", "left_semi"))
-
     unshared = (
-        sets.select("node", F.explode("shingles").alias("shingle"))
+        profiles.join(contested.select("node"), "node", "left_semi")
+        .select("node", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(*named(node="min(node)", holders="count(*)"))
         .where("holders = 1")
         .groupBy("node")
         .agg(*named(unshared="count(*)"))
     )
-    linkable = (
-        sets.select("node", *named(size="size(shingles)"))
-        .join(unshared, "node", "left")
-        .where(f"100 * coalesce(unshared, 0) <= {100 - scheme.percent}L * size")
-        .select("node", *named(weight=f"size + {_ROW_WEIGHT}"))
-    )
-    return materialize(contested.join(broadcast_if_small(linkable), "node")), sets
-
-
-def _links_in_tiles(
-    members: DataFrame, profiles: DataFrame, scheme: MinHashScheme, tile_shingles: int
-) -> DataFrame:
-    """Hash each neighbourhood into blocks, and search every pair of blocks that needs it.
-
-    The first ``minor`` blocks hold the members outside its largest component.
-    """
-    layout = (
-        members.groupBy("leader", "component")
-        .agg(*named(weight="sum(weight)"))
-        .groupBy("leader")
-        .agg(
-            *named(
-                largest="max(struct(weight, component)).component",
-                minor=f"ceil((sum(weight) - max(weight)) / {tile_shingles})",
-                major=f"ceil(max(weight) / {tile_shingles})",
-            )
-        )
-        .where("minor > 0")
-    )
-    draw = "xxhash64(node)"
-    block = f"if(component = largest, minor + pmod({draw}, major), pmod({draw}, minor))"
-    partners = "explode(sequence(0, minor + if(component = largest, 0, major) - 1))"
-    percent, max_distance = scheme.percent, scheme.max_distance
-
-    def search(tile: pa.Table) -> pa.Table:
-        rows = np.array(list(_Tile(tile, percent).links(max_distance)), np.int64).reshape(-1, 2)
-        return pa.table([tile["node"].take(ends) for ends in rows.T], ["node", "other"])
-
-    return (
-        members.join(broadcast_if_small(layout), "leader")
-        .select("leader", "node", "component", *named(block=block, partner=partners))
-        .join(profiles, "node")
-        .select("*", *named(low="least(block, partner)", high="greatest(block, partner)"))
-        .groupBy("leader", "low", "high")
-        .applyInArrow(search, "node BIGINT, other BIGINT")
-    )
-
-
-class _Tile:
-    """The documents of two blocks of one neighbourhood, or of a single block."""
-
-    def __init__(self, rows: pa.Table, percent: int):
-        self._rows, self._percent = rows.combine_chunks().to_batches()[0], percent
-        self._components = self._rows["component"].to_numpy().copy()
-        self._sizes = self._rows["shingles"].value_lengths().to_numpy().astype(np.int64)
-        self._offsets = offsets_of(self._sizes)
-        self._shingles = factorize(self._rows["shingles"].flatten())[0]
-        self._held = np.zeros(len(self._shingles), bool)
-
-    def links(self, max_distance: int) -> Iterator[tuple[int, int]]:
-        """Enough confirmed pairs of rows to join all components that the tile's candidates join."""
-        block, partner = self._rows["block"].to_numpy(), self._rows["partner"].to_numpy()
-        parity = self._rows["parity"].flatten().to_numpy().view(np.uint64).reshape(len(block), -1)
-        components, across = self._components, np.flatnonzero(block >= partner)
-        for row in np.flatnonzero(block <= partner):
-            others = across[across > row] if block[row] == partner[row] else across
-            others = others[components[others] != components[row]]
-            distance = np.bitwise_count(parity[others] ^ parity[row]).sum(axis=1)
-            others = others[np.argsort(distance)[: (distance <= max_distance).sum()]]
-            # The closest come first: one link makes the rest of its component unnecessary.
-            count = 1
-            while len(others := others[components[others] != components[row]]):
-                tried, others, count = others[:count], others[count:], 16 * count
-                for other in tried[self._confirm(row, tried)]:
-                    if components[other] != components[row]:
-                        components[components == components[other]] = components[row]
-                        yield row, other
-
-    def _confirm(self, row: int, others: np.ndarray) -> np.ndarray:
-        own = self._shingles[self._offsets[row] : self._offsets[row + 1]]
-        sizes = self._sizes[others]
-        self._held[own] = True
-        shared = self._held[self._shingles[ranges(self._offsets[others], sizes)]]
-        self._held[own] = False
-        common = np.add.reduceat(shared, offsets_of(sizes)[:-1], dtype=np.int64)
-        return 100 * common >= self._percent * (len(own) + sizes - common)
+    reach = f"{100 + percent} * (size - coalesce(unshared, 0)) DIV {percent} - size"
+    reaching = contested.join(unshared, "node", "left").withColumn("reach", F.expr(reach))
+    return reaching.where(f"100 * reach >= {percent} * size").drop("unshared")

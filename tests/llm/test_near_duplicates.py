@@ -1,4 +1,5 @@
 import itertools
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +8,8 @@ import pytest
 from alicerce.llm import queries, statements
 from alicerce.llm.minhash import MinHashScheme
 from alicerce.llm.near_duplicates import drop_near_duplicates, mark_near_duplicates
+from alicerce.llm.tiles import links_in_tiles
+from alicerce.operators.components import connected_components
 from tests.compare import assert_same_table, duck
 from tests.llm import samples
 from tests.llm.samples import documents, edited, prose
@@ -44,21 +47,46 @@ def test_odd_sketches_estimate_high_similarities_closely():
 
 
 @pytest.mark.parametrize(
-    "scheme, tile_shingles", [(MinHashScheme(3, 85), 1 << 19), (MinHashScheme(), 20_000)]
+    "scheme, block_shingles", [(MinHashScheme(3, 85), 1 << 19), (MinHashScheme(), 20_000)]
 )
-def test_a_hot_group_around_the_threshold_matches_brute_force(cluster_like, scheme, tile_shingles):
+def test_a_hot_group_around_the_threshold_matches_brute_force(cluster_like, scheme, block_shingles):
     base, passage = prose(1, 150), prose(2, 120)
     texts = [edited(base, seed, 1 + seed % 4) for seed in range(120)]
     texts += [edited(text, 500 + seed, 1) for seed, text in enumerate(texts[3:40:4])]
+    texts += [text.split(" ", 1 + seed)[-1] for seed, text in enumerate(texts[2:80:3])]
     texts += [f"{passage} {prose(100 + seed, 5 + seed)}" for seed in range(50)]
     texts += itertools.accumulate([prose(3, 150), *range(900, 930)], lambda t, s: edited(t, s, 2))
     texts += [texts[7].upper(), texts[7], *(prose(seed, 40) for seed in range(200, 220))]
     expected = brute_force(texts, scheme)
-    marked = mark_near_duplicates(documents(cluster_like, enumerate(texts)), scheme, tile_shingles)
+    marked = mark_near_duplicates(documents(cluster_like, enumerate(texts)), scheme, block_shingles)
     assert groups(marked) == expected
     assert 10 < sum(kept for *_, kept in expected[:120]) < 110
 
 
+def test_tiles_alone_find_every_link_among_sets_of_all_sizes(cluster_like):
+    scheme, base = MinHashScheme(3, 85), prose(1, 90)
+    texts = [edited(base, seed % 40, seed % 4).split(" ", seed % 23)[-1] for seed in range(160)]
+    sets = [shingles(text, 3) for text in texts]
+    holders = Counter(itertools.chain(*sets))
+    members = [
+        (0, node, node, len(own), 185 * sum(holders[each] > 1 for each in own) // 85 - len(own))
+        for node, own in enumerate(sets)
+    ]
+    profiles = {
+        "node": range(len(texts)),
+        "parity": scheme.sketch(pa.array(texts)).field("parity"),
+        "shingles": scheme.shingle_sets(pa.array(texts)),
+    }
+    links = links_in_tiles(
+        cluster_like.createDataFrame(members, ["leader", "node", "component", "size", "reach"]),
+        cluster_like.createDataFrame(pa.table(profiles)),
+        scheme,
+        block_shingles=3000,
+    )
+    expected = [(node, low) for node, _, low, kept in brute_force(texts, scheme) if not kept]
+    assert sorted(connected_components(links).collect()) == expected
+
+
 def test_the_threshold_itself_links_and_odd_rows_have_defined_results(spark):
     def numbered(prefix: str, count: int) -> str:
         return " ".join(f"{prefix}{at}" for at in range(count))
