@@ -15,6 +15,7 @@ _TOKEN = re.compile(
       | <[!?/][^>]*+(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_TITLE = re.compile(r"<title[^<>]*+>([^<]*+)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -78,6 +79,8 @@ class Outline:
     """Reads any markup, however broken or deep. Elements are listed before their children."""
 
     def __init__(self, markup: str):
+        title = _TITLE.search(markup)
+        self.title = " ".join(_decoded(title[1]).split()) if title else ""
         self.elements = [Element("body", (), None, "")]
         self.blocks: list[TextBlock] = []
         self._current = self.elements[0]
@@ -105,8 +108,7 @@ class Outline:
 
     def _add_text(self, text: str) -> None:
         if text and not self._hidden:
-            if "&" in text:
-                text = html.unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+            text = _decoded(text) if "&" in text else text
             self._pieces.append(text)
             self._linked += len(text.strip()) if self._open["a"] else 0
 
@@ -157,6 +159,11 @@ class Outline:
         self._pieces, self._linked = [], 0
 
 
+def _decoded(text: str) -> str:
+    """``text`` with its character references resolved; Python cannot read very long numbers."""
+    return html.unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+
+
 def _read_attributes(attributes: str) -> tuple[tuple[str, ...], bool]:
     """The words that name an element, and whether it is hidden."""
     found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

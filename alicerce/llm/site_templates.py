@@ -120,7 +120,7 @@ class _Page:
         outline = Outline(markup)
         self._body, self._blocks = outline.elements[0], outline.blocks
         self._elements = [element for element in outline.elements if element.parts]
-        self._headlines = [element for element in self._elements if element.tag == "h1"]
+        self._headlines = self._find_headlines(outline.title)
         self._headed = set(_with_ancestors(self._headlines))
         self._marked = self._subtrees(lambda element: element.tag in ("article", "main"))
         self._furniture = self._find_furniture()
@@ -140,7 +140,7 @@ class _Page:
             deleted = self._subtrees(lambda e: any(each in template for each in self._hashes(e)))
             blocks = [block for block in blocks if block.element not in deleted]
         if use_markup:
-            kept, may_link = self._article - self._furniture, self._marked.union(self._headlines)
+            kept, may_link = self._article - self._furniture, self._marked | self._headlines
             blocks = [
                 block
                 for block in blocks
@@ -163,9 +163,18 @@ class _Page:
                 found.add(element)
         return found
 
+    def _find_headlines(self, title: str) -> set[Element]:
+        """An ``h2`` that makes up most of the page's title, or else the ``h1`` elements."""
+        titled = {
+            block.element
+            for block in self._blocks
+            if block.element.tag == "h2" and len(title) < 2 * block.prose and block.text in title
+        }
+        return titled or {element for element in self._elements if element.tag == "h1"}
+
     def _find_furniture(self) -> set[Element]:
         """What markup sets apart, sparing wrappers of the article, such as a page-wide form."""
-        certain = [element for element in self._marked if element.tag in ("h1", "main")]
+        certain = [each for each in self._marked if each.tag == "main" or each in self._headlines]
         wrappers = {element for element in self._headed if 2 * element.prose > self._body.prose}
         wrappers.update(_with_ancestors(certain))
 
@@ -176,20 +185,24 @@ class _Page:
         return self._subtrees(is_furniture)
 
     def _find_article(self) -> set[Element]:
-        """The ``article`` elements, or else what surrounds the headline, or else all content."""
+        """The ``article`` elements, or else ``main``, or else what surrounds the headline."""
         content = [element for element in self._elements if element not in self._furniture]
-        content = [element for element in content if element in self._marked] or content
-        headline = next((element for element in content if element.tag == "h1"), None)
-        if articles := {element for element in content if element.tag == "article"}:
-            return (articles & self._headed) or articles | ({headline} - {None})
-        if headline is None:
-            return {element for element in content if element.tag == "main"} or {self._body}
-
-        # The article has at least as much prose as the longest run of sibling paragraphs.
+        articles = {element for element in content if element.tag == "article"}
+        if articles:
+            above = self._marked & self._headlines
+            return (articles & self._headed) or (articles | above)
+        if mains := {element for element in content if element.tag == "main"}:
+            return mains
+        headline = next((element for element in content if element in self._headlines), None)
+        return {self._around(headline, content) if headline else self._body}
+
+    def _around(self, headline: Element, content: list[Element]) -> Element:
+        """The headline's nearest container with as much prose as the longest run of paragraphs."""
         runs, candidates = Counter({None: 1}), set(content) - {headline}
         for block in self._blocks:
             if block.element in candidates and not block.mostly_links:
                 holder = block.element.parent if block.element.tag == "p" else block.element
                 runs[holder] += block.prose
         least = headline.prose + max(runs.values())
-        return {next((e for e in _with_ancestors([headline]) if e.prose >= least), self._body)}
+        containers = (each for each in _with_ancestors([headline]) if each.tag != "section")
+        return next((each for each in containers if each.prose >= least), self._body)

@@ -3,8 +3,11 @@
 import random
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Names that the operators use while they work; a caller's table may have any of them.
 CLASHING = """_record _word _bits _found _variant _verdict _statistics _score _leaks _lookup _site
@@ -32,8 +35,15 @@ def edited(text: str, seed: int, changes: int) -> str:
     return " ".join(parts)
 
 
+def table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """Built through Arrow, so that no Python worker is needed to read it."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
-    return spark.createDataFrame(list(rows), "doc_id BIGINT, text STRING").coalesce(partitions)
+    return table(spark, rows, "doc_id BIGINT, text STRING").coalesce(partitions)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

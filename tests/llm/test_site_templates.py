@@ -15,7 +15,7 @@ from tests.llm.samples import prose
 
 
 def pages(spark, rows):
-    return spark.createDataFrame(list(rows), "url STRING, html STRING").coalesce(3)
+    return samples.table(spark, rows, "url STRING, html STRING").coalesce(3)
 
 
 def texts(extracted) -> dict[str, str]:
@@ -66,12 +66,14 @@ def test_markup_cleans_lone_pages_and_odd_rows_have_defined_results(spark):
         <p><a href=x>A linked line</a><div class="ad-slot">Buy</div><form>Name</form><p>End</p>
         <section id=comments><article><p>First!</p></article></section></article></main>
         <aside>More</aside><div>Stray</div><footer>Legal</footer></form>"""
+    sections = "<section><h2>Story</h2><p>The longer part.</section><section>The rest.</section>"
     remarks = "<div><p>Agreed.</p></div>" * 9
     rows = [
         ("s://a/furnished", furnished),
         ("s://a/bare", "<div><a>Home</a> | <a>News</a></div><p>Just text.</p>"),
         ("s://a/cells", f"<table><tr><td>Side<td><h1>Title</h1><p>One.<p>Two.<tr><td>{remarks}"),
         ("s://a/teaser", "<main><h1>Title</h1><article>Text</article><div>Side</div></main>"),
+        ("s://a/titled", f"<title>Story - A</title><h1>A</h1><div>{sections}</div><div>Side</div>"),
         ("s://b/deep", "<div>x" * 50_000),
         *[("s://c/null", None), ("s://c/empty", ""), (None, "<p>No url"), (None, "<p>No url")],
     ]
@@ -81,6 +83,7 @@ def test_markup_cleans_lone_pages_and_odd_rows_have_defined_results(spark):
         "s://a/bare": "Just text.",
         "s://a/cells": "Title\nOne.\nTwo.",
         "s://a/teaser": "Title\nText",
+        "s://a/titled": "Story\nThe longer part.\nThe rest.",
         "s://b/deep": "\n".join("x" * 50_000),
         **{"s://c/null": "", "s://c/empty": "", None: "No url"},
     }
