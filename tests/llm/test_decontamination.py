@@ -56,7 +56,7 @@ def test_whole_edited_and_partial_items_are_found_anywhere(cluster_like, term_wo
     rows = [(n, f"{prose(200 + n, 57 * n)} {text} {prose(300, 9)}") for n, text in planted.items()]
     found = find_leaks(
         documents(cluster_like, rows),
-        cluster_like.createDataFrame(items, ITEMS),
+        samples.table(cluster_like, items, ITEMS),
         LeakCriteria(term_words=term_words),
         shard_words,
     )
@@ -70,7 +70,7 @@ def test_whole_edited_and_partial_items_are_found_anywhere(cluster_like, term_wo
 def test_odd_documents_and_items(spark):
     question = prose(1, 20)
     items = [(1, question, None), (1, question, None), (2, None, None), (3, "", "yes")]
-    items = spark.createDataFrame([*items, (None, None, prose(2, 20))], ITEMS)
+    items = samples.table(spark, [*items, (None, None, prose(2, 20))], ITEMS)
     rows = [(1, None), (2, ""), (3, "yes"), (4, f"{prose(3, 100_000)} {question}")]
     docs = documents(spark, [*rows, (None, question), (5, prose(2, 20)), (3, "yes")])
     docs = samples.with_clashing_columns(docs)
@@ -85,7 +85,7 @@ def test_odd_documents_and_items(spark):
 
 def test_the_last_sentence_is_the_answer(spark):
     texts = [(1, "One. Two?\nThree."), (2, "Only one."), (3, None)]
-    items = split_last_sentence(spark.createDataFrame(texts, "item_id INT, text STRING"))
+    items = split_last_sentence(samples.table(spark, texts, "item_id INT, text STRING"))
     assert items.collect() == [(1, "One. Two?", "Three."), (2, "Only one.", None), (3, None, None)]
 
 

@@ -45,7 +45,7 @@ def both_tokenizers() -> tuple[Encoder, Tokenizer]:
     return Encoder(vocabulary()), Tokenizer.from_str(vocabulary().definition)
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text(), min_size=1, max_size=4))
 def test_tokenizing_by_word_gives_the_ids_of_the_whole_text(both_tokenizers, texts):
     encoder, tokenizer = both_tokenizers

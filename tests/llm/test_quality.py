@@ -53,7 +53,7 @@ def test_odd_rows_and_labels(spark):
     docs = documents(spark, [*enumerate(good + junk), (0, good[0]), (60, None), (None, "x")])
     labels = [(n, int(n < 30)) for n in range(61)] + [(1, 0), (2, None), (None, 1), (3, 1), (4, 7)]
     docs = samples.with_clashing_columns(docs)
-    model = train_quality_model(docs, spark.createDataFrame(labels, LABELS))
+    model = train_quality_model(docs, samples.table(spark, labels, LABELS))
 
     rows = [(1, None), (2, ""), (3, prose(99, 60)), (3, prose(99, 60))]
     rows += [(None, prose(98, 60)), (4, prose(97, 60) + " BUY!!" * 300_000)]
@@ -68,7 +68,7 @@ def test_odd_rows_and_labels(spark):
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 1)], 0.75)])
 def test_without_both_classes_every_text_scores_their_smoothed_rate(spark, labels, score):
     docs = documents(spark, [(1, "text")])
-    model = train_quality_model(docs, spark.createDataFrame(labels, LABELS))
+    model = train_quality_model(docs, samples.table(spark, labels, LABELS))
     assert score_quality(docs, model).first().score == pytest.approx(score)
 
 

@@ -56,7 +56,7 @@ def test_unseen_forms_are_caught_anywhere_and_odd_rows_are_scored(spark):
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(1, 1), (2, None), (None, 1), (400, 0)]
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (400, None)])
     model = train_toxicity_model(
-        samples.with_clashing_columns(docs), spark.createDataFrame(labels, LABELS)
+        samples.with_clashing_columns(docs), samples.table(spark, labels, LABELS)
     )
     model, long = WindowClassifier.from_bytes(model.to_bytes()), prose(1000, 100_000)
     rows = [(1, None), (2, ""), (3, long), (4, f"{long} SNORGLING!"), (None, "a snorglet")] * 2
@@ -73,7 +73,7 @@ def test_unseen_forms_are_caught_anywhere_and_odd_rows_are_scored(spark):
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 0)], 0.25)])
 def test_without_both_classes_every_text_scores_their_smoothed_rate(spark, labels, score):
     docs = documents(spark, [(1, "text")])
-    model = train_toxicity_model(docs, spark.createDataFrame(labels, LABELS))
+    model = train_toxicity_model(docs, samples.table(spark, labels, LABELS))
     assert score_toxicity(docs, model).first().score == pytest.approx(score)
 
 

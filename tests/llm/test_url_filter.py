@@ -15,12 +15,12 @@ RULES = "host STRING, path STRING, verdict STRING"
 
 
 def urls(spark, listed):
-    return spark.createDataFrame([(url,) for url in listed], "url STRING").coalesce(2)
+    return samples.table(spark, [(url,) for url in listed], "url STRING").coalesce(2)
 
 
 def test_urls_are_parsed_and_the_longest_rule_wins(spark):
     odd_rules = [("Example.COM", "de/", "allow"), (None, "/", "block"), ("org", None, "perhaps")]
-    rules = UrlRules.build(spark.createDataFrame([*queries.URL_RULES, *odd_rules], RULES))
+    rules = UrlRules.build(samples.table(spark, [*queries.URL_RULES, *odd_rules], RULES))
     deep = "/en/" + "x" * 500_000
     expected = [
         ("s://A.Example.NET/en/1?q=/de/#x", "a.example.net", "/en/1", "example.net/en/", "allow"),
@@ -55,7 +55,7 @@ def test_many_files_and_colliding_digests_match_trying_every_rule(spark, monkeyp
         rule = max(fitting, key=lambda r: (len(r[0] + r[1]), len(r[0])), default=None)
         return (rule[0] + rule[1], rule[2]) if rule else (None, "block")
 
-    index = UrlRules.build(spark.createDataFrame(rules, RULES), file_bytes=500)
+    index = UrlRules.build(samples.table(spark, rules, RULES), file_bytes=500)
     pages = urls(spark, [f"s://{host}{path}" for host, path in places])
     judged = filter_urls(pages, index, default="block")
     assert len(index.files) > 1
@@ -63,10 +63,10 @@ def test_many_files_and_colliding_digests_match_trying_every_rule(spark, monkeyp
 
 
 def test_no_rules_allow_everything_and_too_many_are_refused(spark):
-    judged = filter_urls(urls(spark, ["s://a/"]), UrlRules.build(spark.createDataFrame([], RULES)))
+    judged = filter_urls(urls(spark, ["s://a/"]), UrlRules.build(samples.table(spark, [], RULES)))
     assert judged.collect() == [("s://a/", "a", "/", None, "allow")]
     with pytest.raises(CheckFailed, match="over 10"):
-        UrlRules.build(spark.createDataFrame(queries.URL_RULES, RULES), max_bytes=10)
+        UrlRules.build(samples.table(spark, queries.URL_RULES, RULES), max_bytes=10)
 
 
 def test_the_query_run_from_the_command_line_matches_its_sql(spark, medium_dir, tmp_path):
