@@ -8,8 +8,7 @@ sketches, and is then confirmed on the full shingle sets. No step lists all pair
    Its members are compared with the leader, which joins most of a group of copies with work in
    proportion to its size.
 3. Neighbourhoods that still span several components are searched for the remaining links, in
-   ``tiles`` of bounded size. A document with too many shingles of its own to be linked at all, like
-   one that only quotes a common passage, takes no part.
+   ``tiles`` of bounded size.
 """
 
 from pyspark.sql import DataFrame
@@ -20,7 +19,7 @@ from alicerce.llm.corpus import DOCUMENT_KEY, Documents, blockwise, with_fields
 from alicerce.llm.minhash import SKETCH_FIELDS, MinHashScheme
 from alicerce.llm.tiles import links_in_tiles
 from alicerce.operators.components import connected_components
-from alicerce.operators.joins import broadcast_if_small
+from alicerce.operators.joins import join_groups
 from alicerce.sources.scratch import materialize
 
 
@@ -58,22 +57,22 @@ def _verdicts(documents: Documents, scheme: MinHashScheme, block_shingles: int)
         )
     )
     copies = _equal_sets(nodes)
-    members = _neighbourhoods(nodes.join(broadcast_if_small(copies), "node", "left_anti"))
+    members = _neighbourhoods(nodes.join(copies, "node", "left_anti"))
     profiles = _profiles(documents, nodes, members, scheme)
     stars = connected_components(_links_to_leaders(members, profiles, scheme))
-    unsettled = _unsettled(members, stars, profiles, scheme.percent)
-    remaining = materialize(links_in_tiles(unsettled, profiles, scheme, block_shingles))
-    components = connected_components(copies.union(stars).union(remaining))
+    placed = materialize(_relabelled(members, stars))
+    merges = connected_components(
+        materialize(links_in_tiles(placed, profiles, scheme, block_shingles))
+    )
 
     labelled = materialize(
-        nodes.join(broadcast_if_small(components), "node", "left").select(
-            *named(component="coalesce(component, node)", own="struct(doc_order, variant, doc_id)"),
-            "n_shingles",
+        _relabelled(nodes, copies, stars, merges).select(
+            "component", "n_shingles", *named(own="struct(doc_order, variant, doc_id)")
         )
     )
     keepers = labelled.groupBy("component").agg(*named(keeper="min(own)", size="count(*)"))
     return (
-        labelled.join(broadcast_if_small(keepers.where("size > 1")), "component", "left")
+        join_groups(labelled, keepers.where("size > 1"), ["component"], "left")
         .withColumn("keeper", F.coalesce("keeper", "own"))
         .select(
             "own.doc_order",
@@ -84,10 +83,19 @@ def _verdicts(documents: Documents, scheme: MinHashScheme, block_shingles: int)
     )
 
 
+def _relabelled(rows: DataFrame, *mappings: DataFrame) -> DataFrame:
+    """Add the ``component`` that a ``node`` reaches through stored tables of old and new labels."""
+    rows = rows.withColumn("component", F.col("node"))
+    for mapping in mappings:
+        moved = rows.join(mapping.toDF("component", "label"), "component", "left")
+        rows = moved.withColumn("component", F.coalesce("label", "component")).drop("label")
+    return rows
+
+
 def _with_leaders(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of groups with several, each with its group's least node as ``leader``."""
     groups = rows.groupBy(*keys).agg(*named(leader="min(node)", held="count(*)"))
-    return rows.join(broadcast_if_small(groups.where("held > 1")), keys)
+    return join_groups(rows, groups.where("held > 1"), keys)
 
 
 def _equal_sets(nodes: DataFrame) -> DataFrame:
@@ -105,51 +113,23 @@ def _profiles(
     documents: Documents, nodes: DataFrame, members: DataFrame, scheme: MinHashScheme
 ) -> DataFrame:
     """The odd sketch and full set of each document that shares a bucket."""
-    wanted = nodes.join(broadcast_if_small(members.select("node").distinct()), "node", "left_semi")
+    wanted = nodes.join(members.select("node"), "node", "left_semi")
     texts = documents.texts_of(materialize(wanted.select(*DOCUMENT_KEY, "node", "parity")))
     shingles = blockwise(scheme.shingle_sets, "ARRAY<BIGINT>")("text").alias("shingles")
     return materialize(texts.select("node", "parity", shingles))
 
 
 def _links_to_leaders(members: DataFrame, profiles: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    def passing(pairs: DataFrame, column: str, test: str) -> DataFrame:
-        own = profiles.select("node", *named(own=column))
-        other = profiles.select(*named(leader="node", other=column))
-        return pairs.join(own, "node").join(other, "leader").where(test).select("node", "leader")
-
-    distance = "aggregate(zip_with(own, other, (a, b) -> bit_count(a ^ b)), 0, (a, b) -> a + b)"
-    common, percent = "size(array_intersect(own, other))", scheme.percent
-    confirmed = f"{100 + percent}L * {common} >= {percent}L * (size(own) + size(other))"
-    pairs = members.where("node <> leader")
-    close = materialize(passing(pairs, "parity", f"{distance} <= {scheme.max_distance}"))
-    return passing(close, "shingles", confirmed)
-
-
-def _unsettled(
-    members: DataFrame, stars: DataFrame, profiles: DataFrame, percent: int
-) -> DataFrame:
-    """The members that may yet be linked to another ``component``, with their ``reach``.
-
-    A shingle that no other such member has is in no intersection. That bounds what a document can
-    have in common with another, and so the size of any set that it could be linked with.
-    """
-    placed = materialize(
-        members.join(broadcast_if_small(stars), "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-    )
-    is_mixed = named(mixed="count(*) > 2 AND min(component) < max(component)")
-    mixed = broadcast_if_small(placed.groupBy("leader").agg(*is_mixed).where("mixed"))
-    contested = materialize(placed.join(mixed, "leader", "left_semi"))
-    unshared = (
-        profiles.join(contested.select("node"), "node", "left_semi")
-        .select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(*named(node="min(node)", holders="count(*)"))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(*named(unshared="count(*)"))
+    """Only a pair whose odd sketches are close is given its sets."""
+    differing = "zip_with(parity, leader_parity, (own, other) -> bit_count(own ^ other))"
+    common, percent = "size(array_intersect(shingles, leader_shingles))", scheme.percent
+    sizes = "(size(shingles) + size(leader_shingles))"
+    return materialize(
+        members.where("node <> leader")
+        .join(profiles.select("node", "parity"), "node")
+        .join(profiles.toDF("leader", "leader_parity", "leader_shingles"), "leader")
+        .where(f"aggregate({differing}, 0, (total, bits) -> total + bits) <= {scheme.max_distance}")
+        .join(profiles.select("node", "shingles"), "node")
+        .where(f"{100 + percent}L * {common} >= {percent}L * {sizes}")
+        .select("node", "leader")
     )
-    reach = f"{100 + percent} * (size - coalesce(unshared, 0)) DIV {percent} - size"
-    reaching = contested.join(unshared, "node", "left").withColumn("reach", F.expr(reach))
-    return reaching.where(f"100 * reach >= {percent} * size").drop("unshared")

@@ -1,12 +1,12 @@
 """Searching neighbourhoods of similar documents for links, in tasks of bounded size.
 
-A neighbourhood that fits in a task is searched whole. A larger one is sorted into strata, by
-whether a document is in its largest component, by the size of its set, and by its reach: the
-largest set that it could still be linked with. Two strata need searching only if they are not both
-of that component, and each reaches the other. Their blocks are then paired up as tiles.
+A shingle that no other member has is in no intersection. That gives each document a reach: the
+largest set that it could still be linked with. One that reaches nothing, like a text that only
+quotes a common passage, takes no part.
 
-In a large group of edited copies this leaves little: those close to the original are one component
-already, and the others have too many shingles of their own to reach a set of the usual size.
+A neighbourhood that fits in a task is searched whole. A larger one is sorted into strata: by size,
+by reach, and by whether a document is in its largest component. Two strata need searching only if
+each reaches the other and they are not both of that component. Their blocks are paired up as tiles.
 """
 
 from collections.abc import Iterator
@@ -14,11 +14,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from alicerce.functions.expressions import named
 from alicerce.llm.arrays import factorize, offsets_of, ranges
 from alicerce.llm.minhash import MinHashScheme
-from alicerce.operators.joins import broadcast_if_small
+from alicerce.operators.joins import join_groups
 from alicerce.sources.scratch import materialize, materialize_measuring
 
 # A document weighs its shingles and this much more, so that a block's rows are bounded too.
@@ -32,67 +33,89 @@ _STRATUM = """shiftleft(bigint(major), 62) | shiftleft(floor(100 * ln(size)), 47
 def links_in_tiles(
     members: DataFrame, profiles: DataFrame, scheme: MinHashScheme, block_shingles: int
 ) -> DataFrame:
-    """Enough links (``node``, ``other``) to join all components that a neighbourhood can join.
+    """Enough links between components to join all those that some neighbourhood can join.
 
-    ``members`` has ``leader``, ``node``, ``component``, ``size`` and ``reach``, and ``profiles``
-    each node's ``parity`` and ``shingles``. Blocks are made smaller if tasks would be left idle.
+    ``members`` is a stored table of ``leader``, ``node``, ``component`` and ``size``; ``profiles``
+    has each node's ``parity`` and ``shingles``. Blocks shrink if tasks would otherwise be idle.
     """
-    weighed = members.select("*", *named(weight=f"size + {_ROW_WEIGHT}"))
-    members, measured = materialize_measuring(weighed, total="coalesce(sum(weight), 0)")
+    members = members.select("*", *named(weight=f"size + {_ROW_WEIGHT}"))
+    mixed, measured = materialize_measuring(_mixed(members), weight="coalesce(sum(total), 0)")
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block_weight = min(block_shingles, max(measured["total"] // tasks, _LEAST_BLOCK_WEIGHT))
-    members = materialize(_in_strata(members, block_weight))
+    block_weight = min(block_shingles, max(measured["weight"] // tasks, _LEAST_BLOCK_WEIGHT))
+    members = materialize(
+        _with_reach(members.join(mixed, "leader"), profiles, scheme.percent)
+        .select("*", *named(major=f"total > {block_weight} AND component = largest"))
+        .select("*", *named(stratum=f"if(total > {block_weight}, {_STRATUM}, 0)"))
+    )
     percent, max_distance = scheme.percent, scheme.max_distance
 
     def search(tile: pa.Table) -> pa.Table:
         rows = np.array(list(_Tile(tile, percent).links(max_distance)), np.int64).reshape(-1, 2)
-        return pa.table([tile["node"].take(ends) for ends in rows.T], ["node", "other"])
+        return pa.table([tile["component"].take(ends) for ends in rows.T], ["one", "other"])
 
     blocks = named(block="stratum + pmod(xxhash64(node), blocks)", partner="explode(partners)")
     partners = "flatten(transform(reached, s -> sequence(s.stratum, s.stratum + s.blocks - 1)))"
     return (
-        members.join(broadcast_if_small(_pair_strata(members, block_weight)), ["leader", "stratum"])
+        join_groups(members, _pair_strata(members, block_weight), ["leader", "stratum"])
         .select("*", *named(partners=partners))
         .select("leader", "node", "component", *blocks)
         .join(profiles, "node")
         .select("*", *named(low="least(block, partner)", high="greatest(block, partner)"))
         .groupBy("leader", "low", "high")
-        .applyInArrow(search, "node BIGINT, other BIGINT")
+        .applyInArrow(search, "one BIGINT, other BIGINT")
     )
 
 
-def _in_strata(members: DataFrame, block_weight: int) -> DataFrame:
-    """Add the ``stratum``, and whether it is a ``major`` one: of the largest component only."""
-    layout = (
+def _mixed(members: DataFrame) -> DataFrame:
+    """The ``total`` weight and ``largest`` component of each neighbourhood with untried pairs."""
+    return (
         members.groupBy("leader", "component")
-        .agg(*named(weight="sum(weight)"))
+        .agg(*named(weight="sum(weight)", held="count(*)"))
         .groupBy("leader")
         .agg(
             *named(
-                components="count(*)",
+                total="sum(weight)",
                 largest="max(struct(weight, component)).component",
-                split=f"sum(weight) > {block_weight}",
+                mixed="count(*) > 1 AND sum(held) > 2",
             )
         )
+        .where("mixed")
     )
-    return (
-        members.join(broadcast_if_small(layout.where("components > 1")), "leader")
-        .select("*", *named(major="split AND component = largest"))
-        .select(*members.columns, "major", *named(stratum=f"if(split, {_STRATUM}, 0)"))
+
+
+def _with_reach(members: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The members that can be linked at all, with their ``reach``."""
+    unshared = (
+        profiles.join(members.select("node"), "node", "left_semi")
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(*named(node="min(node)", holders="count(*)"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(*named(unshared="count(*)"))
     )
+    reach = f"{100 + percent} * (size - coalesce(unshared, 0)) DIV {percent} - size"
+    reaching = members.join(unshared, "node", "left").select("*", *named(reach=reach))
+    return reaching.where(f"100 * reach >= {percent} * size")
 
 
 def _pair_strata(members: DataFrame, block_weight: int) -> DataFrame:
     """Each stratum's number of ``blocks``, and the strata ``reached``, to be tiled with it."""
-    blocks = f"ceil(sum(weight) / {block_weight})"
-    mutual = "NOT (major AND s.major) AND size <= s.reach AND s.size <= reach"
+    bounds = named(
+        blocks=f"ceil(sum(weight) / {block_weight})",
+        size="min(size)",
+        reach="max(reach)",
+        sole="if(min(component) = max(component), min(component), NULL)",
+    )
+    mutual = "(sole = s.sole) IS NOT TRUE AND size <= s.reach AND s.size <= reach"
     return (
-        members.groupBy("leader", "stratum", "major")
-        .agg(*named(blocks=blocks, size="min(size)", reach="max(reach)"))
+        members.groupBy("leader", "stratum")
+        .agg(*bounds)
         .groupBy("leader")
-        .agg(*named(strata="collect_list(struct(stratum, major, blocks, size, reach))"))
+        .agg(*named(strata="collect_list(struct(stratum, blocks, size, reach, sole))"))
         .selectExpr("*", "inline(strata)")
         .select("leader", "stratum", "blocks", *named(reached=f"filter(strata, s -> {mutual})"))
+        .where("size(reached) > 0")
     )
 
 

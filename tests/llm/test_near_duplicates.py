@@ -1,5 +1,4 @@
 import itertools
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -66,19 +65,14 @@ def test_a_hot_group_around_the_threshold_matches_brute_force(cluster_like, sche
 def test_tiles_alone_find_every_link_among_sets_of_all_sizes(cluster_like):
     scheme, base = MinHashScheme(3, 85), prose(1, 90)
     texts = [edited(base, seed % 40, seed % 4).split(" ", seed % 23)[-1] for seed in range(160)]
-    sets = [shingles(text, 3) for text in texts]
-    holders = Counter(itertools.chain(*sets))
-    members = [
-        (0, node, node, len(own), 185 * sum(holders[each] > 1 for each in own) // 85 - len(own))
-        for node, own in enumerate(sets)
-    ]
+    members = [(0, node, node, len(shingles(text, 3))) for node, text in enumerate(texts)]
     profiles = {
         "node": range(len(texts)),
         "parity": scheme.sketch(pa.array(texts)).field("parity"),
         "shingles": scheme.shingle_sets(pa.array(texts)),
     }
     links = links_in_tiles(
-        cluster_like.createDataFrame(members, ["leader", "node", "component", "size", "reach"]),
+        samples.table(cluster_like, members, "leader LONG, node LONG, component LONG, size LONG"),
         cluster_like.createDataFrame(pa.table(profiles)),
         scheme,
         block_shingles=3000,
