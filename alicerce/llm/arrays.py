@@ -27,6 +27,12 @@ _NOT_SPACE = ~byte_class(string.whitespace)
 _ALPHANUMERIC = byte_class(string.ascii_letters + string.digits, beyond_ascii=True)
 
 
+def release_memory() -> None:
+    """Give freed memory back. Python workers outlive their tasks, and would keep their peaks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers into unsigned 64-bit hashes, one to one (the SplitMix64 finaliser)."""
     mixed = values.astype(np.uint64) + _GOLDEN_RATIO

@@ -1,14 +1,15 @@
 """Spark-side helpers that keep the texts of a corpus out of shuffles."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alicerce.functions.expressions import named, unused_name
-from alicerce.llm.arrays import BLOCK_BYTES, block_slices
+from alicerce.llm.arrays import BLOCK_BYTES, block_slices, release_memory
 from alicerce.operators.joins import fits_broadcast, split_by_bitmap
 from alicerce.sources.scratch import materialize_measuring
 
@@ -18,6 +19,22 @@ DOCUMENT_KEY = ["doc_order", "variant"]
 VALID_TEXT = "make_valid_utf8(coalesce(text, ''))"
 TEXT_BYTES = "CAST(coalesce(text, '') AS BINARY)"
 
+# An Arrow batch is held outside the heap and again in Python, so large ones cost memory twice.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the jobs that run inside the block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
 
 def with_fields(rows: DataFrame, record: Column, replacing: str | None = None) -> DataFrame:
     """Add each field of a struct as a column, evaluating it once, and drop ``replacing``."""
@@ -34,7 +51,9 @@ def blockwise(
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = block_slices(columns[0], block_bytes)
-        return pa.concat_arrays([function(*(each[part] for each in columns)) for part in parts])
+        results = [function(*(each[part] for each in columns)) for part in parts]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, return_type)
 

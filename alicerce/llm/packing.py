@@ -7,20 +7,22 @@ repacked together, longest piece first.
 """
 
 from bisect import bisect_left, insort
+from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import count, islice
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from alicerce.functions.expressions import named
-from alicerce.llm.arrays import Block, list_array
-from alicerce.llm.corpus import VALID_TEXT, blockwise
+from alicerce.llm.arrays import Block, list_array, release_memory
+from alicerce.llm.corpus import SMALL_BATCHES, VALID_TEXT, blockwise, settings
 from alicerce.llm.tokens import TOKEN_ID, Encoder, Vocabulary
 from alicerce.sources.scratch import materialize
 
@@ -36,7 +38,7 @@ _PIECES = pa.schema(
         "leftover": pa.bool_(),
     }
 )
-_PIECES_PER_BATCH = 1024
+_PIECES_PER_BATCH = 256
 
 # A sequence id is its task's number, a bit that marks repacked sequences, and a counter.
 _TASK_SHIFT = 33
@@ -67,36 +69,47 @@ def pack_documents(
         raise ValueError("capacity, open_windows and merge_tasks must be positive")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
-        encoder, end = Encoder(vocabulary), np.array([end_id], TOKEN_ID)
-        for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
-                ids = np.concatenate([ids, end])
-                for start in range(0, len(ids), capacity):
-                    piece = ids[start : start + capacity]
-                    yield len(piece), (doc_id, start, len(ids), piece.tobytes())
+        waiting_ids, end = deque(), np.array([end_id], TOKEN_ID)
+
+        def texts() -> Iterator[pa.Array]:
+            for batch in batches:
+                waiting_ids.extend(batch["doc_id"].to_pylist())
+                yield batch["text"]
+
+        for ids in Encoder(vocabulary).encode(texts()):
+            doc_id, ids = waiting_ids.popleft(), np.concatenate([ids, end])
+            for start in range(0, len(ids), capacity):
+                piece = ids[start : start + capacity]
+                yield len(piece), (doc_id, start, len(ids), piece.tobytes())
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << _TASK_SHIFT
         placed = best_fit(cut(batches), capacity, open_windows, first_id)
         while rows := [(*piece, *place) for piece, *place in islice(placed, _PIECES_PER_BATCH)]:
             yield pa.record_batch(list(map(list, zip(*rows))), schema=_PIECES)
+        release_memory()
 
-    def repack(leftovers: pa.Table) -> pa.Table:
-        order = [("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")]
-        leftovers = leftovers.sort_by(order)
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leftovers = pa.concat_batches(batches)
+        keys = [("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")]
+        order = pc.sort_indices(leftovers, keys)
+        items = zip(leftovers["length"].take(order).to_pylist(), order.to_pylist())
         first_id = leftovers["_merge"][0].as_py() << _TASK_SHIFT | _REPACKED
-        items = zip(leftovers["length"].to_pylist(), count())
-        rows, _, sequences, offsets, _ = zip(*best_fit(items, capacity, len(leftovers), first_id))
-        moved = leftovers.take(list(rows)).drop_columns(["sequence_id", "offset", "_merge"])
-        return moved.append_column("sequence_id", [sequences]).append_column("offset", [offsets])
+        placed = best_fit(items, capacity, len(leftovers), first_id)
+        while some := list(islice(placed, _PIECES_PER_BATCH)):
+            rows, _, sequences, offsets, _ = map(pa.array, zip(*some))
+            moved = leftovers.take(rows).drop_columns(["sequence_id", "offset", "_merge"])
+            yield moved.append_column("sequence_id", sequences).append_column("offset", offsets)
+        del leftovers
+        release_memory()
 
     texts = docs.select(*named(doc_id="CAST(doc_id AS BIGINT)", text=VALID_TEXT))
     carried = [column.alias(name) for name, column in (contents or {"ids": F.col("ids")}).items()]
-    pieces = materialize(
-        texts.mapInArrow(fill, from_arrow_schema(_PIECES)).select(
-            "doc_id", "start", "length", *carried, "doc_tokens", "sequence_id", "offset", "leftover"
-        )
+    placed = texts.mapInArrow(fill, from_arrow_schema(_PIECES)).select(
+        "doc_id", "start", "length", *carried, "doc_tokens", "sequence_id", "offset", "leftover"
     )
+    with settings(docs.sparkSession, SMALL_BATCHES):
+        pieces = materialize(placed)
     emitted = pieces.where("NOT leftover").drop("leftover")
     merge = named(_merge=f"shiftright(sequence_id, {_TASK_SHIFT}) DIV {merge_tasks}")
     leftovers = pieces.where("leftover").select(*emitted.columns, *merge)

@@ -28,9 +28,9 @@ from alicerce.llm.arrays import (
     run_starts,
     slices_of,
 )
-from alicerce.llm.corpus import DOCUMENT_KEY, TEXT_BYTES, Documents
+from alicerce.llm.corpus import DOCUMENT_KEY, TEXT_BYTES, Documents, settings
 from alicerce.llm.removal import gather_ranges, merged_ranges, remove_ranges
-from alicerce.llm.suffix_index import PLACE, PLACE_FIELDS, SuffixIndex, level_settings, places
+from alicerce.llm.suffix_index import LEVEL_SETTINGS, PLACE, PLACE_FIELDS, SuffixIndex, places
 from alicerce.sources.scratch import materialize_measuring
 
 # The most snippets with one prefix that a task compares in its memory.
@@ -77,7 +77,7 @@ def remove_indexed_repeats(
 
     Ids must be unique across the runs.
     """
-    with level_settings(documents.rows.sparkSession):
+    with settings(documents.rows.sparkSession, LEVEL_SETTINGS):
         repeats = _repeated_ranges(documents, index.matches(), index.scheme, max_snippets)
         return remove_ranges(documents, repeats)
 

@@ -13,7 +13,6 @@ than a pair per prefix. Every occurrence of a prefix that occurs twice goes to t
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from alicerce.functions.expressions import named, quoted
 from alicerce.llm.anchors import AnchorScheme, strings_at
 from alicerce.llm.arrays import Block, block_slices, factorize, merge_ranges
-from alicerce.llm.corpus import DOCUMENT_KEY, TEXT_BYTES
+from alicerce.llm.corpus import DOCUMENT_KEY, TEXT_BYTES, settings
 from alicerce.sources.files import Location
 from alicerce.sources.scratch import scratch_folder
 
@@ -33,7 +32,7 @@ from alicerce.sources.scratch import scratch_folder
 PLACE = [*DOCUMENT_KEY, "start", "size"]
 PLACE_FIELDS = "doc_order BIGINT, variant BIGINT, start INT, size INT"
 
-_LEVEL_SETTINGS = {
+LEVEL_SETTINGS = {
     # Lets joins rely on the order inside buckets instead of sorting them again.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Every result is a written table, so the shuffle behind it can go at once.
@@ -44,19 +43,6 @@ _ABOUT_EQUAL = 1.5
 _COMBINE_BYTES = 16 << 20
 
 
-@contextmanager
-def level_settings(spark: SparkSession) -> Iterator[None]:
-    """Session settings under which the index works best; they do not change its results."""
-    before = {name: spark.conf.get(name) for name in _LEVEL_SETTINGS}
-    for name, value in _LEVEL_SETTINGS.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @dataclass(frozen=True)
 class Level:
     """A stored suffix array, known to the session's catalog as ``table``.
@@ -108,7 +94,7 @@ class SuffixIndex:
     def add(self, texts: DataFrame) -> DataFrame:
         """Index new rows of ``Documents.texts``; return the places, new or old, that they match."""
         match_list = f"matches_{uuid.uuid4().hex}"
-        with level_settings(self._spark):
+        with settings(self._spark, LEVEL_SETTINGS):
             self._merge_equal_levels()
             level = self._write_level(self._suffix_array(texts))
             found = [level.rows().where("matched").select(*PLACE)] + [

@@ -1,7 +1,7 @@
 """Turning Arrow batches of text into token ids with a ``tokenizers`` vocabulary."""
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -11,12 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from alicerce.llm.arrays import Block, block_slices, byte_class, offsets_of, ranges
+from alicerce.llm.arrays import Block, block_slices, byte_class, offsets_of, ranges, release_memory
 
 TOKEN_ID = np.dtype("<u4")
 
 _WORDS_PER_CALL = 1 << 10
 _BLOCK_BYTES = 1 << 20
+_READ_AHEAD_BYTES = 40 << 20
 _MARK = byte_class(".,;:!?")
 # The letters of Latin-1, whose normal form and lower case do not depend on their neighbours.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -54,11 +55,19 @@ class Encoder:
         self._tokenizer.no_padding()
         self._divider = self._encode_whole(_DIVIDER)
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text, in order."""
-        if self._by_word:
-            return self._encode_by_word(texts)
-        return (self._encode_whole(text.as_py()) for text in texts)
+    def encode(self, batches: Iterable[pa.Array]) -> Iterator[np.ndarray]:
+        """The ids of each text, in order. By word, some batches are read ahead."""
+        if not self._by_word:
+            yield from (self._encode_whole(text.as_py()) for texts in batches for text in texts)
+            return
+        blocks, size = [], 0
+        for texts in batches:
+            blocks += [_split_words(texts[part]) for part in block_slices(texts, _BLOCK_BYTES)]
+            if (size := size + texts.nbytes) >= _READ_AHEAD_BYTES:
+                yield from self._encode_blocks(blocks)
+                blocks, size = [], 0
+        if blocks:
+            yield from self._encode_blocks(blocks)
 
     @cached_property
     def _spelling(self) -> dict[int, str]:
@@ -71,10 +80,10 @@ class Encoder:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, TOKEN_ID)
 
-    def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        blocks = [_split_words(texts[part]) for part in block_slices(texts, _BLOCK_BYTES)]
+    def _encode_blocks(self, blocks: list[tuple[pa.Array, np.ndarray]]) -> Iterator[np.ndarray]:
+        release_memory()
         words = pa.chunked_array([own.dictionary for own, _ in blocks]).dictionary_encode()
-        pa.default_memory_pool().release_unused()
+        release_memory()
         ids, starts, sizes = self._encode_words(words.chunk(0).dictionary)
         for (own, counts), shared in zip(blocks, words.chunks, strict=True):
             used = shared.indices.to_numpy()[own.indices.to_numpy()]

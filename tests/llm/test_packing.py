@@ -50,7 +50,7 @@ def both_tokenizers() -> tuple[Encoder, Tokenizer]:
 def test_tokenizing_by_word_gives_the_ids_of_the_whole_text(both_tokenizers, texts):
     encoder, tokenizer = both_tokenizers
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+    assert [ids.tolist() for ids in encoder.encode([pa.array(texts)] * 2)] == expected * 2
 
 
 def test_best_fit_takes_the_tightest_window_and_emits_the_fullest():

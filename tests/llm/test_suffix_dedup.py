@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 
 from alicerce.llm import queries
 from alicerce.llm.anchors import AnchorScheme
-from alicerce.llm.corpus import Documents
+from alicerce.llm.corpus import Documents, settings
 from alicerce.llm.suffix_dedup import remove_indexed_repeats, remove_repeated_substrings
-from alicerce.llm.suffix_index import SuffixIndex, level_settings
+from alicerce.llm.suffix_index import LEVEL_SETTINGS, SuffixIndex
 from tests.llm import samples
 from tests.llm.samples import documents, prose
 
@@ -95,7 +95,7 @@ def test_levels_merge_like_a_binary_counter_and_scan_without_a_shuffle(spark):
             counts.append(len(index.levels))
         assert counts == [1, 2, 2, 3, 2, 3]
         assert matched == [set()] * 5 + [{0, 5}]
-        with level_settings(spark):
+        with settings(spark, LEVEL_SETTINGS):
             scan = index.levels[-1].scan_with(index.levels[0], "inner")
             plan = scan._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Exchange" not in plan and "Sort [" not in plan
