@@ -20,28 +20,26 @@ from alicerce.functions.expressions import named
 from alicerce.llm.arrays import factorize, offsets_of, ranges
 from alicerce.llm.minhash import MinHashScheme
 from alicerce.operators.joins import join_groups
-from alicerce.sources.scratch import materialize, materialize_measuring
+from alicerce.sources.scratch import materialize
 
 # A document weighs its shingles and this much more, so that a block's rows are bounded too.
 _ROW_WEIGHT = 1024
-_LEAST_BLOCK_WEIGHT = 64 * _ROW_WEIGHT
-# Sizes within about 1% are one class. A stratum's number leaves its low 32 bits for its blocks.
-_STRATUM = """shiftleft(bigint(major), 62) | shiftleft(floor(100 * ln(size)), 47)
-    | shiftleft(floor(100 * ln(reach)), 32)"""
+# Sizes within about 10% are one class; finer classes would send each document to more tiles than
+# they spare it. A stratum's number leaves its low 32 bits for its blocks.
+_STRATUM = """shiftleft(bigint(major), 62) | shiftleft(floor(10 * ln(size)), 47)
+    | shiftleft(floor(10 * ln(reach)), 32)"""
 
 
 def links_in_tiles(
-    members: DataFrame, profiles: DataFrame, scheme: MinHashScheme, block_shingles: int
+    members: DataFrame, profiles: DataFrame, scheme: MinHashScheme, block_weight: int
 ) -> DataFrame:
     """Enough links between components to join all those that some neighbourhood can join.
 
     ``members`` is a stored table of ``leader``, ``node``, ``component`` and ``size``; ``profiles``
-    has each node's ``parity`` and ``shingles``. Blocks shrink if tasks would otherwise be idle.
+    has each node's ``parity`` and ``shingles``.
     """
     members = members.select("*", *named(weight=f"size + {_ROW_WEIGHT}"))
-    mixed, measured = materialize_measuring(_mixed(members), weight="coalesce(sum(total), 0)")
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block_weight = min(block_shingles, max(measured["weight"] // tasks, _LEAST_BLOCK_WEIGHT))
+    mixed = materialize(_mixed(members))
     members = materialize(
         _with_reach(members.join(mixed, "leader"), profiles, scheme.percent)
         .select("*", *named(major=f"total > {block_weight} AND component = largest"))
