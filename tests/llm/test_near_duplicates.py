@@ -75,7 +75,7 @@ def test_tiles_alone_find_every_link_among_sets_of_all_sizes(cluster_like):
         samples.table(cluster_like, members, "leader LONG, node LONG, component LONG, size LONG"),
         cluster_like.createDataFrame(pa.table(profiles)),
         scheme,
-        block_shingles=3000,
+        block_weight=3000,
     )
     expected = [(node, low) for node, _, low, kept in brute_force(texts, scheme) if not kept]
     assert sorted(connected_components(links).collect()) == expected
