@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from alicerce.functions.expressions import named
-from alicerce.llm.arrays import Block, block_slices, factorize, mix, sliding_min
+from alicerce.llm.arrays import Block, block_slices, factorize, mix, run_starts, sliding_min
 from alicerce.llm.corpus import DOCUMENT_KEY, TEXT_BYTES, Documents
 from alicerce.llm.removal import remove_ranges
 
@@ -32,7 +32,9 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 def chunk_starts(block: Block, radius: int) -> np.ndarray:
     """Where chunks start: at each text, and where the hash is least within ``radius`` bytes.
 
-    The start of a word beats any other position, and no cut falls inside a character.
+    The start of a word beats any other position, and no cut falls inside a character. Text that
+    repeats itself within ``radius`` bytes has no single least hash, so a stretch of over four times
+    that without a cut is also cut wherever the hash ties with the least before or after it.
     """
     data = block.data
     rank = np.full(len(data) + 2 * radius, 1 << 18, np.uint32)
@@ -40,19 +42,29 @@ def chunk_starts(block: Block, radius: int) -> np.ndarray:
     own[1:] = gear_hashes(data)[:-1] | (data[:-1] > ord(" ")) * np.uint32(1 << 16)
     own[data >> 6 == 0b10] = 1 << 18
     nearby = sliding_min(rank, radius)
-    cuts = np.flatnonzero((own < nearby[: len(data)]) & (own <= nearby[radius + 1 :]))
+    before, after = nearby[: len(data)], nearby[radius + 1 :]
+
     # Near the ends of a text the comparison would look into its neighbours in the block.
-    text = block.texts_at(cuts)
-    inner = (cuts >= block.offsets[text] + radius + 16) & (cuts < block.offsets[text + 1] - radius)
-    return np.sort(np.concatenate([block.offsets[:-1][block.sizes > 0], cuts[inner]]))
+    def inner(chosen: np.ndarray, back: int, ahead: int) -> np.ndarray:
+        at = np.flatnonzero(chosen)
+        text = block.texts_at(at)
+        return at[(at >= block.offsets[text] + back + 16) & (at < block.offsets[text + 1] - ahead)]
+
+    cuts = inner((own < before) & (own <= after), radius, radius)
+    starts = np.sort(np.concatenate([block.offsets[:-1][block.sizes > 0], cuts]))
+    ties = np.union1d(inner(own == before, radius, 0), inner(own == after, 0, radius))
+    stretch = np.diff(starts, append=len(data))[np.searchsorted(starts, ties, "right") - 1]
+    starts = np.sort(np.concatenate([starts, ties[(stretch > 4 * radius) & (own[ties] < 1 << 18)]]))
+    return starts[run_starts(starts)]
 
 
 def remove_repeated_chunks(docs: DataFrame, radius: int = 16, min_run_bytes: int = 80) -> DataFrame:
     """Add the byte ranges ``removed`` from each text as repeats, and the ``kept_bytes``.
 
-    Chunks are longer than ``radius`` bytes, about twice that on average. A chunk repeats when it
-    also occurs under a smaller id or earlier in its own text; repeats are removed where they form a
-    run of ``min_run_bytes``, so that common phrases stay. What is kept of valid UTF-8 is valid.
+    Chunks have about twice ``radius`` bytes on average; a word or short line that stands many times
+    in a row is a chunk each time. A chunk repeats when it also occurs under a smaller id or earlier
+    in its own text; repeats are removed where they form a run of ``min_run_bytes``, so that common
+    phrases stay. What is kept of valid UTF-8 is valid.
 
     A null text is empty, and a null id comes after all others. Rows that repeat id and text are one
     document and get the same result. An empty table stays empty.
@@ -71,10 +83,13 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = 16, min_run_bytes: int
                 ]
             )
             rows = whole.texts_at(starts)
-            chunks = Block(whole.data, np.append(starts, len(whole.data))).to_arrow()
+            seen = ~factorize(_split(whole, starts))[1]
+            # Adjacent repeats travel as one row, or a run of one character would cost a row a byte.
+            opens = ~seen | run_starts(seen) | run_starts(rows)
+            starts, rows, seen = starts[opens], rows[opens], seen[opens]
             place = {column: batch[column].take(rows) for column in DOCUMENT_KEY}
             place["start"] = starts - whole.offsets[rows]
-            found = pa.table({**place, "chunk": chunks, "seen": ~factorize(chunks)[1]})
+            found = pa.table({**place, "chunk": _split(whole, starts), "seen": seen})
             yield from found.to_batches(1 << 16)
 
     # A chunk already seen in its own batch is settled. It is salted away from its digest, so that
@@ -90,3 +105,7 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = 16, min_run_bytes: int
         .where("seen OR occurrence > 1")
     )
     return remove_ranges(documents, repeats, min_run_bytes)
+
+
+def _split(block: Block, starts: np.ndarray) -> pa.Array:
+    return Block(block.data, np.append(starts, len(block.data))).to_arrow()

@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -62,6 +63,23 @@ def test_shared_passages_go_wherever_they_stand_but_their_first_copy_stays(clust
     assert [row.kept_bytes.decode() for row in rows] == brute_force(texts)
 
 
+@pytest.mark.parametrize("unit", ["=", "a ", "語", "again ", "one short line.\n"])
+def test_text_with_a_short_period_falls_into_small_chunks(unit):
+    assert max(map(len, chunks(unit * 500))) <= 64
+
+
+def test_a_run_of_one_word_goes_whatever_surrounds_it(spark):
+    runs = [" ".join([word] * 60) for word in ("a", "so", "again", "größer", "extraordinarily")]
+    around = [(prose(n, 20 + n), prose(100 + n, 30)) for n in range(15)]
+    texts = [f"{left} {runs[n % 5]} {right}" for n, (left, right) in enumerate(around)]
+    rows = remove_repeated_chunks(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    kept = [row.kept_bytes.decode() for row in rows]
+    for text, (left, right) in zip(kept, around):
+        assert text.startswith(left) and text.endswith(right)
+        assert len(text) - len(left) - len(right) <= 64
+    assert kept == brute_force(texts)
+
+
 def test_odd_rows(spark):
     text, other, long = prose(1, 200), prose(2, 200), prose(3, 100_000) * 2
     rows = [(1, text), (1, text), (1, other), (2, None), (3, ""), (4, long), (None, text)]
