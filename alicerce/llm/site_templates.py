@@ -1,11 +1,13 @@
 """Main-text extraction from web pages by removing each site's template.
 
 Every element subtree is hashed, Spark counts the hashes per host, and subtrees that recur across
-many of the host's pages are deleted. Beside the article a subtree also recurs when only its place
-in the layout does, which catches menus, adverts and comments whose words change from page to page.
+many of the host's pages, or of its pages in one layout and language, are deleted. Beside the
+article a subtree also recurs when only its place in the layout does, which catches menus, adverts
+and comments whose words change from page to page.
 What recurs too rarely to be counted, as on a host with one page, is then removed by its markup.
 """
 
+import re
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 
@@ -32,37 +34,50 @@ FURNITURE_NAMES = frozenset(
 )
 
 _HTML = "make_valid_utf8(coalesce(html, ''))"
-_SUBTREES = pa.struct({"version": pa.int64(), "subtrees": pa.list_(pa.int64())})
+_URL = "make_valid_utf8(coalesce(url, ''))"
+_PAGE = pa.struct({"layout": pa.int64(), "version": pa.int64(), "subtrees": pa.list_(pa.int64())})
+_DECLARED_LANGUAGE = re.compile(r"""<html\s[^<>]*?\blang\s*+=\s*+["']?([\w-]++)""", re.IGNORECASE)
+_PATH_LANGUAGE = re.compile(r"^[^/]*+//[^/?#]*+/([a-z]{2}(?:[-_][a-z]{2,4})?)/", re.IGNORECASE)
 
 
 def site_templates(
     pages: DataFrame, min_pages: int = 5, min_share: float = 0.5, article_share: float = 0.9
 ) -> DataFrame:
-    """Per ``host``, the ``template``: hashes of the subtrees that recur across its pages.
+    """Per ``host`` and ``layout``, the ``template``: hashes of the subtrees that recur there.
 
-    A subtree must be on ``min_pages`` pages and on ``min_share`` of the host's pages, or on
+    The row with a null layout holds for the whole host. The others add what recurs only among the
+    pages that have their article in the same place and name the same language.
+
+    A subtree must be on ``min_pages`` pages and on ``min_share`` of the host's or layout's, or on
     ``article_share`` of them if it lies inside an article, where authors do repeat themselves.
     Copies of one article count as one page, and pages without a host count nowhere. The share
     bounds a template by the subtrees of an average page divided by it, however large the host.
     """
-    describe = blockwise(_describe_pages, "version BIGINT, subtrees ARRAY<BIGINT>")
+    describe = blockwise(_describe_pages, "layout BIGINT, version BIGINT, subtrees ARRAY<BIGINT>")
     described = materialize(
-        pages.select(url_host(F.col("url")).alias("host"), "html")
+        pages.select(url_host(F.col("url")).alias("host"), "url", "html")
         .where("host <> ''")
-        .select("host", describe(F.expr(_HTML)).alias("page"))
+        .select("host", describe(F.expr(_HTML), F.expr(_URL)).alias("page"))
         .select("host", "page.*")
     )
-    hosts = described.groupBy("host").agg(*named(host_pages="count(DISTINCT version)"))
-    recurring = (
-        described.select("host", "version", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", "subtree")
-        .agg(*named(pages="count(DISTINCT version)"))
-        .where(F.col("pages") >= min_pages)
-    )
-    return (
-        recurring.join(broadcast_if_small(hosts.where(F.col("host_pages") >= min_pages)), "host")
-        .where(f"pages >= host_pages * if(subtree & 1 = 1, {article_share}, {min_share})")
-        .groupBy("host")
+
+    def recurring(*group: str) -> DataFrame:
+        totals = described.groupBy(*group).agg(*named(total="count(DISTINCT version)"))
+        return (
+            described.select(*group, "version", F.explode("subtrees").alias("subtree"))
+            .groupBy(*group, "subtree")
+            .agg(*named(pages="count(DISTINCT version)"))
+            .where(F.col("pages") >= min_pages)
+            .join(broadcast_if_small(totals.where(F.col("total") >= min_pages)), list(group))
+            .where(f"pages >= total * if(subtree & 1 = 1, {article_share}, {min_share})")
+            .select(*group, "subtree")
+        )
+
+    general = materialize(recurring("host"))
+    special = recurring("host", "layout").join(general, ["host", "subtree"], "left_anti")
+    return materialize(
+        special.unionByName(general, allowMissingColumns=True)
+        .groupBy("host", "layout")
         .agg(*named(template="collect_list(subtree)"))
     )
 
@@ -83,19 +98,41 @@ def extract_main_text(
         texts = [_Page(markup).text(set(template or ()), use_markup) for markup, template in rows]
         return pa.array(texts, pa.string())
 
-    site, host = unused_name(pages, "_site"), unused_name(pages, "_host")
+    names = ("_site", "_host", "_layout", "_extra")
+    site, host, layout, extra = (unused_name(pages, name) for name in names)
     templates = site_templates(pages) if templates is None else templates
-    sites = broadcast_if_small(templates.select(F.struct("host", "template").alias(site)))
-    return (
-        pages.withColumn(host, url_host(F.col("url")))
-        .join(sites, F.col(host) == F.col(site).host, "left")
-        .withColumn("text", blockwise(extract, "STRING")(F.expr(_HTML), F.col(site).template))
-        .drop(site, host)
+    hosts = templates.groupBy("host").agg(
+        *named(template="first(template) FILTER (WHERE layout IS NULL)", layouts="count(layout)")
     )
+    sites = broadcast_if_small(hosts.select(F.struct("*").alias(site)))
+    rows = pages.withColumn(host, url_host(F.col("url")))
+    rows, hashes = rows.join(sites, F.col(host) == F.col(site).host, "left"), F.col(site).template
+
+    special = templates.where("layout IS NOT NULL")
+    if not special.isEmpty():
+        # Finding a page's layout takes one more parse, which hosts with one template are spared.
+        markup = F.expr(f"if({site}.layouts > 0, {_HTML}, '')")
+        rows = rows.withColumn(layout, blockwise(_page_layouts, "BIGINT")(markup, F.expr(_URL)))
+        extras = broadcast_if_small(special.select(F.struct("*").alias(extra)))
+        same = F.expr(f"{host} = {extra}.host AND {layout} = {extra}.layout")
+        rows = rows.join(extras, same, "left")
+        hashes = F.concat(*(F.coalesce(F.col(each).template, F.array()) for each in (site, extra)))
+    text = blockwise(extract, "STRING")(F.expr(_HTML), hashes)
+    return rows.withColumn("text", text).drop(site, host, layout, extra)
+
 
+def _describe_pages(markups: pa.Array, urls: pa.Array) -> pa.Array:
+    pages = zip(map(_Page, markups.to_pylist()), urls.to_pylist())
+    return pa.array([(page.layout(url), *page.describe()) for page, url in pages], _PAGE)
 
-def _describe_pages(markups: pa.Array) -> pa.Array:
-    return pa.array([_Page(markup).describe() for markup in markups.to_pylist()], _SUBTREES)
+
+def _page_layouts(markups: pa.Array, urls: pa.Array) -> pa.Array:
+    pages = zip(map(_Page, markups.to_pylist()), urls.to_pylist())
+    return pa.array([page.layout(url) for page, url in pages], pa.int64())
+
+
+def _language(pattern: re.Pattern, text: str) -> str:
+    return found[1].lower() if (found := pattern.search(text)) else ""
 
 
 def _hash(text: str, in_article: bool = False) -> int:
@@ -128,6 +165,13 @@ class _Page:
         self._is_delimited = self._body not in roots
         self._spine = set(_with_ancestors(roots))
         self._article = self._subtrees(roots.__contains__)
+        self._roots, self._language = roots, _language(_DECLARED_LANGUAGE, markup)
+
+    def layout(self, url: str) -> int:
+        """A hash of the language and of the article's place, or else of the body's named parts."""
+        parts = (each for each in self._elements if each.parent is self._body and each.names)
+        slots = sorted({each.slot for each in (self._roots if self._is_delimited else parts)})
+        return _hash(" ".join([self._language, _language(_PATH_LANGUAGE, url), *slots]))
 
     def describe(self) -> tuple[int, list[int]]:
         """A hash that copies of this article share, and the distinct hashes of the subtrees."""

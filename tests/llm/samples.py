@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 # Names that the operators use while they work; a caller's table may have any of them.
 CLASHING = """_record _word _bits _found _variant _verdict _statistics _score _leaks _lookup _site
-    _host row digest variant doc_order node size start ranges label count length offset""".split()
+    _host _layout _extra row digest variant doc_order node size start ranges label count length
+    offset""".split()
 
 
 def words(seed: int, count: int) -> list[str]:

@@ -60,6 +60,27 @@ def test_recurring_subtrees_go_on_their_own_host_without_any_hint_from_markup(cl
     assert found["http://small.example/1"] == whole
 
 
+def test_a_block_goes_where_its_layout_or_language_is_a_small_part_of_the_host(cluster_like):
+    rows, expected = [], {}
+    for n, kind in enumerate(["de", "en", "fr"] * 6 + ["pt"]):
+        lines = [f"Title {n}", prose(n, 40), *["A refrain."] * (n < 15)]
+        story = "".join(f"<p>{line}</p>" for line in lines)
+        # The lone page quotes another layout's block, which is no template of its own.
+        story += f"<div>Pass it on, {kind.replace('pt', 'de')}!</div><div>On every page</div>"
+        for url, markup in {
+            f"s://layouts/{n}": f"<div class={kind}><article>{story}</article></div>",
+            f"s://declared/{n}": f"<html lang='{kind}'><article>{story}</article>",
+            f"s://paths/{kind}/{n}": f"<article>{story}</article>",
+        }.items():
+            rows.append((url, markup))
+            expected[url] = "\n".join(lines + ["Pass it on, de!"] * (kind == "pt"))
+        rows.append((f"s://bare/{n}", f"<div class={kind}>Hello, {kind}</div><p>{lines[1]}"))
+        expected[f"s://bare/{n}"] = "Hello, pt\n" * (kind == "pt") + lines[1]
+    extracted = extract_main_text(samples.with_clashing_columns(pages(cluster_like, rows)))
+    assert texts(extracted) == expected
+    samples.assert_clashing_columns_survive(extracted)
+
+
 def test_markup_cleans_lone_pages_and_odd_rows_have_defined_results(spark):
     furnished = """<form class="has-sidebar"><header><h1>Site</h1></header><nav>Home</nav>
         <div id="cookieNotice">Accept</div><main><article><header><h1>Title</h1></header>
