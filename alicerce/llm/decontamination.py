@@ -2,8 +2,9 @@
 
 Spark builds a BM25 inverted index of the items. Every overlapping passage of every document is then
 a query, and block-max WAND retrieves all items that it scores above a threshold. Each of those is
-verified by how much of its question and of its answer the document really contains. The index goes
-to the documents, so they are never shuffled.
+verified by how much of its question and of its answer the document really contains. Long verbatim
+excerpts are looked up by their hashes, since they may be a small share of an item or of a score.
+The index goes to the documents, so they are never shuffled.
 """
 
 import math
@@ -18,13 +19,16 @@ from pyspark.sql import functions as F
 
 from alicerce.functions.expressions import named, unused_name
 from alicerce.llm.arrays import (
+    BLOCK_BYTES,
     Block,
     Spans,
+    factorize,
     list_array,
     offsets_of,
     owners_of,
     ranges,
     sequence_hashes,
+    slices_of,
 )
 from alicerce.llm.corpus import VALID_TEXT, blockwise
 from alicerce.llm.wand import BlockMaxIndex
@@ -49,6 +53,9 @@ class LeakCriteria:
     item has leaked when ``min_overlap`` of all its words overlap, or ``min_question_overlap`` of
     its question's, and they are ``min_words`` or the whole item. An item shorter than one run is
     no evidence of anything and never leaks.
+
+    An item has also leaked, whatever its length and score, when the document has ``excerpt_words``
+    of its words in a row. These may run from the question into the answer.
     """
 
     term_words: int = 2
@@ -60,6 +67,7 @@ class LeakCriteria:
     min_overlap: float = 0.5
     min_question_overlap: float = 0.8
     min_words: int = 8
+    excerpt_words: int = 50
 
 
 def split_last_sentence(items: DataFrame) -> DataFrame:
@@ -208,18 +216,36 @@ class _Shard:
         self._index = BlockMaxIndex(
             postings["term"].to_numpy(), entries, postings["impact"].to_numpy()
         )
+        self._excerpts, self._row_of_excerpt = _excerpts(self._items, criteria.excerpt_words)
 
     def search(self, texts: pa.Array) -> pa.Array:
         words = _words(texts)
         bounds = offsets_of(words.counts)
         leaks: list[list[dict]] = [[] for _ in range(len(texts))]
-        for (text, row), score in self._retrieve(words).items():
-            if leak := self._verify(words.hashes[bounds[text] : bounds[text + 1]], row):
+        quoted = self._quoted(words)
+        for (text, row), score in self._retrieve(words, quoted).items():
+            document = words.hashes[bounds[text] : bounds[text + 1]]
+            if leak := self._verify(document, row, (text, row) in quoted):
                 leaks[text].append({"score": score, **leak})
         return pa.array(leaks, _LEAKS)
 
-    def _retrieve(self, words: Spans) -> dict[tuple[int, int], float]:
-        """The best score of each text and item that some passage brings together."""
+    def _quoted(self, words: Spans) -> set[tuple[int, int]]:
+        """Each text and item that have an excerpt in common."""
+        hashes, counts = words.sequences(self._criteria.excerpt_words)
+        first = np.searchsorted(self._excerpts, hashes)
+        sizes = np.searchsorted(self._excerpts, hashes, "right") - first
+        text, first, sizes = (each[sizes > 0] for each in (owners_of(counts), first, sizes))
+        once = factorize(text << 32 | first)[1]
+        text, first, sizes = text[once], first[once], sizes[once]
+        quoted: set[tuple[int, int]] = set()
+        for part in slices_of(sizes, BLOCK_BYTES):
+            rows = self._row_of_excerpt[ranges(first[part], sizes[part])]
+            pairs = np.unique(np.repeat(text[part], sizes[part]) << 32 | rows)
+            quoted.update(divmod(pair, 1 << 32) for pair in pairs.tolist())
+        return quoted
+
+    def _retrieve(self, words: Spans, quoted: set[tuple[int, int]]) -> dict[tuple[int, int], float]:
+        """The best score of each text and item that a passage or ``quoted`` brings together."""
         terms, counts = words.sequences(self._criteria.term_words)
         at, numbers = self._index.look_up(terms.view(np.int64))
         bounds, stride = offsets_of(counts), self._criteria.segment_terms
@@ -228,12 +254,18 @@ class _Shard:
         passages = first_passage[text] + np.stack([step, np.maximum(step - 1, 0)])
         hits = self._index.retrieve(passages.ravel(), np.tile(numbers, 2), self._criteria.min_score)
         text_of_passage = owners_of(np.diff(first_passage))
-        return {
+        scores = {
             (text_of_passage[passage], self._row_of_entry[entry]): score
             for passage, entry, score in sorted(hits, key=lambda hit: hit[2])
         }
-
-    def _verify(self, document: np.ndarray, row: int) -> dict | None:
+        for quoting, row in quoted - scores.keys():
+            own = slice(*np.searchsorted(text, [quoting, quoting + 1]))
+            entries = np.arange(*np.searchsorted(self._row_of_entry, [row, row + 1]))
+            asked = passages[:, own].ravel(), np.tile(numbers[own], 2)
+            scores[quoting, row] = self._index.best_score(*asked, entries)
+        return scores
+
+    def _verify(self, document: np.ndarray, row: int, is_quoted: bool) -> dict | None:
         criteria = self._criteria
         question, answer = (
             _overlapping(self._items[part][row].values.to_numpy(), document, criteria.run_words)
@@ -244,12 +276,24 @@ class _Shard:
         enough = shares[0] >= criteria.min_overlap or (
             (shares[1] or 0) >= criteria.min_question_overlap
         )
-        if enough and whole.sum() >= min(criteria.min_words, len(whole)):
+        if is_quoted or (enough and whole.sum() >= min(criteria.min_words, len(whole))):
             item_id = self._items["item_id"][row].as_py()
             return {"item_id": item_id, **dict(zip(_MEASURES[1:], shares))}
         return None
 
 
+def _excerpts(items: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all runs of ``length`` words in the items, and the row of each."""
+    parts = [items[part].combine_chunks() for part in ("question", "answer")]
+    rows = np.concatenate([part.value_parent_indices().to_numpy() for part in parts])
+    words = np.concatenate([part.flatten().to_numpy() for part in parts])
+    order = np.argsort(rows, kind="stable")
+    rows, hashes = rows[order], sequence_hashes(words[order].view(np.uint64), length)
+    within = np.flatnonzero(rows[: len(hashes)] == rows[length - 1 :])
+    within = within[np.argsort(hashes[within])]
+    return hashes[within], rows[within]
+
+
 def _overlapping(words: np.ndarray, document: np.ndarray, run_words: int) -> np.ndarray:
     """Which words lie in a run that the document has too; fewer words must be there as one run."""
     covered = np.zeros(len(words), bool)

@@ -83,6 +83,15 @@ class BlockMaxIndex:
             entry[leading] = self._seek(term[leading], target[group[leading]])[0]
         return hits
 
+    def best_score(self, queries: np.ndarray, numbers: np.ndarray, entries: np.ndarray) -> float:
+        """The highest score that one of the queries gives one of ``entries``, however low."""
+        query, term = np.divmod(np.unique(queries.astype(np.int64) << 32 | numbers), 1 << 32)
+        group, best = np.cumsum(run_starts(query)) - 1, 0.0
+        for entry in entries:
+            reached, impact = self._seek(term, entry)
+            best = np.bincount(group, impact * (reached == entry)).max(initial=best)
+        return float(best)
+
     def _seek(self, term: np.ndarray, target: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The entry and impact of each term's first posting at or after ``target``."""
         wanted = term * self._stride + np.minimum(target, self._stride - 1)

@@ -67,6 +67,25 @@ def test_whole_edited_and_partial_items_are_found_anywhere(cluster_like, term_wo
     assert leaks[3][2:] == (0.75, 1, 0)
 
 
+def test_a_long_excerpt_leaks_whatever_the_length_of_its_item(spark):
+    words = [f"w{n}" for n in range(400)]
+    items = samples.table(spark, [(7, " ".join(words[:300]), " ".join(words[300:]))], ITEMS)
+    excerpts = [words[90:220], words[33:83], words[298:348], words[33:82]]
+    excerpts.append([*words[:30], "and", *words[30:60]])
+    texts = [f"{prose(1, 70)} {' '.join(excerpt)} {prose(2, 70)}" for excerpt in excerpts]
+    docs = documents(spark, enumerate(texts))
+    assert leaked(find_leaks(docs, items)) == {0: [7], 1: [7], 2: [7], 3: [], 4: []}
+
+
+def test_an_excerpt_that_many_items_share_leaks_despite_its_low_score(spark):
+    shared = prose(1, 50)
+    items = samples.table(spark, [(n, shared, prose(100 + n, 15)) for n in range(30)], ITEMS)
+    docs = documents(spark, [(1, prose(2, 90)), (2, f"{prose(3, 90)} {shared}")], partitions=1)
+    clean, quoting = find_leaks(docs, items).orderBy("doc_id").collect()
+    assert (clean.leaks, [leak.item_id for leak in quoting.leaks]) == ([], list(range(30)))
+    assert all(0 < leak.score < LeakCriteria().min_score for leak in quoting.leaks)
+
+
 def test_odd_documents_and_items(spark):
     question = prose(1, 20)
     items = [(1, question, None), (1, question, None), (2, None, None), (3, "", "yes")]
