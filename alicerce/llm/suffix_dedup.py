@@ -93,7 +93,8 @@ def _repeated_ranges(
         count="count(*)",
     )
     if slots := _crowded_slots(snippets, measured["count"], max_snippets):
-        crowded = F.expr(f"{_SLOT} IN ({', '.join(map(str, slots))})")
+        # A known repeat can fall into a crowded slot by chance, and has no windows to split.
+        crowded = F.expr(f"snippet IS NOT NULL AND {_SLOT} IN ({', '.join(map(str, slots))})")
         single = snippets.where(crowded).mapInArrow(partial(_single_windows, scheme), _SNIPPETS)
         snippets = single.union(snippets.where(~crowded))
     return (

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from alicerce.llm import queries
+from alicerce.llm import queries, suffix_dedup
 from alicerce.llm.anchors import AnchorScheme
 from alicerce.llm.corpus import Documents, settings
 from alicerce.llm.suffix_dedup import remove_indexed_repeats, remove_repeated_substrings
@@ -60,6 +60,15 @@ def test_dense_repeats_match_brute_force_however_the_work_is_split(
     assert outcome(cleaned) == brute_force(texts, 12)
 
 
+def test_known_repeats_may_share_a_slot_with_a_crowded_prefix(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_SLOT", "pmod(meeting, 2)")
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("ab", k=80)) for _ in range(20)] * 2
+    docs = documents(spark, enumerate(texts), partitions=1)
+    cleaned = remove_repeated_substrings(docs, AnchorScheme(12, 5), batches=1, max_snippets=3)
+    assert outcome(cleaned) == brute_force(texts, 12)
+
+
 def test_boundaries_long_texts_and_odd_rows(spark):
     hundred = "".join(random.Random(2).choices("abcdefgh", k=100))
     texts = [
