@@ -38,6 +38,7 @@ def rows_labelled(snapshots: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of the snapshots that :func:`newest_labels` has chosen, with their frequency.
 
     If the choice is too large to broadcast, a bitmap of it keeps other rows out of the shuffle.
+    Each task then hashes its share of the choice, so the many rows are never sorted.
     """
     labels = chosen.drop("frequency").columns
     chosen, is_small = sized_for_join(chosen)
@@ -45,7 +46,7 @@ def rows_labelled(snapshots: DataFrame, chosen: DataFrame) -> DataFrame:
         return snapshots.join(chosen.hint("broadcast"), labels)
     digest = f"xxhash64({', '.join(labels)})"
     likely, _ = split_by_bitmap(snapshots, digest, chosen.selectExpr(digest))
-    return likely.join(chosen, labels)
+    return likely.join(chosen.hint("shuffle_hash"), labels)
 
 
 def newest_snapshots(

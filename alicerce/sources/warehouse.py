@@ -28,6 +28,7 @@ from alicerce.functions.expressions import named
 from alicerce.operators.checks import CountCheck, raise_on_violations
 from alicerce.operators.joins import broadcast_if_small, estimated_bytes, join_groups
 from alicerce.operators.ordering import sorted_evenly
+from alicerce.operators.sizing import tasks_for
 from alicerce.sources.files import Location
 from alicerce.sources.scratch import materialize, scratch_folder
 from alicerce.sources.versions import Version, VersionFolder
@@ -174,24 +175,28 @@ class Warehouse:
         new buckets just when these have grown to twice their size. A null key replaces nothing.
         """
         current = touched = self.version(table)
+        sources = [rows]
         if current.number:
             rows = materialize(rows)
             keys = rows.select(*key)
             if cleared is not None:
                 keys = keys.union(cleared.select(*key))
             touched = self._touched(current, keys)
-            others = self._read(table, touched).join(keys, list(key), "left_anti")
+            stored = self._read(table, touched)
+            sources = [rows, stored]
+            others = stored.join(keys, list(key), "left_anti")
             rows = rows.unionByName(others, allowMissingColumns=True)
 
         schema = rows.schema.jsonValue()
         version = Version(current.number + 1, label, schema, key=key, buckets=current.buckets)
-        written = self._write_buckets(table, rows, version)
+        written = self._write_buckets(table, rows, version, sources)
         untouched = sorted(set(current.folders) - set(touched.folders))
         version = dataclasses.replace(version, folders=[*untouched, *written.folders])
         if self._buckets_needed(table, written) >= 2 * len(written.folders) > 0:
             grown = dataclasses.replace(version, buckets=self._buckets_needed(table, version))
             if grown.buckets >= 2 * version.buckets:
-                version = self._write_buckets(table, self._read(table, version), grown)
+                whole = self._read(table, version)
+                version = self._write_buckets(table, whole, grown, [whole])
         self._commit(table, version)
         log.info("merged a load into %s", table)
 
@@ -225,11 +230,18 @@ class Warehouse:
     def _commit(self, table: str, version: Version) -> None:
         self._versions(table).add(version)
 
-    def _write_buckets(self, table: str, rows: DataFrame, version: Version) -> Version:
-        """``version`` with just ``rows`` in its buckets."""
+    def _write_buckets(
+        self, table: str, rows: DataFrame, version: Version, sources: Sequence[DataFrame]
+    ) -> Version:
+        """``version`` with just ``rows``, which come from the stored ``sources``, in its buckets.
+
+        Each task sorts what it writes, so a bucket or a key with many rows is cut among several.
+        """
         if version.buckets == 1:
             return dataclasses.replace(version, folders=[self._write(table, rows)])
-        dealt = rows.withColumn("_bucket", _bucket(version)).hint("rebalance", "_bucket")
+        tasks = tasks_for(self.spark, sum(source.count() for source in sources))
+        bucketed = rows.withColumn("_bucket", _bucket(version))
+        dealt = bucketed.repartitionByRange(tasks, "_bucket", *version.key, _row_hash(rows))
         load = self._write(table, dealt, partition_by=["_bucket"])
         return dataclasses.replace(version, folders=self._buckets(table, load))
 
@@ -268,3 +280,9 @@ def _bucket(version: Version) -> Column:
     """Keys are hashed as text, so that a load with narrower integers finds the same buckets."""
     texts = [F.col(column).cast("string") for column in version.key]
     return F.pmod(F.xxhash64(*texts), version.buckets)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of each row, less its maps and variants, which Spark does not hash."""
+    names = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(*(f"`{name}`" for name in names))

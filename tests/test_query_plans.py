@@ -67,6 +67,11 @@ def test_lookups_by_range_or_date_are_equi_joins(cluster_like, small_dir, capsys
     assert not {"BroadcastNestedLoopJoin", "CartesianProduct"} & set(used)
 
 
+def test_the_newest_snapshots_are_picked_without_sorting_rows(cluster_like, small_dir, capsys):
+    plan = physical_plan(series.load_observations(cluster_like, small_dir), capsys)
+    assert "ShuffledHashJoin" in operators(plan) and "Sort" not in operators(plan)
+
+
 def test_the_series_catalog_is_not_broadcast_beyond_the_limit(cluster_like, small_dir, capsys):
     plan = physical_plan(series.out_of_window_observations(cluster_like, small_dir), capsys)
     (only_the_bitmap,) = re.findall(r"^\(\d+\) BroadcastExchange\nInput (.*)", plan, re.MULTILINE)

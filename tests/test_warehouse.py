@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from alicerce.errors import CheckFailed, MissingInput, MissingSetting
+from alicerce.operators import sizing
 from alicerce.operators.checks import HAS_ROWS
 from alicerce.sources import scratch
 from alicerce.sources.files import Location
@@ -98,6 +99,23 @@ def test_a_load_of_one_key_reads_and_writes_one_bucket(spark, tmp_path):
     assert tuples(warehouse.read("t").where("v = 0")) == [(7, 0)]
 
 
+def rows_per_file(files) -> list[int]:
+    return [pq.read_metadata(str(file).removeprefix("file:")).num_rows for file in files]
+
+
+def test_buckets_are_written_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
+    warehouse = Warehouse(spark, str(tmp_path), bucket_bytes=10_000)
+    mostly_one_key = spark.range(6000, numPartitions=1).selectExpr(
+        "if(id % 10 = 0, id, 1) AS k", "xxhash64(id) AS v", "map('a', 1) AS m"
+    )
+    for load in (mostly_one_key, mostly_one_key.where("k <> 1")):
+        warehouse.upsert("t", load, ["k"])
+        sizes = rows_per_file(warehouse.read("t").inputFiles())
+        assert warehouse.version("t").buckets > 1
+        assert sum(sizes) == 6000 and max(sizes) <= 1000
+
+
 def test_an_ordered_copy_spreads_a_hot_key_over_several_files(cluster_like, tmp_path):
     warehouse = Warehouse(cluster_like, str(tmp_path))
     mostly_ties = cluster_like.range(1000).selectExpr("if(id % 10 = 0, 1000 - id, 500) AS k")
