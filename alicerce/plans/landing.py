@@ -8,11 +8,13 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from alicerce.functions.expressions import named, quoted
 from alicerce.functions.parsing import stamp_month
 from alicerce.operators.checks import raise_on_violations
 from alicerce.operators.parallel import run_together
+from alicerce.operators.sizing import tasks_for
 from alicerce.plans.publishing import report_findings
 from alicerce.plans.tables import (
     FAILED_RESPONSES,
@@ -60,12 +62,19 @@ def land_responses(
     _, (judged, tally) = run_together(
         warehouse.spark,
         lambda: require_usable(catalog),
-        lambda: materialize_measuring(judge_responses(fresh), bad="count_if(outcome <> 'good')"),
+        lambda: materialize_measuring(
+            judge_responses(fresh),
+            bad="count_if(outcome <> 'good')",
+            row_count="coalesce(sum(if(outcome = 'good', size(records), 0)), 0)",
+        ),
     )
 
     good = judged.where("outcome = 'good'").select("*", *named(**_PARTITIONS))
     bodies = good.select(*FETCH, "series_name", "payload", "extraction_month")
-    rows = snapshot_rows(good.hint("rebalance", *_PARTITIONS), *_PARTITIONS)
+    # A task sorts the rows that its responses unpack to, so it is sized by those.
+    tasks = tasks_for(warehouse.spark, tally["row_count"])
+    dealt = good.drop("payload").repartitionByRange(tasks, *_PARTITIONS, F.xxhash64(*FETCH))
+    rows = snapshot_rows(dealt, *_PARTITIONS)
     failures = judged.where("outcome <> 'good'").drop("payload", "records")
     label = warehouse.origin(LANDED_FETCHES)
     run_together(

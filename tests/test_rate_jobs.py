@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from alicerce.errors import CheckFailed, MissingInput
+from alicerce.operators import sizing
 from alicerce.plans import archive, landing, queries, rates, tables
 from alicerce.series import history
 from alicerce.series.macro import macro_indicators
@@ -75,6 +76,14 @@ def test_landing_survives_a_stop_and_a_second_delivery(spark, warehouse, catalog
     assert tuples(failures) == [(433, "empty")]
 
 
+def test_a_busy_series_is_landed_by_tasks_of_bounded_size(spark, warehouse, catalog, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
+    fetches = [(11, f"20250101_0000{second:02d}", rows.body(INTEREST * 25)) for second in range(60)]
+    files = landing.land_responses(warehouse, responses(spark, *fetches), catalog).inputFiles()
+    sizes = [pq.read_metadata(file.removeprefix("file:")).num_rows for file in files]
+    assert sum(sizes) == 6000 and max(sizes) <= 1000
+
+
 def test_strict_landing_keeps_the_good_responses_and_then_fails(spark, warehouse, catalog):
     delivery = responses(spark, (11, LATER, rows.body(INTEREST)), (433, LATER, None, 503))
     with pytest.raises(CheckFailed, match=r"failed_responses \(1\)"):
