@@ -56,7 +56,8 @@ def land_responses(
     The table of fetches is written last and decides what counts as landed. The other loads are
     labelled with its version, so after a stop in between they are replaced and not repeated.
     """
-    fresh = with_series_names(responses.dropDuplicates(FETCH), catalog)
+    # Repeats are dropped after the shuffle; before it, a task would sort all bodies of its files.
+    fresh = with_series_names(responses.repartition(*FETCH).dropDuplicates(FETCH), catalog)
     if warehouse.exists(LANDED_FETCHES):
         fresh = fresh.join(warehouse.read(LANDED_FETCHES), FETCH, "left_anti")
     _, (judged, tally) = run_together(

@@ -127,6 +127,17 @@ def test_a_table_is_scanned_once_and_shuffled_sparingly(all_plans, query, table,
     assert (scans_of(plan, table), shuffles_of(plan, column)) == (1, shuffles)
 
 
+def before_first_shuffle(plans: str, table: str) -> set[str]:
+    """The operators between each scan of ``table`` and the shuffle that follows it."""
+    stages = re.findall(rf"^Location: [^\n]*{table}(.*?)^\(\d+\) Exchange", plans, re.M | re.S)
+    assert stages
+    return {operator for stage in stages for operator in operators(stage)}
+
+
+def test_response_bodies_are_not_sorted_by_the_task_that_reads_them(all_plans):
+    assert "Sort" not in before_first_shuffle(all_plans(plans.raw_json_archive), "series_payloads")
+
+
 def test_deliveries_are_read_and_made_distinct_once(all_plans):
     assert scans_of(all_plans(amendments.identity_gate_by_batch), "proposal_updates") == 1
 
