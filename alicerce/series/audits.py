@@ -6,6 +6,7 @@ from alicerce.functions.dates import months_crossed
 from alicerce.functions.expressions import named
 from alicerce.operators.checks import HAS_ROWS, CountCheck, no_nulls, repeated_keys, unique
 from alicerce.operators.joins import broadcast_if_small, join_groups
+from alicerce.operators.sizing import tasks_for
 from alicerce.series.macro import MACRO_COLUMNS
 from alicerce.series.snapshots import complete
 from alicerce.sources.responses import FETCH, OUTCOMES, judge_responses
@@ -39,8 +40,11 @@ def series_tallies(observations: DataFrame, catalog: DataFrame) -> DataFrame:
         repeated_dates="count_if(held > 1)",
         outside="sum(if(reference_date < start_date OR reference_date > end_date, held, 0))",
     )
+    # Nearly every row is a group, so grouping before the shuffle would hold all that a task reads.
+    tasks = tasks_for(observations.sparkSession, observations.count())
     return (
-        observations.groupBy("series_code", "reference_date")
+        observations.repartition(tasks, "series_code", "reference_date")
+        .groupBy("series_code", "reference_date")
         .agg(*named(held="count(*)", incomplete=no_nulls("incomplete", columns).violations))
         .transform(join_groups, windows, ["series_code"], "left")
         .groupBy("series_code")

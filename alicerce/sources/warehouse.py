@@ -206,7 +206,7 @@ class Warehouse:
 
     def write_copy(self, staged: Staged, order: Sequence[Column | str] = ()) -> None:
         """Overwrite the table's plain Parquet copy with the staged rows."""
-        rows = sorted_evenly(staged.rows, order) if order else staged.rows
+        rows = sorted_evenly(staged.rows, order, staged.row_count) if order else staged.rows
         rows.write.mode("overwrite").parquet(self.copy_path(staged.table))
 
     def _home(self, table: str) -> str:

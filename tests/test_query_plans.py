@@ -142,6 +142,11 @@ def test_deliveries_are_read_and_made_distinct_once(all_plans):
     assert scans_of(all_plans(amendments.identity_gate_by_batch), "proposal_updates") == 1
 
 
+def test_observations_are_not_grouped_by_the_task_that_reads_them(all_plans):
+    *_, checks, _ = all_plans(plans.validate_rate_series).split("== Physical Plan ==")
+    assert "HashAggregate" not in before_first_shuffle(checks, "processed_bacen_series")
+
+
 def test_all_checks_on_the_series_share_one_scan(all_plans):
     *_, checks, _ = all_plans(plans.validate_rate_series).split("== Physical Plan ==")
     assert scans_of(checks, "processed_bacen_series") == 1

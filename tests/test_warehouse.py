@@ -162,3 +162,12 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch.shared_folder(configured) == "hdfs:///x"
     with pytest.raises(MissingSetting, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_ordered_copy_is_sorted_by_tasks_of_bounded_size(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
+    warehouse.write_copy(warehouse.stage("t", spark.range(6000).selectExpr("id % 3 AS k")), ["k"])
+    files = sorted(Path(warehouse.copy_path("t")).glob("*.parquet"))
+    assert max(rows_per_file(files)) <= 1000
+    keys = [key for file in files for key in pq.read_table(file)["k"].to_pylist()]
+    assert keys == sorted(n % 3 for n in range(6000))
