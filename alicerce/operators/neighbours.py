@@ -1,6 +1,7 @@
 """The nearest preceding rows among those of a recent period, for groups of any size."""
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 from alicerce.functions.expressions import named
 from alicerce.sources.scratch import materialize
 
+# A Python worker holds one slice at a time, with all of its pairs.
+SLICE_ROWS = 50_000
+
 
 def recent_predecessors(
     rows: DataFrame,
@@ -26,13 +30,14 @@ def recent_predecessors(
     maps columns to ``ascending`` or ``descending`` and must be unique within a group. No key, order
     column or date may be null.
 
-    The rows are cut by range into slices. A slice needs of earlier ones just the last ``count``
-    rows of each day, so what is copied across its edge is bounded by the calendar.
+    The rows are cut by range into slices of about :data:`SLICE_ROWS` at most. A slice needs of
+    earlier ones just the last ``count`` rows of each day, so what is copied across its edge is
+    bounded by the calendar. ``rows`` are read more than once, so they should be stored.
     """
     sorting = [F.asc(name) if way == "ascending" else F.desc(name) for name, way in order.items()]
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *sorting).withColumn("_slice", F.spark_partition_id())
-    )
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    ranged = rows.repartitionByRange(max(ceil(rows.count() / SLICE_ROWS), cores), *keys, *sorting)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     # At most one group crosses each edge between slices.
     spans = sliced.groupBy(*keys).agg(*named(_first="min(_slice)", _last="max(_slice)"))
     crossing = sliced.join(F.broadcast(spans.where("_first < _last")), list(keys))

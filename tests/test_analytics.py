@@ -6,14 +6,16 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from alicerce.functions.credit import ID, LOAN
+from alicerce.operators import neighbours
 from alicerce.portfolio import concentration, exposure, indexation
+from alicerce.portfolio.queries import comparable_projects
 from alicerce.proposals import audits, resubmissions
 from alicerce.proposals.processing import process
 from alicerce.series import trends
 from alicerce.series.macro import monthly_rates
 from alicerce.series.snapshots import type_observations
 from tests import rows
-from tests.compare import assert_same_rows, in_any_order, tuples
+from tests.compare import assert_same_rows, assert_same_table, duck, in_any_order, tuples
 
 
 @pytest.fixture
@@ -118,3 +120,22 @@ def test_a_forecast_follows_a_settling_series_and_otherwise_takes_the_mean(obser
     forecast = trends.autoregressive_forecast(series, horizon=2, min_pairs=3)
     ordered = forecast.orderBy("series_code", "forecast_month").select("forecast_percent")
     assert [rate for (rate,) in tuples(ordered)] == pytest.approx([1, 0.5, 2.5, 2.5, 6, 6])
+
+
+def test_one_large_city_is_compared_in_slices_of_bounded_size(spark, tmp_path, monkeypatch):
+    days = [datetime(2023, 1, 1) + timedelta(days=n % 7 * 100) for n in range(1200)]
+    listed = [rows.deal(f"p{n}", day=day, area=1.0 + n % 97) for n, day in enumerate(days)]
+    rows.write_table(tmp_path, "proposals", listed)
+    store, sizes = neighbours.materialize, []
+
+    def store_and_measure(sliced):
+        stored = store(sliced)
+        sizes.extend(size for _, size in stored.groupBy("_slice").count().collect())
+        return stored
+
+    monkeypatch.setattr(neighbours, "materialize", store_and_measure)
+    monkeypatch.setattr(neighbours, "SLICE_ROWS", 50)
+    found = comparable_projects(spark, str(tmp_path))
+    # The projects are sliced twice: by ascending and by descending area.
+    assert sum(sizes) == 2 * len(listed) and max(sizes) <= 100
+    assert_same_table(found, duck(str(tmp_path), "FROM comparable_projects"))
