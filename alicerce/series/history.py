@@ -7,6 +7,7 @@ from alicerce.functions.dates import month_number, month_start
 from alicerce.functions.expressions import named
 from alicerce.functions.parsing import stamp_month
 from alicerce.operators.joins import broadcast_if_small, join_groups
+from alicerce.operators.sizing import tasks_for
 from alicerce.series.snapshots import complete, type_observations
 from alicerce.sources.responses import FETCH
 from alicerce.sources.scratch import materialize
@@ -27,7 +28,15 @@ def latest_known_values(snapshots: DataFrame) -> DataFrame:
     Accepts a stream as well as a batch.
     """
     stamps = named(first_stamp="extraction_timestamp", last_stamp="extraction_timestamp")
-    return _fold(_values(snapshots).select(*OBSERVATION, "value", *stamps))
+    known = _values(snapshots).select(*OBSERVATION, "value", "extraction_timestamp")
+    if not snapshots.isStreaming:
+        known = _by_observation(known, snapshots.count())
+    return _fold(known.select(*OBSERVATION, "value", *stamps))
+
+
+def _by_observation(known: DataFrame, row_count: int) -> DataFrame:
+    """Deal rows out for :func:`_fold`, which would else sort all that a task reads from files."""
+    return known.repartition(tasks_for(known.sparkSession, row_count), *OBSERVATION)
 
 
 def _fold(known: DataFrame) -> DataFrame:
@@ -45,7 +54,7 @@ def merge_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     if warehouse.exists(KNOWN_VALUES):
         load = materialize(known)
         stored = warehouse.lookup(KNOWN_VALUES, load, OBSERVATION)
-        known = _fold(load.unionByName(stored))
+        known = _fold(_by_observation(load.unionByName(stored), 2 * load.count()))
     warehouse.upsert(KNOWN_VALUES, known, OBSERVATION)
     return warehouse.read(KNOWN_VALUES)
 

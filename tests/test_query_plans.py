@@ -152,6 +152,12 @@ def test_all_checks_on_the_series_share_one_scan(all_plans):
     assert scans_of(checks, "processed_bacen_series") == 1
 
 
+def test_merged_snapshots_are_not_sorted_by_the_task_that_reads_them(all_plans):
+    plan = all_plans(series.upsert_series_observations)
+    assert "Sort" not in before_first_shuffle(plan, "series_snapshots")
+    assert shuffles_of(plan, "reference_date") == 1
+
+
 def test_a_monthly_load_is_picked_out_by_a_range_in_the_scan(spark, small_dir, capsys):
     january, *_ = monthly_loads(read_table(spark, small_dir, "proposal_updates"))
     (pushed,) = re.findall(r"PushedFilters: .*", physical_plan(january, capsys))
