comparable_projects: rank candidates in tasks of bounded size

Symptom: On a large portfolio the tasks that pair and rank projects spill to disk.
Evidence: At 100 times sf0.1 the pairing stage spilled 275 MB for 0.44 GB of input. One task got several slices of projects (436,220 rows), and collect_set then buffered all their pairs.
Fix: Each task pairs one slice and streams the pairs into the shuffle. A window ranks them in tasks of about 200,000 pairs, so more projects make more tasks and not larger ones.
Effect: at 1 GB of input CPU 934 -> 994 s, shuffle 6.14 -> 6.35 GB, spill 3.27 -> 0.00 GB, read 2.70 -> 2.70 GB, longest task 39 -> 7 s, peak JVM execution memory of a task 201 -> 117 MB; at 6 GB of input CPU 3585 -> 3783 s, shuffle 37.76 -> 39.47 GB, spill 20.05 -> 0.00 GB, read 16.04 -> 16.04 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 949 -> 899 s, shuffle 6.14 -> 6.37 GB, spill 3.26 -> 0.00 GB, read 2.69 -> 2.69 GB, longest task 37 -> 6 s, peak JVM execution memory of a task 201 -> 117 MB.

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from alicerce.functions.expressions import named
 from alicerce.sources.scratch import materialize
 
-# A Python worker holds one slice at a time, with all of its pairs.
+# A task sorts one slice, and its Python worker holds that slice with all of its pairs.
 SLICE_ROWS = 50_000
 
 
@@ -36,7 +36,8 @@ def recent_predecessors(
     """
     sorting = [F.asc(name) if way == "ascending" else F.desc(name) for name, way in order.items()]
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    ranged = rows.repartitionByRange(max(ceil(rows.count() / SLICE_ROWS), cores), *keys, *sorting)
+    slice_count = max(ceil(rows.count() / SLICE_ROWS), cores)
+    ranged = rows.repartitionByRange(slice_count, *keys, *sorting)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     # At most one group crosses each edge between slices.
     spans = sliced.groupBy(*keys).agg(*named(_first="min(_slice)", _last="max(_slice)"))
@@ -69,6 +70,7 @@ def recent_predecessors(
         records = table.select(columns).to_struct_array()
         return pa.table([records.take(side) for side in pairs], ["own", "other"])
 
-    slices = sliced.withColumn("_asks", F.lit(True)).unionByName(carried).groupBy("_slice")
+    extended = sliced.withColumn("_asks", F.lit(True)).unionByName(carried)
+    slices = extended.repartitionById(slice_count, F.col("_slice")).groupBy("_slice")
     record = sliced.drop("_slice").schema
     return slices.applyInArrow(pair_up, StructType().add("own", record).add("other", record))

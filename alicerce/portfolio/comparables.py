@@ -1,11 +1,16 @@
 """Recent projects like each proposal, as evidence for the analyst who appraises it."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 
 from alicerce.functions.credit import CITY, ELIGIBLE, ID, STANDARD
 from alicerce.functions.expressions import named, record
 from alicerce.operators.neighbours import recent_predecessors
-from alicerce.sources.scratch import materialize
+from alicerce.sources.scratch import materialize_measuring
+
+# A task sorts all the pairs that it ranks, and each pair holds two ids.
+PAIRS_PER_TASK = 200_000
 
 
 def comparables(raw: DataFrame, count: int = 5, max_age_days: int = 365) -> DataFrame:
@@ -16,13 +21,14 @@ def comparables(raw: DataFrame, count: int = 5, max_age_days: int = 365) -> Data
     twice ``count`` are ever compared.
     """
     version = f"struct(data_proposta, vgv, area_construida_m2 AS area, {CITY}, {STANDARD})"
-    projects = materialize(
+    projects, measured = materialize_measuring(
         raw.where(f"{ELIGIBLE} AND area_construida_m2 > 0")
         .dropna(subset=["data_proposta", CITY, STANDARD])
         .groupBy(ID)
         .agg(*named(last=f"max({version})"))
         .select(ID, "last.*")
-        .select(ID, CITY, STANDARD, "area", *named(day="date(data_proposta)", price="vgv / area"))
+        .select(ID, CITY, STANDARD, "area", *named(day="date(data_proposta)", price="vgv / area")),
+        projects="count(*)",
     )
     smaller, larger = (
         recent_predecessors(
@@ -38,18 +44,25 @@ def comparables(raw: DataFrame, count: int = 5, max_age_days: int = 365) -> Data
     candidate = record(
         area_ratio="greatest(own.area, other.area) / least(own.area, other.area)",
         age="datediff(own.day, other.day)",
-        id=f"other.{ID}",
-        price="other.price",
+        comparable_id=f"other.{ID}",
+        comparable_price_m2="other.price",
+    )
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(2 * count * measured["projects"] / PAIRS_PER_TASK), cores)
+    best_first = f"OVER (PARTITION BY {ID} ORDER BY area_ratio, age, comparable_id)"
+    # A candidate of the same area is found from both sides, and counts once.
+    ranks = named(
+        comparable_rank=f"dense_rank() {best_first}",
+        is_repeat=f"row_number() {best_first} > rank() {best_first}",
     )
     return (
         smaller.union(larger)
-        .groupBy(f"own.{ID}", "own.price")
-        .agg(*named(best=f"slice(sort_array(collect_set({candidate})), 1, {count})"))
-        .selectExpr("*", "posexplode(best) AS (place, comparable)")
+        .repartition(tasks, f"own.{ID}")
+        .select(f"own.{ID}", *named(price_m2="own.price", candidate=candidate))
+        .select(ID, "price_m2", "candidate.*")
+        .select("*", *ranks)
+        .where(f"comparable_rank <= {count} AND NOT is_repeat")
         .select(
-            ID,
-            *named(comparable_rank="place + 1", comparable_id="comparable.id"),
-            "comparable.area_ratio",
-            *named(price_m2="price", comparable_price_m2="comparable.price"),
+            ID, "comparable_rank", "comparable_id", "area_ratio", "price_m2", "comparable_price_m2"
         )
     )

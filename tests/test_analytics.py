@@ -4,10 +4,11 @@ import math
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from alicerce.functions.credit import ID, LOAN
 from alicerce.operators import neighbours
-from alicerce.portfolio import concentration, exposure, indexation
+from alicerce.portfolio import comparables, concentration, exposure, indexation
 from alicerce.portfolio.queries import comparable_projects
 from alicerce.proposals import audits, resubmissions
 from alicerce.proposals.processing import process
@@ -139,3 +140,42 @@ def test_one_large_city_is_compared_in_slices_of_bounded_size(spark, tmp_path, m
     # The projects are sliced twice: by ascending and by descending area.
     assert sum(sizes) == 2 * len(listed) and max(sizes) <= 100
     assert_same_table(found, duck(str(tmp_path), "FROM comparable_projects"))
+
+
+def rows_per_task(frame) -> list[int]:
+    return [size for _, size in tuples(frame.groupBy(F.spark_partition_id()).count())]
+
+
+def test_each_slice_is_paired_by_a_task_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SLICE_ROWS", 50)
+    dated = spark.range(1200).selectExpr("id", "0 AS k", "date_from_unix_date(int(id % 7)) AS day")
+    pairs = neighbours.recent_predecessors(dated, ["k"], {"id": "ascending"}, "day", 365, 1)
+    assert max(rows_per_task(pairs)) <= 100
+
+
+def test_comparables_are_ranked_by_tasks_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(comparables, "PAIRS_PER_TASK", 500)
+    days = [datetime(2023, 1, 1) + timedelta(days=n % 50) for n in range(1200)]
+    listed = [rows.deal(f"p{n}", day=day, area=1.0) for n, day in enumerate(days)]
+    found = comparables.comparables(rows.frame(spark, "proposals", listed))
+    found.explain()
+    assert "ObjectHashAggregate" not in capsys.readouterr().out
+    sizes = rows_per_task(found)
+    # The 24 projects of the first day have no candidates.
+    assert sum(sizes) == 5 * (1200 - 24) and max(sizes) <= 500
+
+
+def test_comparables_count_once_and_leave_out_incomplete_proposals(spark):
+    def compared(listed):
+        return comparables.comparables(rows.frame(spark, "proposals", listed), count=2)
+
+    earlier, later = datetime(2023, 1, 1), datetime(2023, 1, 2)
+    areas = {"twin": 20.0, "larger": 25.0, "smaller": 10.0, "endless": math.inf}
+    complete = [rows.deal(name, day=earlier, area=area) for name, area in areas.items()]
+    complete.append(rows.deal("own", day=later, area=20.0))
+    fields = ("id_proposta", "day", "area", "city", "standard", "vgv")
+    incomplete = [rows.deal(**{"day": earlier, "area": 20.0, field: None}) for field in fields]
+    expected = [("own", 1, "twin", 1.0, 5.0, 5.0), ("own", 2, "larger", 1.25, 5.0, 4.0)]
+    assert_same_rows(compared(2 * complete + incomplete), expected)
+    assert_same_rows(compared(incomplete), [])
+    assert_same_rows(compared([]), [])
