merge_proposal_updates: fill buckets without repeated passes

Symptom: Once the stored proposals fill several buckets, a merge reads them again and again and runs its join twice.
Evidence: At 100 times sf0.1, 7.6 million input rows became 50,915,540 rows read in 26 stages. The first load was written flat, counted, sampled and rewritten; sampling for range partitions repeated the merge join; the changes were scanned a third time just to name their buckets.
Fix: Row counts per bucket now pick the touched buckets and size the writing tasks, so nothing is sampled. A first load from files goes straight into its buckets, and a lookup takes its buckets from the distinct keys it already has.
Effect: at 1 GB of input CPU 528 -> 456 s, shuffle 2.32 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.32 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 235 -> 151 MB; at 6 GB of input CPU 1736 -> 1441 s, shuffle 20.56 -> 20.50 GB, spill 0.00 -> 0.00 GB, read 21.24 -> 13.96 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 470 -> 185 MB; with hot keys, at 1 GB of input CPU 565 -> 431 s, shuffle 2.32 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.32 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 235 -> 151 MB.

@@ -25,6 +25,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(_bytes_of(plan.partition("Statistics(sizeInBytes=")[2]))
 
 
+def file_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are a plain, whole scan of; 0 for any other rows."""
+    if not rows.inputFiles():
+        return 0
+    (plan,) = rows.sparkSession.sql("EXPLAIN COST TABLE {rows}", rows=rows).first()
+    steps, sizes = zip(*re.findall(r"^\W*(\w+).*Statistics\(sizeInBytes=(.*)", plan, re.MULTILINE))
+    if set(steps) - {"Project", "Relation"}:
+        return 0
+    selected, scanned = _bytes_of(sizes[0]), _bytes_of(sizes[-1])
+    return int(scanned) if selected >= scanned else 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = _bytes_of(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))

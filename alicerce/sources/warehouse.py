@@ -15,9 +15,12 @@ A table has one writer at a time. Earlier versions are never deleted, so running
 import dataclasses
 import logging
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,7 @@ from pyspark.sql.types import StructType
 from alicerce.errors import MissingInput
 from alicerce.functions.expressions import named
 from alicerce.operators.checks import CountCheck, raise_on_violations
-from alicerce.operators.joins import broadcast_if_small, estimated_bytes, join_groups
+from alicerce.operators.joins import broadcast_if_small, estimated_bytes, file_bytes, join_groups
 from alicerce.operators.ordering import sorted_evenly
 from alicerce.operators.sizing import tasks_for
 from alicerce.sources.files import Location
@@ -100,9 +103,11 @@ class Warehouse:
 
     def lookup(self, table: str, load: DataFrame, key: Sequence[str]) -> DataFrame:
         """The table's rows whose key is in ``load``; only the buckets of those keys are read."""
-        version, keys = self.version(table), load.select(*key).dropna()
-        rows = self._read(table, self._touched(version, keys))
-        return join_groups(rows, broadcast_if_small(keys.distinct()), key, "left_semi")
+        version = self.version(table)
+        keys = broadcast_if_small(load.select(*key).dropna().distinct())
+        if _is_bucketed_by(version, key):
+            version = _only_buckets(version, _bucket_sizes(keys, version))
+        return join_groups(self._read(table, version), keys, key, "left_semi")
 
     def stage(self, table: str, rows: DataFrame, gates: Sequence[CountCheck] = ()) -> Staged:
         """Write a table's next content, counting the gates' violations in the same pass."""
@@ -173,30 +178,34 @@ class Warehouse:
 
         Only the buckets of those keys are read and written again. The whole table is dealt into
         new buckets just when these have grown to twice their size. A null key replaces nothing.
+        A first load that comes straight from files gets its buckets at once, as its size is known.
         """
         current = touched = self.version(table)
-        sources = [rows]
+        buckets = current.buckets if current.number else file_bytes(rows) // self.bucket_bytes
+        version = Version(current.number + 1, label, key=key, buckets=max(buckets, 1))
         if current.number:
             rows = materialize(rows)
             keys = rows.select(*key)
             if cleared is not None:
                 keys = keys.union(cleared.select(*key))
-            touched = self._touched(current, keys)
-            stored = self._read(table, touched)
-            sources = [rows, stored]
-            others = stored.join(keys, list(key), "left_anti")
+            sizes = _bucket_sizes(keys, version)
+            if _is_bucketed_by(current, key):
+                touched = _only_buckets(current, sizes)
+            sizes += self._stored_sizes(table, touched, version)
+            others = self._read(table, touched).join(keys, list(key), "left_anti")
             rows = rows.unionByName(others, allowMissingColumns=True)
+        else:
+            sizes = _bucket_sizes(rows, version)
 
-        schema = rows.schema.jsonValue()
-        version = Version(current.number + 1, label, schema, key=key, buckets=current.buckets)
-        written = self._write_buckets(table, rows, version, sources)
+        version = dataclasses.replace(version, schema=rows.schema.jsonValue())
+        written = self._write_buckets(table, rows, version, sizes)
         untouched = sorted(set(current.folders) - set(touched.folders))
         version = dataclasses.replace(version, folders=[*untouched, *written.folders])
         if self._buckets_needed(table, written) >= 2 * len(written.folders) > 0:
             grown = dataclasses.replace(version, buckets=self._buckets_needed(table, version))
             if grown.buckets >= 2 * version.buckets:
-                whole = self._read(table, version)
-                version = self._write_buckets(table, whole, grown, [whole])
+                sizes = self._stored_sizes(table, version, grown)
+                version = self._write_buckets(table, self._read(table, version), grown, sizes)
         self._commit(table, version)
         log.info("merged a load into %s", table)
 
@@ -231,18 +240,12 @@ class Warehouse:
         self._versions(table).add(version)
 
     def _write_buckets(
-        self, table: str, rows: DataFrame, version: Version, sources: Sequence[DataFrame]
+        self, table: str, rows: DataFrame, version: Version, sizes: Counter[int]
     ) -> Version:
-        """``version`` with just ``rows``, which come from the stored ``sources``, in its buckets.
-
-        Each task sorts what it writes, so a bucket or a key with many rows is cut among several.
-        """
+        """``version`` with just ``rows`` in its buckets, which get ``sizes`` rows at most."""
         if version.buckets == 1:
             return dataclasses.replace(version, folders=[self._write(table, rows)])
-        tasks = tasks_for(self.spark, sum(source.count() for source in sources))
-        bucketed = rows.withColumn("_bucket", _bucket(version))
-        dealt = bucketed.repartitionByRange(tasks, "_bucket", *version.key, _row_hash(rows))
-        load = self._write(table, dealt, partition_by=["_bucket"])
+        load = self._write(table, _deal(rows, version, sizes), partition_by=["_bucket"])
         return dataclasses.replace(version, folders=self._buckets(table, load))
 
     def _buckets(self, table: str, load: str) -> list[str]:
@@ -252,14 +255,13 @@ class Warehouse:
     def _buckets_needed(self, table: str, version: Version) -> int:
         return estimated_bytes(self._read(table, version)) // self.bucket_bytes
 
-    def _touched(self, version: Version, keys: DataFrame) -> Version:
-        """``version`` with only the folders that can hold one of ``keys``."""
-        if version.buckets == 1 or list(version.key) != keys.columns:
-            return version
-        numbers = keys.select(_bucket(version)).distinct().collect()
-        names = {f"_bucket={number}" for (number,) in numbers}
-        folders = [folder for folder in version.folders if folder.split("/")[-1] in names]
-        return dataclasses.replace(version, folders=folders)
+    def _stored_sizes(self, table: str, stored: Version, target: Version) -> Counter[int]:
+        """The stored rows per bucket of ``target``. Rows that stay put are counted from footers."""
+        rows = self._scan(table, stored.folders, StructType.fromJson(stored.schema))
+        stay_put = _is_bucketed_by(stored, target.key) and stored.buckets == target.buckets
+        if stay_put and stored.folders:
+            return _count_by(rows, F.col("_bucket").cast("long"))
+        return _bucket_sizes(rows, target)
 
     def _scan(
         self, table: str, folders: Sequence[str], schema: StructType, file_format: str = "parquet"
@@ -282,6 +284,42 @@ def _bucket(version: Version) -> Column:
     return F.pmod(F.xxhash64(*texts), version.buckets)
 
 
+def _is_bucketed_by(version: Version, key: Sequence[str]) -> bool:
+    return version.buckets > 1 and list(version.key) == list(key)
+
+
+def _only_buckets(version: Version, numbers: Iterable[int]) -> Version:
+    names = {f"_bucket={number}" for number in numbers}
+    folders = [folder for folder in version.folders if folder.split("/")[-1] in names]
+    return dataclasses.replace(version, folders=folders)
+
+
+def _count_by(rows: DataFrame, number: Column) -> Counter[int]:
+    return Counter(dict(rows.groupBy(number).count().collect()))
+
+
+def _bucket_sizes(rows: DataFrame, version: Version) -> Counter[int]:
+    """How many of ``rows`` fall into each bucket. A table of one bucket needs no count."""
+    return _count_by(rows, _bucket(version)) if version.buckets > 1 else Counter()
+
+
+def _deal(rows: DataFrame, version: Version, sizes: Counter[int]) -> DataFrame:
+    """``rows`` with their ``_bucket``, in tasks that hold one bucket or an even part of one.
+
+    Each task sorts what it writes, so a bucket or a key with many rows is cut among several. The
+    cuts follow from ``sizes``, since cutting by range would compute ``rows`` twice, to sample them.
+    """
+    task_rows = max(sizes.total() / tasks_for(rows.sparkSession, sizes.total()), 1)
+    parts = [ceil(sizes[number] / task_rows) for number in range(version.buckets)]
+    first_task, task_count = (
+        F.expr(f"array({', '.join(map(str, per_bucket))})[int(_bucket)]")
+        for per_bucket in (accumulate(parts, initial=0), parts)
+    )
+    bucketed = rows.withColumn("_bucket", _bucket(version))
+    task = first_task + F.pmod(_row_hash(bucketed), F.greatest(task_count, F.lit(1)))
+    return bucketed.repartitionById(max(sum(parts), 1), task.cast("int"))
+
+
 def _row_hash(rows: DataFrame) -> Column:
     """A hash of each row, less its maps and variants, which Spark does not hash."""
     names = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]

@@ -9,6 +9,7 @@ import pytest
 from alicerce.errors import CheckFailed, MissingInput, MissingSetting
 from alicerce.operators import sizing
 from alicerce.operators.checks import HAS_ROWS
+from alicerce.operators.joins import file_bytes
 from alicerce.sources import scratch
 from alicerce.sources.files import Location
 from alicerce.sources.warehouse import Warehouse
@@ -116,6 +117,59 @@ def test_buckets_are_written_by_tasks_of_bounded_size(spark, tmp_path, monkeypat
         assert sum(sizes) == 6000 and max(sizes) <= 1000
 
 
+def stored_numbers(spark):
+    """A file of 6,000 rows in which each key comes twice, and two rows have no key."""
+    numbers = spark.range(6000, numPartitions=1)
+    return scratch.materialize(numbers.selectExpr("nullif(id DIV 2, 0) AS k", "xxhash64(id) AS v"))
+
+
+def test_a_load_is_written_once_and_never_sampled(spark, tmp_path, monkeypatch, capsys):
+    warehouse, numbers = Warehouse(spark, str(tmp_path), bucket_bytes=20_000), stored_numbers(spark)
+    write = warehouse._write
+
+    def explain_and_write(table, rows, **options):
+        rows.explain()
+        return write(table, rows, **options)
+
+    monkeypatch.setattr(warehouse, "_write", explain_and_write)
+    for load in (numbers, numbers.where("k < 100")):
+        warehouse.upsert("t", load, ["k"])
+        _, plan = capsys.readouterr().out.split("== Physical Plan ==")
+        assert warehouse.version("t").buckets > 1 and "rangepartitioning" not in plan
+
+
+def test_only_a_whole_scan_is_sized_by_its_files(spark):
+    numbers = stored_numbers(spark)
+    assert file_bytes(numbers) == file_bytes(numbers.selectExpr("*", "1 AS added")) > 40_000
+    derived = (numbers.where("k = 1"), numbers.select("k"), numbers.join(numbers, "k"))
+    assert [file_bytes(rows) for rows in (*derived, spark.range(9))] == [0, 0, 0, 0]
+
+
+def test_a_lookup_reads_a_large_load_once(cluster_like, tmp_path):
+    warehouse = Warehouse(cluster_like, str(tmp_path), bucket_bytes=20_000)
+    warehouse.upsert("t", stored_numbers(cluster_like), ["k"])
+    rows_read = cluster_like.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    load = cluster_like.range(1, 11, numPartitions=1).toDF("k").mapInArrow(counting, "k BIGINT")
+    assert (warehouse.lookup("t", load, ["k"]).count(), rows_read.value) == (20, 10)
+
+
+def test_buckets_keep_null_keys_and_repeats_through_odd_loads(spark, tmp_path):
+    warehouse, numbers = Warehouse(spark, str(tmp_path), bucket_bytes=20_000), stored_numbers(spark)
+    odd = pairs(spark, "(NULL, 0L)", "(1L, 0L)", "(1L, 0L)")
+    for load in (numbers, odd.limit(0), odd):
+        warehouse.upsert("t", load, ["k"])
+    kept = [row for row in tuples(numbers) if row[0] != 1]
+    assert in_any_order(warehouse.read("t")) == in_any_order([*kept, *tuples(odd)])
+    warehouse.upsert("t", pairs(spark, "(-1L, 0L)"), ["v"])
+    assert in_any_order(warehouse.read("t")) == in_any_order([*kept, (-1, 0)])
+
+
 def test_an_ordered_copy_spreads_a_hot_key_over_several_files(cluster_like, tmp_path):
     warehouse = Warehouse(cluster_like, str(tmp_path))
     mostly_ties = cluster_like.range(1000).selectExpr("if(id % 10 = 0, 1000 - id, 500) AS k")
