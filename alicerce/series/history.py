series_revision_history: shuffle neighbouring dates together

Symptom: Listing revisions shuffles several times the bytes that it reads.
Evidence: At 10 times sf0.1 the one shuffle wrote and read 126 MB for 0.03 GB of input. Hashing by date scattered each snapshot over all tasks, so its repeated series and stamp compressed poorly.
Fix: Rows are dealt by series and week (quarter for monthly figures), with the changing columns side by side. Each stamp's greatest value now comes from the window's sort and not from a hash aggregate, to make room for the coarser key.
Effect: at 1 GB of input CPU 544 -> 464 s, shuffle 1.82 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1141 -> 470 MB; at 6 GB of input CPU 2642 -> 1994 s, shuffle 10.93 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 1141 -> 403 MB; with hot keys, at 1 GB of input CPU 561 -> 544 s, shuffle 1.79 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 1141 -> 470 MB.

@@ -62,14 +62,22 @@ def merge_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
 def revisions(snapshots: DataFrame) -> DataFrame:
     """Every fetch that gave a date another value than the fetch before it.
 
-    The one shuffle is by series and date, so a heavily fetched series spreads over its dates.
+    The one shuffle is by series and period: a week, or a quarter for the first of a month, which is
+    how monthly figures are dated. A snapshot's rows then travel in runs that share their series
+    and stamp, which compress well. Periods are short so that a heavily fetched series spreads out.
     """
-    in_order = "OVER (PARTITION BY series_code, reference_date ORDER BY extraction_timestamp)"
+    period = F.expr("trunc(reference_date, if(day(reference_date) = 1, 'quarter', 'week'))")
+    by_stamp = "PARTITION BY series_code, reference_date, period ORDER BY extraction_timestamp"
+    in_order = f"OVER ({by_stamp}, new_value)"
     return (
         _values(snapshots)
-        .repartition(*OBSERVATION)
-        .groupBy(*OBSERVATION, "extraction_timestamp")
-        .agg(*named(new_value="max(value)"))
+        # The two columns that change within a run compress better side by side.
+        .selectExpr("series_code", "extraction_timestamp", "value AS new_value", "reference_date")
+        .repartition("series_code", period)
+        .withColumn("period", period)
+        # A stamp's last row has its greatest value; grouping would hold every row besides the sort.
+        .select("*", *named(next_stamp=f"lead(extraction_timestamp) {in_order}"))
+        .where("next_stamp IS DISTINCT FROM extraction_timestamp")
         .selectExpr(
             *OBSERVATION,
             "extraction_timestamp",

@@ -12,7 +12,7 @@ from alicerce.portfolio import comparables, concentration, exposure, indexation
 from alicerce.portfolio.queries import comparable_projects
 from alicerce.proposals import audits, resubmissions
 from alicerce.proposals.processing import process
-from alicerce.series import trends
+from alicerce.series import history, trends
 from alicerce.series.macro import monthly_rates
 from alicerce.series.snapshots import type_observations
 from tests import rows
@@ -179,3 +179,46 @@ def test_comparables_count_once_and_leave_out_incomplete_proposals(spark):
     assert_same_rows(compared(2 * complete + incomplete), expected)
     assert_same_rows(compared(incomplete), [])
     assert_same_rows(compared([]), [])
+
+
+def test_revisions_keep_short_periods_together_and_spread_a_series(cluster_like, capsys):
+    daily = [f"{day}/{month}/2024" for month in range(1, 13) for day in range(2, 29)]
+    monthly = [f"1/{month}/{year}" for month in range(1, 13) for year in range(2015, 2025)]
+    landed = [
+        rows.snapshot(code, f"2025010{fetch}_000000", [(day, fetch) for day in days])
+        for code, days in {11: daily, 433: monthly}.items()
+        for fetch in "12"
+    ]
+    found = history.revisions(rows.frame(cluster_like, "series_snapshots", sum(landed, [])))
+    found.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    period = "trunc(reference_date, if(series_code = 11, 'week', 'quarter'))"
+    placed = set(tuples(found.selectExpr("series_code", period, "spark_partition_id()")))
+    assert len(placed) == len({(code, start) for code, start, _ in placed})
+    assert len({(code, task) for code, _, task in placed}) == 2 * 4
+
+
+def test_revisions_take_each_stamps_greatest_value_among_odd_rows(spark):
+    def fetched(stamp, *values, **labels):
+        return rows.snapshot(7, stamp, [("1/1/2024", value) for value in values], **labels)
+
+    first, second, third = (f"2025010{day}_000000" for day in (1, 2, 3))
+    # The unreadable dates and values are made up for the test.
+    landed = [
+        *fetched(first, "8", "9", extraction_timestamp=None),
+        *fetched(first, "3", "1", "n/d"),
+        *fetched(second, "2", "3,0", None),
+        *rows.snapshot(7, third, [(" 01/01/2024", "2"), ("31/02/2024", "5"), (None, "5")]),
+        *fetched(first, "4", series_code=None),
+        *fetched(second, "6", "5", series_code=None),
+    ]
+    day = date(2024, 1, 1)
+    assert_same_rows(
+        history.revisions(rows.frame(spark, "series_snapshots", 2 * landed)),
+        [
+            (7, day, first, None, 9.0, 3.0),
+            (7, day, third, second, 3.0, 2.0),
+            (None, day, second, first, 4.0, 6.0),
+        ],
+    )
+    assert_same_rows(history.revisions(rows.frame(spark, "series_snapshots", [])), [])
