@@ -146,8 +146,9 @@ def test_only_a_whole_scan_is_sized_by_its_files(spark):
 
 
 def test_a_lookup_reads_a_large_load_once(cluster_like, tmp_path):
-    warehouse = Warehouse(cluster_like, str(tmp_path), bucket_bytes=20_000)
+    warehouse = Warehouse(cluster_like, str(tmp_path), bucket_bytes=10_000)
     warehouse.upsert("t", stored_numbers(cluster_like), ["k"])
+    assert warehouse.version("t").buckets > 1
     rows_read = cluster_like.sparkContext.accumulator(0)
 
     def counting(batches):
